@@ -1,0 +1,78 @@
+"""MinHash band keys over the trigrams of a text: similar texts are likely to share one.
+
+The module imports nothing from this package, because it travels to the executors inside the task.
+"""
+
+import math
+import sys
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Unrelated names that share a trade and a legal form have about this similarity, and about this
+# share of all pairs is of that kind.
+_BACKGROUND_SIMILARITY = 1 / 3
+_BACKGROUND_PAIRS = 0.05
+
+
+@dataclass(frozen=True)
+class Banding:
+    """Two texts share a band's key if all of its ``hashes_per_band`` minimum hashes agree."""
+
+    hashes_per_band: int
+    bands: int
+
+    @classmethod
+    def for_texts(cls, count: int, threshold: float, recall: float) -> "Banding":
+        """Bands wide enough that each of ``count`` texts meets few unrelated ones, and enough bands
+        to find a pair that is just at ``threshold`` with probability ``recall``."""
+        lookalikes = max(count * _BACKGROUND_PAIRS, 1)
+        width = max(4, math.ceil(math.log(lookalikes, 1 / _BACKGROUND_SIMILARITY)))
+        miss = 1 - threshold**width
+        return cls(width, math.ceil(math.log(1 - recall, miss)) if miss else 1)
+
+    def keys(self, text: Column) -> Column:
+        """One 64-bit key per band, for non-null texts of at least three code points."""
+
+        @F.arrow_udf("array<bigint>")
+        def band_keys(texts: pa.Array) -> pa.Array:
+            keys = self.keys_of(texts.to_pylist())
+            offsets = np.arange(len(texts) + 1, dtype=np.int32) * self.bands
+            return pa.ListArray.from_arrays(offsets, keys.ravel())
+
+        return band_keys(text)
+
+    def keys_of(self, texts: list[str]) -> np.ndarray:
+        """The keys of a batch of texts, one row per text."""
+        grams, starts = _hashed_trigrams(texts)
+        numbers = np.arange(1, self.bands * self.hashes_per_band + 1, dtype=np.uint64)
+        multipliers = (_mix(numbers).astype(np.uint32) | 1).reshape(self.bands, -1)
+        keys = np.empty((len(texts), self.bands), np.uint64)
+        for band, band_multipliers in enumerate(multipliers):
+            key = np.full(len(texts), band, np.uint64)
+            for multiplier in band_multipliers:
+                key = _mix(key) + np.minimum.reduceat(grams * multiplier, starts)
+            keys[:, band] = key
+        return keys.view(np.int64)
+
+
+def _hashed_trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The 32-bit hashes of all trigrams, text after text, and where each text's begin."""
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    counts = np.fromiter(map(len, texts), np.int64, len(texts)) - 2
+    first = np.arange(counts.sum()) + 2 * np.repeat(np.arange(len(texts)), counts)
+    grams = points[first] << 42 | points[first + 1] << 21 | points[first + 2]
+    return _mix(grams).astype(np.uint32), np.cumsum(counts) - counts
+
+
+def _mix(values: np.ndarray) -> np.ndarray:
+    """The SplitMix64 finaliser."""
+    values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
+    values = (values ^ values >> 27) * 0x94D049BB133111EB
+    return values ^ values >> 31
