@@ -33,11 +33,6 @@ def _with_decimal_dot(amount: Column) -> Column:
     )
 
 
-def field_count(line: Column) -> Column:
-    """The number of fields in a line, empty ones included; wrapping quotes protect ';'."""
-    return F.regexp_count(F.concat(line, F.lit(";")), F.lit('(?:"[^"]*+"|[^;]*+);'))
-
-
 def finite(number: Column) -> Column:
     """The number, or null where it is infinite or not a number."""
     return F.when(F.abs(number) < float("inf"), number)

@@ -26,10 +26,11 @@ _STORED_BYTES_PER_ROW = 16
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``column`` that are too frequent for one task, and how far to spread them."""
+    """Hashes of the values of ``column`` that are too frequent for one task, and how far to spread
+    them."""
 
     column: str
-    values: tuple = ()
+    hashes: tuple[int, ...] = ()
     ways: int = 1
 
     @classmethod
@@ -40,27 +41,26 @@ class HotKeys:
             return cls(column)
         fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / limit)
         sampled_limit = limit * fraction
-        counts = rows.select(column).sample(fraction, seed=0).groupBy(column).count()
+        sample = rows.select(column).sample(fraction, seed=0)
+        counts = sample.groupBy(F.xxhash64(column).alias("hash")).count()
         hot = counts.where(F.col("count") > sampled_limit).orderBy(F.desc("count"))
         hottest = hot.limit(_MAX_HOT_KEYS).collect()
         if not hottest:
             return cls(column)
         ways = min(_MAX_WAYS, math.ceil(hottest[0]["count"] / sampled_limit))
-        return cls(column, tuple(row[column] for row in hottest), ways)
+        return cls(column, tuple(row["hash"] for row in hottest), ways)
 
     def join(
         self, many: DataFrame, few: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
     ) -> DataFrame:
         """``many.join(few)`` as an inner, left, semi or anti join, where ``many`` has the hot keys."""
         on = [self.column, *also_on]
-        if not self.values:
+        if not self.hashes:
             return many.join(few, on, how)
         return self._scatter(many).join(self._replicate(few), [*on, "salt"], how).drop("salt")
 
     def _is_hot(self) -> Column:
-        key = F.col(self.column)
-        known = key.isin([value for value in self.values if value is not None])
-        return F.when(key.isNull(), None in self.values).otherwise(known)
+        return F.expr(f"xxhash64({self.column}) IN ({', '.join(f'{h}L' for h in self.hashes)})")
 
     def _scatter(self, rows: DataFrame) -> DataFrame:
         # The input partition separates identical rows. A retried task computes the same salts.
@@ -85,7 +85,7 @@ def left_join_to_many(
     many = many.where(F.col(column).isNotNull())
     hot = HotKeys.find(many, column)
     plain = few.join(many, on, "left")
-    if not hot.values:
+    if not hot.hashes:
         return plain
     unmatched = few.join(many.select(on).distinct(), on, "left_anti")
     matched = hot.join(many, few, also_on=also_on)

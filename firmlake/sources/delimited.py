@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from firmlake.functions.fields import field_count, typed
+from firmlake.functions.fields import typed
 from firmlake.functions.text import is_blank
 
-_CSV_OPTIONS = {"sep": ";", "mode": "PERMISSIVE"}
+_FIELDS_BY_PATTERN = """regexp_extract_all(line || ';', '("[^"]*+"|[^;]*+);', 1)"""
 
 
 def read_csv(
@@ -26,8 +26,9 @@ def read_csv(
     encoding: str = "UTF-8",
 ) -> DataFrame:
     """Read loose text files. With ``header`` each file loses its first line, whatever it holds."""
-    reader = spark.read.schema(_as_text(schema)).options(**_CSV_OPTIONS)
-    return reader.csv(paths, header=header, encoding=encoding).select(_typed_columns(schema))
+    as_text = ", ".join(f"{name} STRING" for name in schema.names)
+    fields = spark.read.csv(paths, as_text, sep=";", header=header, encoding=encoding)
+    return fields.select(_typed_columns(schema))
 
 
 def is_record(header: bool = True) -> Column:
@@ -55,7 +56,6 @@ def decode_with_damage(lines: DataFrame, schema: StructType, keep: Sequence[str]
     Adds ``field_count``, ``bad_numbers`` (filled numeric fields that became null) and
     ``is_damaged`` (some number is bad, or the record was padded or cut).
     """
-    counted = lines.withColumn("field_count", field_count(F.col("line")))
     lost_numbers = [
         (F.col(field.name).isNotNull() & typed(F.col(field.name), field.dataType).isNull())
         for field in schema
@@ -63,20 +63,41 @@ def decode_with_damage(lines: DataFrame, schema: StructType, keep: Sequence[str]
     ]
     bad_numbers = sum((lost.cast("int") for lost in lost_numbers), F.lit(0))
     return (
-        _split(counted, schema, [*keep, "field_count"])
+        _split(lines, schema, keep)
         .select(*keep, *_typed_columns(schema), "field_count", bad_numbers.alias("bad_numbers"))
         .withColumn("is_damaged", F.expr(f"field_count != {len(schema)} OR bad_numbers > 0"))
     )
 
 
 def _split(lines: DataFrame, schema: StructType, keep: Sequence[str]) -> DataFrame:
-    # Spark pushes no filter through a generator, so a filter on a field cannot repeat the parsing.
-    fields = F.from_csv("line", _as_text(schema), _CSV_OPTIONS)
-    return lines.select(*keep, F.inline(F.array(fields)))
+    """``keep``, ``field_count``, and the unquoted text of each of the schema's fields.
+
+    Nearly every line can be cut at all its semicolons; only the others need the slower pattern. That
+    is faster than ``from_csv``, which also fails the job on a line with very many fields.
+    """
+    cut_in_quotes = " OR ".join(
+        f"""startswith({piece}, '"') AND NOT {_is_wrapped(piece)}"""
+        for piece in (f"get(pieces, {position})" for position in range(len(schema)))
+    )
+    fields = f"IF(size(pieces) > {len(schema)} OR {cut_in_quotes}, {_FIELDS_BY_PATTERN}, pieces)"
+    texts = [f"{_unquoted(f'get(fields, {n})')} AS {name}" for n, name in enumerate(schema.names)]
+    return (
+        lines.selectExpr("*", "split(line, ';') AS pieces")
+        # Spark pushes no filter through a generator, so filtering on a field cannot repeat the work.
+        .selectExpr(*keep, f"explode(array({fields})) AS fields")
+        .selectExpr(*keep, "size(fields) AS field_count", *texts)
+    )
+
+
+def _is_wrapped(field: str) -> str:
+    return f"""(startswith({field}, '"') AND endswith({field}, '"') AND {field} != '"')"""
 
 
-def _as_text(schema: StructType) -> str:
-    return ", ".join(f"{name} STRING" for name in schema.names)
+def _unquoted(field: str) -> str:
+    inside = f"string(substring(binary({field}), 2, octet_length({field}) - 2))"
+    return rf"""CASE WHEN {field} IN ('', '""') THEN NULL
+                     WHEN {_is_wrapped(field)} THEN replace({inside}, r'\"', '"')
+                     ELSE {field} END"""
 
 
 def _typed_columns(schema: StructType) -> list[Column]:

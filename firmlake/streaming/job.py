@@ -36,7 +36,7 @@ def watch_landing(
     columns = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
     files = _file_stream(spark, files_per_increment).format("binaryFile").schema(columns).load(folder)
     return files.select(
-        F.expr("url_decode(replace(substring_index(path, '/', -1), '+', '%2B')) AS file_path"),
+        F.substring_index("path", "/", -1).alias("file_path"),
         F.col("length").alias("file_size"),
         F.col("modificationTime").alias("modified_at"),
         F.lit(arrow_uri(folder)).alias("folder_uri"),
