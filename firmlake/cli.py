@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,8 +74,11 @@ def _refresh(args: argparse.Namespace) -> None:
 def _rebuild(args: argparse.Namespace) -> None:
     """Replace and publish Silver and Gold from the newest Bronze batches."""
     lake = _lake(args)
-    options = medallion.RunOptions(header=args.header, rule=_rule(args))
-    medallion.rebuild(lake, lake.bronze.read(), args.batch_id, options)
+    options = medallion.RunOptions(encoding=args.encoding, header=args.header, rule=_rule(args))
+    if args.text_files:
+        medallion.rebuild_from_text(lake, args.text_files, args.batch_id, options)
+    else:
+        medallion.rebuild(lake, args.batch_id, options)
     print(f"batch {args.batch_id}: Silver and Gold rebuilt")
 
 
@@ -105,7 +109,12 @@ def _jobs(_: argparse.Namespace) -> None:
 
 def _run(args: argparse.Namespace) -> None:
     """Run one job on a folder of tables."""
-    _deliver(named_jobs()[args.job](build_session(args.master), args.data_dir), args)
+    job = named_jobs()[args.job]
+    if args.root:
+        if "root" not in inspect.signature(job).parameters:
+            raise FirmlakeError(f"{args.job} keeps no tables of its own; use --output")
+        job = partial(job, root=args.root)
+    _deliver(job(build_session(args.master), args.data_dir), args)
 
 
 def _lake(args: argparse.Namespace) -> Lake:
@@ -131,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--database", help="catalog database to publish in")
     landing.add_argument("--landing", required=True, help="folder that the archives arrive in")
     build.add_argument("--batch-id", default=new_batch_id(), help="repeat it to retry a run")
+    build.add_argument("--encoding", choices=ENCODINGS, default=UTF_8)
     build.add_argument("--header", action=argparse.BooleanOptionalAction, default=True)
     build.add_argument("--foreign-column", default=DEFAULT_RULE.foreign_column)
     build.add_argument("--foreign-marker", default=DEFAULT_RULE.foreign_marker)
@@ -150,8 +160,8 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = add("refresh", _refresh, landing, lake, build)
     refresh.add_argument("--strict", action="store_true", help="refuse a partly broken delivery")
-    refresh.add_argument("--encoding", choices=ENCODINGS, default=UTF_8)
-    add("rebuild", _rebuild, lake, build)
+    rebuild = add("rebuild", _rebuild, lake, build)
+    rebuild.add_argument("--text-files", help="folder of <category>_*.csv to use instead of Bronze")
     add("roll-back", _roll_back, lake).add_argument("--as-of", required=True)
     add("discover", _discover, landing, lake, output)
     add("sql", _sql, lake, output).add_argument("statement")
@@ -159,4 +169,5 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run, output)
     run.add_argument("job", choices=named_jobs(), metavar="JOB")
     run.add_argument("data_dir")
+    run.add_argument("--root", help="where the job keeps its tables; by default a scratch folder")
     return parser

@@ -84,11 +84,13 @@ class CompanyHistory:
         self._table.replace(stored.where("NOT is_current").unionByName(periods), batch_id)
 
 
-def company_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_history_intervals(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Store the history of all earlier loads, merge the newest load into it, and return it."""
     versions = read_table(spark, data_dir, "empresa_versions")
     timeline = Timeline.of(versions)
-    history = CompanyHistory(spark, scratch_path(spark, "company-history"))
+    history = CompanyHistory(spark, root or scratch_path(spark, "company-history"))
     if len(timeline) > 1:
         history.rebuild(versions, Timeline(timeline.batch_ids[:-1]))
     if timeline:

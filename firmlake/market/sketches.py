@@ -80,9 +80,11 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.002)
     )
 
 
-def approx_distinct_partners(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_partners(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Store one sketch per partner version and estimate the distinct partners from them."""
-    table = PartitionedTable(spark, scratch_path(spark, "sketches"), PARTNER_SKETCHES, ["batch_id"])
+    table = PartitionedTable(spark, root or scratch_path(spark, "sketches"), PARTNER_SKETCHES, ["batch_id"])
     table.replace_partitions(sketch_partners(read_table(spark, data_dir, "socio_versions")))
     return estimate_partners(table.read())
 

@@ -97,10 +97,10 @@ def rule_sensitivity(companies: DataFrame, partners: DataFrame) -> DataFrame:
     return histogram.withColumns({"companies_above": above, "share_above": above / total})
 
 
-def target_company_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_company_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Export the lead list, replacing an earlier export, and return it with one row per target."""
     pages = lead_pages(*read_silver(spark, data_dir))
-    export = VersionedTable(spark, scratch_path(spark, "leads"), pages.schema)
+    export = VersionedTable(spark, root or scratch_path(spark, "leads"), pages.schema)
     return whole_leads(export.replace(pages, new_batch_id()))
 
 

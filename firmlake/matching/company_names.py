@@ -1,13 +1,12 @@
 """Different companies with nearly the same legal name: sister firms, doubles and look-alikes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmlake.functions.minhash import Banding
 from firmlake.functions.text import tidy_name, trigrams
 from firmlake.operators.companies import keyed
 from firmlake.operators.pairs import pairs_sharing_a_key
-from firmlake.operators.skew import salted_join
 from firmlake.sources.register import read_table
 from firmlake.sources.scratch import materialize
 
@@ -45,11 +44,10 @@ def similar_names(companies: DataFrame, threshold: float = 0.8, recall: float =
 
 def _candidates(names: DataFrame, banding: Banding) -> DataFrame:
     """The distinct pairs of name ids that share a band key."""
-    buckets = materialize(
-        names.select(F.col("name_id").alias("item"), F.explode_outer(banding.keys("name")).alias("key"))
-    )
-    sizes = buckets.groupBy("key").agg(F.count("*").alias("key_size")).where("key_size > 1")
-    return pairs_sharing_a_key(materialize(salted_join(buckets, sizes, "key"))).distinct()
+    buckets = names.select(F.expr("name_id AS item"), F.explode_outer(banding.keys("name")).alias("key"))
+    # Equal names are folded already, so no key is hot; nearly all are held by one name and end here.
+    sized = buckets.withColumn("key_size", F.count("*").over(Window.partitionBy("key")))
+    return pairs_sharing_a_key(materialize(sized.where("key_size > 1"))).distinct()
 
 
 def _verified(candidates: DataFrame, names: DataFrame, threshold: float) -> DataFrame:

@@ -13,6 +13,8 @@ from firmlake.sources.scratch import cut_and_count, materialize
 
 # Weights are whole millionths, so that their sums do not depend on the order of the rows.
 _UNIT = 1_000_000
+# Communities count as settled once a pass moves no more than this share of the companies.
+_SETTLED_SHARE = 0.005
 
 
 def _partner_seats(partners: DataFrame) -> DataFrame:
@@ -62,20 +64,22 @@ def find_communities(
     ties feels each of them that much less. So a nominee or a cooperative still counts, but cannot
     hold strangers together. The work per pass is linear in the partner rows.
     """
+    least_weight = least_pull * _UNIT
     bonds = materialize(_weighted_bonds(partners, ordinary_board))
+    # A company whose bonds are too weak even together stays alone, whatever the others do.
+    strong_enough = bonds.groupBy("cnpj").agg(F.expr(f"sum(weight) >= {least_weight} AS may_join"))
+    labels, movable = cut_and_count(strong_enough.where("may_join").selectExpr("cnpj", "cnpj AS label"))
+    bonds = materialize(salted_join(bonds, labels.select("cnpj"), "cnpj"))
     by_company, by_tie = HotKeys.find(bonds, "cnpj"), HotKeys.find(bonds, "tie")
-    votes = bonds.withColumn("label", F.col("cnpj"))
-    labels = bonds.selectExpr("cnpj", "cnpj AS label").distinct()
     for _ in range(max_passes):
-        offers = by_tie.join(bonds, _heaviest_label(votes, "tie").drop("pull"))
-        chosen = _heaviest_label(offers, "cnpj").selectExpr(
-            "cnpj", f"IF(pull >= {least_pull * _UNIT}, label, cnpj) AS label"
+        tie_labels = _heaviest_label(by_company.join(bonds, labels), "tie").drop("pull")
+        chosen = _heaviest_label(by_tie.join(bonds, tie_labels), "cnpj").selectExpr(
+            "cnpj", f"IF(pull >= {least_weight}, label, cnpj) AS label"
         )
         compared = chosen.join(labels.toDF("cnpj", "previous"), "cnpj")
         compared, moved = cut_and_count(compared, F.expr("label != previous"))
         labels = compared.drop("previous")
-        votes = by_company.join(bonds, labels)
-        if not moved:
+        if moved <= movable * _SETTLED_SHARE:
             break
     communities = name_groups(labels.toDF("node", "leader"))
     return _with_loners(communities, partners).toDF("cnpj", "community_id", "community_size")

@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from firmlake.functions.identifiers import company_of_document, is_company_document
 from firmlake.operators.companies import company_facts, keyed
-from firmlake.operators.paths import cyclic_components, page_rank, shortest_paths, spread_least
+from firmlake.operators.cycles import cyclic_components
+from firmlake.operators.page_rank import page_rank
+from firmlake.operators.paths import shortest_paths, spread_least
 from firmlake.operators.profile import DEFAULT_RULE, ProfileRule
+from firmlake.operators.skew import salted_join
 from firmlake.schemas import CORPORATE_PARTNER, FOREIGN_PARTNER, PARTNER_IDENTITY, PERSON_PARTNER
 from firmlake.sources.register import read_silver, read_table
-from firmlake.sources.scratch import cut_lineage
+from firmlake.sources.scratch import cut_lineage, materialize
 
 
 def is_ownership_link() -> Column:
@@ -30,11 +33,14 @@ def people_behind(partners: DataFrame) -> DataFrame:
     ``via_cnpj`` is the nearest owner that the person holds, ties to the least id.
     """
     is_holder = F.col("tipo_socio").isin(PERSON_PARTNER, FOREIGN_PARTNER)
-    holders = keyed(partners).where(is_holder & F.col("nome_socio").isNotNull())
+    people = keyed(partners).where(is_holder & F.col("nome_socio").isNotNull())
+    links = materialize(ownership_links(partners))
+    owners = links.selectExpr("src AS cnpj").distinct()
+    holders = salted_join(people.select("cnpj", *PARTNER_IDENTITY), owners, "cnpj").distinct()
     return (
-        shortest_paths(ownership_links(partners))
+        shortest_paths(links)
         .toDF("via_cnpj", "cnpj", "distance")
-        .join(holders.selectExpr("cnpj AS via_cnpj", *PARTNER_IDENTITY).distinct(), "via_cnpj")
+        .join(holders.withColumnRenamed("cnpj", "via_cnpj"), "via_cnpj")
         .groupBy("cnpj", *PARTNER_IDENTITY)
         .agg(F.min(F.struct("distance", "via_cnpj")).alias("nearest"))
         .select("cnpj", *PARTNER_IDENTITY, "nearest.*")
@@ -68,8 +74,9 @@ def holding_totals(
     companies: DataFrame, partners: DataFrame, rule: ProfileRule = DEFAULT_RULE
 ) -> DataFrame:
     """Per owner, totals over the distinct companies below it, however many paths lead to each."""
-    paths = shortest_paths(ownership_links(partners)).toDF("owner_cnpj", "cnpj", "distance")
-    owned = keyed(partners).where(is_ownership_link()).select("cnpj").distinct()
+    links = materialize(ownership_links(partners))
+    paths = shortest_paths(links).toDF("owner_cnpj", "cnpj", "distance")
+    owned = links.selectExpr("dst AS cnpj").distinct()
     # Stored, so that Spark can split the paths that lead to a company with very many owners.
     facts = cut_lineage(company_facts(companies, partners, rule).join(owned, "cnpj"))
     return (

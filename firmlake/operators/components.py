@@ -1,13 +1,11 @@
 """Connected components by repeated contraction.
 
-In each pass every node joins the neighbour with the least hash, and the graph is rewritten in terms
-of those leaders. It shrinks by a constant factor per pass in expectation, so the number of passes
-grows with the logarithm of a component's size and not with the length of its chains. See Boegeholz,
-Brand and Todor, "In-database connected component analysis" (2020).
+In each pass every node follows the least hash in its neighbourhood for two steps, and the graph is
+rewritten in terms of the leaders it ends at. That shrinks it several times over, so the number of
+passes grows with the logarithm of a component's size and not with the length of its chains. Compare
+Boegeholz, Brand and Todor, "In-database connected component analysis" (2020).
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,17 +13,18 @@ from firmlake.sources.scratch import cut_and_count, cut_lineage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node``, ``component`` (its least node) and ``size``, for the undirected edges ``src``-``dst``.
+    """``node``, ``component`` (its least node) and ``size``, for undirected edges ``src``-``dst``.
 
-    A node whose only edges lead to itself has no row. A hub's edges combine on the map side, and all
-    joins are between stored tables, where Spark's adaptive execution splits a hot key.
+    A node whose only edges lead to itself has no row. A hub's edges combine on the map side, and
+    all joins are between stored tables, where Spark's adaptive execution splits a hot key.
     """
     edges, remaining = cut_and_count(_simple(edges))
     if not remaining:
         return name_groups(edges.toDF("node", "leader"))
     levels = []
-    for seed in count():
-        leaders = cut_lineage(_leaders(edges, seed))
+    while remaining:
+        neighbours = cut_lineage(_least_neighbours(edges))
+        leaders = cut_lineage(_follow(neighbours, neighbours))
         levels.append(leaders)
         contracted = (
             edges.join(leaders.toDF("src", "src_leader"), "src")
@@ -33,21 +32,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .selectExpr("src_leader AS src", "dst_leader AS dst")
         )
         edges, remaining = cut_and_count(_simple(contracted))
-        if not remaining:
-            break
 
     # From the smallest level outwards, so that each level is joined only once.
     final = levels.pop()
-    for leaders in reversed(levels):
-        final = leaders.join(final.toDF("leader", "final"), "leader", "left").selectExpr(
-            "node", "coalesce(final, leader) AS leader"
-        )
+    while levels:
+        final = _follow(levels.pop(), final)
     return name_groups(cut_lineage(final))
 
 
 def name_groups(members: DataFrame) -> DataFrame:
     """Replace the arbitrary ``leader`` of each ``node`` by its ``component`` name and ``size``."""
-    groups = members.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    groups = members.groupBy("leader").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     return members.join(cut_lineage(groups), "leader").drop("leader")
 
 
@@ -56,11 +53,16 @@ def _simple(edges: DataFrame) -> DataFrame:
     return ordered.where("src != dst").distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ticket(node: str) -> str:
-        return f"named_struct('draw', xxhash64({seed}, {node}), 'node', {node})"
-
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    """Per ``node``, as its ``leader``, the one with the least hash among it and its neighbours."""
     offers = edges.selectExpr(
-        "explode(array(src, dst)) AS node", f"least({ticket('src')}, {ticket('dst')}) AS ticket"
+        "explode(array(src, dst)) AS node", "IF(xxhash64(src) <= xxhash64(dst), src, dst) AS offer"
     )
-    return offers.groupBy("node").agg(F.expr("min(ticket).node AS leader"))
+    least = F.expr("min(struct(xxhash64(offer), offer)).offer AS leader")
+    return offers.groupBy("node").agg(least)
+
+
+def _follow(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Each node of ``first`` with the leader that ``second`` gives its leader, if it gives one."""
+    joined = first.join(second.toDF("leader", "next"), "leader", "left")
+    return joined.selectExpr("node", "coalesce(next, leader) AS leader")

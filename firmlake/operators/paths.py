@@ -1,27 +1,28 @@
-"""Walks over directed links ``src`` -> ``dst``: reachability, nearest sources, cycles and rank.
+"""Reachability over directed links ``src`` -> ``dst``.
 
-Every loop runs until nothing changes, however long the chains, and cuts its lineage at each pass.
-The joins inside the loops are between stored tables, which is where Spark's adaptive execution can
-split the partition of a hub over several tasks.
+The loops run until nothing changes, however long the chains, and cut their lineage at each pass.
+Their joins are between stored tables, which is where Spark's adaptive execution can split the
+partition of a hub over several tasks.
 """
 
-from functools import reduce
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.components import name_groups
-from firmlake.operators.skew import HotKeys
-from firmlake.sources.scratch import cut_and_count, cut_lineage, materialize
+from firmlake.sources.scratch import cut_and_count, cut_lineage
 
 # A shortcut that circles a cycle would double for ever; no shortest path is this long.
 _LONGEST_SHORTCUT = 2**29
-_RANK_PASSES_PER_CHECKPOINT = 5
+
+
+def passed_through(links: DataFrame) -> DataFrame:
+    """A stored table of each ``node`` that has links both in and out."""
+    ends = links.selectExpr("stack(2, src, true, dst, false) AS (node, is_src)")
+    both = F.expr("bool_or(is_src) AND bool_or(NOT is_src) AS has_both")
+    return cut_lineage(ends.groupBy("node").agg(both).where("has_both").select("node"))
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:
-    """Every pair of different nodes with a path from ``src`` to ``dst``, and its least ``distance``.
+    """Each pair of different nodes with a path from ``src`` to ``dst``, and its least ``distance``.
 
     Each pass doubles the longest known distance. A shortest path that is longer splits in exactly
     one place into a head of that distance and a known tail, so little is derived twice.
@@ -38,8 +39,10 @@ def shortest_paths(links: DataFrame) -> DataFrame:
             .selectExpr("src", "dst", f"distance + {reach} AS distance")
         )
         reach *= 2
-        shortest = paths.unionByName(longer).groupBy("src", "dst").agg(F.expr("min(distance) AS distance"))
-        paths, heads = cut_and_count(shortest, F.expr(f"distance = {reach}"))
+        known = paths.unionByName(longer).groupBy("src", "dst")
+        paths, heads = cut_and_count(
+            known.agg(F.expr("min(distance) AS distance")), F.expr(f"distance = {reach}")
+        )
     return paths
 
 
@@ -50,133 +53,42 @@ def spread_least(links: DataFrame, seeds: DataFrame, *, link_length: int = 1) ->
     0 every distance is 0, so the least label wins however far away it is.
 
     The state is one row per node. Besides its links a node listens to one ancestor, whose distance
-    doubles each pass, so a chain of n links takes about log2(n) passes.
+    doubles each pass, so a chain of n links takes about log2(n) passes. Such a shortcut is a real
+    path, so it only ever brings the exact result sooner.
     """
+    inner = passed_through(links)
     links = links.where("src != dst").selectExpr("src", "dst AS node", f"{link_length} AS span")
-    starts = seeds.selectExpr("node", "named_struct('distance', 0, 'label', label) AS best")
-    shortcuts = links.selectExpr("node", "struct(src, span) AS shortcut")
-    state, changed = _settle(starts, shortcuts, starts.limit(0).toDF("node", "previous"))
+    starts = seeds.selectExpr("node", "struct(0 AS distance, label) AS best")
+    shortcuts = links.join(inner.toDF("src"), "src")
+    state, changed = _settle(
+        starts.selectExpr("*", "false AS is_held"),
+        shortcuts.selectExpr("node", "struct(src, span) AS shortcut"),
+    )
     while changed:
-        routes = links.selectExpr("*", "false AS is_shortcut").unionByName(
-            state.where(f"shortcut.span < {_LONGEST_SHORTCUT}").selectExpr(
-                "shortcut.*", "node", "true AS is_shortcut"
-            )
+        shortcuts = state.selectExpr("node", "shortcut.*", "true AS is_shortcut")
+        routes = links.unionByName(
+            shortcuts.where(f"span < {_LONGEST_SHORTCUT}"), allowMissingColumns=True
         )
         offers = routes.join(state.selectExpr("node AS src", "best", "shortcut"), "src").selectExpr(
             "node",
-            """IF(best IS NULL, NULL,
-                  named_struct('distance', best.distance + span, 'label', best.label)) AS best""",
+            "IF(best IS NULL, NULL, struct(best.distance + span AS distance, best.label)) AS best",
             """IF(is_shortcut AND shortcut IS NOT NULL,
-                  named_struct('src', shortcut.src, 'span', shortcut.span + span), NULL) AS shortcut""",
+                  struct(shortcut.src, shortcut.span + span AS span), NULL) AS shortcut""",
         )
-        state, changed = _settle(offers, state.selectExpr("node", "best", "best AS previous"))
+        state, changed = _settle(offers, state.selectExpr("node", "best", "true AS is_held"))
     return state.where("best IS NOT NULL").select("node", "best.*")
 
 
-def _settle(*offers: DataFrame) -> tuple[DataFrame, int]:
-    """Store each node's best offer and shortcut, and count the nodes that improved."""
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), offers)
+def _settle(offers: DataFrame, more_offers: DataFrame) -> tuple[DataFrame, int]:
+    """Store each node's best offer and shortcut; count the nodes that beat what they held."""
     state = (
-        rows.where("best IS NOT NULL OR shortcut IS NOT NULL")
+        offers.unionByName(more_offers, allowMissingColumns=True)
+        .where("best IS NOT NULL OR shortcut IS NOT NULL")
         .groupBy("node")
-        .agg(*(F.expr(f"min({name}) AS {name}") for name in ("best", "shortcut", "previous")))
-    )
-    return cut_and_count(state, F.expr("NOT best <=> previous"))
-
-
-def cyclic_components(links: DataFrame) -> DataFrame:
-    """``node``, ``component`` (its least node) and ``size`` of each strongly connected component
-    that has more than one node.
-
-    Every node draws a ticket and learns the least ticket among its ancestors and among its
-    descendants. If the two are equal, it is in the component of that ticket's holder. A link between
-    nodes that learnt different tickets is on no cycle and is dropped; the rest is drawn again. Space
-    stays linear in the links, even when one component holds most of the graph.
-    """
-    links, remaining = _trim(links.where("src != dst").distinct())
-    found = [links.limit(0).toDF("node", "leader")]
-    for seed in count():
-        if not remaining:
-            break
-        colours = cut_lineage(_least_tickets(links, seed))
-        found.append(colours.where("colour.up = colour.down").selectExpr("node", "colour.up.node AS leader"))
-        unsettled = colours.where("colour.up != colour.down")
-        links, remaining = _trim(
-            links.join(unsettled.toDF("src", "colour"), "src")
-            .join(unsettled.toDF("dst", "colour"), ["dst", "colour"])
-            .select("src", "dst")
-        )
-    return name_groups(reduce(DataFrame.unionByName, found)).where("size > 1")
-
-
-def _trim(links: DataFrame) -> tuple[DataFrame, int]:
-    """Drop links that nothing leads to or on from, for as long as that removes a good share."""
-    links, remaining = cut_and_count(links)
-    before = None
-    while remaining and (before is None or remaining < 0.8 * before):
-        before = remaining
-        links, remaining = cut_and_count(
-            links.join(links.selectExpr("dst AS src"), "src", "left_semi")
-            .join(links.selectExpr("src AS dst"), "dst", "left_semi")
-            .select("src", "dst")
-        )
-    return links, remaining
-
-
-def _least_tickets(links: DataFrame, seed: int) -> DataFrame:
-    """Both directions in one walk, over the graph and a mirrored copy of it."""
-
-    def copy_of(node: str, is_mirrored: str) -> str:
-        return f"named_struct('id', {node}, 'is_mirrored', {is_mirrored})"
-
-    doubled = links.selectExpr(
-        f"""stack(2, {copy_of("src", "false")}, {copy_of("dst", "false")},
-                     {copy_of("dst", "true")}, {copy_of("src", "true")}) AS (src, dst)"""
-    )
-    tickets = doubled.selectExpr("explode(array(src, dst)) AS node").selectExpr(
-        "node", f"named_struct('draw', xxhash64({seed}, node.id), 'node', node.id) AS label"
-    )
-    return (
-        spread_least(doubled, tickets, link_length=0)
-        .groupBy(F.expr("node.id AS node"))
         .agg(
-            F.expr(
-                """named_struct('up', min(IF(node.is_mirrored, NULL, label)),
-                                'down', min(IF(node.is_mirrored, label, NULL))) AS colour"""
-            )
+            F.expr("min(best) AS best"),
+            F.expr("min(shortcut) AS shortcut"),
+            F.expr("NOT min(best) <=> min(IF(is_held, best, NULL)) AS has_improved"),
         )
     )
-
-
-def page_rank(links: DataFrame, passes: int, damping: float = 0.85) -> DataFrame:
-    """``score`` of each ``node`` after ``passes`` updates from 1, for distinct links.
-
-    A node splits its score evenly over its outgoing links, and nothing is normalised. A node without
-    incoming links has a known score at every pass, so the links from such nodes, usually most, are
-    summed once and only the others take part in the loop.
-    """
-    base = 1 - damping
-    links = materialize(links)
-    hubs = HotKeys.find(links, "src")
-    ends = links.selectExpr("stack(2, src, 1, dst, 0) AS (src, outgoing)")
-    senders = ends.groupBy("src").agg(
-        F.expr("sum(outgoing) AS outgoing"), F.expr("min(outgoing) = 0 AS receives")
-    )
-    shares = hubs.join(links, senders).selectExpr("IF(receives, src, NULL) AS src", "dst", "outgoing")
-    shares = materialize(shares.groupBy("src", "dst").agg(F.expr("sum(1 / outgoing) AS share")))
-    fixed, moving = shares.where("src IS NULL"), shares.where("src IS NOT NULL")
-
-    inflows = shares.selectExpr("dst", "share AS inflow")
-    for done in range(1, passes + 1):
-        scores = inflows.groupBy(F.expr("dst AS src")).agg(
-            F.expr(f"{base}D + {damping}D * sum(inflow) AS score")
-        )
-        if done % _RANK_PASSES_PER_CHECKPOINT == 0 and done < passes:
-            scores = cut_lineage(scores)
-        inflows = (
-            hubs.join(moving, scores)
-            .selectExpr("dst", "share * score AS inflow")
-            .unionByName(fixed.selectExpr("dst", f"share * {base}D AS inflow"))
-        )
-    unreached = senders.where("NOT receives").selectExpr("src", f"{base}D AS score")
-    return scores.unionByName(unreached).toDF("node", "score")
+    return cut_and_count(state, F.col("has_improved"))

@@ -59,6 +59,23 @@ class HotKeys:
             return many.join(few, on, how)
         return self._scatter(many).join(self._replicate(few), [*on, "salt"], how).drop("salt")
 
+    def left_join_to_many(
+        self, few: DataFrame, many: DataFrame, also_on: Sequence[str] = ()
+    ) -> DataFrame:
+        """``few.join(many, how="left")`` where ``many`` has the hot keys.
+
+        Only copy 0 of a hot row in ``few`` may stay unmatched, and only if no other copy found a
+        match. For that, the hot join keys that ``many`` has are added to it under salt 0.
+        """
+        on = [self.column, *also_on]
+        if not self.hashes:
+            return few.join(many, on, "left")
+        present = many.where(self._is_hot()).selectExpr(*on, "0 AS salt", "false AS is_row")
+        rows = self._scatter(many).withColumn("is_row", F.lit(True))
+        marked = rows.unionByName(present.distinct(), allowMissingColumns=True)
+        joined = self._replicate(few).join(marked, [*on, "salt"], "left")
+        return joined.where("coalesce(is_row, salt = 0)").drop("salt", "is_row")
+
     def _is_hot(self) -> Column:
         return F.expr(f"xxhash64({self.column}) IN ({', '.join(f'{h}L' for h in self.hashes)})")
 
@@ -80,13 +97,6 @@ def salted_join(many: DataFrame, few: DataFrame, column: str, how: str = "inner"
 def left_join_to_many(
     few: DataFrame, many: DataFrame, column: str, also_on: Sequence[str] = ()
 ) -> DataFrame:
-    """``few.join(many, how="left")`` where the hot keys are on the right."""
-    on = [column, *also_on]
-    many = many.where(F.col(column).isNotNull())
-    hot = HotKeys.find(many, column)
-    plain = few.join(many, on, "left")
-    if not hot.hashes:
-        return plain
-    unmatched = few.join(many.select(on).distinct(), on, "left_anti")
-    matched = hot.join(many, few, also_on=also_on)
-    return matched.unionByName(unmatched, allowMissingColumns=True).select(plain.columns)
+    """:meth:`HotKeys.left_join_to_many` with the hot keys of ``many``."""
+    many = many.where(f"{column} IS NOT NULL")
+    return HotKeys.find(many, column).left_join_to_many(few, many, also_on)

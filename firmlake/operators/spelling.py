@@ -41,25 +41,43 @@ def near_pairs(texts: DataFrame, direct_limit: int = _DIRECT_LIMIT) -> DataFrame
     texts = materialize(texts)
     sizes = texts.groupBy("block").count().where("count > 1")
     rows = materialize(
-        salted_join(texts, sizes, "block").selectExpr(
-            "block", "item", "text", f"count <= {direct_limit} AS is_direct"
-        )
+        salted_join(texts, sizes, "block").withColumn("row_id", F.monotonically_increasing_id())
+    )
+    few, many = rows.where(f"count <= {direct_limit}"), rows.where(f"count > {direct_limit}")
+    candidates = (
+        few.selectExpr("block", "item AS a", "text AS text_a")
+        .join(few.selectExpr("block", "item AS b", "text AS text_b"), "block")
+        .where("a < b")
     )
+    if not many.isEmpty():
+        candidates = candidates.unionByName(_candidates_by_signature(many))
+    return candidates.selectExpr(
+        "block",
+        "least(a, b) AS a",
+        "greatest(a, b) AS b",
+        f"levenshtein(text_a, text_b, {MAX_EDITS}) AS edit_distance",
+    ).where("edit_distance >= 0")
+
+
+def _candidates_by_signature(rows: DataFrame) -> DataFrame:
+    """Each text has dozens of signatures, so they travel with a row id and not with the text."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles()))
+    spread = rows.select("block", "row_id", "text").repartition(tasks, "row_id")
     alignments = _alignments()
     unshifted = [way for way in alignments if way[2:] == (0, 0)]
-    shorter = _signatures(rows, unshifted).toDF("block", "signature", "a", "text_a")
-    longer = _signatures(rows, alignments).toDF("block", "signature", "b", "text_b")
     return (
-        shorter.join(longer, ["block", "signature"])
-        .where("length(text_a) < length(text_b) OR length(text_a) = length(text_b) AND a < b")
-        .selectExpr(
-            "block",
-            "least(a, b) AS a",
-            "greatest(a, b) AS b",
-            f"levenshtein(text_a, text_b, {MAX_EDITS}) AS edit_distance",
-        )
-        .where("edit_distance >= 0")
+        _signatures(spread, unshifted)
+        .selectExpr("signature", "row_id AS id_a")
+        .join(_signatures(spread, alignments).withColumnRenamed("row_id", "id_b"), "signature")
+        .where("growth > 0 OR id_a < id_b")
+        .select("id_a", "id_b")
         .distinct()
+        .join(rows.selectExpr("block", "row_id AS id_a", "item AS a", "text AS text_a"), "id_a")
+        .join(
+            rows.selectExpr("block", "row_id AS id_b", "item AS b", "text AS text_b"),
+            ["id_b", "block"],
+        )
+        .drop("id_a", "id_b")
     )
 
 
@@ -68,14 +86,11 @@ def _signatures(rows: DataFrame, alignments: list[tuple[int, int, int, int]]) ->
         return f"int(size * ({segment}) DIV {_SEGMENTS})"
 
     ways = ", ".join(f"struct{way}" for way in alignments)
-    aligned = rows.selectExpr(
-        "*",
-        f"""inline(IF(is_direct, array(struct(0, 0, 0, 0)), array({ways})))
-            AS (first, second, shift, growth)""",
-    ).withColumn("size", F.expr("length(text) - growth"))
+    aligned = rows.selectExpr("*", f"inline(array({ways})) AS (first, second, shift, growth)")
     untouched = f"""
         left(text, {cut("first")}),
         substring(text, 1 + {cut("first + 1")} + shift, {cut("second")} - {cut("first + 1")}),
         right(text, size - {cut("second + 1")})"""
-    signature = f"IF(is_direct, 0, xxhash64(size, first, second, {untouched}))"
-    return aligned.selectExpr("block", signature, "item", "text")
+    return aligned.selectExpr("*", "length(text) - growth AS size").selectExpr(
+        f"xxhash64(block, size, first, second, {untouched}) AS signature", "row_id", "growth"
+    )

@@ -160,28 +160,30 @@ def archive_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("file_path", "category", "member_name", "line_no", "line")
 
 
-def archive_extract_all_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_extract_all_members(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """The lines of every file member, including those that a normal run ignores."""
     files = read_table(spark, data_dir, "landing_files")
-    return recover_all_members(Lake.scratch(spark), files, new_batch_id()).drop("batch_id")
+    return recover_all_members(Lake(spark, root), files, new_batch_id()).drop("batch_id")
 
 
-def archive_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Verify every delivery archive, quarantine the broken ones, and report on each."""
     reports = materialize(verify(delivery_archives(read_table(spark, data_dir, "landing_files"))))
-    quarantine(Lake.scratch(spark), reports, new_batch_id())
+    quarantine(Lake(spark, root), reports, new_batch_id())
     return reports.drop("file_size", "modified_at")
 
 
-def bronze_land(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_land(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Ingest all archives into an empty lake; show where each was routed and how many lines landed."""
-    lake = Lake.scratch(spark)
+    lake = Lake(spark, root)
     ingest(lake, read_table(spark, data_dir, "landing_files"), new_batch_id())
     stored = lake.bronze.read().groupBy("category", "archive_name")
     return stored.agg(F.count("*").alias("lines_landed"))
 
 
-def bronze_ingest_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_ingest_strict(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Ingest the monthly deliveries into an empty lake, refusing any that has a broken part."""
     files = read_table(spark, data_dir, "landing_files")
-    return ingest_deliveries_strictly(Lake.scratch(spark), files)
+    return ingest_deliveries_strictly(Lake(spark, root), files)

@@ -39,9 +39,9 @@ def replace_and_publish(
     lake.publish()
 
 
-def gold_company_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_company_profile(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Profile the current Silver tables, store the result and publish it as ``gold_empresas``."""
-    lake = Lake.scratch(spark)
+    lake = Lake(spark, root)
     stored = lake.gold.replace(company_profile(*read_silver(spark, data_dir)), new_batch_id())
     lake.publish("gold_empresas")
     return stored
@@ -70,9 +70,9 @@ def target_company_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def serving_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def serving_publish(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the newest earlier versions, then the current tables; count what SQL users see."""
-    lake = Lake.scratch(spark)
+    lake = Lake(spark, root)
     earlier = [Timeline.of(table).version(table) for table in read_versions(spark, data_dir)]
     replace_and_publish(lake, *earlier, new_batch_id())
     replace_and_publish(lake, *read_silver(spark, data_dir), new_batch_id())

@@ -97,16 +97,18 @@ def _net_changes(changes: DataFrame) -> DataFrame:
     return net.where("row_delta != 0")
 
 
-def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The Gold of every past run, from the Silver versions in force at the time."""
     silver = SilverHistory(*read_versions(spark, data_dir))
-    return backfill(silver, scratch_path(spark, "gold-history"))
+    return backfill(silver, root or scratch_path(spark, "gold-history"))
 
 
-def gold_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_incremental_update(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Store the preceding run's Gold, bring it up to the last run, and return the changes."""
     silver = SilverHistory(*read_versions(spark, data_dir))
-    gold = IncrementalGold(spark, scratch_path(spark, "gold"))
+    gold = IncrementalGold(spark, root or scratch_path(spark, "gold"))
     changes = no_rows(spark, GOLD_CHANGES)
     for run in silver.runs.batch_ids[-2:]:
         changes = gold.update(silver.gold_at(run), run)

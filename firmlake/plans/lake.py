@@ -11,14 +11,16 @@ from firmlake.sources.tables import PartitionedTable, VersionedTable
 class Lake:
     """Bronze with its ledger and quarantine list, both Silver tables, and Gold.
 
-    ``root`` may be on any file system that Spark can write to. Silver and Gold are published in the
-    catalog database ``database``, by default the session's current one.
+    ``root`` may be on any file system that Spark can write to; without it the lake is a new, empty
+    one in the cluster's shared scratch folder. Silver and Gold are published in the catalog
+    database ``database``, by default the session's current one.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
+        root = root or scratch_path(spark, "lake")
         self.spark = spark
         self.root = root
-        self.database = database
+        self.database = database or spark.catalog.currentDatabase()
         self.bronze = PartitionedTable(
             spark, f"{root}/bronze/lines", schemas.BRONZE, ["category", "batch_id"]
         )
@@ -30,11 +32,6 @@ class Lake:
         self.partners = VersionedTable(spark, f"{root}/silver/socio", schemas.PARTNER)
         self.gold = VersionedTable(spark, f"{root}/gold/gold_empresas", schemas.GOLD)
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lake":
-        """A new, empty lake in the cluster's shared scratch folder."""
-        return cls(spark, scratch_path(spark, "lake"))
-
     @property
     def silver(self) -> dict[str, VersionedTable]:
         """The Silver table of each category."""
@@ -46,7 +43,7 @@ class Lake:
         return {"empresa": self.companies, "socio": self.partners, "gold_empresas": self.gold}
 
     def catalog_name(self, name: str) -> str:
-        return f"{self.database}.{name}" if self.database else name
+        return f"{self.database}.{name}"
 
     def publish(self, *names: str) -> None:
         """Publish the current version of the named tables, by default of all three."""

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType
 
-from firmlake.errors import BrokenDeliveryError, MissingDataError
+from firmlake.errors import BrokenDeliveryError, FirmlakeError, MissingDataError
 from firmlake.operators.profile import DEFAULT_RULE, ProfileRule
 from firmlake.operators.timeline import periods_of
 from firmlake.plans.bronze import Ingested, arrival_month, ingest, month_end_batch_id
@@ -13,9 +13,9 @@ from firmlake.plans.gold import replace_and_publish
 from firmlake.plans.lake import Lake
 from firmlake.plans.silver import newest_batches
 from firmlake.schemas import layout
-from firmlake.sources.archives import UTF_8
-from firmlake.sources.delimited import decode, record_lines
-from firmlake.sources.landing import list_folder
+from firmlake.sources.archives import DETECT, UTF_8
+from firmlake.sources.delimited import decode, read_csv, record_lines
+from firmlake.sources.landing import list_folder, newest_text_file
 from firmlake.sources.literals import literal_rows
 from firmlake.sources.register import read_table
 from firmlake.sources.tables import new_batch_id
@@ -74,22 +74,25 @@ def run(
         raise BrokenDeliveryError(
             f"{ingested.broken} broken archives in batch {batch_id}; see {lake.quarantine.path}"
         )
-    rebuild(lake, lake.bronze.read(), batch_id, options)
+    rebuild(lake, batch_id, options)
     return ingested
 
 
-def rebuild(
-    lake: Lake, bronze: DataFrame, batch_id: str, options: RunOptions = DEFAULT_OPTIONS
-) -> None:
-    """Replace Silver and Gold from ``bronze`` and publish them, as the run ``batch_id``.
+def rebuild(lake: Lake, batch_id: str, options: RunOptions = DEFAULT_OPTIONS) -> None:
+    """Replace Silver and Gold from the lake's Bronze and publish them, as the run ``batch_id``.
 
     A category uses the batch that this run landed, and otherwise its newest one. If a category has
     none, this raises before anything is written.
     """
-    batches = {
-        category: batch_id for category in lake.silver if batch_id in lake.bronze.partitions(category)
-    }
-    batches |= newest_batches(bronze, [category for category in lake.silver if category not in batches])
+    bronze = lake.bronze.read()
+    undelivered = [name for name in lake.silver if batch_id not in lake.bronze.partitions(name)]
+    batches = dict.fromkeys(lake.silver, batch_id) | newest_batches(bronze, undelivered)
+    _load_batches(lake, bronze, batches, batch_id, options)
+
+
+def _load_batches(
+    lake: Lake, bronze: DataFrame, batches: dict[str, str], batch_id: str, options: RunOptions
+) -> None:
     companies, partners = (
         decode(record_lines(bronze, category, batches[category], options.header), table.schema)
         for category, table in lake.silver.items()
@@ -97,6 +100,29 @@ def rebuild(
     replace_and_publish(lake, companies, partners, batch_id, options.rule)
 
 
+def rebuild_from_text(
+    lake: Lake, folder: str, batch_id: str, options: RunOptions = DEFAULT_OPTIONS
+) -> None:
+    """:func:`rebuild` for deliveries that are already unpacked as ``<category>_*.csv`` files.
+
+    Each category uses its most recently modified file in ``folder``.
+    """
+    if options.encoding == DETECT:
+        raise FirmlakeError("the encoding of loose files cannot be detected; name it")
+    files = list_folder(lake.spark, folder)
+    companies, partners = (
+        read_csv(
+            lake.spark,
+            f"{folder}/{newest_text_file(files, category)}",
+            table.schema,
+            header=options.header,
+            encoding=options.encoding,
+        )
+        for category, table in lake.silver.items()
+    )
+    replace_and_publish(lake, companies, partners, batch_id, options.rule)
+
+
 def roll_back(lake: Lake, as_of: str) -> None:
     """Serve Silver and Gold as they stood at ``as_of`` again. Later versions stay stored."""
     versions = {table: table.as_of(as_of) for table in lake.served.values()}
@@ -119,7 +145,7 @@ def run_monthly(lake: Lake, files: DataFrame) -> DataFrame:
         ingested = ingest(lake, files.where(arrival_month() <= month), batch_id)
         sizes = (None, None, None, None)
         if all(lake.bronze.partitions(category) for category in lake.silver):
-            rebuild(lake, lake.bronze.read(), batch_id)
+            rebuild(lake, batch_id)
             sizes = _served_sizes(lake)
         log.append((month, ingested.consumed, ingested.broken, *sizes))
     return literal_rows(lake.spark, log, RUN_LOG)
@@ -137,13 +163,19 @@ def _served_sizes(lake: Lake) -> tuple[int, int, int, int]:
     return tuple(sizes)
 
 
-def medallion_rebuild_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+def medallion_rebuild_from_bronze(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """A run without new archives: Gold from the newest Bronze batch of each category."""
-    lake = Lake.scratch(spark)
-    rebuild(lake, read_table(spark, data_dir, "bronze_lines"), new_batch_id())
+    lake = Lake(spark, root)
+    bronze = read_table(spark, data_dir, "bronze_lines")
+    batches = newest_batches(bronze, list(lake.silver))
+    _load_batches(lake, bronze, batches, new_batch_id(), DEFAULT_OPTIONS)
     return lake.gold.read()
 
 
-def medallion_monthly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def medallion_monthly_runs(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """The run log of taking an empty lake through all monthly deliveries."""
-    return run_monthly(Lake.scratch(spark), read_table(spark, data_dir, "landing_files"))
+    return run_monthly(Lake(spark, root), read_table(spark, data_dir, "landing_files"))

@@ -53,21 +53,29 @@ def replace_partner_lists(table: VersionedTable, incoming: DataFrame, batch_id:
     return table.replace(merged, batch_id)
 
 
-def company_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def _started_with(rows: DataFrame, path: str) -> VersionedTable:
+    """The table at ``path``, which gets ``rows`` as its first version if it is new."""
+    table = VersionedTable(rows.sparkSession, path, rows.schema)
+    if table.current() is None:
+        table.replace(rows, INITIAL_LOAD)
+    return table
+
+
+def company_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Silver companies after merging the newest company batch into them."""
     bronze = read_table(spark, data_dir, "bronze_lines")
     batch_id, incoming = newest_records(bronze, COMPANY_CATEGORY, COMPANY)
-    table = VersionedTable(spark, scratch_path(spark, "companies"), MERGED_COMPANIES)
-    companies = read_table(spark, data_dir, "empresas")
-    table.replace(companies.withColumn("merge_action", F.lit("inserted")), INITIAL_LOAD)
+    stored = read_table(spark, data_dir, "empresas").withColumn("merge_action", F.lit("inserted"))
+    table = _started_with(stored, root or scratch_path(spark, "companies"))
     return upsert_companies(table, incoming, batch_id)
 
 
-def partner_merge_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+def partner_merge_by_company(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Silver partners after applying the newest partner batch as a partial delivery."""
     bronze = read_table(spark, data_dir, "bronze_lines")
     batch_id, incoming = newest_records(bronze, PARTNER_CATEGORY, PARTNER)
-    table = VersionedTable(spark, scratch_path(spark, "partners"), MERGED_PARTNERS)
-    partners = read_table(spark, data_dir, "socios")
-    table.replace(partners.withColumn("origin", F.lit("stored")), INITIAL_LOAD)
+    stored = read_table(spark, data_dir, "socios").withColumn("origin", F.lit("stored"))
+    table = _started_with(stored, root or scratch_path(spark, "partners"))
     return replace_partner_lists(table, incoming, batch_id)

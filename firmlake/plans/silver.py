@@ -102,17 +102,17 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue_batches(read_table(spark, data_dir, "bronze_lines"))
 
 
-def silver_company_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_company_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the newest company batch and publish it as ``empresa``."""
-    lake = Lake.scratch(spark)
+    lake = Lake(spark, root)
     stored = load_newest(lake, read_table(spark, data_dir, "bronze_lines"), COMPANY_CATEGORY)
     lake.publish("empresa")
     return stored
 
 
-def silver_partner_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_partner_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the newest partner batch and publish it as ``socio``."""
-    lake = Lake.scratch(spark)
+    lake = Lake(spark, root)
     stored = load_newest(lake, read_table(spark, data_dir, "bronze_lines"), PARTNER_CATEGORY)
     lake.publish("socio")
     return stored

@@ -21,25 +21,25 @@ def import_versions(versions: DataFrame, path: str, *, hold_newest: bool = False
     return table
 
 
-def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_scan(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The current rows of a company table that was replaced once per load: only the last load's."""
     versions = read_table(spark, data_dir, "empresa_versions")
-    return import_versions(versions, scratch_path(spark, "companies")).read_or_empty()
+    return import_versions(versions, root or scratch_path(spark, "companies")).read_or_empty()
 
 
-def snapshot_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_overwrite(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """What readers of the company table get when its last replacement never committed."""
     versions = read_table(spark, data_dir, "empresa_versions")
-    table = import_versions(versions, scratch_path(spark, "companies"), hold_newest=True)
+    table = import_versions(versions, root or scratch_path(spark, "companies"), hold_newest=True)
     return table.read_or_empty()
 
 
 def snapshot_scan_as_of(
-    spark: SparkSession, data_dir: str, as_of: str = "20241001_000000"
+    spark: SparkSession, data_dir: str, root: str | None = None, as_of: str = "20241001_000000"
 ) -> DataFrame:
     """The partner table after rolling it back to ``as_of``; no rows if it did not exist then."""
     versions = read_table(spark, data_dir, "socio_versions")
-    table = import_versions(versions, scratch_path(spark, "partners"))
+    table = import_versions(versions, root or scratch_path(spark, "partners"))
     version = table.as_of(as_of)
     if version is None:
         return no_rows(spark, table.schema)

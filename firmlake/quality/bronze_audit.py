@@ -12,7 +12,8 @@ from firmlake.plans.silver import find_newest_batches
 from firmlake.schemas import COMPANY_CATEGORY, LINEAGE, PARTNER_CATEGORY, RECORD_LAYOUTS
 from firmlake.sources.delimited import decode, decode_with_damage, is_record, record_lines
 from firmlake.sources.register import read_silver, read_table
-from firmlake.sources.scratch import materialize
+from firmlake.sources.scratch import materialize, scratch_path
+from firmlake.sources.tables import VersionedTable, new_batch_id
 
 _FILE = ["category", "batch_id", "archive_name"]
 _LINES_PER_BAND = 100_000
@@ -133,9 +134,11 @@ def reconcile(bronze: DataFrame, companies: DataFrame, partners: DataFrame) -> D
     )
 
 
-def permissive_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+def permissive_decode(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write the damaged lines of all batches to a side table and return it."""
-    return materialize(damaged_lines(read_table(spark, data_dir, "bronze_lines")))
+    damaged = damaged_lines(read_table(spark, data_dir, "bronze_lines"))
+    table = VersionedTable(spark, root or scratch_path(spark, "damaged-lines"), damaged.schema)
+    return table.replace(damaged, new_batch_id())
 
 
 def bronze_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """One row per company and per partner, with a record of what was folded together."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmlake.functions.text import tidy_name, without_accents
 from firmlake.operators.companies import greatest_row, keyed
 from firmlake.operators.profile import DEFAULT_RULE, ProfileRule
-from firmlake.schemas import COMPANY
+from firmlake.schemas import COMPANY, PARTNER_IDENTITY
 from firmlake.sources.register import read_table
 
 
@@ -33,19 +33,18 @@ def deduplicate_partners(partners: DataFrame) -> DataFrame:
     ``nome_socio`` is the commonest spelling, ties to the least.
     """
     partner = ["cnpj", "documento_socio", "name_key"]
-    named = keyed(partners).withColumn("name_key", tidy_name(without_accents(F.col("nome_socio"))))
-    # Each row votes once for its spelling and once for its role, so one tally serves both.
-    votes = named.selectExpr(
-        *partner, "stack(2, true, nome_socio, false, codigo_qualificacao_socio) AS (is_name, value)"
-    )
+    written = keyed(partners).groupBy("cnpj", *PARTNER_IDENTITY, "codigo_qualificacao_socio").count()
+    uses = F.sum("count").over(Window.partitionBy(*partner, "nome_socio"))
+    # Copies are folded by now, so what is left of one partner is a few spellings and roles.
     return (
-        votes.groupBy(*partner, "is_name", "value")
-        .count()
+        written.withColumn("name_key", tidy_name(without_accents(F.col("nome_socio"))))
+        .repartition(*partner)
+        .withColumn("uses", uses)
         .groupBy(partner)
         .agg(
-            F.expr("min(IF(is_name, struct(-count, value), NULL)).value AS nome_socio"),
-            F.expr("sum(IF(is_name, count, 0)) AS copies"),
-            F.expr("count_if(NOT is_name AND value IS NOT NULL) AS role_count"),
+            F.expr("min(struct(-uses, nome_socio)).nome_socio AS nome_socio"),
+            F.sum("count").alias("copies"),
+            F.size(F.collect_set("codigo_qualificacao_socio")).cast("bigint").alias("role_count"),
         )
     )
 

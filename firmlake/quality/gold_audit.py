@@ -123,11 +123,11 @@ def responsible_role_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_profile_repaired(
-    spark: SparkSession, data_dir: str, rule: ProfileRule = FOREIGN_BY_TYPE
+    spark: SparkSession, data_dir: str, root: str | None = None, rule: ProfileRule = FOREIGN_BY_TYPE
 ) -> DataFrame:
     """Quarantine the rows with hopeless keys and return the corrected Gold of all others."""
     companies, partners = read_silver(spark, data_dir)
-    root, batch_id = scratch_path(spark, "hopeless-keys"), new_batch_id()
+    root, batch_id = root or scratch_path(spark, "hopeless-keys"), new_batch_id()
     quarantine_hopeless_keys(companies, f"{root}/companies", batch_id)
     quarantine_hopeless_keys(partners, f"{root}/partners", batch_id)
     return repaired_profile(companies, partners, rule)

@@ -86,16 +86,16 @@ def split_checked(checked: DataFrame, input_rows: int, path: str, batch_id: str)
     )
 
 
-def company_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_validation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Validate the Silver companies and return the quarantined rows."""
     companies = read_table(spark, data_dir, "empresas")
-    path = scratch_path(spark, "validated-companies")
+    path = root or scratch_path(spark, "validated-companies")
     return split_checked(check_companies(companies), companies.count(), path, new_batch_id()).quarantined
 
 
-def partner_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def partner_validation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Validate the Silver partners and return the quarantined rows."""
     companies, partners = read_silver(spark, data_dir)
-    path = scratch_path(spark, "validated-partners")
+    path = root or scratch_path(spark, "validated-partners")
     checked = check_partners(partners, companies)
     return split_checked(checked, partners.count(), path, new_batch_id()).quarantined

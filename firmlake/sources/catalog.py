@@ -17,10 +17,17 @@ def publish(table: VersionedTable, name: str) -> None:
     if not spark.catalog.tableExists(name):
         columns = table.schema.toDDL()
         spark.sql(f"CREATE TABLE {identifier} ({columns}) USING parquet LOCATION {location}")
-    elif spark.table(name).schema.simpleString() == table.schema.simpleString():
+    elif _was_published(table, name):
         spark.sql(f"ALTER TABLE {identifier} SET LOCATION {location}")
     else:
-        raise SchemaMismatchError(f"the catalog already has a table {name} with other columns")
+        raise SchemaMismatchError(f"the catalog already has a different table named {name}")
+
+
+def _was_published(table: VersionedTable, name: str) -> bool:
+    """A managed table must not be redirected: dropping it later would delete the version."""
+    spark = table.spark
+    has_same_columns = spark.table(name).schema.simpleString() == table.schema.simpleString()
+    return has_same_columns and spark.catalog.getTable(name).tableType == "EXTERNAL"
 
 
 def _string_literal(text: str) -> str:

@@ -80,12 +80,14 @@ def _split(lines: DataFrame, schema: StructType, keep: Sequence[str]) -> DataFra
         for piece in (f"get(pieces, {position})" for position in range(len(schema)))
     )
     fields = f"IF(size(pieces) > {len(schema)} OR {cut_in_quotes}, {_FIELDS_BY_PATTERN}, pieces)"
-    texts = [f"{_unquoted(f'get(fields, {n})')} AS {name}" for n, name in enumerate(schema.names)]
+    named = [f"get(fields, {position}) AS {name}" for position, name in enumerate(schema.names)]
+    texts = ", ".join(f"{_unquoted(name)} AS {name}" for name in schema.names)
     return (
         lines.selectExpr("*", "split(line, ';') AS pieces")
-        # Spark pushes no filter through a generator, so filtering on a field cannot repeat the work.
-        .selectExpr(*keep, f"explode(array({fields})) AS fields")
-        .selectExpr(*keep, "size(fields) AS field_count", *texts)
+        .selectExpr(*keep, f"{fields} AS fields")
+        .selectExpr(*keep, "size(fields) AS field_count", *named)
+        # Spark pushes no filter through a generator, so a filter cannot repeat the work above.
+        .selectExpr(*keep, f"inline(array(struct(field_count, {texts})))")
     )
 
 

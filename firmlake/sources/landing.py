@@ -74,3 +74,13 @@ def ledger_states(files: DataFrame, ledger: DataFrame) -> DataFrame:
         .groupBy(archives.columns)
         .agg(state.alias("ledger_state"))
     )
+
+
+def newest_text_file(files: DataFrame, category: str) -> str:
+    """The most recently modified ``<category>_*.csv``, ties to the greater name."""
+    path = F.col("file_path")
+    texts = files.where(path.startswith(f"{category}_") & path.endswith(".csv"))
+    (newest,) = texts.select(F.max_by(path, F.struct("modified_at", path))).first()
+    if newest is None:
+        raise MissingDataError(f"there is no file {category}_*.csv")
+    return newest

@@ -84,7 +84,18 @@ def _open(archive: dict) -> BinaryIO:
         return io.BytesIO(archive["file_bytes"])
     filesystem, root = fs.FileSystem.from_uri(archive["folder_uri"])
     stream = filesystem.open_input_file(f"{root}/{archive['file_path']}")
-    return io.BufferedReader(stream, BLOCK_BYTES * BLOCKS_PER_BATCH)
+    return _StoredFile(stream, BLOCK_BYTES * BLOCKS_PER_BATCH)
+
+
+class _StoredFile(io.BufferedReader):
+    """``zipfile`` probes before the start of a tiny archive and expects an OSError, as from a file."""
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        try:
+            return super().seek(offset, whence)
+        except pa.ArrowInvalid as error:
+            # Both an OSError and a ValueError, so it counts as damage where nothing expects it.
+            raise io.UnsupportedOperation(error) from error
 
 
 def _read_members(archive: zipfile.ZipFile, all_members: bool) -> Iterator[dict]:

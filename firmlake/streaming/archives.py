@@ -13,6 +13,8 @@ from firmlake.sources.landing import delivery_archives
 from firmlake.sources.tables import IncrementalTable
 from firmlake.streaming.job import StreamJob, increment_name
 
+# Slots grow with time and not with the data, so their state never needs many partitions.
+_SLOT_PARTITIONS = 4
 _SLOTS = layout(
     category=StringType(),
     slot=LongType(),
@@ -66,7 +68,7 @@ class DeliverySessions(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, root: str, gap_seconds: int = 3600):
-        super().__init__(spark, root)
+        super().__init__(spark, root, _SLOT_PARTITIONS)
         self._gap_micros = gap_seconds * 1_000_000
         self._slots = IncrementalTable(spark, f"{root}/slots", _SLOTS, _latest_slots)
 

@@ -31,8 +31,14 @@ class GoldProfile(StreamJob):
     only for the companies it touches. For a large register, choose the RocksDB state store.
     """
 
-    def __init__(self, root: str, companies: DataFrame, rule: ProfileRule = DEFAULT_RULE):
-        super().__init__(companies.sparkSession, root)
+    def __init__(
+        self,
+        root: str,
+        companies: DataFrame,
+        rule: ProfileRule = DEFAULT_RULE,
+        state_partitions: int | None = None,
+    ):
+        super().__init__(companies.sparkSession, root, state_partitions)
         self._companies = companies
         self._rule = rule
         self._table = IncrementalTable(self.spark, f"{root}/gold", GOLD, _latest_profiles)
@@ -42,9 +48,10 @@ class GoldProfile(StreamJob):
         return summaries.writeStream.outputMode("update").foreachBatch(self.apply)
 
     def apply(self, touched: DataFrame, epoch: int) -> None:
-        # Stored first, so that the state is updated once however often the join reads its input.
+        # Stored first, because the session of a stateful query has adaptive execution turned off.
         with TemporaryFolder(self.spark, "touched") as path:
-            summaries = materialize(touched, path)
+            touched.write.parquet(path)
+            summaries = self.spark.read.schema(touched.schema).parquet(path)
             rows = flag_targets(summaries, self._companies, self._rule)
             self._table.apply(rows, increment_name(epoch))
 

@@ -11,6 +11,7 @@ from firmlake.sources.landing import arrow_uri
 
 # By default Spark ignores a file that is a week older than the newest it has seen.
 _ANY_AGE = "36500d"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def _file_stream(spark: SparkSession, files_per_increment: int | None) -> DataStreamReader:
@@ -53,11 +54,15 @@ class StreamJob(ABC):
 
     No job sets a watermark, so nothing is dropped for being late. After a stop or a crash, starting
     it again on the same ``root`` and source neither loses nor repeats a row.
+
+    A job with state keeps it in ``state_partitions`` parts, by default as many as the session has
+    shuffle partitions. The number is fixed for good at the first start.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, state_partitions: int | None = None):
         self.spark = spark
         self.root = root
+        self.state_partitions = state_partitions
 
     @abstractmethod
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
@@ -69,11 +74,18 @@ class StreamJob(ABC):
 
     def start(self, arrivals: DataFrame, interval: str = "1 minute") -> StreamingQuery:
         """Keep running, looking for new input once per ``interval``."""
-        return self._resumable(arrivals).trigger(processingTime=interval).start()
+        return self._start(arrivals, processingTime=interval)
 
     def catch_up(self, arrivals: DataFrame) -> None:
         """Work through everything that has arrived since the last run, then stop."""
-        self._resumable(arrivals).trigger(availableNow=True).start().awaitTermination()
-
-    def _resumable(self, arrivals: DataFrame) -> DataStreamWriter:
-        return self.writer(arrivals).option("checkpointLocation", f"{self.root}/progress")
+        self._start(arrivals, availableNow=True).awaitTermination()
+
+    def _start(self, arrivals: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        writer = self.writer(arrivals).option("checkpointLocation", f"{self.root}/progress")
+        # A query copies the session's settings when it starts; it has no option of its own for this.
+        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
+        try:
+            return writer.trigger(**trigger).start()
+        finally:
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)

@@ -60,3 +60,10 @@ def assert_matches_sql(result, register, statement):
 def plan_of(result):
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def largest_generated_method(result):
+    """The size in bytes of the largest method that Spark generates for a plan without shuffles."""
+    debug = result.sparkSession._jvm.org.apache.spark.sql.execution.debug.package
+    stages = debug.codegenStringSeq(result._jdf.queryExecution().executedPlan())
+    return max(stages.apply(n)._3().maxMethodCodeSize() for n in range(stages.size()))

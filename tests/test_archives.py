@@ -107,6 +107,11 @@ def test_damage_anywhere_is_reported_and_never_raised(tmp_path, compression):
             assert b"\n".join(block["text"] for block in blocks).decode() == text
 
 
+def test_the_smallest_possible_archive_is_sound_as_a_file(tmp_path):
+    (tmp_path / "a.zip").write_bytes(zipped())
+    assert [row["outcome"] for row in unzip_one(folder_uri=str(tmp_path))] == ["no_member"]
+
+
 def test_a_storage_fault_is_not_taken_for_a_broken_archive(tmp_path):
     with pytest.raises(OSError):
         unzip_one(folder_uri=str(tmp_path))

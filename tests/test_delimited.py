@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, FloatType, IntegerType
 
 from firmlake.functions.fields import typed
-from firmlake.schemas import COMPANY, PARTNER
+from firmlake.quality.bronze_audit import damaged_lines
+from firmlake.schemas import COMPANY, COMPANY_EXACT_CAPITAL, LINEAGE, PARTNER
 from firmlake.sources.delimited import decode, decode_with_damage, is_record, read_csv
+from firmlake.sources.register import read_table
 from tests.support.brute_force import as_integer
 from tests.support.build import table
-from tests.support.compare import assert_rows, plan_of
+from tests.support.compare import assert_rows, largest_generated_method, plan_of
 
 # Made up for the test, damage included.
 RECORDS = {
@@ -100,6 +102,13 @@ def test_no_line_makes_decoding_fail(spark):
     assert_rows(decoded.select("cnpj", "is_damaged"), [("1", True)] * len(lines))
 
 
+def test_the_generated_code_is_small_enough_to_be_compiled(spark, awkward_register):
+    """The JVM only interprets methods above 8,000 bytes, which makes decoding several times slower."""
+    bronze = read_table(spark, awkward_register, "bronze_lines")
+    for result in (decode(bronze, COMPANY_EXACT_CAPITAL, keep=LINEAGE), damaged_lines(bronze)):
+        assert largest_generated_method(result) < 8_000
+
+
 def test_a_filter_on_a_field_does_not_repeat_the_parsing(spark):
     lines = spark.range(3).selectExpr("string(id) AS line")
     assert plan_of(decode(lines, PARTNER).where("cnpj = '1'")).count("regexp_extract_all") == 1

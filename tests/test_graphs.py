@@ -6,9 +6,11 @@ from unittest import mock
 
 import pytest
 
-from firmlake.operators import components, paths
+from firmlake.operators import components, cycles, paths
 from firmlake.operators.components import connected_components
-from firmlake.operators.paths import cyclic_components, page_rank, shortest_paths, spread_least
+from firmlake.operators.cycles import cyclic_components
+from firmlake.operators.page_rank import page_rank
+from firmlake.operators.paths import shortest_paths, spread_least
 from tests.support.build import table
 from tests.support.compare import assert_rows
 
@@ -64,10 +66,11 @@ def test_connected_components(spark, links):
     assert_rows(connected_components(frame(spark, links)), expected)
 
 
-def test_cyclic_components(spark, links):
+@pytest.mark.parametrize("few_links", [0, 1_000], ids=["by tickets", "by paths"])
+def test_cyclic_components(spark, links, few_links):
     reach = {node: distances_from(node, links) for node in nodes_of(links)}
     rings = {node: [other for other in reach[node] if node in reach[other]] for node in reach}
-    assert_rows(cyclic_components(frame(spark, links)), as_groups(rings))
+    assert_rows(cyclic_components(frame(spark, links), few_links), as_groups(rings))
 
 
 def test_shortest_paths(spark, links):
@@ -100,12 +103,12 @@ def test_page_rank(spark, links):
 
 
 @pytest.fixture
-def passes():
+def passes(monkeypatch):
     """Counts the passes that the graph operators make."""
     counter = mock.Mock(wraps=paths.cut_and_count)
-    with mock.patch.object(paths, "cut_and_count", counter):
-        with mock.patch.object(components, "cut_and_count", counter):
-            yield counter
+    for module in (components, cycles, paths):
+        monkeypatch.setattr(module, "cut_and_count", counter)
+    return counter
 
 
 LONG_CHAIN = [(n, n + 1) for n in range(1_000)]

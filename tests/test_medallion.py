@@ -1,5 +1,6 @@
 """Whole runs over a real landing folder. All records and damaged archives are made up."""
 
+import os
 from collections import Counter
 from unittest import mock
 
@@ -8,7 +9,14 @@ import pytest
 from firmlake.errors import BatchConflictError, BrokenDeliveryError, MissingDataError
 from firmlake.plans.bronze import Ingested, bronze_ingest_strict, bronze_land, month_end_batch_id
 from firmlake.plans.lake import Lake
-from firmlake.plans.medallion import RunOptions, medallion_monthly_runs, refresh, roll_back, run
+from firmlake.plans.medallion import (
+    RunOptions,
+    medallion_monthly_runs,
+    rebuild_from_text,
+    refresh,
+    roll_back,
+    run,
+)
 from firmlake.sources.landing import list_folder
 from tests.support.brute_force import deliveries, gold_of_lines, records_of
 from tests.support.build import COMPANY_HEADER, PARTNER_HEADER, with_wrong_checksum, zipped
@@ -130,6 +138,22 @@ def test_tables_can_be_published_in_another_database(spark, refresh_as, landing,
     assert_rows(spark.table("register.gold_empresas"), JUNE_GOLD)
 
 
+def test_unpacked_files_are_chosen_by_modification_time(spark, landing, lake):
+    contents = {
+        "socio_2.csv": "header\n9;2;OLDER;;49",
+        "socio_1.csv": "header\n1;2;X;;49\n1;3;Y;;foreign",
+        "socio_3.txt": "header\n9;2;OTHER;;49",
+    }
+    for time, (name, content) in enumerate(contents.items(), 1):
+        (landing / name).write_text(content)
+        os.utime(landing / name, (time, time))
+    with pytest.raises(MissingDataError, match="empresas_"):
+        rebuild_from_text(lake, str(landing), JUNE)
+    (landing / "empresas_1.csv").write_text("header\n1;A;2062;49;10;03")
+    rebuild_from_text(lake, str(landing), JUNE)
+    assert_rows(spark.table("gold_empresas"), JUNE_GOLD[:1])
+
+
 def test_a_month_ends_where_the_next_begins():
     assert month_end_batch_id("2025-06") == JULY
     assert month_end_batch_id("2025-12") == "20260101_000000"

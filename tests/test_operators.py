@@ -36,6 +36,8 @@ def test_salting_changes_no_result(lopsided, how):
 def test_salting_the_optional_side_changes_no_result(lopsided):
     many, few = lopsided
     assert_rows(left_join_to_many(few, many, "key"), few.join(many, "key", "left"))
+    few = few.withColumn("n", F.explode(F.lit([1, 99])))
+    assert_rows(left_join_to_many(few, many, "key", ["n"]), few.join(many, ["key", "n"], "left"))
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")

@@ -101,11 +101,11 @@ def test_publishing_again_leaves_no_stale_rows(spark, versioned, pairs):
 
 
 def test_publishing_leaves_another_table_of_that_name_alone(spark, versioned, pairs):
-    spark.range(1).write.saveAsTable("taken_name")
+    pairs(theirs=0).write.saveAsTable("taken_name")
     versioned.replace(pairs(a=1), "1")
     with pytest.raises(SchemaMismatchError):
         publish(versioned, "taken_name")
-    assert_rows(spark.table("taken_name"), [(0,)])
+    assert_rows(spark.table("taken_name"), [("theirs", 0)])
 
 
 def test_a_temporary_folder_is_in_the_shared_folder_and_goes_away(spark, pairs):
