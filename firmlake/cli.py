@@ -25,7 +25,7 @@ from firmlake.quality import bronze_audit, deduplication, gold_audit, profiling,
 from firmlake.session import build_session
 from firmlake.sources.archives import ENCODINGS, UTF_8
 from firmlake.sources.landing import ledger_states, list_folder
-from firmlake.sources.tables import new_batch_id
+from firmlake.sources.tables import checked_batch_id, new_batch_id
 
 _JOB_MODULES = (
     *(bronze, silver, gold, medallion, snapshots, merges, gold_history),
@@ -139,7 +139,9 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--root", required=True, help="the lake's folder")
     lake.add_argument("--database", help="catalog database to publish in")
     landing.add_argument("--landing", required=True, help="folder that the archives arrive in")
-    build.add_argument("--batch-id", default=new_batch_id(), help="repeat it to retry a run")
+    build.add_argument(
+        "--batch-id", type=checked_batch_id, default=new_batch_id(), help="repeat it to retry a run"
+    )
     build.add_argument("--encoding", choices=ENCODINGS, default=UTF_8)
     build.add_argument("--header", action=argparse.BooleanOptionalAction, default=True)
     build.add_argument("--foreign-column", default=DEFAULT_RULE.foreign_column)

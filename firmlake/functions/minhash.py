@@ -18,7 +18,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Unrelated names that share a trade and a legal form have about this similarity, and about this
 # share of all pairs is of that kind.
 _BACKGROUND_SIMILARITY = 1 / 3
-_BACKGROUND_PAIRS = 0.05
+_BACKGROUND_PAIRS = 0.02
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from firmlake.sources.register import read_table
 
 
 def consecutive_rows(versions: DataFrame) -> DataFrame:
-    """Per later ``batch_id`` and company, its ``old`` and ``new`` values; null where it is absent."""
+    """Per later ``batch_id`` and company, its ``old`` and ``new`` values; null where absent."""
     is_later = F.col("is_later")
     return (
         Timeline.of(versions)
@@ -25,7 +25,9 @@ def change_feed(versions: DataFrame) -> DataFrame:
 
     The values are the new ones, or the last known ones of a deleted company.
     """
-    differing = ", ".join(f"IF(old.{name} <=> new.{name}, NULL, '{name}')" for name in COMPANY_VALUES)
+    differing = ", ".join(
+        f"IF(old.{name} <=> new.{name}, NULL, '{name}')" for name in COMPANY_VALUES
+    )
     changes = consecutive_rows(versions).where("NOT old <=> new")
     return changes.selectExpr(
         "batch_id",
@@ -38,7 +40,7 @@ def change_feed(versions: DataFrame) -> DataFrame:
 
 
 def size_transitions(versions: DataFrame) -> DataFrame:
-    """How often each size code is followed by each other in the next load. Absences are no steps."""
+    """How often each size code follows each other in the next load. An absence is not bridged."""
     moves = (
         consecutive_rows(versions)
         .where("old IS NOT NULL AND new IS NOT NULL")

@@ -1,4 +1,4 @@
-"""Partners over time. A partner is a document together with a name; roles and repeats play no part."""
+"""Partners over time. A partner is a document with a name; roles and repeats play no part."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ def tenures(versions: DataFrame) -> DataFrame:
 
 
 def turnover(versions: DataFrame) -> DataFrame:
-    """Per load, the companies whose partners differ from the load before, if they have some in both.
+    """Per load, the companies whose partners differ from the load before, given some in both.
 
     ``changed_hands`` means that no partner stayed.
     """
@@ -35,7 +35,10 @@ def turnover(versions: DataFrame) -> DataFrame:
     )
     return (
         steps.selectExpr(
-            "cnpj", "step", "array_contains(seen, step - 1) AS was_in", "array_contains(seen, step) AS is_in"
+            "cnpj",
+            "step",
+            "array_contains(seen, step - 1) AS was_in",
+            "array_contains(seen, step) AS is_in",
         )
         .groupBy("step", "cnpj")
         .agg(

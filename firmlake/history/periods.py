@@ -32,7 +32,8 @@ class CompanyHistory:
     def as_of(self, batch_id: str) -> DataFrame:
         """The companies as they were known at ``batch_id``."""
         has_not_ended = F.col("is_current") | (F.col("valid_to") > batch_id)
-        return self.read().where((F.col("valid_from") <= batch_id) & has_not_ended).select(COMPANY.names)
+        periods = self.read().where((F.col("valid_from") <= batch_id) & has_not_ended)
+        return periods.select(COMPANY.names)
 
     def rebuild(self, versions: DataFrame, timeline: Timeline) -> None:
         """Replace the history with that of the versions in ``timeline``, in one pass over them."""
@@ -70,7 +71,8 @@ class CompanyHistory:
             pairs.withColumn("changed_at", changed_at)
             .selectExpr(
                 "cnpj",
-                "stack(2, old, since, changed_at, new, changed_at, NULL) AS (row, valid_from, valid_to)",
+                """stack(2, old, since, changed_at, new, changed_at, NULL)
+                   AS (row, valid_from, valid_to)""",
             )
             .where("row IS NOT NULL AND valid_from IS NOT NULL")
             .selectExpr(

@@ -1,6 +1,13 @@
-"""What the history jobs return, in plain DuckDB SQL. The tests compare each job with its statement."""
+"""What the history jobs return, in plain DuckDB SQL, for the tests to compare them with."""
 
-from firmlake.sql import COMPANY_COLUMNS, COMPANY_VALUES, IS_IDENTIFIED, RUNS, greatest_rows, versions_of
+from firmlake.sql import (
+    COMPANY_COLUMNS,
+    COMPANY_VALUES,
+    IS_IDENTIFIED,
+    RUNS,
+    greatest_rows,
+    versions_of,
+)
 
 _VALUE_NAMES = COMPANY_VALUES.split(", ")
 
@@ -64,7 +71,8 @@ GROUP BY {COMPANY_COLUMNS}, stretch
 
 TENURES = f"""
 SELECT cnpj, documento_socio, nome_socio, min(batch_id) AS first_batch_id,
-       max(batch_id) AS last_batch_id, count(*) AS version_count, bool_or(later IS NULL) AS is_current
+       max(batch_id) AS last_batch_id, count(*) AS version_count,
+       bool_or(later IS NULL) AS is_current
 FROM (SELECT *, place - row_number() OVER (PARTITION BY cnpj, documento_socio, nome_socio
                                            ORDER BY place) AS stretch
       FROM {_PLACED_MEMBERSHIPS})
@@ -95,11 +103,14 @@ WITH runs AS {RUNS}, states AS (
 ), steps AS (
     SELECT run AS batch_id, cnpj, coalesce(a.has_size, false) AS had_size,
            coalesce(b.has_size, false) AS has_size, coalesce(a.partners, 0) > 1 AS had_partners,
-           coalesce(b.partners, 0) > 1 AS has_partners, coalesce(b.partners, 0)::BIGINT AS qtde_socios
-    FROM (SELECT r.run, cnpj, has_size, partners FROM states s JOIN runs r ON r.earlier_run = s.run) a
+           coalesce(b.partners, 0) > 1 AS has_partners,
+           coalesce(b.partners, 0)::BIGINT AS qtde_socios
+    FROM (SELECT r.run, cnpj, has_size, partners
+          FROM states s JOIN runs r ON r.earlier_run = s.run) a
     FULL JOIN (SELECT * FROM states WHERE earlier_run IS NOT NULL) b USING (run, cnpj)
 )
-SELECT batch_id, cnpj, CASE WHEN has_size AND has_partners THEN 'entered' ELSE 'left' END AS movement,
+SELECT batch_id, cnpj,
+       CASE WHEN has_size AND has_partners THEN 'entered' ELSE 'left' END AS movement,
        CASE WHEN had_size <> has_size AND had_partners <> has_partners THEN 'both'
             WHEN had_size <> has_size THEN 'size' ELSE 'partners' END AS cause,
        qtde_socios

@@ -10,7 +10,7 @@ from firmlake.sources.register import read_versions
 
 
 def status_changes(silver: SilverHistory, rule: ProfileRule = DEFAULT_RULE) -> DataFrame:
-    """Per run, who 'entered' or 'left' the targets, and whether 'size', 'partners' or 'both' did it.
+    """Per run, who 'entered' or 'left' the targets, because of 'size', 'partners' or 'both'.
 
     Both tables are reduced to evidence per company and run, so one aggregation replaces the joins.
     """

@@ -27,10 +27,12 @@ def portfolios(
 def role_mix(companies: DataFrame, partners: DataFrame) -> DataFrame:
     """Partner rows by legal form, partner type and role, and their share of the form's rows.
 
-    Rows are counted per company, type and role before the join, so a giant company brings only a few.
+    Rows are counted per company, type and role before the join, so a giant company brings only a
+    few.
     """
     role = ["tipo_socio", "codigo_qualificacao_socio"]
-    forms = keyed(companies).groupBy("cnpj").agg(F.max("natureza_juridica").alias("natureza_juridica"))
+    form = F.max("natureza_juridica").alias("natureza_juridica")
+    forms = keyed(companies).groupBy("cnpj").agg(form)
     mix = (
         partners.groupBy("cnpj", *role)
         .count()

@@ -29,8 +29,8 @@ def wide_companies(companies: DataFrame, partners: DataFrame) -> DataFrame:
         "foreigner_rows": F.count_if(kind == FOREIGN_PARTNER),
     }
     summary = keyed(partners).groupBy("cnpj").agg(*(n.alias(name) for name, n in counts.items()))
-    found_in = """CASE WHEN is_company IS NULL THEN 'socios' WHEN qtde_socios IS NULL THEN 'empresas'
-                       ELSE 'both' END AS found_in"""
+    found_in = """CASE WHEN is_company IS NULL THEN 'socios'
+                       WHEN qtde_socios IS NULL THEN 'empresas' ELSE 'both' END AS found_in"""
     return (
         one_row_per_company(companies)
         .withColumn("is_company", F.lit(True))
@@ -45,7 +45,8 @@ def size_segments(
 ) -> DataFrame:
     """Totals by size code and legal form, by each alone, and overall, named in ``grouped_by``.
 
-    The subtotals are taken from the finest level, so the cube multiplies segments and not companies.
+    The subtotals are taken from the finest level, so the cube multiplies segments and not
+    companies.
     """
     measures = {
         "companies": F.count("*"),

@@ -9,7 +9,7 @@ from pyspark.sql.types import BinaryType, LongType, StringType
 from firmlake.functions.fields import finite
 from firmlake.schemas import PARTNER_IDENTITY, layout
 from firmlake.sources.register import read_table
-from firmlake.sources.scratch import scratch_path
+from firmlake.sources.scratch import cut_lineage, scratch_path
 from firmlake.sources.tables import PartitionedTable
 
 PARTNER_SKETCHES = layout(batch_id=StringType(), partner_rows=LongType(), sketch=BinaryType())
@@ -47,12 +47,13 @@ def estimate_capital_quantiles(
     """Per legal form, actual capital values whose rank is within ``rank_error`` of each point."""
     fractions = [point / 100 for point in percent_points]
     estimates = F.percentile_approx("capital_social", fractions, int(1 / rank_error))
+    one_row_per_point = F.inline(F.arrays_zip("percent_point", "capital_estimate"))
     return (
         companies.where(finite(F.col("capital_social")).isNotNull())
         .groupBy("natureza_juridica")
         .agg(F.count("*").alias("row_count"), estimates.alias("capital_estimate"))
         .withColumn("percent_point", F.lit(list(percent_points)))
-        .select("natureza_juridica", "row_count", F.inline(F.arrays_zip("percent_point", "capital_estimate")))
+        .select("natureza_juridica", "row_count", one_row_per_point)
         .select("natureza_juridica", "percent_point", "row_count", "capital_estimate")
     )
 
@@ -63,17 +64,14 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.002)
     A first pass keeps ``2 / share`` counters per column, which is sure to retain every such value.
     A second pass counts only those candidates, exactly, so neither pass shuffles the table.
     """
-    (candidates,) = rows.freqItems(list(columns), share / 2).collect()
-    cells = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.when(F.col(name).isin(values), F.col(name)).alias("key_value"),
-        )
-        for name, values in zip(columns, candidates)
-    ]
+    frequent = rows.freqItems(list(columns), share / 2).toDF(*columns)
+    candidates = frequent.unpivot([], list(columns), "column_name", "values").selectExpr(
+        "column_name", "explode(values) AS value", "true AS is_candidate"
+    )
     return (
-        rows.select(F.inline(F.array(cells)))
-        .groupBy("column_name", "key_value")
+        rows.unpivot([], list(columns), "column_name", "value")
+        .join(F.broadcast(cut_lineage(candidates)), ["column_name", "value"], "left")
+        .groupBy("column_name", F.expr("IF(is_candidate, value, NULL) AS key_value"))
         .agg(F.count("*").alias("rows_estimate"))
         .withColumn("total_rows", F.sum("rows_estimate").over(Window.partitionBy("column_name")))
         .where(f"key_value IS NOT NULL AND rows_estimate >= total_rows * {share}")
@@ -84,7 +82,8 @@ def approx_distinct_partners(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
     """Store one sketch per partner version and estimate the distinct partners from them."""
-    table = PartitionedTable(spark, root or scratch_path(spark, "sketches"), PARTNER_SKETCHES, ["batch_id"])
+    root = root or scratch_path(spark, "sketches")
+    table = PartitionedTable(spark, root, PARTNER_SKETCHES, ["batch_id"])
     table.replace_partitions(sketch_partners(read_table(spark, data_dir, "socio_versions")))
     return estimate_partners(table.read())
 

@@ -1,6 +1,12 @@
-"""What the market reports return, in plain DuckDB SQL. The tests compare each with its statement."""
+"""What the market reports return, in plain DuckDB SQL, for the tests to compare them with."""
 
-from firmlake.sql import COMPANY_FACTS, COMPANY_VALUES, IS_IDENTIFIED, PARTNER_SUMMARY, greatest_rows
+from firmlake.sql import (
+    COMPANY_FACTS,
+    COMPANY_VALUES,
+    IS_IDENTIFIED,
+    PARTNER_SUMMARY,
+    greatest_rows,
+)
 
 _SMALL_COMPANIES = "(SELECT * FROM empresas WHERE cod_porte = '03')"
 
@@ -30,7 +36,8 @@ WITH histogram AS (
     WHERE cnpj IS NOT NULL AND cod_porte IS NOT NULL GROUP BY ALL
 )
 SELECT cod_porte, h.threshold, h.companies_at,
-       coalesce(sum(o.companies_at) FILTER (o.threshold > h.threshold), 0)::BIGINT AS companies_above,
+       coalesce(sum(o.companies_at) FILTER (o.threshold > h.threshold), 0)::BIGINT
+           AS companies_above,
        companies_above / sum(o.companies_at) AS share_above
 FROM histogram h JOIN histogram o USING (cod_porte) GROUP BY cod_porte, h.threshold, h.companies_at
 """
@@ -61,7 +68,8 @@ GROUP BY CUBE (cod_porte, natureza_juridica) HAVING count(*) > 0
 """
 
 CAPITAL_QUANTILES = f"""
-SELECT cod_porte, n AS companies, sorted[ceil(0.25 * n)::INT] AS p25, sorted[ceil(0.5 * n)::INT] AS p50,
+SELECT cod_porte, n AS companies,
+       sorted[ceil(0.25 * n)::INT] AS p25, sorted[ceil(0.5 * n)::INT] AS p50,
        sorted[ceil(0.75 * n)::INT] AS p75, sorted[ceil(0.99 * n)::INT] AS p99,
        list_sum(sorted[n - ceil(0.01 * n)::INT + 1:]) / nullif(list_sum(sorted), 0)
            AS top_percent_share

@@ -34,12 +34,13 @@ def lead_pages(
 ) -> DataFrame:
     """The targets with their distinct partner names, in rows of bounded size.
 
-    An ordinary company has one row, ``page`` 0 of ``pages`` 1. A giant cooperative is spread by hash
-    over as many pages as it needs, so that no task has to hold all its names.
+    An ordinary company has one row, ``page`` 0 of ``pages`` 1. A giant cooperative is spread by
+    hash over as many pages as it needs, so that no task has to hold all its names.
     """
     pages = F.ceil(F.col("qtde_socios") / names_per_page).cast("int").alias("pages")
     leads = cut_lineage(target_companies(companies, partners, rule).select(*_LEAD, pages))
-    names = salted_join(partners.select("cnpj", "nome_socio"), leads.select("cnpj", "pages"), "cnpj")
+    page_counts = leads.select("cnpj", "pages")
+    names = salted_join(partners.select("cnpj", "nome_socio"), page_counts, "cnpj")
     paged = names.groupBy("cnpj", F.expr("pmod(hash(nome_socio), pages) AS page")).agg(
         F.sort_array(F.collect_set("nome_socio")).alias("partner_names")
     )
@@ -76,7 +77,9 @@ def best_capitalised_targets(
         target_companies(with_capital, partners, rule)
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
-        .select("natureza_juridica", "place", "cnpj", "razao_social", "capital_social", "qtde_socios")
+        .select(
+            "natureza_juridica", "place", "cnpj", "razao_social", "capital_social", "qtde_socios"
+        )
     )
 
 

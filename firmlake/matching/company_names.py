@@ -12,11 +12,11 @@ from firmlake.sources.scratch import materialize
 
 
 def similar_names(companies: DataFrame, threshold: float = 0.8, recall: float = 0.995) -> DataFrame:
-    """Company pairs whose names share at least ``threshold`` of their trigrams, over the whole name.
+    """Company pairs whose whole names share at least ``threshold`` of their trigrams.
 
     Equal names are folded first and always reported. Among distinct names MinHash proposes the
     candidates, missing a pair at the threshold with probability ``1 - recall`` and closer pairs far
-    more rarely. Every ``similarity`` is then computed exactly.
+    more rarely. Every ``similarity`` is then computed from the trigrams themselves.
     """
     named = materialize(
         keyed(companies)
@@ -25,7 +25,7 @@ def similar_names(companies: DataFrame, threshold: float = 0.8, recall: float =
         .where("length(name) >= 3")
     )
     names = materialize(
-        named.groupBy("name").agg(F.min("cnpj").alias("name_id"), F.count("*").alias("bearers"))
+        named.groupBy("name").count().withColumn("name_id", F.monotonically_increasing_id())
     )
     candidates = _candidates(names, Banding.for_texts(names.count(), threshold, recall))
     alike = (
@@ -34,9 +34,9 @@ def similar_names(companies: DataFrame, threshold: float = 0.8, recall: float =
         .join(named.toDF("b", "name_b"), "name_b")
         .selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "similarity")
     )
-    namesakes = named.join(names.where("bearers > 1"), "name")
+    namesakes = named.join(names.where("count > 1"), "name")
     equal = pairs_sharing_a_key(
-        namesakes.selectExpr("name_id AS key", "bearers AS key_size", "cnpj AS item")
+        namesakes.selectExpr("name_id AS key", "count AS key_size", "cnpj AS item")
     )
     pairs = alike.unionByName(equal.withColumn("similarity", F.lit(1.0)))
     return pairs.toDF("cnpj_a", "cnpj_b", "similarity")
@@ -44,23 +44,33 @@ def similar_names(companies: DataFrame, threshold: float = 0.8, recall: float =
 
 def _candidates(names: DataFrame, banding: Banding) -> DataFrame:
     """The distinct pairs of name ids that share a band key."""
-    buckets = names.select(F.expr("name_id AS item"), F.explode_outer(banding.keys("name")).alias("key"))
-    # Equal names are folded already, so no key is hot; nearly all are held by one name and end here.
+    buckets = names.select("name_id", F.explode_outer(banding.keys("name"))).toDF("item", "key")
+    # Equal names are folded already, so no key is hot; nearly all have one name and end here.
     sized = buckets.withColumn("key_size", F.count("*").over(Window.partitionBy("key")))
-    return pairs_sharing_a_key(materialize(sized.where("key_size > 1"))).distinct()
+    return materialize(pairs_sharing_a_key(materialize(sized.where("key_size > 1"))).distinct())
 
 
 def _verified(candidates: DataFrame, names: DataFrame, threshold: float) -> DataFrame:
-    """``name_a``, ``name_b`` and the exact ``similarity`` of the candidates that reach the threshold."""
-    by_id = names.select("name_id", "name")
-    # Spark pushes no filter through a generator, so the trigrams are worked out once per pair.
-    grams = F.struct(trigrams(F.col("name_a")).alias("grams_a"), trigrams(F.col("name_b")).alias("grams_b"))
+    """``name_a``, ``name_b`` and ``similarity`` of the candidates that reach the threshold.
+
+    Trigrams are listed once per name, not per pair, and as 64-bit numbers, which intersect faster.
+    """
+    involved = candidates.selectExpr("explode(array(a, b)) AS name_id").distinct()
+    numbers = F.transform(trigrams(F.col("name")), lambda gram: F.xxhash64(gram))
+    grams = materialize(
+        names.join(involved, "name_id").select("name_id", "name", numbers.alias("grams"))
+    )
     return (
-        candidates.join(by_id.toDF("a", "name_a"), "a")
-        .join(by_id.toDF("b", "name_b"), "b")
-        .select("name_a", "name_b", F.inline_outer(F.array(grams)))
-        .withColumn("shared", F.size(F.array_intersect("grams_a", "grams_b")))
-        .selectExpr("name_a", "name_b", "shared / (size(grams_a) + size(grams_b) - shared) AS similarity")
+        candidates.join(grams.toDF("a", "name_a", "grams_a"), "a")
+        .join(grams.toDF("b", "name_b", "grams_b"), "b")
+        .selectExpr(
+            "name_a",
+            "name_b",
+            "size(grams_a) + size(grams_b) AS total",
+            # Spark pushes no filter through a generator, so each pair is intersected only once.
+            "explode(array(size(array_intersect(grams_a, grams_b)))) AS shared",
+        )
+        .selectExpr("name_a", "name_b", "shared / (total - shared) AS similarity")
         .where(F.col("similarity") >= threshold)
     )
 

@@ -19,57 +19,71 @@ from pyspark.sql import functions as F
 
 from firmlake.functions.identifiers import company_of_document
 from firmlake.functions.text import REPLACEMENT_CHARACTER, tidy_name, without_accents
+from firmlake.operators.companies import keyed
 from firmlake.operators.components import connected_components
-from firmlake.operators.skew import salted_join
 from firmlake.operators.spelling import near_pairs
+from firmlake.operators.timeline import Timeline
 from firmlake.schemas import PARTNER_IDENTITY
 from firmlake.sources.register import read_table
 from firmlake.sources.scratch import materialize
 
 # The masked document that the register gives to every foreigner.
-_PLACEHOLDER_DIGITS = "999999"
-# Sorts after every batch id.
-_CURRENT_LOAD = "current"
+_PLACEHOLDER = "***999999**"
 # Short names are too easily one edit apart, so each edit has to be earned by this many characters.
 _CHARACTERS_PER_EDIT = 6
 
+_IS_GARBLED = f"contains(name_key, '{REPLACEMENT_CHARACTER}')"
+
 
 def resolve_identities(partners: DataFrame, versions: DataFrame) -> DataFrame:
     """One row per document and name as ever written, unless both say nothing, with its partner.
 
-    ``partner_id`` is a hash of the partner's earliest form, so later loads and new misspellings leave
-    it as it is; if they show two partners to be one, the older id survives. ``canonical_name`` is the
-    partner's commonest spelling and ``spellings`` counts the partner's rows in this result.
+    ``partner_id`` is a hash of the partner's earliest form, so later loads and new misspellings
+    leave it as it is; if they show two partners to be one, the older id survives.
+    ``canonical_name`` is the partner's commonest spelling, ``spellings`` counts the partner's rows
+    in this result, and ``partner_rows`` says how often this very spelling was seen.
     """
-    current = partners.withColumn("batch_id", F.lit(_CURRENT_LOAD))
-    sightings = versions.unionByName(current)
-    spellings = materialize(
-        _with_form(
-            sightings.groupBy(PARTNER_IDENTITY).agg(
-                F.count("*").alias("partner_rows"), F.min("batch_id").alias("first_seen")
-            )
-        )
+    timeline = Timeline.of(versions)
+    sightings = versions.withColumn("load", timeline.position()).unionByName(
+        partners.withColumn("load", F.lit(len(timeline))), allowMissingColumns=True
     )
+    written = sightings.groupBy(PARTNER_IDENTITY).agg(
+        F.count("*").alias("partner_rows"), F.min("load").alias("first_seen")
+    )
+    spellings = materialize(_with_form(written))
     named = spellings.where("name_key IS NOT NULL")
+    # These are few, and most rules need only the spellings that share something with them.
+    doubtful = materialize(
+        spellings.where(f"document_key IS NULL OR name_key IS NULL OR {_IS_GARBLED}")
+    )
+
+    undocumented = _sharing(named, doubtful.where("document_key IS NULL"), "name_key")
     links = (
         _misspellings(named, sightings)
-        .unionByName(_misreadings(named))
-        .unionByName(_only_match(named, "name_key", "document_key IS NULL", "form"))
-    )
-    linked = connected_components(links).selectExpr("node AS form", "component")
-    resolved = materialize(
-        spellings.join(linked, "form", "left").withColumn("partner", F.expr("coalesce(component, form)"))
+        .unionByName(_misreadings(named, doubtful.where(_IS_GARBLED)))
+        .unionByName(_only_match(undocumented, "name_key", "document_key IS NULL", "form"))
     )
-    documented = resolved.where("document_key IS NOT NULL")
-    nameless = _only_match(documented, "document_key", "name_key IS NULL", "partner")
-    resolved = resolved.join(nameless.toDF("partner", "match"), "partner", "left")
-    return _with_ids(materialize(resolved.withColumn("partner", F.expr("coalesce(match, partner)"))))
+    groups = materialize(connected_components(links).selectExpr("node AS form", "component"))
+
+    nameless = _sharing(spellings, doubtful.where("name_key IS NULL"), "document_key")
+    matches = _only_match(_assign(nameless, groups), "document_key", "name_key IS NULL", "partner")
+    groups = materialize(groups.union(matches.where("src != dst")))
+    return _with_ids(_assign(spellings, groups))
 
 
-def _document_key() -> Column:
-    """'company:' and its id, 'person:' and the visible digits, or null. Survives cuts and padding."""
-    digits = F.regexp_replace("documento_socio", "[^0-9]", "")
-    is_person = (F.length(digits) == len(_PLACEHOLDER_DIGITS)) & (digits != _PLACEHOLDER_DIGITS)
+def _sharing(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    return rows.join(others.select(column).distinct(), column)
+
+
+def _assign(spellings: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add ``partner``: the form's group, or the form itself if it is linked to no other."""
+    assigned = spellings.join(groups, "form", "left")
+    return assigned.withColumn("partner", F.coalesce("component", "form"))
+
+
+def _document_key(digits: Column) -> Column:
+    """'company:' and its id, 'person:' and the visible digits, or null."""
+    is_person = (F.length(digits) == 6) & (digits != _PLACEHOLDER.strip("*"))
     return F.when(is_person, F.concat(F.lit("person:"), digits)).when(
         F.length(digits).between(12, 14), F.concat(F.lit("company:"), company_of_document(digits))
     )
@@ -83,25 +97,28 @@ def _with_form(rows: DataFrame) -> DataFrame:
     name_key = _plain_name(without_accents(F.col("nome_socio")))
     form = """IF(startswith(document_key, 'company:'), document_key,
                  concat(coalesce(document_key, ''), '|', coalesce(name_key, '')))"""
-    has_name = F.col("nome_socio").rlike(r"[\p{L}\p{N}]")
-    return (
-        rows.withColumn("document_key", _document_key())
-        .where(F.col("document_key").isNotNull() | has_name)
-        .withColumn("name_key", name_key)
-        .withColumn("form", F.expr(form))
+    digits = F.regexp_replace("documento_socio", "[^0-9]+", "")
+    keys = rows.withColumn("digits", digits).withColumns(
+        {"document_key": _document_key(F.col("digits")), "name_key": name_key}
     )
+    has_name = F.col("nome_socio").rlike(r"[\p{L}\p{N}]")
+    known = keys.where(has_name | F.col("document_key").isNotNull())
+    return known.withColumn("form", F.expr(form)).drop("digits")
 
 
 def _misspellings(named: DataFrame, sightings: DataFrame) -> DataFrame:
     """Links between near names under one document or, without documents, in one company."""
     persons = named.where("startswith(document_key, 'person:')")
-    undocumented = sightings.where(_document_key().isNull() & F.col("cnpj").isNotNull())
+    document = F.col("documento_socio")
+    undocumented = keyed(sightings).where(document.isNull() | (document == _PLACEHOLDER))
     colleagues = _with_form(undocumented.select("cnpj", *PARTNER_IDENTITY).distinct())
     texts = persons.select("document_key", "form", "name_key").union(
         colleagues.selectExpr("concat('within:', cnpj)", "form", "name_key")
     )
     items = texts.distinct().selectExpr(
-        "document_key AS block", "struct(form, length(name_key) AS size) AS item", "name_key AS text"
+        "document_key AS block",
+        "struct(form, length(name_key) AS size) AS item",
+        "name_key AS text",
     )
     return (
         near_pairs(items)
@@ -110,16 +127,16 @@ def _misspellings(named: DataFrame, sightings: DataFrame) -> DataFrame:
     )
 
 
-def _misreadings(named: DataFrame) -> DataFrame:
-    """Links from a garbled name to the names that lose their accented letters in the same places."""
+def _misreadings(named: DataFrame, garbled: DataFrame) -> DataFrame:
+    """Links from a garbled name to those that lose their accented letters in the same places."""
     accented = r"\P{M}\p{M}+|\P{ASCII}"
-    garbled = F.regexp_replace(_plain_name(F.col("nome_socio")), accented, REPLACEMENT_CHARACTER)
-    rows = named.where(F.col("nome_socio").rlike(accented)).select(
-        F.struct("document_key", garbled.alias("garbled")).alias("reading"), "form", "name_key"
+    misread = F.regexp_replace(_plain_name(F.col("nome_socio")), accented, REPLACEMENT_CHARACTER)
+    reading = F.struct("document_key", misread.alias("misread")).alias("reading")
+    anchors = garbled.groupBy(reading).agg(F.min("form").alias("src"))
+    nearby = _sharing(named, garbled, "document_key").unionByName(
+        named.where("document_key IS NULL")
     )
-    damaged = rows.where(F.col("name_key").contains(REPLACEMENT_CHARACTER))
-    anchors = damaged.groupBy("reading").agg(F.min("form").alias("src"))
-    return rows.join(anchors, "reading").selectExpr("src", "form AS dst")
+    return nearby.select(reading, "form").join(anchors, "reading").selectExpr("src", "form AS dst")
 
 
 def _only_match(rows: DataFrame, shared: str, is_incomplete: str, node: str) -> DataFrame:
@@ -143,7 +160,8 @@ def _with_ids(resolved: DataFrame) -> DataFrame:
         F.expr(f"min({commonest}).nome_socio AS canonical_name"),
         F.count("*").alias("spellings"),
     )
-    return salted_join(resolved, identities, "partner").select(
+    # Copies of a spelling are folded by now, so even a nominee has only a few rows here.
+    return resolved.join(identities, "partner").select(
         *PARTNER_IDENTITY, "partner_id", "canonical_name", "spellings", "partner_rows"
     )
 

@@ -14,7 +14,9 @@ def name_variants(partners: DataFrame) -> DataFrame:
     spellings = persons.groupBy(PARTNER_IDENTITY).count()
     pairs = near_pairs(
         spellings.selectExpr(
-            "documento_socio AS block", "struct(nome_socio, count) AS item", "upper(nome_socio) AS text"
+            "documento_socio AS block",
+            "struct(nome_socio, count) AS item",
+            "upper(nome_socio) AS text",
         )
     )
     return pairs.selectExpr(

@@ -1,9 +1,10 @@
-"""What the matching jobs look for, in plain DuckDB SQL. The tests compare each with its statement."""
+"""What the matching jobs look for, in plain DuckDB SQL, for the tests to compare them with."""
 
 # DuckDB counts edits in bytes, so each pair is first spelt with one byte per distinct code point.
 NAME_VARIANTS = """
 WITH spellings AS (
-    SELECT documento_socio, nome_socio, string_split(upper(nome_socio), '') AS letters, count(*) AS uses
+    SELECT documento_socio, nome_socio, string_split(upper(nome_socio), '') AS letters,
+           count(*) AS uses
     FROM socios WHERE tipo_socio = 2 AND documento_socio IS NOT NULL AND nome_socio IS NOT NULL
     GROUP BY documento_socio, nome_socio
 ), pairs AS (
@@ -27,7 +28,8 @@ WITH named AS (
     FROM empresas WHERE cnpj IS NOT NULL GROUP BY cnpj
 ), grams AS (
     SELECT *, count(*) OVER (PARTITION BY cnpj) AS size
-    FROM (SELECT DISTINCT cnpj, substring(name, unnest(range(1, length(name) - 1)), 3) AS gram FROM named)
+    FROM (SELECT DISTINCT cnpj, substring(name, unnest(range(1, length(name) - 1)), 3) AS gram
+          FROM named)
 )
 SELECT a.cnpj AS cnpj_a, b.cnpj AS cnpj_b, count(*) / (a.size + b.size - count(*)) AS similarity
 FROM grams a JOIN grams b USING (gram)

@@ -1,7 +1,7 @@
 """Naive Bayes over categorical features, with cross-fitting.
 
-Training is one count per feature value, class and fold. Since counts add up, the model that leaves a
-fold out comes from subtraction, so all folds are fitted in a single pass over the data, and the
+Training is one count per feature value, class and fold. Since counts add up, the model that leaves
+a fold out comes from subtraction, so all folds are fitted in a single pass over the data, and the
 result is exactly the same however the rows are ordered or partitioned.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 from firmlake.schemas import layout
 from firmlake.sources.literals import literal_rows
 
-# Feature values are hashed into this many slots, which bounds the model whatever codes the data has.
+# Feature values are hashed into this many slots, which bounds the model whatever the data holds.
 _SLOTS = 8192
 # A value's class shares are pulled towards the overall shares as if by this many extra rows.
 _SMOOTHING_ROWS = 10
@@ -27,7 +27,7 @@ _WEIGHTS = layout(slot=IntegerType(), fold=IntegerType(), weights=ArrayType(Doub
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """Predicts which of ``classes`` the column ``label`` holds. A null feature is a value of its own.
+    """Predicts which of ``classes`` the column ``label`` holds. Null is a feature value too.
 
     With several ``folds``, each row is scored by a model that saw no row with its ``fold_key``.
     """
@@ -39,18 +39,19 @@ class NaiveBayes:
     fold_key: str = "cnpj"
 
     def fit_predict(self, training: DataFrame, scored: DataFrame) -> DataFrame:
-        """``scored`` with ``probabilities``, one per class, learnt from the labelled ``training`` rows."""
+        """``scored`` with ``probabilities``, one per class, learnt from ``training``."""
         counts = self._count(training)
         totals = sum(counts[0].values(), np.zeros((self.folds, len(self.classes)))) + 1
         prior = totals / totals.sum(axis=1, keepdims=True)
         rows = scored.withColumn("fold", self._fold())
         rows = rows.withColumn("evidence", F.lit(np.log(prior).tolist())[F.col("fold")])
+        with_weights = self._per_class("evidence[{i}] + coalesce(weights[{i}], 0)")
         for feature, by_slot in zip(self.features, counts):
             table = literal_rows(scored.sparkSession, _weight_rows(by_slot, prior), _WEIGHTS)
             rows = (
                 rows.withColumn("slot", _slot(feature))
                 .join(F.broadcast(table), ["slot", "fold"], "left")
-                .withColumn("evidence", self._per_class("evidence[{i}] + coalesce(weights[{i}], 0)"))
+                .withColumn("evidence", with_weights)
                 .drop("weights")
             )
         total = " + ".join(f"exp(evidence[{i}])" for i in range(len(self.classes)))
@@ -62,7 +63,8 @@ class NaiveBayes:
         slots = F.posexplode(F.array(*map(_slot, self.features))).alias("feature", "slot")
         labelled = training.where(F.col(self.label).isin(*self.classes))
         cells = labelled.select(slots, self._fold().alias("fold"), self.label)
-        counts = [defaultdict(lambda: np.zeros((self.folds, len(self.classes)))) for _ in self.features]
+        shape = self.folds, len(self.classes)
+        counts = [defaultdict(lambda: np.zeros(shape)) for _ in self.features]
         for feature, slot, fold, label, rows in cells.groupBy(cells.columns).count().collect():
             sees_fold = np.arange(self.folds) != fold if self.folds > 1 else 1
             counts[feature][slot][:, self.classes.index(label)] += rows * sees_fold

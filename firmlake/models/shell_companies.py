@@ -41,7 +41,7 @@ def score_shell_companies(
     partner_versions: DataFrame,
     weights: Mapping[str, float] = DEFAULT_WEIGHTS,
 ) -> DataFrame:
-    """Every company with its ``score``, its ``rank`` from 1 (equal scores share one) and its signs."""
+    """Every company with its ``score``, its signs, and its ``rank``, which equal scores share."""
     signs = [
         _unusual_capital(companies),
         _nominee_partners(partners),
@@ -57,7 +57,8 @@ def score_shell_companies(
     # Scores have four decimals, so there are at most 10,001 to put in order and to broadcast.
     higher = F.sum("count").over(Window.orderBy(F.desc("score"))) - F.col("count")
     ranks = scored.groupBy("score").count().select("score", (higher + 1).alias("rank"))
-    return scored.join(F.broadcast(ranks), "score").select("cnpj", "rank", "score", *DEFAULT_WEIGHTS)
+    ranked = scored.join(F.broadcast(ranks), "score")
+    return ranked.select("cnpj", "rank", "score", *DEFAULT_WEIGHTS)
 
 
 def _ramp(value: str, ends: tuple) -> str:

@@ -21,7 +21,7 @@ _SCORE_STEPS = 10_000
 
 @dataclass(frozen=True)
 class Evaluated:
-    """Predictions, and their ``quality`` on rows that the model did not see; None without such rows."""
+    """Predictions, and their ``quality`` on rows that the model did not see, if there are any."""
 
     predictions: DataFrame
     quality: float | None
@@ -45,11 +45,12 @@ def impute_size_codes(companies: DataFrame, partners: DataFrame, folds: int = 5)
         _magnitude("qtde_socios", steps_per_octave=2),
     ]
     confidence = F.array_max("probabilities")
-    predicted = F.element_at(F.lit(list(SIZE_CODES)), F.array_position("probabilities", confidence).cast("int"))
+    likeliest = F.array_position("probabilities", confidence).cast("int")
+    predicted = F.element_at(F.lit(list(SIZE_CODES)), likeliest).alias("predicted_code")
     predictions = (
         NaiveBayes("known_code", SIZE_CODES, features, folds)
         .fit_predict(rows, rows)
-        .select("cnpj", "known_code", predicted.alias("predicted_code"), confidence.alias("confidence"))
+        .select("cnpj", "known_code", predicted, confidence.alias("confidence"))
     )
     predictions = materialize(predictions)
     (accuracy,) = predictions.selectExpr("avg(int(known_code = predicted_code))").first()
@@ -100,7 +101,8 @@ def score_upgrades(versions: DataFrame) -> Evaluated:
 def area_under_curve(predictions: DataFrame, outcome: str) -> float | None:
     """The share of pairs with different outcomes that ``score`` puts in order, ties counting half.
 
-    Scores from 0 to 1 are compared to four decimals, so only a histogram of fixed size is collected.
+    Scores from 0 to 1 are compared to four decimals, so only a histogram of fixed size is
+    collected.
     """
     histogram = predictions.groupBy(F.floor(F.col("score") * _SCORE_STEPS)).agg(
         F.count_if(outcome), F.count_if(~F.col(outcome))

@@ -11,7 +11,7 @@ _PARTNER = "struct(documento_socio, nome_socio)"
 
 
 def related_companies(partners: DataFrame) -> DataFrame:
-    """Company pairs with at least two common partners; ``overlap`` is their share of all partners."""
+    """Company pairs with at least two common partners; ``overlap`` is their share of all."""
     seats = materialize(memberships(partners).selectExpr("cnpj AS item", f"{_PARTNER} AS group"))
     # Stored, so that Spark can split the pairs of a company that is related to very many others.
     sizes = materialize(seats.groupBy("item").count().where("count > 1"))

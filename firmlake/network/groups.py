@@ -67,8 +67,8 @@ def find_communities(
     least_weight = least_pull * _UNIT
     bonds = materialize(_weighted_bonds(partners, ordinary_board))
     # A company whose bonds are too weak even together stays alone, whatever the others do.
-    strong_enough = bonds.groupBy("cnpj").agg(F.expr(f"sum(weight) >= {least_weight} AS may_join"))
-    labels, movable = cut_and_count(strong_enough.where("may_join").selectExpr("cnpj", "cnpj AS label"))
+    totals = bonds.groupBy("cnpj").agg(F.expr(f"sum(weight) >= {least_weight} AS may_join"))
+    labels, movable = cut_and_count(totals.where("may_join").selectExpr("cnpj", "cnpj AS label"))
     bonds = materialize(salted_join(bonds, labels.select("cnpj"), "cnpj"))
     by_company, by_tie = HotKeys.find(bonds, "cnpj"), HotKeys.find(bonds, "tie")
     for _ in range(max_passes):
@@ -90,7 +90,9 @@ def _weighted_bonds(partners: DataFrame, ordinary_board: int) -> DataFrame:
     holdings = ownership_links(partners).selectExpr(
         "explode(array(src, dst)) AS cnpj", "xxhash64(src) AS tie"
     )
-    people = _partner_seats(partners.where(~is_ownership_link())).selectExpr("cnpj", "xxhash64(tie) AS tie")
+    people = _partner_seats(partners.where(~is_ownership_link())).selectExpr(
+        "cnpj", "xxhash64(tie) AS tie"
+    )
     seats = materialize(people.unionByName(holdings).distinct())
     tie_sizes = seats.groupBy("tie").agg(F.count("*").alias("companies")).where("companies > 1")
     boards = seats.groupBy("cnpj").agg(F.count("*").alias("ties")).where(f"ties > {ordinary_board}")

@@ -24,7 +24,8 @@ def is_ownership_link() -> Column:
 def ownership_links(partners: DataFrame) -> DataFrame:
     """The distinct links from an owner ``src`` to the company ``dst`` that it is a partner of."""
     owner = company_of_document(F.col("documento_socio"))
-    return keyed(partners).where(is_ownership_link()).select(owner, "cnpj").toDF("src", "dst").distinct()
+    links = keyed(partners).where(is_ownership_link()).select(owner, "cnpj")
+    return links.toDF("src", "dst").distinct()
 
 
 def people_behind(partners: DataFrame) -> DataFrame:

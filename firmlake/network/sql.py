@@ -1,10 +1,11 @@
-"""What the network jobs return, in plain DuckDB SQL. The tests compare each job with its statement."""
+"""What the network jobs return, in plain DuckDB SQL, for the tests to compare them with."""
 
 from firmlake.sql import COMPANY_FACTS, IS_IDENTIFIED
 
 _LINKS = """links AS (
     SELECT DISTINCT left(documento_socio, 8) AS src, cnpj AS dst FROM socios
-    WHERE cnpj IS NOT NULL AND tipo_socio = 1 AND regexp_full_match(documento_socio, '[0-9]{14}'))"""
+    WHERE cnpj IS NOT NULL AND tipo_socio = 1
+      AND regexp_full_match(documento_socio, '[0-9]{14}'))"""
 
 # Includes the path from a company back to itself, where there is one.
 _PATHS = f"""{_LINKS}, paths(src, dst, distance) USING KEY (src, dst) AS (
@@ -26,9 +27,11 @@ QUALIFY row_number() OVER (PARTITION BY dst, documento_socio, nome_socio ORDER B
 
 FOREIGN_INFLUENCE = f"""
 WITH RECURSIVE {_PATHS},
-sources AS (SELECT cnpj FROM socios WHERE cnpj IS NOT NULL AND codigo_qualificacao_socio = 'foreign')
+sources AS (SELECT cnpj FROM socios
+            WHERE cnpj IS NOT NULL AND codigo_qualificacao_socio = 'foreign')
 SELECT * FROM (SELECT cnpj, 0 AS distance, cnpj AS source_cnpj FROM sources
-               UNION ALL SELECT dst, distance, src FROM paths WHERE src IN (SELECT cnpj FROM sources))
+               UNION ALL
+               SELECT dst, distance, src FROM paths WHERE src IN (SELECT cnpj FROM sources))
 QUALIFY row_number() OVER (PARTITION BY cnpj ORDER BY distance, source_cnpj) = 1
 """
 
@@ -41,9 +44,9 @@ FROM paths forth JOIN paths back ON back.src = forth.dst AND back.dst = forth.sr
 
 HOLDING_TOTALS = f"""
 WITH RECURSIVE {_PATHS}
-SELECT src AS owner_cnpj, count(*) FILTER (distance = 1) AS direct_holdings, count(*) AS all_holdings,
-       max(distance) AS max_distance, count(*) FILTER (is_target) AS target_holdings,
-       sum(capital) AS total_capital
+SELECT src AS owner_cnpj, count(*) FILTER (distance = 1) AS direct_holdings,
+       count(*) AS all_holdings, max(distance) AS max_distance,
+       count(*) FILTER (is_target) AS target_holdings, sum(capital) AS total_capital
 FROM paths LEFT JOIN {COMPANY_FACTS} facts ON facts.cnpj = dst WHERE src <> dst GROUP BY src
 """
 
@@ -84,9 +87,11 @@ GROUP BY ALL HAVING count(*) > 1
 ECONOMIC_GROUPS = f"""
 WITH RECURSIVE {_LINKS}, {_SEATS},
 edges AS (SELECT * FROM links UNION SELECT dst, src FROM links
-          UNION SELECT a.cnpj, b.cnpj FROM seats a JOIN seats b USING (documento_socio, nome_socio)),
+          UNION
+          SELECT a.cnpj, b.cnpj FROM seats a JOIN seats b USING (documento_socio, nome_socio)),
 least_ids(cnpj, group_id) USING KEY (cnpj) AS (
-    SELECT cnpj, cnpj FROM (SELECT cnpj FROM socios WHERE cnpj IS NOT NULL UNION SELECT src FROM links)
+    SELECT cnpj, cnpj
+    FROM (SELECT cnpj FROM socios WHERE cnpj IS NOT NULL UNION SELECT src FROM links)
     UNION ALL
     SELECT dst, min(changed.group_id)
     FROM least_ids changed JOIN edges ON src = changed.cnpj

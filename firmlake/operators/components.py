@@ -9,6 +9,7 @@ Boegeholz, Brand and Todor, "In-database connected component analysis" (2020).
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.operators.skew import salted_join
 from firmlake.sources.scratch import cut_and_count, cut_lineage
 
 
@@ -16,7 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node``, ``component`` (its least node) and ``size``, for undirected edges ``src``-``dst``.
 
     A node whose only edges lead to itself has no row. A hub's edges combine on the map side, and
-    all joins are between stored tables, where Spark's adaptive execution splits a hot key.
+    each join is between stored tables, where Spark's adaptive execution splits a hot key.
     """
     edges, remaining = cut_and_count(_simple(edges))
     if not remaining:
@@ -37,15 +38,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     final = levels.pop()
     while levels:
         final = _follow(levels.pop(), final)
-    return name_groups(cut_lineage(final))
+    return name_groups(final)
 
 
 def name_groups(members: DataFrame) -> DataFrame:
     """Replace the arbitrary ``leader`` of each ``node`` by its ``component`` name and ``size``."""
+    members = cut_lineage(members)
     groups = members.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return members.join(cut_lineage(groups), "leader").drop("leader")
+    return salted_join(members, groups, "leader").drop("leader")
 
 
 def _simple(edges: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Pairs of items that have several things in common, without listing the pairs of any large group."""
+"""Pairs of items with several things in common, without listing the pairs of any large group."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

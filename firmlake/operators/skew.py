@@ -53,7 +53,7 @@ class HotKeys:
     def join(
         self, many: DataFrame, few: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
     ) -> DataFrame:
-        """``many.join(few)`` as an inner, left, semi or anti join, where ``many`` has the hot keys."""
+        """``many.join(few)`` as an inner, left, semi or anti join; ``many`` has the hot keys."""
         on = [self.column, *also_on]
         if not self.hashes:
             return many.join(few, on, how)

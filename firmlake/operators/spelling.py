@@ -22,7 +22,7 @@ _DIRECT_LIMIT = 32
 
 
 def _alignments() -> list[tuple[int, int, int, int]]:
-    """Each way to place the edits: the two segments, and the shift after the first and the second."""
+    """Each way to place the edits: the two segments, and the shift after each of them."""
     ways = []
     for first, second in combinations(range(_SEGMENTS), 2):
         for growth in range(MAX_EDITS + 1):

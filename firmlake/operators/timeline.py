@@ -42,7 +42,7 @@ class Timeline:
         return self.batch_ids[count - 1] if count else None
 
     def version(self, rows: DataFrame, at: str | None = None) -> DataFrame:
-        """The version in force ``at`` a batch id, by default the newest; no rows if there is none."""
+        """The version in force ``at`` a batch id, by default the newest; else no rows."""
         batch_id = self.in_force_at(at) if at else max(self.batch_ids, default=None)
         return rows.where(F.col("batch_id") == batch_id).drop("batch_id")
 
@@ -72,7 +72,7 @@ class Timeline:
         return rows.groupBy(*keys).agg(F.sort_array(F.collect_set(self.position())).alias("seen"))
 
     def stretches(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Per key, each longest run of consecutive versions, as its places ``first`` and ``last``."""
+        """Per key, the places ``first`` and ``last`` of each unbroken run of versions."""
         bounds = self.presence(rows, keys).selectExpr(
             *keys,
             "filter(seen, (place, i) -> NOT get(seen, i - 1) <=> place - 1) AS first",

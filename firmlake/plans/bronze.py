@@ -11,7 +11,7 @@ from firmlake.errors import BatchConflictError
 from firmlake.functions.times import utc_month
 from firmlake.operators.timeline import periods_of
 from firmlake.plans.lake import Lake
-from firmlake.schemas import FILE_IDENTITY, layout
+from firmlake.schemas import FILE_IDENTITY, QUARANTINE, layout
 from firmlake.sources.archives import UTF_8, Unpacked, unpack, verify
 from firmlake.sources.landing import delivery_archives, pending_archives
 from firmlake.sources.register import read_table
@@ -85,9 +85,9 @@ def _land(lake: Lake, unpacked: Unpacked, batch_id: str, encoding: str) -> None:
 
 
 def quarantine(lake: Lake, reports: DataFrame, batch_id: str) -> None:
-    """List the broken archives among ``reports`` with their errors. The files stay where they are."""
+    """List the broken archives among ``reports`` with their errors. The files stay in place."""
     broken = reports.where("outcome = 'broken'").withColumn("batch_id", F.lit(batch_id))
-    lake.quarantine.replace_partitions(broken.select(lake.quarantine.schema.names).hint("rebalance"))
+    lake.quarantine.replace_partitions(broken.select(QUARANTINE.names).hint("rebalance"))
 
 
 def recover_all_members(lake: Lake, files: DataFrame, batch_id: str) -> DataFrame:
@@ -176,7 +176,7 @@ def archive_quarantine(spark: SparkSession, data_dir: str, root: str | None = No
 
 
 def bronze_land(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Ingest all archives into an empty lake; show where each was routed and how many lines landed."""
+    """Ingest the archives; show the category that each was routed to and its lines in Bronze."""
     lake = Lake(spark, root)
     ingest(lake, read_table(spark, data_dir, "landing_files"), new_batch_id())
     stored = lake.bronze.read().groupBy("category", "archive_name")

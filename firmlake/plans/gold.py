@@ -11,12 +11,13 @@ from firmlake.operators.profile import (
 )
 from firmlake.operators.timeline import Timeline
 from firmlake.plans.lake import Lake
+from firmlake.session import side_by_side
 from firmlake.sources.register import read_silver, read_table, read_versions
 from firmlake.sources.tables import new_batch_id
 
 
 def build_gold(lake: Lake, batch_id: str, rule: ProfileRule = DEFAULT_RULE) -> DataFrame:
-    """Replace Gold from the current Silver tables; return it as stored. Raises if one is missing."""
+    """Replace Gold from the current Silver tables, which must exist; return it as stored."""
     profile = company_profile(lake.companies.read(), lake.partners.read(), rule)
     return lake.gold.replace(profile, batch_id)
 
@@ -33,8 +34,13 @@ def replace_and_publish(
     A failure raises at once. SQL users then keep the last complete set of tables, and Gold is never
     built from one fresh and one stale input.
     """
-    lake.companies.replace(companies, batch_id)
-    lake.partners.replace(partners, batch_id)
+    new_companies, new_partners = side_by_side(
+        lake.spark,
+        lambda: lake.companies.stage(companies, batch_id),
+        lambda: lake.partners.stage(partners, batch_id),
+    )
+    lake.companies.commit(new_companies)
+    lake.partners.commit(new_partners)
     build_gold(lake, batch_id, rule)
     lake.publish()
 

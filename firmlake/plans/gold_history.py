@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from firmlake.errors import BatchConflictError
 from firmlake.operators.multiset import repeat_rows
@@ -22,12 +22,12 @@ from firmlake.sources.register import read_versions
 from firmlake.sources.scratch import scratch_path
 from firmlake.sources.tables import IncrementalTable, PartitionedTable
 
-GOLD_HISTORY = layout(layout(batch_id=StringType()), **{field.name: field.dataType for field in GOLD})
+GOLD_HISTORY = StructType([StructField("batch_id", StringType()), *GOLD])
 GOLD_CHANGES = layout(GOLD, row_delta=LongType())
 
 
 class SilverHistory:
-    """The versions of both Silver tables. A run that missed one load keeps that table's older copy."""
+    """The versions of both Silver tables. A run that missed a load uses the older copy."""
 
     def __init__(self, companies: DataFrame, partners: DataFrame):
         self.companies = companies

@@ -54,7 +54,8 @@ class Lake:
         """``row_count`` of Bronze, the ledger, Silver and Gold, as stored."""
         tables = {"bronze": self.bronze, "ledger": self.ledger, **self.served}
         counts = [
-            f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {{{name}}}" for name in tables
+            f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {{{name}}}"
+            for name in tables
         ]
         scans = {name: table.read() for name, table in tables.items()}
         return self.spark.sql(" UNION ALL ".join(counts), **scans)

@@ -43,8 +43,8 @@ def upsert_companies(table: VersionedTable, incoming: DataFrame, batch_id: str)
 def replace_partner_lists(table: VersionedTable, incoming: DataFrame, batch_id: str) -> DataFrame:
     """Give each delivered company exactly its delivered partners in a ``MERGED_PARTNERS`` table.
 
-    Partner rows have no key of their own, so the whole list of a company is the unit of change: that
-    is how a partner who left disappears. Deletions and insertions commit together.
+    Partner rows have no key of their own, so the whole list of a company is the unit of change:
+    that is how a partner who left disappears. Deletions and insertions commit together.
     """
     delivered = keyed(incoming).selectExpr(*PARTNER.names, "'delivered' AS origin")
     stored = table.read().select(PARTNER.names)

@@ -1,4 +1,4 @@
-"""What the lake's jobs return, in plain DuckDB SQL. The tests compare each job with its statement."""
+"""What the lake's jobs return, in plain DuckDB SQL, for the tests to compare them with."""
 
 from firmlake.sql import (
     COMPANY_COLUMNS,
@@ -63,7 +63,8 @@ FOREIGN_PARTNER_FLAGS = f"SELECT cnpj, flag_socio_estrangeiro FROM {PARTNER_SUMM
 ENRICHED_SUMMARIES = f"SELECT * FROM {PARTNER_SUMMARY} LEFT JOIN empresas USING (cnpj)"
 
 TARGET_FLAGS = f"""
-SELECT cnpj, cod_porte, qtde_socios, coalesce(cod_porte = '03' AND qtde_socios > 1, false) AS doc_alvo
+SELECT cnpj, cod_porte, qtde_socios,
+       coalesce(cod_porte = '03' AND qtde_socios > 1, false) AS doc_alvo
 FROM ({ENRICHED_SUMMARIES})
 """
 

@@ -108,8 +108,9 @@ def reconcile(bronze: DataFrame, companies: DataFrame, partners: DataFrame) -> D
     """Compare each Silver table, row for row, with what its newest Bronze batch would load."""
     silver = {COMPANY_CATEGORY: companies, PARTNER_CATEGORY: partners}
     batches = find_newest_batches(bronze, list(silver))
+    lines = {category: record_lines(bronze, category, batches.get(category)) for category in silver}
     per_category = [
-        occurrences(decode(record_lines(bronze, category, batches.get(category)), rows.schema), rows)
+        occurrences(decode(lines[category], RECORD_LAYOUTS[category]), rows)
         .selectExpr(
             "coalesce(sum(left_rows), 0) AS bronze_records",
             "coalesce(sum(right_rows), 0) AS silver_rows",

@@ -1,20 +1,20 @@
 """One row per company and per partner, with a record of what was folded together."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.functions.text import tidy_name, without_accents
 from firmlake.operators.companies import greatest_row, keyed
 from firmlake.operators.profile import DEFAULT_RULE, ProfileRule
-from firmlake.schemas import COMPANY, PARTNER_IDENTITY
+from firmlake.schemas import COMPANY
 from firmlake.sources.register import read_table
 
 
 def deduplicate_companies(companies: DataFrame, rule: ProfileRule = DEFAULT_RULE) -> DataFrame:
     """The greatest row of each key, with its number of ``copies`` and of distinct ``variants``.
 
-    ``size_conflict`` marks keys whose rows disagree on the target size, and so contradict each other
-    in Gold.
+    ``size_conflict`` marks keys whose rows disagree on the target size, and so contradict each
+    other in Gold.
     """
     has_size = rule.has_target_size()
     variants = keyed(companies).groupBy(COMPANY.names).count()
@@ -30,20 +30,17 @@ def deduplicate_companies(companies: DataFrame, rule: ProfileRule = DEFAULT_RULE
 def deduplicate_partners(partners: DataFrame) -> DataFrame:
     """Fold a company's partner rows that differ only in role, case, accents or spacing.
 
-    ``nome_socio`` is the commonest spelling, ties to the least.
+    ``nome_socio`` is the commonest spelling, ties to the least. The aggregates keep one entry per
+    spelling and role and combine on the map side, so any number of copies costs no more than one.
     """
-    partner = ["cnpj", "documento_socio", "name_key"]
-    written = keyed(partners).groupBy("cnpj", *PARTNER_IDENTITY, "codigo_qualificacao_socio").count()
-    uses = F.sum("count").over(Window.partitionBy(*partner, "nome_socio"))
-    # Copies are folded by now, so what is left of one partner is a few spellings and roles.
+    name_key = tidy_name(without_accents(F.col("nome_socio")))
     return (
-        written.withColumn("name_key", tidy_name(without_accents(F.col("nome_socio"))))
-        .repartition(*partner)
-        .withColumn("uses", uses)
-        .groupBy(partner)
+        keyed(partners)
+        .withColumn("name_key", name_key)
+        .groupBy("cnpj", "documento_socio", "name_key")
         .agg(
-            F.expr("min(struct(-uses, nome_socio)).nome_socio AS nome_socio"),
-            F.sum("count").alias("copies"),
+            F.mode("nome_socio", deterministic=True).alias("nome_socio"),
+            F.count("*").alias("copies"),
             F.size(F.collect_set("codigo_qualificacao_socio")).cast("bigint").alias("role_count"),
         )
     )

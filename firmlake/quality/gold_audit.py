@@ -9,6 +9,7 @@ from firmlake.operators.companies import keyed
 from firmlake.operators.profile import DEFAULT_RULE, ProfileRule, summarize_partners
 from firmlake.operators.ranking import running_total, with_band_offsets
 from firmlake.schemas import FOREIGN_PARTNER, GOLD, PARTNER_IDENTITY
+from firmlake.session import side_by_side
 from firmlake.sources.register import read_silver, read_table
 from firmlake.sources.scratch import cut_lineage, scratch_path
 from firmlake.sources.tables import VersionedTable, new_batch_id
@@ -79,9 +80,13 @@ def repaired_profile(
         .groupBy("cnpj", *PARTNER_IDENTITY)
         .agg(F.bool_or(rule.is_foreign()).alias("is_foreign"))
         .groupBy("cnpj")
-        .agg(F.count("*").alias("qtde_socios"), F.bool_or("is_foreign").alias("flag_socio_estrangeiro"))
+        .agg(
+            F.count("*").alias("qtde_socios"),
+            F.bool_or("is_foreign").alias("flag_socio_estrangeiro"),
+        )
     )
-    return flag_companies(summary, companies.withColumns({"cnpj": key, "cod_porte": repaired_size}), rule)
+    repaired = companies.withColumns({"cnpj": key, "cod_porte": repaired_size})
+    return flag_companies(summary, repaired, rule)
 
 
 def quarantine_hopeless_keys(rows: DataFrame, path: str, batch_id: str) -> DataFrame:
@@ -128,8 +133,11 @@ def gold_profile_repaired(
     """Quarantine the rows with hopeless keys and return the corrected Gold of all others."""
     companies, partners = read_silver(spark, data_dir)
     root, batch_id = root or scratch_path(spark, "hopeless-keys"), new_batch_id()
-    quarantine_hopeless_keys(companies, f"{root}/companies", batch_id)
-    quarantine_hopeless_keys(partners, f"{root}/partners", batch_id)
+    side_by_side(
+        spark,
+        lambda: quarantine_hopeless_keys(companies, f"{root}/companies", batch_id),
+        lambda: quarantine_hopeless_keys(partners, f"{root}/partners", batch_id),
+    )
     return repaired_profile(companies, partners, rule)
 
 

@@ -16,7 +16,10 @@ from firmlake.sources.register import read_table
 CODE_COLUMNS = ("natureza_juridica", "qualificacao_responsavel", "cod_porte")
 
 _COLUMNS = layout(
-    column_id=IntegerType(), table_name=StringType(), column_name=StringType(), is_text=BooleanType()
+    column_id=IntegerType(),
+    table_name=StringType(),
+    column_name=StringType(),
+    is_text=BooleanType(),
 )
 
 
@@ -41,6 +44,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy("column_id", "text", "number")
         .count()
         .withColumn("is_null", F.expr("text IS NULL AND number IS NULL"))
+        .withColumn("is_garbled", F.col("text").contains(REPLACEMENT_CHARACTER))
         .groupBy("column_id")
         .agg(
             F.expr("sum(count) AS row_count"),
@@ -48,7 +52,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.expr("count_if(NOT is_null) AS distinct_count"),
             F.expr("max(IF(is_null, 0, count)) AS top_count"),
             F.expr("max(length(text)) AS max_length"),
-            F.expr(f"sum(IF(contains(text, '{REPLACEMENT_CHARACTER}'), count, 0)) AS garbled_count"),
+            F.expr("sum(IF(is_garbled, count, 0)) AS garbled_count"),
         )
     )
     counts = ["row_count", "null_count", "distinct_count", "top_count", "garbled_count"]
@@ -64,12 +68,12 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 def measure_drift(versions: DataFrame, columns: Sequence[str] = CODE_COLUMNS) -> DataFrame:
     """For each load and column: the change in volume, the share of nulls, and ``drift``.
 
-    ``drift`` is the total variation distance from the preceding load's mix of values: 0 for the same
-    mix, 1 for no value in common.
+    ``drift`` is the total variation distance from the preceding load's mix of values: 0 for the
+    same mix, 1 for no value in common.
     """
     timeline = Timeline.of(versions)
-    pairs = ", ".join(f"'{name}', string({name})" for name in columns)
-    cells = versions.selectExpr("batch_id", f"stack({len(columns)}, {pairs}) AS (column_name, value)")
+    as_text = [F.col(name).cast("string").alias(name) for name in columns]
+    cells = versions.unpivot("batch_id", as_text, "column_name", "value")
     counts = (
         timeline.steps(cells.groupBy("batch_id", "column_name", "value").count())
         .groupBy("batch_id", "column_name", "value")

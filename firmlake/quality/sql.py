@@ -1,4 +1,4 @@
-"""What the quality jobs return, in plain DuckDB SQL. The tests compare each job with its statement."""
+"""What the quality jobs return, in plain DuckDB SQL, for the tests to compare them with."""
 
 from firmlake.schemas import COMPANY, PARTNER
 from firmlake.sql import (
@@ -30,7 +30,8 @@ WITH files AS (
            count(*) FILTER ({IS_RECORD}) AS record_count
     FROM bronze_lines WHERE category IN ('empresas', 'socio') GROUP BY ALL
 ), headers AS (
-    SELECT *, CASE category WHEN 'empresas' THEN {COMPANY.names} ELSE {PARTNER.names} END AS expected,
+    SELECT *, CASE category WHEN 'empresas' THEN {COMPANY.names}
+                            ELSE {PARTNER.names} END AS expected,
            string_split(lower(replace(regexp_replace(first_line, '^' || chr(65279), ''), '"', '')),
                         ';') AS pieces
     FROM files WHERE first_line IS NOT NULL
@@ -108,7 +109,8 @@ JOIN (SELECT cnpj, count(*) AS copies, count(DISTINCT e) AS variants,
 # strip_accents equals removing the nonspacing marks of the decomposition for Latin script only.
 DEDUPLICATED_PARTNERS = """
 WITH named AS (
-    SELECT *, regexp_replace(trim(upper(strip_accents(nome_socio)), ' '), ' +', ' ', 'g') AS name_key,
+    SELECT *, regexp_replace(trim(upper(strip_accents(nome_socio)), ' '), ' +', ' ', 'g')
+                  AS name_key,
            count(*) OVER (PARTITION BY cnpj, documento_socio, nome_socio) AS uses
     FROM socios WHERE cnpj IS NOT NULL
 )

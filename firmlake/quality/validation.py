@@ -42,7 +42,8 @@ def check_companies(companies: DataFrame) -> DataFrame:
         "bad_capital": finite(F.col("capital_social")) >= 0,
         "bad_size": F.col("cod_porte").isin(SIZE_NOT_STATED, *SIZE_CODES),
     }
-    return salted_join(companies, repeated, "cnpj", "left").select(*companies.columns, _reasons(rules))
+    counted = salted_join(companies, repeated, "cnpj", "left")
+    return counted.select(*companies.columns, _reasons(rules))
 
 
 def check_partners(partners: DataFrame, companies: DataFrame) -> DataFrame:
@@ -90,7 +91,8 @@ def company_validation(spark: SparkSession, data_dir: str, root: str | None = No
     """Validate the Silver companies and return the quarantined rows."""
     companies = read_table(spark, data_dir, "empresas")
     path = root or scratch_path(spark, "validated-companies")
-    return split_checked(check_companies(companies), companies.count(), path, new_batch_id()).quarantined
+    checked = check_companies(companies)
+    return split_checked(checked, companies.count(), path, new_batch_id()).quarantined
 
 
 def partner_validation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -70,7 +70,7 @@ def verify(archives: DataFrame, *, all_members: bool = False) -> DataFrame:
 
 
 def unpack(archives: DataFrame, path: str | None = None, *, all_members: bool = False) -> Unpacked:
-    """Inflate the first file member of each archive, or all of them, into the new folder ``path``."""
+    """Inflate each archive's first file member, or all of them, into the new folder ``path``."""
     totals = Observation()
     rows = _unzip(archives, all_members=all_members, with_text=True).observe(
         totals,
@@ -103,7 +103,7 @@ def _with_encoding(blocks: DataFrame, encoding: str) -> DataFrame:
     verdicts = blocks.groupBy("file_path", "member_no").agg(
         F.when(is_utf_8, UTF_8).otherwise(LATIN_1).alias("source_encoding")
     )
-    # Stored, the verdicts have a known size: Spark broadcasts few, and splits a hot archive if many.
+    # Stored, the verdicts have a known size: Spark broadcasts them or splits a hot archive.
     return blocks.join(materialize(verdicts), ["file_path", "member_no"])
 
 

@@ -72,8 +72,8 @@ def decode_with_damage(lines: DataFrame, schema: StructType, keep: Sequence[str]
 def _split(lines: DataFrame, schema: StructType, keep: Sequence[str]) -> DataFrame:
     """``keep``, ``field_count``, and the unquoted text of each of the schema's fields.
 
-    Nearly every line can be cut at all its semicolons; only the others need the slower pattern. That
-    is faster than ``from_csv``, which also fails the job on a line with very many fields.
+    Nearly every line can be cut at all its semicolons; only the others need the slower pattern.
+    That is faster than ``from_csv``, which also fails the job on a line with very many fields.
     """
     cut_in_quotes = " OR ".join(
         f"""startswith({piece}, '"') AND NOT {_is_wrapped(piece)}"""

@@ -33,9 +33,10 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     uri = arrow_uri(folder)
     filesystem, root = fs.FileSystem.from_uri(uri)
     try:
-        files = [entry for entry in filesystem.get_file_info(fs.FileSelector(root)) if entry.is_file]
+        entries = filesystem.get_file_info(fs.FileSelector(root))
     except FileNotFoundError as error:
         raise MissingDataError(f"there is no landing folder {folder}") from error
+    files = [entry for entry in entries if entry.is_file]
     columns = [
         pa.array([file.base_name for file in files], pa.string()),
         pa.array([file.size for file in files], pa.int64()),

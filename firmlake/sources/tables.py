@@ -131,7 +131,7 @@ class VersionedTable:
 
 
 class PartitionedTable:
-    """A table that grows by partitions. Writing a partition again replaces it, so retries are safe."""
+    """A table that grows by partitions. Writing one again replaces it, so retries are safe."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str]

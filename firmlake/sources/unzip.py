@@ -38,8 +38,9 @@ OUTPUT = pa.schema(
     }
 )
 
-# What reading a damaged, encrypted or unsupported archive raises. An OSError is left out on purpose:
-# a storage fault says nothing about the archive, so it fails the task and Spark tries again.
+# What reading a damaged, encrypted or unsupported archive raises. An OSError is left out on
+# purpose: a storage fault says nothing about the archive, so it fails the task and Spark tries
+# again.
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -88,7 +89,7 @@ def _open(archive: dict) -> BinaryIO:
 
 
 class _StoredFile(io.BufferedReader):
-    """``zipfile`` probes before the start of a tiny archive and expects an OSError, as from a file."""
+    """``zipfile`` probes before the start of a tiny archive, and expects an OSError for that."""
 
     def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
         try:

@@ -4,7 +4,9 @@ Those modules state what each job returns in the plainest SQL, with no thought o
 the register's tables by name, and the tests compare every job with its statement.
 """
 
-COMPANY_VALUES = "razao_social, natureza_juridica, qualificacao_responsavel, capital_social, cod_porte"
+COMPANY_VALUES = (
+    "razao_social, natureza_juridica, qualificacao_responsavel, capital_social, cod_porte"
+)
 COMPANY_COLUMNS = f"cnpj, {COMPANY_VALUES}"
 PARTNER_COLUMNS = "cnpj, tipo_socio, nome_socio, documento_socio, codigo_qualificacao_socio"
 
@@ -51,7 +53,8 @@ COMPANY_RECORDS = f"""(
 PARTNER_RECORDS = f"""(
     SELECT *, fields[1] AS cnpj, {integer_field(2)} AS tipo_socio, fields[3] AS nome_socio,
            fields[4] AS documento_socio, fields[5] AS codigo_qualificacao_socio
-    FROM (SELECT *, {FIELDS} AS fields FROM bronze_lines WHERE category = 'socio' AND {IS_RECORD}))"""
+    FROM (SELECT *, {FIELDS} AS fields FROM bronze_lines
+          WHERE category = 'socio' AND {IS_RECORD}))"""
 
 
 def newest_batch(category: str) -> str:
@@ -89,4 +92,5 @@ RUNS = """(
     SELECT run, lag(run) OVER (ORDER BY run) AS earlier_run,
            (SELECT max(batch_id) FROM empresa_versions WHERE batch_id <= run) AS company_batch,
            (SELECT max(batch_id) FROM socio_versions WHERE batch_id <= run) AS partner_batch
-    FROM (SELECT batch_id AS run FROM empresa_versions UNION SELECT batch_id FROM socio_versions))"""
+    FROM (SELECT batch_id AS run FROM empresa_versions
+          UNION SELECT batch_id FROM socio_versions))"""

@@ -28,8 +28,8 @@ _SLOTS = layout(
 class ArchiveIngest(StreamJob):
     """Lands each increment of files as a Bronze batch of its own, named ``<series>_<number>``.
 
-    It is the batch ingest, so the same ledger and quarantine list apply. A batch then holds only part
-    of a delivery: follow it with the streaming or merging jobs, not with a whole-table load.
+    It is the batch ingest, so the same ledger and quarantine list apply. A batch then holds only
+    part of a delivery: follow it with the streaming or merging jobs, not with a whole-table load.
     """
 
     def __init__(self, lake: Lake, series: str):
@@ -44,8 +44,9 @@ class ArchiveIngest(StreamJob):
         ingest(self.lake, files, f"{self.series}_{increment_name(epoch)}")
 
     def read(self) -> DataFrame:
-        """Archives consumed and broken, and lines in Bronze, per category and UTC day of arrival."""
-        lines = self.lake.bronze.read().groupBy("batch_id", F.expr("archive_name AS file_path")).count()
+        """Archives consumed and broken, and lines in Bronze, per category and UTC day."""
+        bronze = self.lake.bronze.read()
+        lines = bronze.groupBy("batch_id", F.expr("archive_name AS file_path")).count()
         consumed = self.lake.ledger.read().join(lines, ["batch_id", "file_path"], "left")
         broken = self.lake.quarantine.read().select(FILE_IDENTITY.names).distinct()
         return (

@@ -25,10 +25,10 @@ _PARTNERSHIP = ["cnpj", "documento_socio"]
 
 
 class GoldProfile(StreamJob):
-    """Keeps Gold equal to the batch profile of all partner rows so far and the static ``companies``.
+    """Keeps Gold equal to the batch profile of the static ``companies`` and all partners so far.
 
-    Spark's state store holds one count and flag per company, and each increment stores new Gold rows
-    only for the companies it touches. For a large register, choose the RocksDB state store.
+    Spark's state store holds one count and flag per company, and each increment stores new Gold
+    rows only for the companies it touches. For a large register, choose the RocksDB state store.
     """
 
     def __init__(
@@ -61,9 +61,9 @@ class GoldProfile(StreamJob):
 
 def _latest_profiles(rows: DataFrame) -> DataFrame:
     """All rows of each company's last increment. The struct lets the null key match itself."""
-    rows = rows.withColumn("company", F.struct("cnpj"))
-    latest = rows.groupBy("company").agg(F.max("increment").alias("latest"))
-    return salted_join(rows, latest, "company").where("increment = latest")
+    rows = rows.selectExpr("*", "struct(cnpj) AS company", "bigint(increment) AS epoch")
+    latest = rows.groupBy("company").agg(F.max("epoch").alias("latest"))
+    return salted_join(rows, latest, "company").where("epoch = latest")
 
 
 class NewPartnerships(StreamJob):
@@ -80,8 +80,8 @@ class NewPartnerships(StreamJob):
         # Silver is reduced once to what the increments need, instead of once per increment.
         targets = company_facts(companies, partners, rule).where("is_target")
         self._targets = materialize(targets.selectExpr("cnpj", "qtde_socios AS known_partner_rows"))
-        known = salted_join(partners.select(_PARTNERSHIP).dropna(), self._targets, "cnpj", "left_semi")
-        self._known = materialize(known.distinct())
+        known = partners.select(_PARTNERSHIP).dropna()
+        self._known = materialize(salted_join(known, self._targets, "cnpj", "left_semi").distinct())
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         records = decode(record_lines(arrivals, PARTNER_CATEGORY), PARTNER)

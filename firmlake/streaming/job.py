@@ -16,7 +16,9 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 def _file_stream(spark: SparkSession, files_per_increment: int | None) -> DataStreamReader:
     reader = spark.readStream.option("maxFileAge", _ANY_AGE)
-    return reader.option("maxFilesPerTrigger", files_per_increment) if files_per_increment else reader
+    if files_per_increment:
+        reader = reader.option("maxFilesPerTrigger", files_per_increment)
+    return reader
 
 
 def watch_table(
@@ -35,7 +37,7 @@ def watch_landing(
     name only once. Where that matters, stream a table of upload notices with :func:`watch_table`.
     """
     columns = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-    files = _file_stream(spark, files_per_increment).format("binaryFile").schema(columns).load(folder)
+    files = _file_stream(spark, files_per_increment).load(folder, "binaryFile", columns)
     return files.select(
         F.substring_index("path", "/", -1).alias("file_path"),
         F.col("length").alias("file_size"),
@@ -45,7 +47,7 @@ def watch_landing(
 
 
 def increment_name(epoch: int) -> str:
-    """A micro-batch number as text that sorts in order. A replayed micro-batch gets the same name."""
+    """A micro-batch number as text that sorts in order. A replay gets the same name."""
     return f"{epoch:010d}"
 
 
@@ -82,7 +84,7 @@ class StreamJob(ABC):
 
     def _start(self, arrivals: DataFrame, **trigger: str | bool) -> StreamingQuery:
         writer = self.writer(arrivals).option("checkpointLocation", f"{self.root}/progress")
-        # A query copies the session's settings when it starts; it has no option of its own for this.
+        # A query copies the session's settings when it starts, and has no option for this.
         usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
         self.spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
         try:

@@ -15,7 +15,9 @@ PARTNER_HEADER = ";".join(schemas.PARTNER.names)
 
 
 def table(spark, schema, rows):
-    return literal_rows(spark, rows, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    return literal_rows(spark, rows, schema)
 
 
 def company(cnpj, size="03", capital=1000.0, name="ACME LTDA", form=2062, role=49):

@@ -1,6 +1,7 @@
 """A tiny register in which every rare case is common. All of it is made up for the tests, including
 the documents, the garbled names and the deliberately corrupted archives."""
 
+import math
 import random
 import unicodedata
 
@@ -22,7 +23,10 @@ from tests.support.build import (
 
 HOT_COMPANY = "00000001"
 IDS = [f"{number:08d}" for number in range(1, 61)]
-ODD_IDS = [None, None, "", "7", "00.000.007", "00000007 ", "00000007\n", "0000?007", "123456789", "٠٧"]
+ODD_IDS = [
+    *("7", "00.000.007", "00000007 "),
+    *(None, None, "", "00000007\n", "0000?007", "123456789", "٠٧"),
+]
 NAMES = [
     *("JOÃO DA SILVA", "João da Silva", "JOAO DA SILVA", " JOÃO  DA SILVA ", "JO�O DA SILVA"),
     unicodedata.normalize("NFD", "JOÃO DA SILVA"),
@@ -30,7 +34,7 @@ NAMES = [
     *("MARIA " * 400 + "A", "MARIA " * 400 + "B", "", "  ", None),
 ]
 DOCUMENTS = ["***000001**"] * 3 + ["***000002**", "***999999**", " ***000001**", "000001", "", None]
-CAPITALS = [None, float("nan"), float("inf"), float("-inf"), -5.0, 0.0, 0.0, 1e-30, 0.5, 1e3, 1e3, 3e38]
+CAPITALS = [None, math.nan, math.inf, -math.inf, -5.0, 0.0, 0.0, 1e-30, 0.5, 1e3, 1e3, 3e38]
 SIZES = ["03", "03", "03", "01", "01", "05", "00", "3", " 03", "003", "", None]
 ROLES = ["49", "49", "05", "5", "0" * 30 + "5", "9" * 30, "+5", "foreign", "Foreign ", "", None]
 NUMBER_FIELDS = ["2", "05", "-1", "+3", "x", "2.0", " 2", "2147483647", "2147483648", "٢", "", '""']
@@ -125,13 +129,14 @@ def _bronze(rng):
     for category, header in [("empresas", COMPANY_HEADER), ("socio", PARTNER_HEADER)]:
         original = _lines(rng, category)
         reordered = ";".join(f'"{name.upper()}"' for name in reversed(header.split(";")))
+        tied_or_earlier = "2024-09-15" if category == "socio" else "2024-09-01"
         for name, batch_id, at, lines in [
             ("a", RUNS[0], "2024-07-15", [header, *original]),
             ("b", RUNS[0], "2024-07-15", ["﻿" + header, "", *original]),
             ("a", RUNS[1], "2024-08-15", [reordered, *reversed(original)]),
             ("b", RUNS[1], "2024-09-15", _lines(rng, category, 60)),
             ("c", RUNS[1], "2024-08-15", [header]),
-            ("a", RUNS[2], "2024-09-15" if category == "socio" else "2024-09-01", [" ", *original * 2]),
+            ("a", RUNS[2], tied_or_earlier, [" ", *original * 2]),
         ]:
             rows += landed(f"{category}_{name}.zip", category, batch_id, lines, at)
     return rows

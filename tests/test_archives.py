@@ -93,7 +93,7 @@ def test_blocks_hold_the_lines_wherever_they_are_cut(text, block_bytes):
 def test_damage_anywhere_is_reported_and_never_raised(tmp_path, compression):
     text = "\n".join(f"{number};SOME TEXT" for number in range(20))
     sound = zipped(text, compression=compression)
-    cut = [sound[:end] for end in range(len(sound))] + [sound[start:] for start in range(len(sound))]
+    cut = [part for at in range(len(sound)) for part in (sound[:at], sound[at:])]
     flipped = [
         sound[:at] + bytes([sound[at] ^ bits]) + sound[at + 1 :]
         for at in range(len(sound))
@@ -183,5 +183,6 @@ def test_mixed_encodings(spark, register):
         for number, line in enumerate(lines_of(text), 1):
             key, kind, *rest = fields_of(line, 5)
             if line.strip(" ") and not (number == 1 and (key or "").lower() == "cnpj"):
-                expected.append((archive["file_path"], number, encoding, key, as_integer(kind), *rest))
+                source = archive["file_path"], number, encoding
+                expected.append((*source, key, as_integer(kind), *rest))
     assert_rows(partner_scan_mixed_encoding(spark, register), expected)

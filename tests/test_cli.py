@@ -12,7 +12,8 @@ def test_a_lake_from_delivery_to_rollback(spark, landing, lake, capsys):
     (landing / "empresas.zip").write_bytes(zipped("header\n1;ACME;2062;49;10;05"))
     (landing / "socios.zip").write_bytes(zipped("header\n1;3;ANA;;37\n1;2;IVO;;49"))
     assert output_of("discover", "--landing", str(landing)).count("|new") == 2
-    assert "2 archives consumed" in output_of("refresh", "--landing", str(landing), "--batch-id", "1")
+    report = output_of("refresh", "--landing", str(landing), "--batch-id", "1")
+    assert "2 archives consumed" in report
     rule = ["--size-code", "05", "--foreign-column", "tipo_socio", "--foreign-marker", "3"]
     output_of("rebuild", "--batch-id", "2", *rule)
     assert_rows(lake.gold.read(), [("1", 2, True, True)])

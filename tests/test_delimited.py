@@ -85,7 +85,8 @@ FIELDS = st.tuples(st.text("12-x;,# \t'É\U0001f600", max_size=4), st.booleans()
 def test_any_fields_survive_writing_and_reading(spark, records):
     lines, expected = [], []
     for number, record in enumerate(records, 1):
-        lines.append(";".join(f'"{text}"' if wrap or ";" in text else text for text, wrap in record))
+        written = [f'"{text}"' if wrap or ";" in text else text for text, wrap in record]
+        lines.append(";".join(written))
         key, kind, *rest = ([text or None for text, _ in record] + [None] * 5)[:5]
         is_bad = kind is not None and as_integer(kind) is None
         damage = len(record), int(is_bad), is_bad or len(record) != 5
@@ -103,7 +104,7 @@ def test_no_line_makes_decoding_fail(spark):
 
 
 def test_the_generated_code_is_small_enough_to_be_compiled(spark, awkward_register):
-    """The JVM only interprets methods above 8,000 bytes, which makes decoding several times slower."""
+    """The JVM only interprets methods above 8,000 bytes, which is several times slower."""
     bronze = read_table(spark, awkward_register, "bronze_lines")
     for result in (decode(bronze, COMPANY_EXACT_CAPITAL, keep=LINEAGE), damaged_lines(bronze)):
         assert largest_generated_method(result) < 8_000

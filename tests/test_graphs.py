@@ -11,8 +11,8 @@ from firmlake.operators.components import connected_components
 from firmlake.operators.cycles import cyclic_components
 from firmlake.operators.page_rank import page_rank
 from firmlake.operators.paths import shortest_paths, spread_least
-from tests.support.build import table
-from tests.support.compare import assert_rows
+from tests.support.build import settings, table
+from tests.support.compare import assert_rows, plan_of
 
 
 def random_links(nodes, count):
@@ -88,7 +88,8 @@ def test_nearest_seeds(spark, links):
     for seed in seeds:
         for node, distance in distances_from(seed, links).items():
             offers[node].append((distance, seed))
-    reached = spread_least(frame(spark, links), table(spark, "node INT, label INT", zip(seeds, seeds)))
+    labelled = table(spark, "node INT, label INT", zip(seeds, seeds))
+    reached = spread_least(frame(spark, links), labelled)
     assert_rows(reached, [(node, *min(offered)) for node, offered in offers.items()])
 
 
@@ -136,3 +137,34 @@ def test_a_long_ring_is_found_in_few_passes(spark, passes):
     rings = cyclic_components(frame(spark, [*LONG_CHAIN, (1_000, 0)]))
     assert_rows(rings, [(node, 0, 1_001) for node in range(1_001)])
     assert passes.call_count < 20
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize(
+    "operator",
+    [
+        connected_components,
+        shortest_paths,
+        cyclic_components,
+        lambda links: spread_least(links, links.where("dst = 0").toDF("node", "label")),
+    ],
+    ids=["components", "paths", "cycles", "spread"],
+)
+def test_spark_splits_the_links_of_a_hub(spark, monkeypatch, operator):
+    hub = spark.range(-1, 30_000, 1, 8).selectExpr("IF(id < 0, id, 0) AS src", "id + 1 AS dst")
+    plans, checkpoint = [], type(hub).checkpoint
+
+    def recording_checkpoint(rows):
+        stored = checkpoint(rows)
+        plans.append(plan_of(rows))
+        return stored
+
+    monkeypatch.setattr(type(hub), "checkpoint", recording_checkpoint)
+    small_partitions = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    }
+    with settings(spark, small_partitions):
+        operator(hub)
+    assert any("skew=true" in plan for plan in plans)

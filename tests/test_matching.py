@@ -85,7 +85,8 @@ def test_an_id_outlasts_later_loads_and_spellings(spark):
 
 
 def test_every_written_partner_gets_one_id(spark, register):
-    written = """SELECT documento_socio, nome_socio FROM (FROM socios UNION BY NAME FROM socio_versions)
+    written = """SELECT documento_socio, nome_socio
+                 FROM (FROM socios UNION BY NAME FROM socio_versions)
                  WHERE regexp_matches(nome_socio, '[A-Za-z]')"""
     resolved = [row[:2] for row in rows_of(partner_identity_resolution(spark, register))]
     assert len(set(resolved)) == len(resolved)

@@ -40,7 +40,8 @@ def refresh_as(spark, landing, lake):
     """Runs the job on a landing folder that starts with a delivery in three parts."""
     (landing / "Empresas0.zip").write_bytes(company_archive("1;A;2062;49;10;03"))
     (landing / "Empresas1.zip").write_bytes(company_archive("2;B;2062;49;10;03"))
-    (landing / "Socios0.zip").write_bytes(partner_archive("1;2;X;;49", "1;3;Y;;foreign", "2;2;Z;;49"))
+    partners = partner_archive("1;2;X;;49", "1;3;Y;;foreign", "2;2;Z;;49")
+    (landing / "Socios0.zip").write_bytes(partners)
     return lambda batch_id, **options: refresh(
         spark, str(landing), lake.root, batch_id, RunOptions(**options)
     )
@@ -62,7 +63,7 @@ def test_running_again_lands_nothing_and_serves_the_same(spark, refresh_as, lake
         assert_rows(spark.table("gold_empresas"), JUNE_GOLD)
 
 
-def test_a_newer_batch_replaces_only_its_category_and_can_be_undone(spark, refresh_as, landing, lake):
+def test_a_newer_batch_replaces_its_category_and_can_be_undone(spark, refresh_as, landing, lake):
     refresh_as(JUNE)
     (landing / "Socios0.zip").write_bytes(partner_archive("2;2;Z;;49", "2;2;W;;49"))
     with pytest.raises(BatchConflictError):
@@ -184,7 +185,9 @@ def test_strict_deliveries(spark, register):
         counts[key] += 1
         broken[key] += archive["lines"] is None
         lines[key] += 0 if key[0] in refused else len(archive["lines"])
-    expected = [(*key, counts[key], broken[key], key[0] not in refused, lines[key]) for key in counts]
+    expected = [
+        (*key, counts[key], broken[key], key[0] not in refused, lines[key]) for key in counts
+    ]
     assert_rows(bronze_ingest_strict(spark, register), expected)
 
 

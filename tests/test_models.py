@@ -42,7 +42,8 @@ FIXED_COLUMNS = {
     company_communities: """
         SELECT cnpj FROM socios WHERE cnpj IS NOT NULL
         UNION SELECT left(documento_socio, 8) FROM socios
-        WHERE cnpj IS NOT NULL AND tipo_socio = 1 AND regexp_full_match(documento_socio, '[0-9]{14}')""",
+        WHERE cnpj IS NOT NULL AND tipo_socio = 1
+          AND regexp_full_match(documento_socio, '[0-9]{14}')""",
 }
 
 
@@ -69,8 +70,9 @@ def test_imputation_beats_the_commonest_code_on_held_out_companies(spark, sample
 
 def test_a_company_never_learns_from_its_own_code(spark):
     others = [company(str(n), "01" if n < 20 else "05", capital=10.0**(n // 20)) for n in range(40)]
+    nobody = partners(spark, [])
     predictions = [
-        impute_size_codes(companies(spark, [company("it", code, 5e9), *others]), partners(spark, []))
+        impute_size_codes(companies(spark, [company("it", code, 5e9), *others]), nobody)
         .predictions.where("cnpj = 'it'")
         .drop("known_code")
         for code in ("01", "03")
@@ -89,8 +91,9 @@ def test_upgrade_scores_rank_the_newest_load_without_having_seen_it(spark, sampl
     assert result.quality == pytest.approx(area, abs=0.01)
 
     is_newest = F.col("batch_id") == Timeline.of(versions).batch_ids[-1]
-    altered = versions.withColumn("cod_porte", F.when(is_newest, "05").otherwise(F.col("cod_porte")))
-    assert_rows(score_upgrades(altered).predictions.drop("upgraded"), result.predictions.drop("upgraded"))
+    all_grown = F.when(is_newest, "05").otherwise(F.col("cod_porte"))
+    altered = score_upgrades(versions.withColumn("cod_porte", all_grown))
+    assert_rows(altered.predictions.drop("upgraded"), result.predictions.drop("upgraded"))
 
 
 def test_segments_are_tight_and_do_not_depend_on_the_partitioning(spark, sample_register):

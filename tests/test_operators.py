@@ -76,7 +76,7 @@ def test_tiles_give_each_pair_once(spark):
 @pytest.mark.parametrize("groups", [3, 12, 40])
 def test_pairs_with_two_groups_in_common(spark, groups):
     rng = random.Random(groups)
-    rows = {(rng.randrange(50), min(rng.randrange(groups), rng.randrange(groups))) for _ in range(200)}
+    rows = {(rng.randrange(50), min(rng.choices(range(groups), k=2))) for _ in range(200)}
     of_item = defaultdict(set)
     for item, group in rows:
         of_item[item].add(group)
@@ -108,7 +108,8 @@ def test_near_texts_are_all_found(spark, direct_limit):
     def misspelt(text):
         for _ in range(rng.randrange(4)):
             at = rng.randrange(len(text) + 1)
-            text = text[:at] + rng.choice(["", rng.choice(alphabet)]) + text[at + rng.randrange(2) :]
+            inserted = rng.choice(["", rng.choice(alphabet)])
+            text = text[:at] + inserted + text[at + rng.randrange(2) :]
         return text
 
     originals = {length: "".join(rng.choices(alphabet, k=length)) for length in range(24)}

@@ -20,7 +20,7 @@ CASES = {
     "null and case do not match": ("A", [None, "Foreign"], ["01"], [(2, False, False)]),
     "an unknown company stays": ("A", ["49", "22"], [], [(2, False, False)]),
     "no partners, no row": ("A", [], ["03"], []),
-    "a repeated key repeats": ("A", ["49", "22"], ["03", "05"], [(2, False, True), (2, False, False)]),
+    "a key twice": ("A", ["49", "22"], ["03", "05"], [(2, False, True), (2, False, False)]),
     "codes compare as text": ("A", ["49", "22"], ["3"], [(2, False, False)]),
     "flags are never null": ("A", [None], [None], [(1, False, False)]),
     "null keys group but do not join": (None, ["foreign", "49"], ["03"], [(2, True, False)]),

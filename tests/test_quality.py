@@ -27,7 +27,8 @@ def test_accepted_and_quarantined_rows_add_up(spark, tmp_path):
     checked = check_companies(companies(spark, [sound, faulty, faulty]))
     split = split_checked(checked, 3, str(tmp_path), "1")
     assert_rows(split.accepted, [sound])
-    assert_rows(split.quarantined, [(*faulty, "bad_key,repeated_key,no_name,bad_capital,bad_size")] * 2)
+    reasons = "bad_key,repeated_key,no_name,bad_capital,bad_size"
+    assert_rows(split.quarantined, [(*faulty, reasons)] * 2)
     with pytest.raises(FirmlakeError, match="3 rows for 4"):
         split_checked(checked, 4, str(tmp_path), "2")
 

@@ -133,7 +133,8 @@ def test_a_new_partner_of_a_target_raises_one_alert(spark, feed, tmp_path):
         companies(spark, [company("1"), company("1", "05"), company("2", "01"), company("3")]),
         partners(spark, [*known, partner("3")]),
     )
-    records = ["1;2;A;FIRST LINE", "1;2;A;NEW", "1;2;B;NEW", "1;2;C;OLD", "1;2;D;", "2;2;E;X", "3;2;F;X"]
+    records = ["1;2;A;FIRST LINE", "1;2;A;NEW", "1;2;B;NEW", "1;2;C;OLD", "1;2;D;"]
+    records += ["2;2;E;WRONG SIZE", "3;2;F;TOO FEW PARTNERS"]
     alerts = feed(
         job,
         schemas.BRONZE,
