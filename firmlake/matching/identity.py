@@ -21,6 +21,7 @@ from firmlake.functions.identifiers import company_of_document
 from firmlake.functions.text import REPLACEMENT_CHARACTER, tidy_name, without_accents
 from firmlake.operators.companies import keyed
 from firmlake.operators.components import connected_components
+from firmlake.operators.skew import HotKeys
 from firmlake.operators.spelling import near_pairs
 from firmlake.operators.timeline import Timeline
 from firmlake.schemas import PARTNER_IDENTITY
@@ -68,7 +69,8 @@ def resolve_identities(partners: DataFrame, versions: DataFrame) -> DataFrame:
     nameless = _sharing(spellings, doubtful.where("name_key IS NULL"), "document_key")
     matches = _only_match(_assign(nameless, groups), "document_key", "name_key IS NULL", "partner")
     groups = materialize(groups.union(matches.where("src != dst")))
-    return _with_ids(_assign(spellings, groups))
+    hot = HotKeys.find(spellings.selectExpr("form AS partner"), "partner")
+    return _with_ids(_assign(spellings, groups), hot)
 
 
 def _sharing(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
@@ -153,15 +155,14 @@ def _only_match(rows: DataFrame, shared: str, is_incomplete: str, node: str) ->
     )
 
 
-def _with_ids(resolved: DataFrame) -> DataFrame:
+def _with_ids(resolved: DataFrame, hot: HotKeys) -> DataFrame:
     commonest = "IF(name_key IS NULL, NULL, struct(-partner_rows, nome_socio))"
     identities = resolved.groupBy("partner").agg(
         F.expr("left(sha2(min(struct(first_seen, form)).form, 256), 32) AS partner_id"),
         F.expr(f"min({commonest}).nome_socio AS canonical_name"),
         F.count("*").alias("spellings"),
     )
-    # Copies of a spelling are folded by now, so even a nominee has only a few rows here.
-    return resolved.join(identities, "partner").select(
+    return hot.join(resolved, identities).select(
         *PARTNER_IDENTITY, "partner_id", "canonical_name", "spellings", "partner_rows"
     )
 

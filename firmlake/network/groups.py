@@ -77,7 +77,7 @@ def find_communities(
             "cnpj", f"IF(pull >= {least_weight}, label, cnpj) AS label"
         )
         compared = chosen.join(labels.toDF("cnpj", "previous"), "cnpj")
-        compared, moved = cut_and_count(compared, F.expr("label != previous"))
+        compared, moved = cut_and_count(compared, "label != previous")
         labels = compared.drop("previous")
         if moved <= movable * _SETTLED_SHARE:
             break

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.skew import salted_join
-from firmlake.sources.scratch import cut_and_count, cut_lineage
+from firmlake.sources.scratch import cut_lineage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,11 +19,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A node whose only edges lead to itself has no row. A hub's edges combine on the map side, and
     each join is between stored tables, where Spark's adaptive execution splits a hot key.
     """
-    edges, remaining = cut_and_count(_simple(edges))
-    if not remaining:
-        return name_groups(edges.toDF("node", "leader"))
+    edges = cut_lineage(_simple(edges))
     levels = []
-    while remaining:
+    while not edges.isEmpty():
         neighbours = cut_lineage(_least_neighbours(edges))
         leaders = cut_lineage(_follow(neighbours, neighbours))
         levels.append(leaders)
@@ -32,10 +30,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .join(leaders.toDF("dst", "dst_leader"), "dst")
             .selectExpr("src_leader AS src", "dst_leader AS dst")
         )
-        edges, remaining = cut_and_count(_simple(contracted))
+        edges = cut_lineage(_simple(contracted))
 
     # From the smallest level outwards, so that each level is joined only once.
-    final = levels.pop()
+    final = levels.pop() if levels else edges.toDF("node", "leader")
     while levels:
         final = _follow(levels.pop(), final)
     return name_groups(final)

@@ -8,7 +8,7 @@ partition of a hub over several tasks.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.sources.scratch import cut_and_count, cut_lineage
+from firmlake.sources.scratch import cut_lineage
 
 # A shortcut that circles a cycle would double for ever; no shortest path is this long.
 _LONGEST_SHORTCUT = 2**29
@@ -29,20 +29,17 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     """
     reach = 1
     direct = links.where("src != dst").selectExpr("src", "dst", "1 AS distance")
-    paths, heads = cut_and_count(direct.distinct())
-    while heads:
+    paths = cut_lineage(direct.distinct())
+    while not (heads := paths.where(f"distance = {reach}")).isEmpty():
         longer = (
-            paths.where(f"distance = {reach}")
-            .selectExpr("src", "dst AS via")
+            heads.selectExpr("src", "dst AS via")
             .join(paths.toDF("via", "dst", "distance"), "via")
             .where("src != dst")
             .selectExpr("src", "dst", f"distance + {reach} AS distance")
         )
         reach *= 2
         known = paths.unionByName(longer).groupBy("src", "dst")
-        paths, heads = cut_and_count(
-            known.agg(F.expr("min(distance) AS distance")), F.expr(f"distance = {reach}")
-        )
+        paths = cut_lineage(known.agg(F.expr("min(distance) AS distance")))
     return paths
 
 
@@ -60,11 +57,11 @@ def spread_least(links: DataFrame, seeds: DataFrame, *, link_length: int = 1) ->
     links = links.where("src != dst").selectExpr("src", "dst AS node", f"{link_length} AS span")
     starts = seeds.selectExpr("node", "struct(0 AS distance, label) AS best")
     shortcuts = links.join(inner.toDF("src"), "src")
-    state, changed = _settle(
+    state = _settle(
         starts.selectExpr("*", "false AS is_held"),
         shortcuts.selectExpr("node", "struct(src, span) AS shortcut"),
     )
-    while changed:
+    while not state.where("has_improved").isEmpty():
         shortcuts = state.selectExpr("node", "shortcut.*", "true AS is_shortcut")
         routes = links.unionByName(
             shortcuts.where(f"span < {_LONGEST_SHORTCUT}"), allowMissingColumns=True
@@ -75,13 +72,13 @@ def spread_least(links: DataFrame, seeds: DataFrame, *, link_length: int = 1) ->
             """IF(is_shortcut AND shortcut IS NOT NULL,
                   struct(shortcut.src, shortcut.span + span AS span), NULL) AS shortcut""",
         )
-        state, changed = _settle(offers, state.selectExpr("node", "best", "true AS is_held"))
+        state = _settle(offers, state.selectExpr("node", "best", "true AS is_held"))
     return state.where("best IS NOT NULL").select("node", "best.*")
 
 
-def _settle(offers: DataFrame, more_offers: DataFrame) -> tuple[DataFrame, int]:
-    """Store each node's best offer and shortcut; count the nodes that beat what they held."""
-    state = (
+def _settle(offers: DataFrame, more_offers: DataFrame) -> DataFrame:
+    """Store each node's best offer and shortcut, and whether that beats what it held."""
+    return cut_lineage(
         offers.unionByName(more_offers, allowMissingColumns=True)
         .where("best IS NOT NULL OR shortcut IS NOT NULL")
         .groupBy("node")
@@ -91,4 +88,3 @@ def _settle(offers: DataFrame, more_offers: DataFrame) -> tuple[DataFrame, int]:
             F.expr("NOT min(best) <=> min(IF(is_held, best, NULL)) AS has_improved"),
         )
     )
-    return cut_and_count(state, F.col("has_improved"))

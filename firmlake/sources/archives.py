@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -71,25 +71,32 @@ def verify(archives: DataFrame, *, all_members: bool = False) -> DataFrame:
 
 def unpack(archives: DataFrame, path: str | None = None, *, all_members: bool = False) -> Unpacked:
     """Inflate each archive's first file member, or all of them, into the new folder ``path``."""
-    totals = Observation()
-    rows = _unzip(archives, all_members=all_members, with_text=True).observe(
-        totals,
-        F.expr("count_if(outcome != 'broken') AS sound"),
-        F.expr("count_if(outcome = 'broken') AS broken"),
-    )
-    return Unpacked(materialize(rows, path), **totals.get)
+    rows = materialize(_unzip(archives, all_members=all_members, with_text=True), path)
+    totals = rows.selectExpr("count_if(outcome != 'broken')", "count_if(outcome = 'broken')")
+    return Unpacked(rows, *totals.first())
 
 
 def _unzip(archives: DataFrame, **options: bool) -> DataFrame:
     if "file_bytes" in archives.columns:
         work = archives.select(*_ARCHIVE, "file_bytes")
     else:
-        # A listing is tiny however large its files, so Spark would give all of it to a few tasks.
-        tasks = archives.sparkSession.sparkContext.defaultParallelism
-        work = archives.select(*_ARCHIVE, "folder_uri").repartition(tasks, "file_path")
+        work = deal_out(archives.select(*_ARCHIVE, "folder_uri"))
     return work.mapInArrow(partial(unzip.unzip_batches, **options), from_arrow_schema(unzip.OUTPUT))
 
 
+def deal_out(listing: DataFrame) -> DataFrame:
+    """One partition per core, with files of like size dealt out in turn.
+
+    A listing is tiny however large its files, so Spark would give all of it to a few tasks, and by
+    hash two of the largest archives would often wait for each other.
+    """
+    tasks = listing.sparkSession.sparkContext.defaultParallelism
+    size_class = F.length(F.hex("file_size"))
+    turn = F.row_number().over(Window.partitionBy(size_class).orderBy("file_size", "file_path"))
+    dealt = listing.withColumn("task", F.pmod(F.hash(size_class), F.lit(tasks)) + turn)
+    return dealt.repartitionById(tasks, "task").drop("task")
+
+
 def _reports(rows: DataFrame) -> DataFrame:
     return rows.where("outcome IS NOT NULL").select(*_ARCHIVE, *_REPORT)
 

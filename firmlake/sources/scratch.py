@@ -6,8 +6,7 @@ Nothing here lives on an executor's disk or in its memory, so losing an executor
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.errors import FirmlakeError
 from firmlake.sources.filesystem import Folder
@@ -21,12 +20,13 @@ def shared_root(spark: SparkSession) -> str:
     Only a session on a single machine may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if not context.getCheckpointDir():
-        configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and not context.master.startswith("local"):
             raise FirmlakeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="firmlake-"))
-    return context.getCheckpointDir()
+    folder = configured or context.getCheckpointDir()
+    return Folder(spark, f"{folder}/firmlake-{context.applicationId}").qualified_path
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -72,9 +72,7 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def cut_and_count(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
-    """:func:`cut_lineage`, counting all rows, or those that meet ``where``, in the same pass."""
-    observation = Observation()
-    counter = F.count("*") if where is None else F.count_if(where)
-    stored = cut_lineage(rows.observe(observation, counter.alias("rows")))
-    return stored, observation.get["rows"]
+def cut_and_count(rows: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
+    """:func:`cut_lineage`, and the number of all rows or of those that meet ``where``."""
+    stored = cut_lineage(rows)
+    return stored, stored.where(where).count()

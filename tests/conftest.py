@@ -12,12 +12,17 @@ from tests.support.registers import awkward_tables, write_register
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
+            # Thousands of tiny jobs spend their time compiling code and allocating buffers.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.useIdInClassName": "false",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -13,7 +13,7 @@ from firmlake.plans.bronze import archive_extract, archive_extract_all_members,
 from firmlake.plans.silver import partner_scan_mixed_encoding
 from firmlake.schemas import LEDGER
 from firmlake.sources import unzip
-from firmlake.sources.archives import DETECT, unpack, verify
+from firmlake.sources.archives import DETECT, deal_out, unpack, verify
 from firmlake.sources.landing import arrow_uri, delivery_archives, ledger_states, list_folder
 from tests.support.brute_force import as_integer, deliveries, fields_of, lines_of, members_of
 from tests.support.build import files, moment, table, with_wrong_checksum, zipped
@@ -61,6 +61,15 @@ def test_spark_paths_in_arrow_spelling():
     assert arrow_uri("hdfs://host/in") == "hdfs://host/in"
 
 
+def test_the_largest_archives_go_to_different_tasks(spark):
+    tasks = spark.sparkContext.defaultParallelism
+    sizes = [10**10 + n for n in range(tasks)] + list(range(200))
+    listing = table(spark, "file_path STRING, file_size BIGINT", [(str(n), n) for n in sizes])
+    placed = deal_out(listing).selectExpr("file_size", "spark_partition_id()").collect()
+    assert len(placed) == len(sizes)
+    assert len({task for size, task in placed if size >= 10**10}) == tasks
+
+
 def test_ledger_states(spark):
     listing = files(spark, dict.fromkeys(["socios1.zip", "socios2.zip", "socios3.zip"], b"123"))
     then = moment("2025-01-01")

@@ -105,11 +105,14 @@ def test_page_rank(spark, links):
 
 @pytest.fixture
 def passes(monkeypatch):
-    """Counts the passes that the graph operators make."""
-    counter = mock.Mock(wraps=paths.cut_and_count)
-    for module in (components, cycles, paths):
-        monkeypatch.setattr(module, "cut_and_count", counter)
-    return counter
+    """Counts the passes that the graph operators make: each stores one table of links or nodes."""
+    counter = mock.Mock()
+    steps = {components: "_simple", cycles: "cut_and_count", paths: "cut_lineage"}
+    for module, step in steps.items():
+        spy = mock.Mock(wraps=getattr(module, step))
+        counter.attach_mock(spy, step.strip("_"))
+        monkeypatch.setattr(module, step, spy)
+    return counter.mock_calls
 
 
 LONG_CHAIN = [(n, n + 1) for n in range(1_000)]
@@ -118,25 +121,25 @@ LONG_CHAIN = [(n, n + 1) for n in range(1_000)]
 def test_a_long_chain_is_connected_in_few_passes(spark, passes):
     groups = connected_components(frame(spark, LONG_CHAIN))
     assert_rows(groups, [(node, 0, 1_001) for node in range(1_001)])
-    assert passes.call_count < 20
+    assert len(passes) < 20
 
 
 def test_a_long_chain_is_followed_in_few_passes(spark, passes):
     reached = spread_least(frame(spark, LONG_CHAIN), table(spark, "node INT, label INT", [(3, 3)]))
     assert_rows(reached, [(node, node - 3, 3) for node in range(3, 1_001)])
-    assert passes.call_count < 20
+    assert len(passes) < 20
 
 
 def test_a_long_chain_is_closed_in_few_passes(spark, passes):
     closure = shortest_paths(frame(spark, LONG_CHAIN))
     assert_rows(closure.selectExpr("count(*)", "every(distance = dst - src)"), [(500_500, True)])
-    assert passes.call_count < 20
+    assert len(passes) < 20
 
 
 def test_a_long_ring_is_found_in_few_passes(spark, passes):
     rings = cyclic_components(frame(spark, [*LONG_CHAIN, (1_000, 0)]))
     assert_rows(rings, [(node, 0, 1_001) for node in range(1_001)])
-    assert passes.call_count < 20
+    assert len(passes) < 20
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
