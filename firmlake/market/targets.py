@@ -4,11 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmlake.functions.fields import finite
-from firmlake.operators.companies import (
-    keyed,
-    one_row_per_company,
-    with_partner_count,
-)
+from firmlake.operators.companies import keyed, one_row_per_company, with_partner_count
 from firmlake.operators.profile import DEFAULT_RULE, ProfileRule, summarize_partners
 from firmlake.operators.skew import salted_join
 from firmlake.sources.register import read_silver
@@ -30,7 +26,7 @@ def lead_pages(
     companies: DataFrame,
     partners: DataFrame,
     rule: ProfileRule = DEFAULT_RULE,
-    names_per_page: int = 100_000,
+    names_per_page: int = 10_000,
 ) -> DataFrame:
     """The targets with their distinct partner names, in rows of bounded size.
 

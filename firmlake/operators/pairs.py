@@ -20,7 +20,8 @@ def pairs_sharing_a_key(rows: DataFrame) -> DataFrame:
     tiles = f"int(least({_MAX_TILES}, ceil(key_size / {_ITEMS_PER_TILE})))"
     left = rows.selectExpr("key", f"pmod(hash(item), {tiles}) AS tile", "item AS a")
     right = rows.selectExpr("key", f"explode(sequence(0, {tiles} - 1)) AS tile", "item AS b")
-    return left.join(right, ["key", "tile"]).where("a < b").select("a", "b")
+    # A broadcast would leave all tiles of a key in the task that happened to read it.
+    return left.hint("merge").join(right, ["key", "tile"]).where("a < b").select("a", "b")
 
 
 def pairs_sharing_two(memberships: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ hot keys themselves. Sampling only decides how rows are spread; it never changes
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,43 +19,44 @@ ROWS_PER_TASK_SETTING = "spark.firmlake.skew.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
 
 _MAX_HOT_KEYS = 10_000
-_MAX_WAYS = 10_000
+_MAX_SALTS = 2**14
 _SAMPLED_ROWS_PER_TASK = 100
 _STORED_BYTES_PER_ROW = 16
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the values of ``column`` that are too frequent for one task, and how far to spread
-    them."""
+    """The values of ``column`` that are too frequent for one task.
+
+    ``spreads`` maps the hash of each to the number of salts it gets, a power of two.
+    """
 
     column: str
-    hashes: tuple[int, ...] = ()
-    ways: int = 1
+    spreads: Mapping[int, int]
 
     @classmethod
     def find(cls, rows: DataFrame, column: str) -> "HotKeys":
         """Find the hot values in a sample of one column. A table that fits one task is not read."""
         limit = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
         if estimated_bytes(rows) <= limit * _STORED_BYTES_PER_ROW:
-            return cls(column)
+            return cls(column, {})
         fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / limit)
         sampled_limit = limit * fraction
         sample = rows.select(column).sample(fraction, seed=0)
-        counts = sample.groupBy(F.xxhash64(column).alias("hash")).count()
+        counts = sample.groupBy(F.xxhash64(column)).count()
         hot = counts.where(F.col("count") > sampled_limit).orderBy(F.desc("count"))
-        hottest = hot.limit(_MAX_HOT_KEYS).collect()
-        if not hottest:
-            return cls(column)
-        ways = min(_MAX_WAYS, math.ceil(hottest[0]["count"] / sampled_limit))
-        return cls(column, tuple(row["hash"] for row in hottest), ways)
+        spreads = {
+            key_hash: min(_MAX_SALTS, 2 ** math.ceil(math.log2(count / sampled_limit)))
+            for key_hash, count in hot.limit(_MAX_HOT_KEYS).collect()
+        }
+        return cls(column, spreads)
 
     def join(
         self, many: DataFrame, few: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
     ) -> DataFrame:
         """``many.join(few)`` as an inner, left, semi or anti join; ``many`` has the hot keys."""
         on = [self.column, *also_on]
-        if not self.hashes:
+        if not self.spreads:
             return many.join(few, on, how)
         return self._scatter(many).join(self._replicate(few), [*on, "salt"], how).drop("salt")
 
@@ -68,25 +69,30 @@ class HotKeys:
         match. For that, the hot join keys that ``many`` has are added to it under salt 0.
         """
         on = [self.column, *also_on]
-        if not self.hashes:
+        if not self.spreads:
             return few.join(many, on, "left")
-        present = many.where(self._is_hot()).selectExpr(*on, "0 AS salt", "false AS is_row")
+        present = many.where(self._salts() > 1).selectExpr(*on, "0 AS salt", "false AS is_row")
         rows = self._scatter(many).withColumn("is_row", F.lit(True))
         marked = rows.unionByName(present.distinct(), allowMissingColumns=True)
         joined = self._replicate(few).join(marked, [*on, "salt"], "left")
         return joined.where("coalesce(is_row, salt = 0)").drop("salt", "is_row")
 
-    def _is_hot(self) -> Column:
-        return F.expr(f"xxhash64({self.column}) IN ({', '.join(f'{h}L' for h in self.hashes)})")
+    def _salts(self) -> Column:
+        """How many salts a row's key gets, with one set lookup per power of two."""
+        salts = F.lit(1)
+        for spread in sorted(set(self.spreads.values())):
+            hashes = ", ".join(f"{key}L" for key, its in self.spreads.items() if its == spread)
+            has_spread = F.expr(f"xxhash64({self.column}) IN ({hashes})")
+            salts = F.when(has_spread, spread).otherwise(salts)
+        return salts
 
     def _scatter(self, rows: DataFrame) -> DataFrame:
         # The input partition separates identical rows. A retried task computes the same salts.
-        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(self.ways))
-        return rows.withColumn("salt", F.when(self._is_hot(), salt).otherwise(0))
+        scattered = F.hash(F.spark_partition_id(), *rows.columns)
+        return rows.withColumn("salt", F.pmod(scattered, self._salts()))
 
     def _replicate(self, rows: DataFrame) -> DataFrame:
-        last_salt = F.when(self._is_hot(), self.ways - 1).otherwise(0)
-        return rows.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        return rows.withColumn("salt", F.explode(F.sequence(F.lit(0), self._salts() - 1)))
 
 
 def salted_join(many: DataFrame, few: DataFrame, column: str, how: str = "inner") -> DataFrame:

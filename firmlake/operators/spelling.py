@@ -1,11 +1,13 @@
 """An exact join of texts that are at most two edits apart.
 
 Cut the shorter text into five segments. Two edits touch at most two of them, so the other three are
-found unchanged in the longer text, at one of a few known shifts. Joining on those three fifths of a
-text finds every near pair while comparing few others. The idea is that of Li, Deng, Wang and Feng,
-"Pass-Join" (2011), with more segments, so that a common first name alone makes no candidate.
+found unchanged in the longer text, at one of a few known shifts. Joining on such *signatures* finds
+every near pair while comparing few others. Where many texts share a signature, as those that begin
+'MARIA APARECIDA DA' do, they are not paired up but cut again into finer segments. The idea is that
+of Li, Deng, Wang and Feng, "Pass-Join" (2011), with more segments.
 """
 
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -16,41 +18,30 @@ from firmlake.sources.scratch import materialize
 
 MAX_EDITS = 2
 
-_SEGMENTS = 5
-# Up to this many texts in a block, comparing them directly costs less than their signatures.
-_DIRECT_LIMIT = 32
+_SEGMENT_COUNTS = (5, 15)
 
 
-def _alignments() -> list[tuple[int, int, int, int]]:
-    """Each way to place the edits: the two segments, and the shift after each of them."""
-    ways = []
-    for first, second in combinations(range(_SEGMENTS), 2):
-        for growth in range(MAX_EDITS + 1):
-            one_edit_each = [shift for shift in (-1, 0, 1) if abs(growth - shift) <= 1]
-            shifts = [0] if second == first + 1 else one_edit_each
-            ways += [(first, second, shift, growth) for shift in shifts]
-    return ways
-
-
-def near_pairs(texts: DataFrame, direct_limit: int = _DIRECT_LIMIT) -> DataFrame:
+def near_pairs(texts: DataFrame, small_block: int = 32, crowd: int = 256) -> DataFrame:
     """``block``, items ``a`` < ``b`` and ``edit_distance``, for all near texts within a block.
 
     ``texts`` has one row per ``block`` and ``item``, with its ``text``. Edits are insertions,
     deletions and substitutions of single code points.
+
+    The two limits choose the cheaper way and never change the result. Up to ``small_block`` texts
+    are compared directly, and more than ``crowd`` texts under one signature are cut finer.
     """
     texts = materialize(texts)
     sizes = texts.groupBy("block").count().where("count > 1")
     rows = materialize(
         salted_join(texts, sizes, "block").withColumn("row_id", F.monotonically_increasing_id())
     )
-    few, many = rows.where(f"count <= {direct_limit}"), rows.where(f"count > {direct_limit}")
-    candidates = (
-        few.selectExpr("block", "item AS a", "text AS text_a")
-        .join(few.selectExpr("block", "item AS b", "text AS text_b"), "block")
-        .where("a < b")
-    )
-    if not many.isEmpty():
-        candidates = candidates.unionByName(_candidates_by_signature(many))
+    small, large = rows.where(f"count <= {small_block}"), rows.where(f"count > {small_block}")
+    candidates = _side(small, "a").join(_side(small, "b"), "block").where("id_a < id_b")
+    if not large.isEmpty():
+        ids = _ids_sharing_a_signature(large, _SEGMENT_COUNTS, crowd).distinct()
+        candidates = candidates.unionByName(
+            ids.join(_side(large, "a"), "id_a").join(_side(large, "b"), ["id_b", "block"])
+        )
     return candidates.selectExpr(
         "block",
         "least(a, b) AS a",
@@ -59,31 +50,54 @@ def near_pairs(texts: DataFrame, direct_limit: int = _DIRECT_LIMIT) -> DataFrame
     ).where("edit_distance >= 0")
 
 
-def _candidates_by_signature(rows: DataFrame) -> DataFrame:
+def _side(rows: DataFrame, name: str) -> DataFrame:
+    return rows.select("block", "row_id", "item", "text").toDF(
+        "block", f"id_{name}", name, f"text_{name}"
+    )
+
+
+def _ids_sharing_a_signature(rows: DataFrame, cuts: Sequence[int], crowd: int) -> DataFrame:
     """Each text has dozens of signatures, so they travel with a row id and not with the text."""
+    segments, *finer_cuts = cuts
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles()))
     spread = rows.select("block", "row_id", "text").repartition(tasks, "row_id")
-    alignments = _alignments()
+    alignments = _alignments(segments)
     unshifted = [way for way in alignments if way[2:] == (0, 0)]
-    return (
-        _signatures(spread, unshifted)
-        .selectExpr("signature", "row_id AS id_a")
-        .join(_signatures(spread, alignments).withColumnRenamed("row_id", "id_b"), "signature")
-        .where("growth > 0 OR id_a < id_b")
-        .select("id_a", "id_b")
-        .distinct()
-        .join(rows.selectExpr("block", "row_id AS id_a", "item AS a", "text AS text_a"), "id_a")
-        .join(
-            rows.selectExpr("block", "row_id AS id_b", "item AS b", "text AS text_b"),
-            ["id_b", "block"],
-        )
-        .drop("id_a", "id_b")
-    )
+    shorter = _signatures(spread, segments, unshifted).selectExpr("signature", "row_id AS id_a")
+    longer = _signatures(spread, segments, alignments)
+
+    def matches(indexed: DataFrame) -> DataFrame:
+        # Spark's size estimates ignore generators, so it might broadcast far too many signatures.
+        pairs = indexed.hint("merge").join(longer, "signature")
+        return pairs.where("growth > 0 OR id_a < row_id").selectExpr("id_a", "row_id AS id_b")
+
+    if not finer_cuts:
+        return matches(shorter)
+    crowded = materialize(shorter.groupBy("signature").count().where(f"count > {crowd}"))
+    if crowded.isEmpty():
+        return matches(shorter)
+    in_a_crowd = longer.join(crowded, "signature").select("row_id").distinct()
+    lookalikes = materialize(rows.join(in_a_crowd, "row_id"))
+    finer = _ids_sharing_a_signature(lookalikes, finer_cuts, crowd)
+    return matches(shorter.join(crowded, "signature", "left_anti")).unionByName(finer)
+
+
+def _alignments(segments: int) -> list[tuple[int, int, int, int]]:
+    """Each way to place the edits: the two segments, and the shift after each of them."""
+    ways = []
+    for first, second in combinations(range(segments), 2):
+        for growth in range(MAX_EDITS + 1):
+            one_edit_each = [shift for shift in (-1, 0, 1) if abs(growth - shift) <= 1]
+            shifts = [0] if second == first + 1 else one_edit_each
+            ways += [(first, second, shift, growth) for shift in shifts]
+    return ways
+
 
+def _signatures(rows: DataFrame, segments: int, alignments: Sequence[tuple]) -> DataFrame:
+    """Per text and alignment, a hash of the parts that the edits would have left untouched."""
 
-def _signatures(rows: DataFrame, alignments: list[tuple[int, int, int, int]]) -> DataFrame:
     def cut(segment: str) -> str:
-        return f"int(size * ({segment}) DIV {_SEGMENTS})"
+        return f"int(size * ({segment}) DIV {segments})"
 
     ways = ", ".join(f"struct{way}" for way in alignments)
     aligned = rows.selectExpr("*", f"inline(array({ways})) AS (first, second, shift, growth)")

@@ -18,7 +18,7 @@ from firmlake.schemas import (
     PARTNER_CATEGORY,
 )
 from firmlake.sources.archives import DETECT, unpack
-from firmlake.sources.delimited import decode, is_record, record_lines
+from firmlake.sources.delimited import decode, decode_by_header, is_record, record_lines
 from firmlake.sources.landing import delivery_archives
 from firmlake.sources.register import read_table
 
@@ -130,6 +130,18 @@ def partner_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode(lines, PARTNER, keep=LINEAGE)
 
 
+def company_scan_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company records with reordered columns put right and bare files' first records kept."""
+    bronze = read_table(spark, data_dir, "bronze_lines")
+    return decode_by_header(bronze.where(F.col("category") == COMPANY_CATEGORY), COMPANY)
+
+
+def partner_scan_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partner records with reordered columns put right and bare files' first records kept."""
+    bronze = read_table(spark, data_dir, "bronze_lines")
+    return decode_by_header(bronze.where(F.col("category") == PARTNER_CATEGORY), PARTNER)
+
+
 def company_scan_decimal_capital(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company records with exact share capital. A 32-bit float loses cents and cannot read
     '1.000,50'."""

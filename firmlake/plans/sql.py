@@ -1,9 +1,11 @@
 """What the lake's jobs return, in plain DuckDB SQL, for the tests to compare them with."""
 
+from firmlake.schemas import COMPANY, PARTNER
 from firmlake.sql import (
     COMPANY_COLUMNS,
     COMPANY_RECORDS,
     DELIVERY_ARCHIVES,
+    FIELDS,
     IS_RECORD,
     NEWEST_COMPANIES,
     NEWEST_PARTNERS,
@@ -11,6 +13,8 @@ from firmlake.sql import (
     PARTNER_RECORDS,
     PARTNER_SUMMARY,
     RUNS,
+    TYPED_COMPANY_FIELDS,
+    TYPED_PARTNER_FIELDS,
     gold_of,
     greatest_rows,
 )
@@ -36,6 +40,28 @@ ALL_PARTNER_RECORDS = (
     f"SELECT batch_id, archive_name, line_no, {PARTNER_COLUMNS} FROM {PARTNER_RECORDS}"
 )
 
+
+def _records_by_header(category: str, names: list[str], typed_fields: str) -> str:
+    return f"""
+    WITH lines AS (
+        SELECT *, {FIELDS} AS written FROM bronze_lines
+        WHERE category = '{category}' AND trim(line, ' ') <> ''
+    ), headers AS (
+        SELECT batch_id, archive_name,
+               string_split(lower(replace(ltrim(line, chr(65279)), '"', '')), ';') AS header
+        FROM lines WHERE line_no = 1 AND list_sort(header) = {sorted(names)}
+    )
+    SELECT batch_id, archive_name, line_no, {typed_fields}
+    FROM (SELECT *, [written[list_position(coalesce(header, {names}), name)] FOR name IN {names}]
+                        AS fields
+          FROM lines LEFT JOIN headers USING (batch_id, archive_name)
+          WHERE line_no <> 1 OR header IS NULL)"""
+
+
+COMPANIES_BY_HEADER = _records_by_header("empresas", COMPANY.names, TYPED_COMPANY_FIELDS)
+
+PARTNERS_BY_HEADER = _records_by_header("socio", PARTNER.names, TYPED_PARTNER_FIELDS)
+
 COMPANIES_WITH_EXACT_CAPITAL = rf"""
 SELECT batch_id, archive_name, line_no, cnpj, razao_social, natureza_juridica,
        qualificacao_responsavel,

@@ -5,12 +5,24 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.functions.text import is_blank, without_byte_order_mark
+from firmlake.functions.text import is_blank
 from firmlake.operators.multiset import occurrences
 from firmlake.operators.ranking import running_total, with_band_offsets
 from firmlake.plans.silver import find_newest_batches
-from firmlake.schemas import COMPANY_CATEGORY, LINEAGE, PARTNER_CATEGORY, RECORD_LAYOUTS
-from firmlake.sources.delimited import decode, decode_with_damage, is_record, record_lines
+from firmlake.schemas import (
+    COMPANY_CATEGORY,
+    FILE_IDENTITY,
+    LINEAGE,
+    PARTNER_CATEGORY,
+    RECORD_LAYOUTS,
+)
+from firmlake.sources.delimited import (
+    decode,
+    decode_with_damage,
+    header_names,
+    is_record,
+    record_lines,
+)
 from firmlake.sources.register import read_silver, read_table
 from firmlake.sources.scratch import materialize, scratch_path
 from firmlake.sources.tables import VersionedTable, new_batch_id
@@ -38,7 +50,7 @@ def audit_headers(bronze: DataFrame) -> DataFrame:
     'reordered' means values in the wrong columns.
     """
     line = F.col("line")
-    pieces = F.split(F.lower(F.translate(without_byte_order_mark(line), '"', "")), ";")
+    pieces = header_names(line)
     expected = F.coalesce(
         *(
             F.when(F.col("category") == category, F.lit(schema.names))
@@ -135,6 +147,32 @@ def reconcile(bronze: DataFrame, companies: DataFrame, partners: DataFrame) -> D
     )
 
 
+def audit_ledger(ledger: DataFrame, files: DataFrame) -> DataFrame:
+    """Each consumed archive, with its ledger ``entries`` and the ``batches`` that took it.
+
+    Several batches mean that its lines were landed again. ``file_state`` is 'present', 'changed' or
+    'gone'; only in the first case could Bronze be rebuilt from the landing folder.
+    """
+    consumed = ledger.groupBy(FILE_IDENTITY.names).agg(
+        F.count("*").alias("entries"),
+        F.count_distinct("batch_id").alias("batches"),
+        F.max("batch_id").alias("last_batch_id"),
+    )
+    listed = files.selectExpr("file_path", "struct(file_size, modified_at) AS listed")
+    return consumed.join(listed, "file_path", "left").selectExpr(
+        *consumed.columns,
+        """CASE WHEN listed IS NULL THEN 'gone'
+                WHEN listed = struct(file_size, modified_at) THEN 'present'
+                ELSE 'changed' END AS file_state""",
+    )
+
+
+def ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which archives were consumed more than once, and which have since changed or disappeared."""
+    ledger = read_table(spark, data_dir, "processed_archives")
+    return audit_ledger(ledger, read_table(spark, data_dir, "landing_files"))
+
+
 def permissive_decode(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write the damaged lines of all batches to a side table and return it."""
     damaged = damaged_lines(read_table(spark, data_dir, "bronze_lines"))

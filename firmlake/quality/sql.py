@@ -71,6 +71,14 @@ LAYER_DIFFERENCES = " UNION ALL ".join(
     ]
 )
 
+LEDGER_FINDINGS = """
+SELECT file_path, entry.file_size, entry.modified_at, count(*) AS entries,
+       count(DISTINCT batch_id) AS batches, max(batch_id) AS last_batch_id,
+       CASE f.file_size = entry.file_size AND f.modified_at = entry.modified_at
+            WHEN true THEN 'present' WHEN false THEN 'changed' ELSE 'gone' END AS file_state
+FROM processed_archives entry LEFT JOIN landing_files f USING (file_path) GROUP BY ALL
+"""
+
 QUARANTINED_COMPANIES = """
 SELECT *, concat_ws(',',
     CASE WHEN cnpj IS NULL OR NOT regexp_full_match(cnpj, '[0-9]{8}') THEN 'bad_key' END,

@@ -25,6 +25,8 @@ LATIN_1 = "ISO-8859-1"
 DETECT = "detect"
 ENCODINGS = (UTF_8, LATIN_1, DETECT)
 
+# A row group is the least that one task can take, and is held in memory while it is read.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 16 * 1024 * 1024}
 _ARCHIVE = [*FILE_IDENTITY.names, "category"]
 _REPORT = ["outcome", "member_name", "member_bytes", "line_count", "ignored_members", "error_text"]
 
@@ -71,7 +73,8 @@ def verify(archives: DataFrame, *, all_members: bool = False) -> DataFrame:
 
 def unpack(archives: DataFrame, path: str | None = None, *, all_members: bool = False) -> Unpacked:
     """Inflate each archive's first file member, or all of them, into the new folder ``path``."""
-    rows = materialize(_unzip(archives, all_members=all_members, with_text=True), path)
+    unzipped = _unzip(archives, all_members=all_members, with_text=True)
+    rows = materialize(unzipped, path, **_SMALL_ROW_GROUPS)
     totals = rows.selectExpr("count_if(outcome != 'broken')", "count_if(outcome = 'broken')")
     return Unpacked(rows, *totals.first())
 

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from firmlake.functions.fields import typed
-from firmlake.functions.text import is_blank
+from firmlake.functions.text import is_blank, without_byte_order_mark
+from firmlake.schemas import LINEAGE
+from firmlake.sources.scratch import materialize
 
 _FIELDS_BY_PATTERN = """regexp_extract_all(line || ';', '("[^"]*+"|[^;]*+);', 1)"""
 
@@ -69,6 +71,34 @@ def decode_with_damage(lines: DataFrame, schema: StructType, keep: Sequence[str]
     )
 
 
+def header_names(line: Column) -> Column:
+    """The line as column names: without a byte order mark and quotes, in lower case."""
+    return F.split(F.lower(F.translate(without_byte_order_mark(line), '"', "")), ";")
+
+
+def decode_by_header(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Typed records, with their lineage, from all Bronze lines of one category.
+
+    A first line is a header only if it names each column once. Its file's fields then bind in that
+    order. Any other file binds by position and keeps its first line as a record.
+    """
+    file, is_first = ["batch_id", "archive_name"], F.col("line_no") == 1
+    headers = materialize(
+        lines.where(is_first)
+        .select(*file, header_names(F.col("line")).alias("header"))
+        .where(F.sort_array("header") == F.lit(sorted(schema.names)))
+    )
+    records = lines.where(is_record(header=False)).join(headers, file, "left")
+    fields = _split(records.where(~is_first | F.isnull("header")), schema, [*LINEAGE, "header"])
+    in_file_order = f"array({', '.join(schema.names)})"
+    rebound = [
+        f"""IF(header IS NULL, {name},
+               element_at({in_file_order}, int(array_position(header, '{name}')))) AS {name}"""
+        for name in schema.names
+    ]
+    return fields.selectExpr(*LINEAGE, *rebound).select(*LINEAGE, *_typed_columns(schema))
+
+
 def _split(lines: DataFrame, schema: StructType, keep: Sequence[str]) -> DataFrame:
     """``keep``, ``field_count``, and the unquoted text of each of the schema's fields.
 

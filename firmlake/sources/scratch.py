@@ -47,11 +47,11 @@ class TemporaryFolder(Folder):
         self._files.delete(self._root, True)
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None, **options: int) -> DataFrame:
     """Write the rows to a new Parquet folder and read them back, to use them more than once."""
     spark = rows.sparkSession
     path = path or scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -16,8 +16,9 @@ from typing import BinaryIO
 import pyarrow as pa
 from pyarrow import fs
 
-BLOCK_BYTES = 32 * 1024
-BLOCKS_PER_BATCH = 128
+# Spark reads Parquet 4,096 rows at a time, so larger blocks would soon fill an executor's memory.
+BLOCK_BYTES = 4 * 1024
+BLOCKS_PER_BATCH = 1024
 
 # A row is either a block (it has ``text``) or the report that ends an archive (it has ``outcome``).
 OUTPUT = pa.schema(

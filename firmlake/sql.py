@@ -43,16 +43,22 @@ def float_field(position: int) -> str:
     return f"CASE WHEN regexp_full_match({field}, '{number}') THEN try_cast({field} AS FLOAT) END"
 
 
+TYPED_COMPANY_FIELDS = f"""
+    fields[1] AS cnpj, fields[2] AS razao_social, {integer_field(3)} AS natureza_juridica,
+    {integer_field(4)} AS qualificacao_responsavel, {float_field(5)} AS capital_social,
+    fields[6] AS cod_porte"""
+
+TYPED_PARTNER_FIELDS = f"""
+    fields[1] AS cnpj, {integer_field(2)} AS tipo_socio, fields[3] AS nome_socio,
+    fields[4] AS documento_socio, fields[5] AS codigo_qualificacao_socio"""
+
 COMPANY_RECORDS = f"""(
-    SELECT *, fields[1] AS cnpj, fields[2] AS razao_social,
-           {integer_field(3)} AS natureza_juridica, {integer_field(4)} AS qualificacao_responsavel,
-           {float_field(5)} AS capital_social, fields[6] AS cod_porte
+    SELECT *, {TYPED_COMPANY_FIELDS}
     FROM (SELECT *, {FIELDS} AS fields FROM bronze_lines
           WHERE category = 'empresas' AND {IS_RECORD}))"""
 
 PARTNER_RECORDS = f"""(
-    SELECT *, fields[1] AS cnpj, {integer_field(2)} AS tipo_socio, fields[3] AS nome_socio,
-           fields[4] AS documento_socio, fields[5] AS codigo_qualificacao_socio
+    SELECT *, {TYPED_PARTNER_FIELDS}
     FROM (SELECT *, {FIELDS} AS fields FROM bronze_lines
           WHERE category = 'socio' AND {IS_RECORD}))"""
 

@@ -28,7 +28,7 @@ def lopsided(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_result(lopsided, how):
     many, few = lopsided
-    assert len(HotKeys.find(many, "key").hashes) == 3
+    assert sorted(HotKeys.find(many, "key").spreads.values()) == [2, 4, 8]
     assert_rows(salted_join(many, few, "key", how), many.join(few, "key", how))
 
 
@@ -101,8 +101,12 @@ def edit_distance(left, right):
     return row[-1]
 
 
-@pytest.mark.parametrize("direct_limit", [0, 1_000], ids=["by signature", "directly"])
-def test_near_texts_are_all_found(spark, direct_limit):
+@pytest.mark.parametrize(
+    ("small_block", "crowd"),
+    [(1_000, 1_000), (0, 1_000), (0, 12), (0, 0)],
+    ids=["directly", "coarse segments", "both cuts", "fine segments"],
+)
+def test_near_texts_are_all_found(spark, small_block, crowd):
     rng, alphabet = random.Random(2), "ABCDEÉ \U0001f600"
 
     def misspelt(text):
@@ -122,4 +126,14 @@ def test_near_texts_are_all_found(spark, direct_limit):
         if (distance := edit_distance(a, b)) <= 2
     ]
     texts = table(spark, "block INT, item STRING, text STRING", rows)
-    assert_rows(near_pairs(texts, direct_limit), expected)
+    assert_rows(near_pairs(texts, small_block, crowd), expected)
+
+
+def test_texts_with_a_long_common_start_are_never_paired_up(spark):
+    """Listing the pairs under their common signature would take fifty million rows."""
+    tail = "left(md5(string(id DIV 2)), 12) || IF(id % 2 = 0, 'X', 'Y')"
+    texts = spark.range(10_000).selectExpr(
+        "0 AS block", "id AS item", f"'MARIA APARECIDA DA SILVA ' || {tail} AS text"
+    )
+    pairs = near_pairs(texts).groupBy(F.expr("b - a"), "edit_distance").count()
+    assert_rows(pairs, [(1, 1, 5_000)])

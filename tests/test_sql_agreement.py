@@ -26,6 +26,8 @@ STATEMENTS = {
     silver.latest_snapshot: plans_sql.BATCH_CATALOGUE,
     silver.company_scan: plans_sql.ALL_COMPANY_RECORDS,
     silver.partner_scan: plans_sql.ALL_PARTNER_RECORDS,
+    silver.company_scan_by_header: plans_sql.COMPANIES_BY_HEADER,
+    silver.partner_scan_by_header: plans_sql.PARTNERS_BY_HEADER,
     silver.company_scan_decimal_capital: plans_sql.COMPANIES_WITH_EXACT_CAPITAL,
     silver.silver_company_load: plans_sql.SILVER_COMPANIES,
     silver.silver_partner_load: plans_sql.SILVER_PARTNERS,
@@ -46,6 +48,7 @@ STATEMENTS = {
     bronze_audit.bronze_header_audit: quality_sql.HEADER_KINDS,
     bronze_audit.bronze_repeated_files: quality_sql.REPEATED_FILES,
     bronze_audit.layer_reconciliation: quality_sql.LAYER_DIFFERENCES,
+    bronze_audit.ledger_audit: quality_sql.LEDGER_FINDINGS,
     validation.company_validation: quality_sql.QUARANTINED_COMPANIES,
     validation.partner_validation: quality_sql.QUARANTINED_PARTNERS,
     deduplication.company_deduplicate: quality_sql.DEDUPLICATED_COMPANIES,
