@@ -1,5 +1,7 @@
 """Calendar values in UTC, whatever the session's time zone."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,3 +17,9 @@ def utc_day(moment: Column) -> Column:
 def utc_month(moment: Column) -> Column:
     """The UTC month of a timestamp, as ``yyyy-MM``."""
     return F.substring(utc_day(moment), 1, 7)
+
+
+def month_bounds(month: str) -> tuple[datetime, datetime]:
+    """The first moment of a ``yyyy-MM`` month, and that of the next."""
+    start = datetime.strptime(month, "%Y-%m").replace(tzinfo=UTC)
+    return start, (start + timedelta(days=31)).replace(day=1)

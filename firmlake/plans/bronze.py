@@ -3,12 +3,12 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
 from firmlake.errors import BatchConflictError
-from firmlake.functions.times import utc_month
+from firmlake.functions.times import month_bounds, utc_month
 from firmlake.operators.timeline import periods_of
 from firmlake.plans.lake import Lake
 from firmlake.schemas import FILE_IDENTITY, QUARANTINE, layout
@@ -110,26 +110,15 @@ def recover_all_members(lake: Lake, files: DataFrame, batch_id: str) -> DataFram
     return table.read().where(F.col("batch_id") == batch)
 
 
-def arrival_month() -> Column:
-    """The UTC month in which a file arrived, as ``yyyy-MM``."""
-    return utc_month(F.col("modified_at"))
-
-
-def month_end_batch_id(month: str) -> str:
-    """The batch id of a run at the very end of ``month``."""
-    years, months = divmod(int(month[:4]) * 12 + int(month[5:]), 12)
-    return f"{years:04d}{months + 1:02d}01_000000"
-
-
 def ingest_deliveries_strictly(lake: Lake, files: DataFrame) -> DataFrame:
     """Land each month's archives as one batch, all or nothing, and report on each category."""
-    archives = delivery_archives(files).withColumn("delivery_month", arrival_month())
-    outcomes = {
-        month: ingest(
-            lake, files.where(arrival_month() == month), month_end_batch_id(month), strict=True
-        )
-        for month in periods_of(archives, "delivery_month")
-    }
+    arrival = F.col("modified_at")
+    archives = delivery_archives(files).withColumn("delivery_month", utc_month(arrival))
+    outcomes = {}
+    for month in periods_of(archives, "delivery_month"):
+        start, end = month_bounds(month)
+        delivery = files.where((arrival >= start) & (arrival < end))
+        outcomes[month] = ingest(lake, delivery, new_batch_id(end), strict=True)
     committed = [month for month, outcome in outcomes.items() if not outcome.refused]
     is_ours = F.col("batch_id").isin([outcome.batch_id for outcome in outcomes.values()])
     broken = lake.quarantine.read().where(is_ours).select("file_path", "error_text")

@@ -3,12 +3,14 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from firmlake.errors import BrokenDeliveryError, FirmlakeError, MissingDataError
+from firmlake.functions.times import month_bounds, utc_month
 from firmlake.operators.profile import DEFAULT_RULE, ProfileRule
 from firmlake.operators.timeline import periods_of
-from firmlake.plans.bronze import Ingested, arrival_month, ingest, month_end_batch_id
+from firmlake.plans.bronze import Ingested, ingest
 from firmlake.plans.gold import replace_and_publish
 from firmlake.plans.lake import Lake
 from firmlake.plans.silver import newest_batches
@@ -139,10 +141,12 @@ def run_monthly(lake: Lake, files: DataFrame) -> DataFrame:
     Each run sees the files that had arrived by its month's end. Until both categories have been
     delivered a run only ingests, and its table sizes are null.
     """
+    arrival = F.col("modified_at")
     log = []
-    for month in periods_of(files, arrival_month()):
-        batch_id = month_end_batch_id(month)
-        ingested = ingest(lake, files.where(arrival_month() <= month), batch_id)
+    for month in periods_of(files, utc_month(arrival)):
+        _, end = month_bounds(month)
+        batch_id = new_batch_id(end)
+        ingested = ingest(lake, files.where(arrival < end), batch_id)
         sizes = (None, None, None, None)
         if all(lake.bronze.partitions(category) for category in lake.silver):
             rebuild(lake, batch_id)

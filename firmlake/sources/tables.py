@@ -1,4 +1,4 @@
-"""Parquet tables that can be replaced, whole or in part, without showing readers a partial write.
+"""Parquet tables that can be replaced, whole or in part, in a way that is safe to retry.
 
 Each table has a fixed schema and expects one writer at a time.
 """
@@ -18,12 +18,10 @@ from firmlake.schemas import layout
 from firmlake.sources.filesystem import Folder
 from firmlake.sources.literals import no_rows
 
-BATCH_ID_FORMAT = "%Y%m%d_%H%M%S"
 
-
-def new_batch_id() -> str:
-    """The current UTC time as a batch id, so that text order is time order."""
-    return datetime.now(UTC).strftime(BATCH_ID_FORMAT)
+def new_batch_id(run_time: datetime | None = None) -> str:
+    """A run's UTC time, by default now, as a batch id, so that text order is time order."""
+    return f"{run_time or datetime.now(UTC):%Y%m%d_%H%M%S}"
 
 
 def checked_batch_id(batch_id: str) -> str:
@@ -131,7 +129,11 @@ class VersionedTable:
 
 
 class PartitionedTable:
-    """A table that grows by partitions. Writing one again replaces it, so retries are safe."""
+    """A table that grows by partitions. Writing one again replaces it, so retries are safe.
+
+    It is plain partitioned Parquet. A partition appears by renaming its folder, which is one step
+    on HDFS and mounted file systems but not on an object store.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str]
@@ -162,9 +164,9 @@ class PartitionedTable:
 class IncrementalTable:
     """A table that is updated by storing only the rows that changed.
 
-    Each increment is a partition of its own, so an update costs as much as its rows, however large
-    the table. Readers get ``merge`` applied to the stored rows. After ``compact_after`` increments
-    the merged rows become a new base, which keeps reading cheap.
+    Each increment is written and committed on its own, so an update is all or nothing and costs as
+    much as its rows, however large the table. Readers get ``merge`` applied to the stored rows.
+    After ``compact_after`` increments the merged rows become a new base, which keeps reading cheap.
 
     ``merge`` gets the rows with an extra column ``increment``, which sorts in the order of writing.
     Merging its own result with later increments must equal merging everything at once.
@@ -183,24 +185,23 @@ class IncrementalTable:
         self._merge = merge
         self._compact_after = compact_after
         self._base = VersionedTable(spark, f"{path}/base", stored)
-        self._increments = PartitionedTable(spark, f"{path}/increments", stored, ["increment"])
+        self._increments = VersionedTable(spark, f"{path}/increments", stored)
 
     def increments(self) -> list[str]:
         """The names of all increments applied so far, in order."""
-        return self._increments.partitions()
+        return sorted(self._last_writes())
 
     def read_increment(self, increment: str) -> DataFrame:
         """The rows that one increment brought."""
-        return self._increments.read().where(F.col("increment") == increment).drop("increment")
+        return self._increments.read(self._last_writes()[increment]).drop("increment")
 
     def apply(self, rows: DataFrame, increment: str) -> None:
         """Store one increment. Applying the same increment again replaces it."""
-        labelled = rows.withColumn("increment", F.lit(checked_batch_id(increment)))
-        self._increments.replace_partitions(labelled)
-        base = self._base.current()
-        pending = [name for name in self.increments() if not base or name > base.batch_id]
+        self._increments.replace(rows.withColumn("increment", F.lit(increment)), increment)
+        pending = self._after(self._base.current())
         if len(pending) >= self._compact_after:
-            self._base.replace(self.read().withColumn("increment", F.lit(pending[-1])), pending[-1])
+            last = max(version.batch_id for version in pending)
+            self._base.replace(self.read().withColumn("increment", F.lit(last)), last)
 
     def read(self) -> DataFrame:
         """The table with every increment applied."""
@@ -208,11 +209,18 @@ class IncrementalTable:
 
     def unmerged(self) -> DataFrame:
         """The rows of the base and of all later increments, as ``merge`` gets them."""
-        base = self._base.current()
-        rows = self._increments.read()
-        if base is None:
-            return rows
-        return self._base.read(base).unionByName(rows.where(F.col("increment") > base.batch_id))
+        spark, schema, base = self._base.spark, self._base.schema, self._base.current()
+        folders = [self._increments.location(version) for version in self._after(base)]
+        if base:
+            folders.append(self._base.location(base))
+        return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)
+
+    def _last_writes(self) -> dict[str, Version]:
+        return {version.batch_id: version for version in self._increments.history()}
+
+    def _after(self, base: Version | None) -> list[Version]:
+        writes = self._last_writes().values()
+        return [version for version in writes if not base or version.batch_id > base.batch_id]
 
 
 def _partition_values(folder: Folder, column: str) -> list[str]:

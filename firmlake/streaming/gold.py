@@ -7,7 +7,7 @@ from pyspark.sql.types import LongType, StringType
 
 from firmlake.operators.companies import company_facts
 from firmlake.operators.profile import DEFAULT_RULE, ProfileRule, flag_targets, summarize_partners
-from firmlake.operators.skew import salted_join
+from firmlake.operators.skew import HotKeys, salted_join
 from firmlake.schemas import GOLD, PARTNER, PARTNER_CATEGORY, layout
 from firmlake.sources.delimited import decode, record_lines
 from firmlake.sources.scratch import TemporaryFolder, materialize
@@ -80,8 +80,9 @@ class NewPartnerships(StreamJob):
         # Silver is reduced once to what the increments need, instead of once per increment.
         targets = company_facts(companies, partners, rule).where("is_target")
         self._targets = materialize(targets.selectExpr("cnpj", "qtde_socios AS known_partner_rows"))
-        known = partners.select(_PARTNERSHIP).dropna()
-        self._known = materialize(salted_join(known, self._targets, "cnpj", "left_semi").distinct())
+        self._giants = HotKeys.find(partners, "cnpj")
+        known = self._giants.join(partners.select(_PARTNERSHIP), self._targets, "left_semi")
+        self._known = materialize(known.distinct())
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         records = decode(record_lines(arrivals, PARTNER_CATEGORY), PARTNER)
@@ -90,11 +91,8 @@ class NewPartnerships(StreamJob):
     def apply(self, partnerships: DataFrame, epoch: int) -> None:
         increment = increment_name(epoch)
         raised = self._alerts.read().where(F.col("increment") < increment).select(_PARTNERSHIP)
-        alerts = (
-            partnerships.distinct()
-            .join(self._targets, "cnpj")
-            .join(self._known.unionByName(raised), _PARTNERSHIP, "left_anti")
-        )
+        at_targets = self._giants.join(partnerships.distinct(), self._targets)
+        alerts = at_targets.join(self._known.unionByName(raised), _PARTNERSHIP, "left_anti")
         self._alerts.replace_partitions(alerts.withColumn("increment", F.lit(increment)))
 
     def read(self) -> DataFrame:

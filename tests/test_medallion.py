@@ -7,17 +7,20 @@ from unittest import mock
 import pytest
 
 from firmlake.errors import BatchConflictError, BrokenDeliveryError, MissingDataError
-from firmlake.plans.bronze import Ingested, bronze_ingest_strict, bronze_land, month_end_batch_id
+from firmlake.functions.times import month_bounds
+from firmlake.plans.bronze import Ingested, bronze_ingest_strict, bronze_land
 from firmlake.plans.lake import Lake
 from firmlake.plans.medallion import (
     RunOptions,
     medallion_monthly_runs,
+    rebuild,
     rebuild_from_text,
     refresh,
     roll_back,
     run,
 )
 from firmlake.sources.landing import list_folder
+from firmlake.sources.tables import new_batch_id
 from tests.support.brute_force import deliveries, gold_of_lines, records_of
 from tests.support.build import COMPANY_HEADER, PARTNER_HEADER, with_wrong_checksum, zipped
 from tests.support.compare import assert_rows, rows_of
@@ -133,6 +136,14 @@ def test_a_retry_after_a_crash_loses_and_doubles_nothing(
     assert_rows(lake.stored_counts(), expected.items())
 
 
+def test_a_failed_silver_load_changes_no_table(spark, refresh_as, lake):
+    refresh_as(JUNE)
+    crash = mock.patch.object(lake.partners, "stage", side_effect=ConnectionError)
+    with crash, pytest.raises(ConnectionError):
+        rebuild(lake, JULY)
+    assert [table.current().batch_id for table in lake.served.values()] == [JUNE] * 3
+
+
 def test_tables_can_be_published_in_another_database(spark, refresh_as, landing, lake):
     spark.sql("CREATE DATABASE register")
     run(Lake(spark, lake.root, "register"), list_folder(spark, str(landing)), JUNE)
@@ -156,8 +167,9 @@ def test_unpacked_files_are_chosen_by_modification_time(spark, landing, lake):
 
 
 def test_a_month_ends_where_the_next_begins():
-    assert month_end_batch_id("2025-06") == JULY
-    assert month_end_batch_id("2025-12") == "20260101_000000"
+    assert [new_batch_id(bound) for bound in month_bounds("2025-06")] == [JUNE, JULY]
+    assert new_batch_id(month_bounds("2025-02")[1]) == "20250301_000000"
+    assert new_batch_id(month_bounds("2025-12")[1]) == "20260101_000000"
 
 
 @pytest.fixture(params=["sample_register", "awkward_register", "empty_register"])

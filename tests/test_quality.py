@@ -1,3 +1,5 @@
+"""All rows written out here, garbled and damaged ones included, are made up for the tests."""
+
 import math
 from collections import Counter
 

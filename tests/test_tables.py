@@ -100,6 +100,13 @@ def test_publishing_again_leaves_no_stale_rows(spark, versioned, pairs):
         assert_rows(spark.sql("SELECT * FROM published_pairs"), [("a", value)])
 
 
+def test_publishing_works_after_the_earlier_version_has_expired(spark, tmp_path, versioned, pairs):
+    spark.sql(f"CREATE TABLE expired ({PAIRS.toDDL()}) USING parquet LOCATION '{tmp_path}/gone'")
+    versioned.replace(pairs(a=1), "1")
+    publish(versioned, "expired")
+    assert_rows(spark.table("expired"), [("a", 1)])
+
+
 def test_publishing_leaves_another_table_of_that_name_alone(spark, versioned, pairs):
     pairs(theirs=0).write.saveAsTable("taken_name")
     versioned.replace(pairs(a=1), "1")

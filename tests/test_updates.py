@@ -66,6 +66,14 @@ def test_incremental_gold_equals_a_rebuild_at_every_run(spark, tmp_path, silver)
         gold.update(gold.read(), "20200101_000000")
 
 
+def test_a_run_without_changes_still_counts_as_applied(spark, tmp_path, silver):
+    gold, rows = IncrementalGold(spark, str(tmp_path)), silver.gold_at(silver.runs.batch_ids[-1])
+    gold.update(rows, "1")
+    assert gold.update(rows, "2").isEmpty()
+    assert gold.update(rows.limit(1), "2").isEmpty()
+    assert_rows(gold.read(), rows)
+
+
 def test_merging_load_by_load_equals_rebuilding_the_history(spark, tmp_path, silver):
     versions, timeline = silver.companies, Timeline.of(silver.companies)
     merged, rebuilt = (CompanyHistory(spark, str(tmp_path / name)) for name in "ab")
