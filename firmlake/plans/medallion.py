@@ -70,13 +70,17 @@ def run(
     """Ingest the new archives among ``files``, then :func:`rebuild`.
 
     Only a broken archive is tolerated, and only if the run is not strict; any other failure raises.
+    Repeating a finished run after a later one leaves the later tables in place.
     """
     ingested = ingest(lake, files, batch_id, strict=options.strict, encoding=options.encoding)
     if ingested.refused:
         raise BrokenDeliveryError(
             f"{ingested.broken} broken archives in batch {batch_id}; see {lake.quarantine.path}"
         )
-    rebuild(lake, batch_id, options)
+    finished = [version.batch_id for version in lake.gold.history()]
+    is_outdated_repeat = not ingested.consumed and batch_id in finished and batch_id < max(finished)
+    if not is_outdated_repeat:
+        rebuild(lake, batch_id, options)
     return ingested
 
 
@@ -126,12 +130,13 @@ def rebuild_from_text(
 
 
 def roll_back(lake: Lake, as_of: str) -> None:
-    """Serve Silver and Gold as they stood at ``as_of`` again. Later versions stay stored."""
-    versions = {table: table.as_of(as_of) for table in lake.served.values()}
-    if None in versions.values():
+    """Serve the tables of the last complete run up to ``as_of``. Later versions stay stored."""
+    gold = lake.gold.as_of(as_of)
+    if gold is None:
         raise MissingDataError(f"{lake.root} had no complete run by {as_of}")
-    for table, version in versions.items():
-        table.commit(version)
+    # Gold is committed last, so its run is one that replaced all three tables.
+    for table in lake.served.values():
+        table.commit(table.as_of(gold.batch_id))
     lake.publish()
 
 

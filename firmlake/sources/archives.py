@@ -27,6 +27,8 @@ ENCODINGS = (UTF_8, LATIN_1, DETECT)
 
 # A row group is the least that one task can take, and is held in memory while it is read.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 16 * 1024 * 1024}
+_MAX_BROADCAST_NAMES = 100_000
+
 _ARCHIVE = [*FILE_IDENTITY.names, "category"]
 _REPORT = ["outcome", "member_name", "member_bytes", "line_count", "ignored_members", "error_text"]
 
@@ -52,6 +54,9 @@ class Unpacked:
         blocks = self.rows.where("outcome IS NULL")
         if self.broken:
             broken = self.rows.where("outcome = 'broken'").select("file_path")
+            # Spark would size this list like the whole table, and shuffle all the text for it.
+            if self.broken <= _MAX_BROADCAST_NAMES:
+                broken = F.broadcast(broken)
             blocks = blocks.join(broken, "file_path", "left_anti")
         member = ["file_path", "category", "member_no", "member_name", "source_encoding"]
         lines = F.posexplode(F.split(_decoded_text(), "\n")).alias("offset", "line")

@@ -17,7 +17,7 @@ from firmlake.sources.archives import DETECT, deal_out, unpack, verify
 from firmlake.sources.landing import arrow_uri, delivery_archives, ledger_states, list_folder
 from tests.support.brute_force import as_integer, deliveries, fields_of, lines_of, members_of
 from tests.support.build import files, moment, table, with_wrong_checksum, zipped
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, plan_of
 from tests.support.registers import read_rows
 
 
@@ -126,6 +126,7 @@ def test_a_storage_fault_is_not_taken_for_a_broken_archive(tmp_path):
         unzip_one(folder_uri=str(tmp_path))
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_late_checksum_error_lands_nothing_of_a_large_archive(spark):
     rng = random.Random(0)
     lines = [f"{number};{'É' * rng.randrange(200)}" for number in range(50_000)]
@@ -134,6 +135,7 @@ def test_a_late_checksum_error_lands_nothing_of_a_large_archive(spark):
     unpacked = unpack(delivery_archives(archives))
     assert (unpacked.sound, unpacked.broken) == (1, 1)
     assert_rows(unpacked.lines().select("line_no", "line"), enumerate(lines, 1))
+    assert "hashpartitioning" not in plan_of(unpacked.lines())
 
 
 def test_one_late_byte_decides_the_encoding_of_the_whole_member(spark):

@@ -73,6 +73,8 @@ def test_a_newer_batch_replaces_its_category_and_can_be_undone(spark, refresh_as
         refresh_as(JUNE)
     assert refresh_as(JULY).consumed == 1
     assert_rows(spark.table("gold_empresas"), [("2", 2, False, True)])
+    refresh_as(JUNE)
+    assert_rows(spark.table("gold_empresas"), [("2", 2, False, True)])
     assert lake.bronze.partitions("socio") == [JUNE, JULY]
 
     with pytest.raises(MissingDataError):
@@ -144,6 +146,13 @@ def test_a_failed_silver_load_changes_no_table(spark, refresh_as, lake):
     assert [table.current().batch_id for table in lake.served.values()] == [JUNE] * 3
 
 
+def test_rolling_back_passes_over_a_half_finished_run(spark, refresh_as, lake):
+    refresh_as(JUNE)
+    lake.companies.replace(lake.companies.read().limit(0), JULY)
+    roll_back(lake, JULY)
+    assert spark.table("empresa").count() == 2
+
+
 def test_tables_can_be_published_in_another_database(spark, refresh_as, landing, lake):
     spark.sql("CREATE DATABASE register")
     run(Lake(spark, lake.root, "register"), list_folder(spark, str(landing)), JUNE)
