@@ -68,6 +68,7 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.002)
     candidates = frequent.unpivot([], list(columns), "column_name", "values").selectExpr(
         "column_name", "explode(values) AS value", "true AS is_candidate"
     )
+    # The counters bound the candidates, whatever the table holds, so they can be broadcast.
     return (
         rows.unpivot([], list(columns), "column_name", "value")
         .join(F.broadcast(cut_lineage(candidates)), ["column_name", "value"], "left")

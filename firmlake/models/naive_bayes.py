@@ -47,6 +47,7 @@ class NaiveBayes:
         rows = rows.withColumn("evidence", F.lit(np.log(prior).tolist())[F.col("fold")])
         with_weights = self._per_class("evidence[{i}] + coalesce(weights[{i}], 0)")
         for feature, by_slot in zip(self.features, counts):
+            # At most one row per slot and fold, so it can be broadcast.
             table = literal_rows(scored.sparkSession, _weight_rows(by_slot, prior), _WEIGHTS)
             rows = (
                 rows.withColumn("slot", _slot(feature))
