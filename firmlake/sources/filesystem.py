@@ -29,3 +29,11 @@ class Folder:
     def create_marker(self, name: str) -> None:
         """Create an empty file, failing if it exists. No reader can see half of an empty file."""
         self._files.create(self._to_path(self._root, name), False).close()
+
+    def create_file(self, name: str, content: bytes) -> None:
+        """Create a small file, failing if it exists."""
+        stream = self._files.create(self._to_path(self._root, name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()

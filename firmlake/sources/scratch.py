@@ -5,6 +5,9 @@ Nothing here lives on an executor's disk or in its memory, so losing an executor
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,8 @@ from firmlake.sources.filesystem import Folder
 
 _ABSURD_SIZE_ESTIMATE = 2**2048
 
+_scope_folder: ContextVar[str | None] = ContextVar("scratch scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -47,14 +52,49 @@ class TemporaryFolder(Folder):
         self._files.delete(self._root, True)
 
 
-def materialize(rows: DataFrame, path: str | None = None, **options: int) -> DataFrame:
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that are made inside the ``with`` block when it ends.
+
+    A job's result is lazy and reads those tables, so store it before leaving the block.
+    """
+    with TemporaryFolder(spark, "scope") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
+def intermediate_path(spark: SparkSession) -> str:
+    """A new path that lasts as long as the innermost :func:`scratch_scope`, if there is one."""
+    return f"{_scope_folder.get() or shared_root(spark)}/table-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, path: str | None = None, **options: int | str) -> DataFrame:
     """Write the rows to a new Parquet folder and read them back, to use them more than once."""
     spark = rows.sparkSession
-    path = path or scratch_path(spark, "table")
+    path = path or intermediate_path(spark)
     rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_release(
+    rows: DataFrame, path: str | None = None, **options: int | str
+) -> DataFrame:
+    """:func:`materialize`, then free the shuffle files that led to the rows.
+
+    Spark would keep them until its next full garbage collection, so a job with several large
+    shuffles in a row would need disk for all of them at once.
+    """
+    spark = rows.sparkSession
+    lineage = rows._jdf.rdd()
+    pinned = DataFrame(spark._jsparkSession.createDataFrame(lineage, rows._jdf.schema()), spark)
+    stored = materialize(pinned, path, **options)
+    lineage.cleanShuffleDependencies(True)
+    return stored
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate of the size of the rows. Runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
