@@ -34,33 +34,44 @@ _RELAY_BYTES = 2**25
 
 def pack(columns: Columns) -> bytes:
     """Compress arrays of any lengths. :func:`unpack` restores them."""
-    parts = [_CODEC.compress(_byte_planes(values), asbytes=True) for values in columns.values()]
-    header = [
-        (name, values.dtype.str, values.shape, len(part))
-        for (name, values), part in zip(columns.items(), parts)
-    ]
+    header, parts = [], []
+    for name, values in columns.items():
+        coding, planes = _as_planes(values.ravel())
+        parts.append(_CODEC.compress(planes.ravel(), asbytes=True))
+        header.append((name, values.dtype.str, values.shape, coding, planes.shape, len(parts[-1])))
     return b"".join([json.dumps(header, separators=",:").encode(), b"\n", *parts])
 
 
 def unpack(block: bytes) -> Columns:
     columns, at = {}, block.index(b"\n") + 1
-    for name, type_code, shape, stored in json.loads(block[:at]):
-        dtype = np.dtype(type_code)
-        size = math.prod(shape) * dtype.itemsize
-        raw = _CODEC.decompress(memoryview(block)[at : at + stored], size, asbytes=True)
-        planes = np.frombuffer(raw, np.uint8).reshape(_plane_count(dtype), -1)
-        columns[name] = planes.T.flatten().view(dtype).reshape(shape)
-        at += stored
+    for name, type_code, shape, coding, planes_shape, stored in json.loads(block[:at]):
+        part, at = memoryview(block)[at : at + stored], at + stored
+        raw = _CODEC.decompress(part, math.prod(planes_shape), asbytes=True)
+        planes, values = np.frombuffer(raw, np.uint8).reshape(planes_shape), np.zeros(shape, type_code)
+        if coding == "whole":
+            values.ravel().view(np.uint8)[:] = planes
+        else:
+            for number, plane in enumerate(planes):
+                values.ravel().view(np.uint8)[number :: values.itemsize] = plane
+        if coding == "steps":
+            np.cumsum(values, dtype=values.dtype, out=values.ravel())
+        columns[name] = values
     return columns
 
 
-def _plane_count(dtype: np.dtype) -> int:
-    """Numbers compress best with their like bytes together, but unsigned hashes repeat whole."""
-    return 1 if dtype.kind == "u" else dtype.itemsize
+def _as_planes(values: np.ndarray) -> tuple[str, np.ndarray]:
+    """The bytes of the values in the order that compresses best, and the name of that order.
 
-
-def _byte_planes(values: np.ndarray) -> bytes:
-    return values.ravel().view(np.uint8).reshape(-1, _plane_count(values.dtype)).T.tobytes()
+    Like bytes of all numbers go together, less the high ones that are all zero, and ascending
+    integers become their steps. Text and unsigned hashes repeat whole, so they stay whole.
+    """
+    coding, unsigned = "planes", values.view(f"u{values.itemsize}")
+    if values.itemsize > 1 and values.dtype.kind != "f" and (values[1:] >= values[:-1]).all():
+        coding, unsigned = "steps", np.diff(unsigned, prepend=unsigned.dtype.type(0))
+    elif values.dtype.kind in "ub":
+        return "whole", values.view(np.uint8)
+    used = math.ceil(int(unsigned.max(initial=0)).bit_length() / 8)
+    return coding, unsigned.view(np.uint8).reshape(-1, values.itemsize)[:, :used].T.copy()
 
 
 def concatenate(parts: Iterable[Columns]) -> Columns:

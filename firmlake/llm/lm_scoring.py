@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from firmlake.llm.arrays import scramble
+from firmlake.llm.arrays import distinct, scramble, sorting_order
 from firmlake.llm.blocks import (
     BLOCKS,
     Arrivals,
@@ -69,6 +69,11 @@ def pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return scramble(contexts) + words
 
 
+def _shard_of(hashes: np.ndarray, route: Route) -> np.ndarray:
+    """By the leading bits, which the keys of a block then need not carry."""
+    return (hashes.view(np.uint64) >> 32) * route.shards >> 32
+
+
 @dataclass(frozen=True)
 class WeightLayout:
     """Where weights lie: those seen ``frequent`` times or more are broadcast, the rest sharded."""
@@ -87,12 +92,12 @@ class WeightLayout:
     ) -> Batches:
         keys = keys.view(np.int64)
         rows = {"key": keys, "weight": weights.astype(np.float32), "count": counts * are_words}
-        by_key = np.argsort(keys)
+        by_key = sorting_order(keys)
         is_frequent = counts[by_key] >= self.frequent
         if is_frequent.any():
             yield block_batch("frequent", [(0, take(rows, by_key[is_frequent]))])
         rare = take(rows, by_key[~is_frequent])
-        yield self.route.send("model", rare["key"] % self.route.shards, rare)
+        yield self.route.send("model", _shard_of(rare["key"], self.route), rare)
 
 
 @dataclass(frozen=True)
@@ -138,7 +143,7 @@ def score_documents(docs: DataFrame, model: BigramModel) -> DataFrame:
 class _WeightTable:
     def __init__(self, parts: list[Columns]):
         rows = concatenate([_NO_WEIGHTS, *parts])
-        self._rows = take(rows, np.argsort(rows["key"]))
+        self._rows = take(rows, sorting_order(rows["key"]))
 
     def add_up(self, keys: np.ndarray, document: np.ndarray, size: int) -> tuple[Columns, np.ndarray]:
         """For ``size`` documents, the sums over their keys that are here; and which those are."""
@@ -162,12 +167,12 @@ def _ask(ids: np.ndarray, texts: list[bytes], frequent: Broadcast, route: Route)
     """Add up the frequent weights on the spot, and send for the others."""
     words, lengths = token_keys(texts)
     keys = np.column_stack([words, pair_keys(np.roll(words, 1), words)]).ravel().view(np.int64)
-    by_key = np.argsort(keys)
+    by_key = sorting_order(keys)
     keys, document = keys[by_key], np.arange(len(ids)).repeat(2 * lengths)[by_key]
     sums, found = frequent.value.add_up(keys, document, len(ids))
     yield route.send("sums", ids % route.shards, {"doc_id": ids, "n_tokens": lengths} | sums)
     requests = {"key": keys[~found], "doc_id": ids[document[~found]]}
-    yield route.send("requests", requests["key"] % route.shards, requests)
+    yield route.send("requests", _shard_of(requests["key"], route), requests)
 
 
 def _answer(_: int, arrivals: Arrivals) -> Batches:
@@ -181,6 +186,6 @@ def _answer(_: int, arrivals: Arrivals) -> Batches:
             yield from map(pa.record_batch, parts)
         else:
             for requests in parts:
-                ids, document = np.unique(requests["doc_id"], return_inverse=True)
+                ids, document = distinct(requests["doc_id"])
                 sums, _ = table.add_up(requests["key"], document, len(ids))
                 yield pa.record_batch({"doc_id": ids, "n_tokens": np.zeros_like(ids)} | sums)

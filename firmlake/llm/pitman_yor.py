@@ -22,6 +22,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
+from firmlake.llm.arrays import distinct, sorting_order
 from firmlake.llm.blocks import (
     BLOCKS,
     Arrivals,
@@ -128,13 +129,13 @@ def _sum_of_homes(homes: DataFrame) -> _Parent:
 def _counted_dishes(pairs: Columns) -> Columns:
     """The distinct ``words``, and each distinct dish as two places in them with its customers."""
     both = np.concatenate([pairs["context"], pairs["word"]])
-    words, places = np.unique(both, return_inverse=True)
+    words, places = distinct(both)
     context, word = places.reshape(2, -1)
-    dishes, dish = np.unique(context << 32 | word, return_inverse=True)
+    dishes, dish = distinct(context * len(words) + word)
     return {
         "words": words,
-        "context": (dishes >> 32).astype(np.int32),
-        "word": dishes.astype(np.int32),
+        "context": (dishes // len(words)).astype(np.int32),
+        "word": (dishes % len(words)).astype(np.int32),
         "customers": _sums(dish, pairs["customers"], len(dishes)),
     }
 
@@ -168,7 +169,7 @@ class _Sampler:
 
     def count(self, _ids: np.ndarray, texts: list[bytes]) -> Batches:
         """Count a portion's dishes before the shuffle, so that no frequent one is a burden."""
-        words, places = np.unique(token_keys(texts)[0], return_inverse=True)
+        words, places = distinct(token_keys(texts)[0])
         dishes, customers = np.unique(np.roll(places, 1) << 32 | places, return_counts=True)
         context, word = words[dishes >> 32], words[dishes.astype(np.int32)]
         cell = context % self.side * self.side + word % self.side
@@ -190,7 +191,7 @@ class _Sampler:
             counts = {
                 "word": cell["words"],
                 "cell": np.full(size, number.as_py(), np.int32),
-                "place": np.arange(size, dtype=np.int32),
+                "place": np.arange(size),
                 "customers": _sums(cell["context"], cell["customers"], size),
                 "tables": _sums(cell["context"], cell["tables"], size),
                 "sent_up": _sums(cell["word"], cell["tables"], size),
@@ -199,7 +200,7 @@ class _Sampler:
 
     def reseat_parent(self, home: int, arrivals: Arrivals, sweep: int, before: _Parent) -> Batches:
         prior, reports = self.prior, by_kind(arrivals)["reports"]
-        words, word = np.unique(reports["word"], return_inverse=True)
+        words, word = distinct(reports["word"])
         customers, tables, sent_up = (
             _sums(word, reports[name], len(words)) for name in ("customers", "tables", "sent_up")
         )
@@ -263,7 +264,8 @@ class _Sampler:
     ) -> tuple[Columns, Columns]:
         """The cell, with its present seating added to the averages, and the answers by word."""
         arrived = by_kind(arrivals)
-        cell, words = arrived["cell"], take(arrived["answers"], np.argsort(arrived["answers"]["place"]))
+        cell, answers = arrived["cell"], arrived["answers"]
+        words = take(answers, sorting_order(answers.pop("place")))
         if is_sample:
             cell["tables_sum"] += cell["tables"]
             cell["context_tables_sum"] += words["tables"]
