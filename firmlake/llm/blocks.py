@@ -29,7 +29,7 @@ FAN_OUT = 2048
 
 _ARROW_BLOCKS = pa.schema({"shard": pa.int64(), "kind": pa.string(), "block": pa.binary()})
 _CODEC = pa.Codec("zstd", 1)
-_RELAY_BYTES = 2**25
+_LOAD_BYTES = 2**25
 
 
 def pack(columns: Columns) -> bytes:
@@ -82,6 +82,19 @@ def concatenate(parts: Iterable[Columns]) -> Columns:
     return {name: np.concatenate(values) for name, values in pieces.items()}
 
 
+def loads(parts: Iterator[Columns]) -> Iterator[Columns]:
+    """The records of many small blocks, joined up to a bounded size at a time."""
+
+    def next_load() -> Iterator[Columns]:
+        size = 0
+        while size < _LOAD_BYTES and (part := next(parts, None)):
+            size += sum(values.nbytes for values in part.values())
+            yield part
+
+    while records := concatenate(next_load()):
+        yield records
+
+
 def take(records: Columns, rows: np.ndarray) -> Columns:
     return {name: values[rows] for name, values in records.items()}
 
@@ -161,13 +174,5 @@ def _deal(kind: str, shard: np.ndarray, records: Columns) -> pa.RecordBatch:
 
 def _relay(_: int, arrivals: Arrivals) -> Batches:
     for kind, parts in groupby(arrivals, itemgetter(0)):
-        waiting = map(itemgetter(1), parts)
-        while records := concatenate(_next_load(waiting)):
+        for records in loads(map(itemgetter(1), parts)):
             yield _deal(kind, records.pop("bound_for"), records)
-
-
-def _next_load(waiting: Iterator[Columns]) -> Iterator[Columns]:
-    size = 0
-    while size < _RELAY_BYTES and (part := next(waiting, None)):
-        size += sum(values.nbytes for values in part.values())
-        yield part

@@ -11,6 +11,7 @@ number is bounded, are broadcast; the rest meet their shard of the model in a sh
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -31,6 +32,7 @@ from firmlake.llm.blocks import (
     Route,
     block_batch,
     concatenate,
+    loads,
     per_shard,
     take,
     unpack,
@@ -126,8 +128,8 @@ def score_documents(docs: DataFrame, model: BigramModel) -> DataFrame:
     requests = map_texts(document_texts(docs), asking, BLOCKS, _TEXT_AT_ONCE)
     met = route.deliver(model.weights.where("kind = 'model'").union(requests))
 
-    sums = per_shard(met, _answer, _SUMS)
-    totals = sums.groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in sums.columns[1:]])
+    sums = route.deliver(per_shard(met, partial(_answer, route=route), BLOCKS))
+    totals = per_shard(sums, _total, _SUMS)
     base_total = math.log10(model.tokens + model.words + 1)
     score = F.col("weight") + F.col("n_tokens") * model.unknown_score
     return totals.select(
@@ -170,12 +172,18 @@ def _ask(ids: np.ndarray, texts: list[bytes], frequent: Broadcast, route: Route)
     by_key = sorting_order(keys)
     keys, document = keys[by_key], np.arange(len(ids)).repeat(2 * lengths)[by_key]
     sums, found = frequent.value.add_up(keys, document, len(ids))
-    yield route.send("sums", ids % route.shards, {"doc_id": ids, "n_tokens": lengths} | sums)
+    sums = {"doc_id": ids, "n_tokens": lengths} | sums
+    yield route.send("sums", _shard_of(scramble(ids), route), sums)
     requests = {"key": keys[~found], "doc_id": ids[document[~found]]}
     yield route.send("requests", _shard_of(requests["key"], route), requests)
 
 
-def _answer(_: int, arrivals: Arrivals) -> Batches:
+def _answer(_: int, arrivals: Arrivals, route: Route) -> Batches:
+    for sums in loads(_partial_sums(arrivals)):
+        yield route.send("sums", _shard_of(scramble(sums["doc_id"]), route), sums)
+
+
+def _partial_sums(arrivals: Arrivals) -> Iterator[Columns]:
     """Hold the shard's weights, which arrive first, and let the requests stream past."""
     table = _WeightTable([])
     for kind, run in groupby(arrivals, itemgetter(0)):
@@ -183,9 +191,18 @@ def _answer(_: int, arrivals: Arrivals) -> Batches:
         if kind == "model":
             table = _WeightTable(list(parts))
         elif kind == "sums":
-            yield from map(pa.record_batch, parts)
+            yield from parts
         else:
             for requests in parts:
                 ids, document = distinct(requests["doc_id"])
                 sums, _ = table.add_up(requests["key"], document, len(ids))
-                yield pa.record_batch({"doc_id": ids, "n_tokens": np.zeros_like(ids)} | sums)
+                yield {"doc_id": ids, "n_tokens": np.zeros_like(ids)} | sums
+
+
+def _total(_: int, arrivals: Arrivals) -> Batches:
+    totals: Columns = {}
+    for load in loads(map(itemgetter(1), arrivals)):
+        sums = concatenate([totals, load])
+        totals["doc_id"], document = distinct(sums.pop("doc_id"))
+        totals |= {name: np.bincount(document, own).astype(own.dtype) for name, own in sums.items()}
+    yield pa.record_batch(totals)
