@@ -5,6 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from firmlake.llm.arrays import ranges
+from firmlake.llm.tokenizing import Tokens
 
 _SATURATION = 1.2
 _LENGTH_NORMALISATION = 0.75
@@ -23,23 +24,30 @@ class CorpusStatistics:
         return np.log1p((self.documents - frequency + 0.5) / (frequency + 0.5)).astype(np.float32)
 
 
+def term_counts(documents: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct pair of a document and a term, in that order, with its count."""
+    term_bits = 8 * documents.ids.itemsize
+    pair_type = np.min_scalar_type(len(documents.lengths) << term_bits)
+    pairs = (np.arange(len(documents.lengths), dtype=pair_type) << term_bits).repeat(documents.lengths)
+    pairs, counts = np.unique(pairs | documents.ids, return_counts=True)
+    return pairs >> term_bits, pairs.astype(documents.ids.dtype), counts
+
+
 class Bm25Index:
     """Postings by term, each with its document and the BM25 weight of the term there."""
 
-    def __init__(self, documents: list[np.ndarray], corpus: CorpusStatistics):
-        counted = [np.unique(ids, return_counts=True) for ids in documents]
-        sizes = [len(terms) for terms, _ in counted]
-        self._terms = np.concatenate([terms for terms, _ in counted])
-        counts = np.concatenate([counts for _, counts in counted], dtype=np.float32)
-        self._first_term = np.cumsum([0, *sizes])
+    def __init__(self, documents: Tokens, corpus: CorpusStatistics):
+        owners, self._terms, counts = term_counts(documents)
+        self._first_term = np.searchsorted(owners, np.arange(owners[-1] + 2, dtype=owners.dtype))
 
-        lengths = np.array([len(ids) for ids in documents]) * (corpus.documents / corpus.tokens)
+        lengths = documents.lengths * (corpus.documents / corpus.tokens)
         damping = _SATURATION * (1 - _LENGTH_NORMALISATION + _LENGTH_NORMALISATION * lengths)
-        saturated = counts * (_SATURATION + 1) / (counts + damping.astype(np.float32).repeat(sizes))
-        self._weights = corpus.rarity()[self._terms] * saturated
+        damping = damping.astype(np.float32).repeat(np.diff(self._first_term))
+        counts = counts.astype(np.float32)
+        self._weights = corpus.rarity()[self._terms] * counts * (_SATURATION + 1) / (counts + damping)
 
         by_term = np.argsort(self._terms, kind="stable")
-        self._posted_documents = np.arange(len(documents), dtype=np.int32).repeat(sizes)[by_term]
+        self._posted_documents = owners[by_term]
         self._posted_weights = self._weights[by_term]
         self._postings = np.bincount(self._terms)
         self._first_posting = np.cumsum(self._postings) - self._postings

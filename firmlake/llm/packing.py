@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlake.llm.arrays import scramble
-from firmlake.llm.bm25 import Bm25Index, CorpusStatistics
+from firmlake.llm.bm25 import Bm25Index, CorpusStatistics, term_counts
 from firmlake.llm.corpus import document_texts, lot
-from firmlake.llm.tokenizing import Vocabulary, ids_column
+from firmlake.llm.tokenizing import Tokens, Vocabulary
 from firmlake.llm.workers import Batches, in_portions, map_batches, map_texts
 from firmlake.sources.scratch import materialize
 
@@ -62,27 +62,27 @@ def pack_by_retrieval(
     if min(window, query_terms, shard_windows) < 1:
         raise ValueError("window, query_terms and shard_windows must be positive")
     encoding = partial(_encode_portion, vocabulary=vocabulary, end_id=end_id)
-    schema = "doc_id long, topic long, n_tokens long, ids binary"
+    schema = "doc_id long, topic int, n_tokens long, ids binary"
     encoded = materialize(map_texts(document_texts(docs), encoding, schema), compression="zstd")
     corpus = _corpus_statistics(encoded, vocabulary)
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
-        documents = [np.frombuffer(ids, vocabulary.id_type) for ids in shard["ids"].to_pylist()]
-        lengths = shard["n_tokens"].to_numpy()
+        documents = Tokens.from_column(shard["ids"], vocabulary.id_type)
         scores = partial(Bm25Index(documents, corpus).scores_like, query_terms=query_terms)
-        pieces = list(fill_windows(lengths, scores, window))
-        ids = np.concatenate([documents[p.document][p.start : p.start + p.length] for p in pieces])
+        pieces = list(fill_windows(documents.lengths, scores, window))
         document, start, length, sequence, offset = np.array(pieces).T
+        spans = zip((documents.starts[document] + start).tolist(), length.tolist())
+        ids = np.concatenate([documents.ids[first : first + count] for first, count in spans])
         return pa.table(
             {
                 "doc_id": shard["doc_id"].take(document),
                 "start": start,
                 "length": length,
-                "doc_tokens": lengths[document],
+                "doc_tokens": documents.lengths[document],
                 "sequence_id": shard["shard"][0].as_py() << 32 | sequence,
                 "offset": offset,
-                "ids": ids_column(ids, np.append(0, np.cumsum(length))),
+                "ids": Tokens(ids, length).column(),
             }
         )
 
@@ -120,12 +120,16 @@ def _encode_portion(
 ) -> Batches:
     """Adds the ``topic``, a MinHash of the ids: the more terms two share, the likelier it agrees."""
     documents = vocabulary.encode(texts, end_id)
-    lengths = np.array([len(ids) for ids in documents]) // vocabulary.id_type.itemsize
     term_hashes = scramble(np.arange(vocabulary.size)).astype(np.int32)
     term_hashes[end_id] = np.iinfo(np.int32).max
-    hashes = term_hashes[np.frombuffer(b"".join(documents), vocabulary.id_type)]
-    topics = np.minimum.reduceat(hashes, np.cumsum(lengths) - lengths).astype(np.int64)
-    yield pa.record_batch({"doc_id": doc_ids, "topic": topics, "n_tokens": lengths, "ids": documents})
+    yield pa.record_batch(
+        {
+            "doc_id": doc_ids,
+            "topic": np.minimum.reduceat(term_hashes.take(documents.ids), documents.starts),
+            "n_tokens": documents.lengths,
+            "ids": documents.column(vocabulary.id_type),
+        }
+    )
 
 
 def _corpus_statistics(encoded: DataFrame, vocabulary: Vocabulary) -> CorpusStatistics:
@@ -134,9 +138,8 @@ def _corpus_statistics(encoded: DataFrame, vocabulary: Vocabulary) -> CorpusStat
     def count_terms(batches: Batches) -> Batches:
         counts = np.zeros(vocabulary.size, np.int64)
         for portion in in_portions(batches, "ids"):
-            for ids in portion["ids"].to_pylist():
-                # An indexed addition counts a repeated index once.
-                counts[np.frombuffer(ids, vocabulary.id_type).astype(np.intp)] += 1
+            _, terms, _ = term_counts(Tokens.from_column(portion["ids"], vocabulary.id_type))
+            counts += np.bincount(terms, minlength=vocabulary.size)
         terms = np.flatnonzero(counts)
         yield pa.record_batch({"term": terms, "documents": counts[terms]})
 

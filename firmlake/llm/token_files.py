@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from firmlake.llm.arrays import portions
 from firmlake.llm.corpus import document_texts
 from firmlake.llm.elias_fano import EliasFano
-from firmlake.llm.tokenizing import Vocabulary, ids_column
+from firmlake.llm.tokenizing import Tokens, Vocabulary
 from firmlake.llm.workers import PORTION_BYTES, Batches, in_portions, map_batches
 from firmlake.sources.filesystem import Folder
 from firmlake.sources.landing import arrow_uri
@@ -123,7 +123,7 @@ class TokenShard:
 class _Encoded(NamedTuple):
     shard: int
     doc_ids: np.ndarray
-    documents: list[bytes]
+    tokens: Tokens
 
 
 def _shard_folder(spark: SparkSession, path: str) -> str:
@@ -133,11 +133,11 @@ def _shard_folder(spark: SparkSession, path: str) -> str:
 def _encode_portions(
     batches: Batches, vocabulary: Vocabulary, end_id: int, shard_tokens: int
 ) -> Iterator[_Encoded]:
-    tokens = 0
+    written = 0
     for portion in in_portions(batches, "text", min(PORTION_BYTES, shard_tokens)):
-        documents = vocabulary.encode(portion["text"].to_pylist(), end_id)
-        yield _Encoded(tokens // shard_tokens, portion["doc_id"].to_numpy().copy(), documents)
-        tokens += sum(map(len, documents)) // vocabulary.id_type.itemsize
+        tokens = vocabulary.encode(portion["text"].to_pylist(), end_id)
+        yield _Encoded(written // shard_tokens, portion["doc_id"].to_numpy().copy(), tokens)
+        written += len(tokens.ids)
 
 
 def _write_shard(folder: str, parts: Iterable[_Encoded], id_type: np.dtype) -> dict:
@@ -146,10 +146,10 @@ def _write_shard(folder: str, parts: Iterable[_Encoded], id_type: np.dtype) -> d
     name, doc_ids, sizes = uuid.uuid4().hex, [], [[0]]
     with files.open_output_stream(f"{root}/{name}.ids") as stream:
         for part in parts:
-            stream.write(b"".join(part.documents))
+            stream.write(part.tokens.ids.tobytes())
             doc_ids.append(part.doc_ids)
-            sizes.append(np.fromiter(map(len, part.documents), np.int64))
-    doc_ids, offsets = np.concatenate(doc_ids), np.cumsum(np.concatenate(sizes)) // id_type.itemsize
+            sizes.append(part.tokens.lengths)
+    doc_ids, offsets = np.concatenate(doc_ids), np.cumsum(np.concatenate(sizes))
     with files.open_output_stream(f"{root}/{name}.idx") as stream:
         stream.write(_INDEX_HEADER.pack(_INDEX_MARK, id_type.itemsize, doc_ids[0]))
         stream.write(EliasFano.encode(offsets).to_bytes())
@@ -170,6 +170,6 @@ def _read_shards(batches: Batches, folder: str) -> Batches:
                         "doc_id": doc_ids[part],
                         "start": listed["start"] + offsets[:-1],
                         "n_tokens": np.diff(offsets),
-                        "ids": ids_column(shard.ids(offsets[0], offsets[-1]), offsets - offsets[0]),
+                        "ids": Tokens(shard.ids(offsets[0], offsets[-1]), np.diff(offsets)).column(),
                     }
                 )

@@ -6,9 +6,8 @@ words that it meets and hands only new ones to the library.
 """
 
 import os
-from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, filterfalse
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +15,46 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-_REMEMBERED_WORDS = 1_000_000
-_LONGEST_REMEMBERED_WORD = 40
-_WORDS_PER_CALL = 128
-_WORD_SEPARATOR = "\x01"
+from firmlake.llm.arrays import ranges
+from firmlake.llm.word_table import LONGEST_WORD, Words, WordTable
+
+_REMEMBERED_WORD_BITS = 21
+_WORDS_PER_CALL = 32
+_WORD_SEPARATOR = b"\x01"
 
 # Made-up text on which a tokenizer that attends to white space gives itself away.
 _PROBE = " It's  one,\ttwo .\n\n3 45\r\nÉté\x0b(x) 's\x0c語 z z "
 
 
+class Tokens(NamedTuple):
+    """The ids of some texts back to back, and how many each text has."""
+
+    ids: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def joined(cls, parts: list["Tokens"], id_type: np.dtype) -> "Tokens":
+        empty = cls(np.zeros(0, id_type), np.zeros(0, np.int64))
+        return cls(*map(np.concatenate, zip(empty, *parts)))
+
+    @classmethod
+    def from_column(cls, column: pa.Array | pa.ChunkedArray, id_type: np.dtype) -> "Tokens":
+        texts = column.to_pylist()
+        sizes = np.fromiter(map(len, texts), np.int64)
+        return cls(np.frombuffer(b"".join(texts), id_type), sizes // id_type.itemsize)
+
+    @property
+    def starts(self) -> np.ndarray:
+        return np.cumsum(self.lengths) - self.lengths
+
+    def column(self, id_type: np.dtype | str = "<u4") -> pa.Array:
+        """One binary value per text, by default with 32 little-endian bits per id."""
+        ids = self.ids.astype(id_type, copy=False)
+        offsets = (np.append(self.starts, len(ids)) * ids.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.binary(), len(self.lengths), buffers)
+
+
 class Vocabulary:
     """A tokenizer file, read once and broadcast, so that executors need no copy of it."""
 
@@ -40,13 +70,13 @@ class Vocabulary:
         if not 0 <= token_id < self.size:
             raise ValueError(f"id {token_id} is not in the vocabulary")
 
-    def encode(self, texts: list[bytes], end_id: int) -> list[bytes]:
-        """The ids of each UTF-8 text and then ``end_id``, as the bytes of ``id_type`` numbers.
+    def encode(self, texts: list[bytes], end_id: int) -> Tokens:
+        """The ids of each UTF-8 text and then ``end_id``.
 
         No special tokens are added. Bytes that are not UTF-8 read as U+FFFD.
         """
-        end = np.array(end_id, self.id_type).tobytes()
-        return [ids + end for ids in _worker_encoder(self._definition, self.id_type).encode(texts)]
+        ids, lengths = _worker_encoder(self._definition, self.id_type).encode(texts)
+        return Tokens(np.insert(ids, np.cumsum(lengths), end_id), lengths + 1)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -54,58 +84,73 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def ids_column(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The ids between each two offsets as one binary value: little-endian, 32 bits an id."""
-    buffers = [None, pa.py_buffer((4 * offsets).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-
-
 class Encoder:
     """Gives exactly the tokenizer's ids, word by word if the tokenizer allows that."""
 
-    def __init__(self, tokenizer: Tokenizer, id_type: np.dtype, capacity: int = _REMEMBERED_WORDS):
-        self._tokenizer, self._id_type, self._capacity = tokenizer, id_type, capacity
-        self._known: dict[bytes, bytes] = {}
+    def __init__(self, tokenizer: Tokenizer, id_type: np.dtype, bits: int = _REMEMBERED_WORD_BITS):
+        self._tokenizer, self._id_type, self._capacity = tokenizer, id_type, 2**bits
         self._separator = self._ids(_WORD_SEPARATOR)
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self.by_word = all(
             self._ids(text) == [token for word in text.split() for token in self._ids(word)]
-            for text in [_PROBE, *added]
+            for text in map(str.encode, [_PROBE, *added])
         )
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+        # The ids of word number n lie in the store between offsets n and n + 1.
+        self._table = WordTable(bits)
+        self._offsets, self._store = np.zeros(self._capacity + 1, np.int64), np.zeros(0, id_type)
+
+    def encode(self, texts: list[bytes]) -> Tokens:
         if not self.by_word:
-            return [self._packed(text) for text in texts]
-        known, split = self._known, [text.split() for text in texts]
-        new = list(dict.fromkeys(filterfalse(known.__contains__, chain.from_iterable(split))))
-        known.update(zip(new, self._encode_words(new), strict=True))
-        encoded = [b"".join(map(known.__getitem__, words)) for words in split]
-
-        # Frequent words turn up early, so a full memory keeps what it has.
-        is_full = len(known) > self._capacity
-        for word in new:
-            if is_full or len(word) > _LONGEST_REMEMBERED_WORD:
-                del known[word]
-        return encoded
-
-    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+            return self._one_by_one(texts)
+        words, step = Words(b" ".join(texts)), self._capacity // 64
+        count = len(words.starts)
+        runs = [np.arange(start, min(count, start + step)) for start in range(0, count, step)]
+        ids, lengths = Tokens.joined([self._encode_run(words, run) for run in runs], self._id_type)
+        first_words = np.searchsorted(words.starts, np.cumsum([0, *(len(t) + 1 for t in texts)]))
+        return Tokens(ids, np.diff(np.append(0, np.cumsum(lengths))[first_words]))
+
+    def _encode_run(self, words: Words, run: np.ndarray) -> Tokens:
+        # Frequent words turn up early, so a full memory keeps its older half.
+        if self._table.size + len(run) > self._capacity:
+            self._table.keep_first(self._capacity // 2)
+        known, is_short = self._table.size, words.lengths[run] <= LONGEST_WORD
+        short, long, numbers = run[is_short], run[~is_short], np.empty_like(run)
+        numbers[is_short], new = self._table.number(words.keys(short))
+
+        # Long words borrow the next numbers, which the following run gives out again.
+        numbers[~is_short] = self._table.size + np.arange(len(long))
+        self._remember(known, self._together(words.spelled(np.append(short[new], long))))
+        starts = self._offsets[numbers]
+        lengths = self._offsets[numbers + 1] - starts
+        return Tokens(self._store[ranges(starts, lengths)], lengths)
+
+    def _remember(self, first: int, words: Tokens) -> None:
+        start, end = self._offsets[first], self._offsets[first] + len(words.ids)
+        if end > len(self._store):
+            self._store = np.append(self._store, np.zeros(end, self._id_type))
+        self._store[start:end] = words.ids
+        self._offsets[first + 1 :][: len(words.lengths)] = start + np.cumsum(words.lengths)
+
+    def _together(self, words: list[bytes]) -> Tokens:
         """Many words to a call, parted again at a separator unless one of them contains it."""
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            packed = self._packed(f" {_WORD_SEPARATOR} ".encode().join(some))
-            ids, width = np.frombuffer(packed, self._id_type), self._id_type.itemsize
-            cuts = np.flatnonzero(ids == self._separator[0]) if len(self._separator) == 1 else None
-            if cuts is None or len(cuts) != len(some) - 1:
-                yield from map(self._packed, some)
-                continue
-            starts, ends = [0, *((cuts + 1) * width).tolist()], [*(cuts * width).tolist(), None]
-            yield from [packed[first:last] for first, last in zip(starts, ends)]
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def _packed(self, text: bytes) -> bytes:
-        return np.array(self._ids(text.decode(errors="replace")), self._id_type).tobytes()
+        ending = b" %b " % _WORD_SEPARATOR
+        starts = range(0, len(words), _WORDS_PER_CALL)
+        if len(self._separator) == 1:
+            calls = [ending.join(words[at : at + _WORDS_PER_CALL]) + ending for at in starts]
+            ids = self._one_by_one(calls).ids
+            ends = np.flatnonzero(ids == self._separator[0])
+            if len(ends) == len(words):
+                return Tokens(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+        return self._one_by_one(words)
+
+    def _one_by_one(self, texts: list[bytes]) -> Tokens:
+        each = [np.array(self._ids(text), self._id_type) for text in texts]
+        return Tokens.joined([Tokens(ids, np.array([len(ids)])) for ids in each], self._id_type)
+
+    def _ids(self, text: bytes) -> list[int]:
+        texts = [text.decode(errors="replace")]
+        return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)[0].ids
 
 
 @lru_cache(maxsize=1)

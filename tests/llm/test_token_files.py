@@ -13,13 +13,13 @@ from firmlake.llm.tokenizing import Encoder, tokenizer_file
 from tests.llm.corpora import documents, odd_texts, prose, sample_table, with_clutter
 from tests.support.compare import assert_rows
 
-TRICKY = [*" \t\n\x0b\x1c\x85  \x00\x01́'sSaΣİ9.語", "<|endoftext|>", "word"]
+TRICKY = [*" \t\n\x0b\x1c\x85  \x00\x01́'sSaΣİ9.語", "<|endoftext|>", "word", "long" * 6]
 
 
 @pytest.fixture(scope="module", params=[TOKENIZER, "byte_bpe_50k.json"])
 def tokenizer_and_encoder(request):
     tokenizer = Tokenizer.from_file(tokenizer_file(request.param))
-    encoder = Encoder(tokenizer, np.dtype("<u2"), capacity=50)
+    encoder = Encoder(tokenizer, np.dtype("<u2"), bits=8)
     assert encoder.by_word == (request.param == TOKENIZER)
     return tokenizer, encoder
 
@@ -36,9 +36,9 @@ def stored_rows(rows, plain_ids):
 @given(texts=st.lists(st.text() | st.lists(st.sampled_from(TRICKY)).map("".join)))
 def test_remembering_words_changes_no_id(tokenizer_and_encoder, texts):
     tokenizer, encoder = tokenizer_and_encoder
-    encoded = encoder.encode([text.encode() for text in texts])
+    encoded = encoder.encode([text.encode() for text in texts]).column().to_pylist()
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    assert [np.frombuffer(ids, "<u2").tolist() for ids in encoded] == expected
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == expected
 
 
 @settings(deadline=None)
