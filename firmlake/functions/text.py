@@ -2,12 +2,20 @@
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
+UTF_8 = "UTF-8"
+LATIN_1 = "ISO-8859-1"
+
+
+def decoded(data: Column, encoding: str) -> Column:
+    """Bytes as text. As UTF-8, undecodable bytes become U+FFFD."""
+    return F.make_valid_utf8(data.cast("string")) if encoding == UTF_8 else F.decode(data, encoding)
+
 
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole text matches; false for null. Unlike ``$``, allows no final newline."""
@@ -42,6 +50,13 @@ def without_accents(text: Column) -> Column:
     return F.regexp_replace(decompose(text), r"\p{Mn}+", "")
 
 
+def with_unaccented(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """Add :func:`without_accents` of a column. Plain ASCII, as most text is, stays in the JVM."""
+    is_ascii = F.length(column).eqNullSafe(F.octet_length(column))
+    accented = rows.where(~is_ascii).withColumn(name, without_accents(F.col(column)))
+    return rows.where(is_ascii).withColumn(name, F.col(column)).union(accented)
+
+
 def trigrams(text: Column) -> Column:
     """The distinct runs of three consecutive code points in the text."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))

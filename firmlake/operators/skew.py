@@ -18,6 +18,8 @@ from firmlake.sources.scratch import estimated_bytes
 ROWS_PER_TASK_SETTING = "spark.firmlake.skew.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
 
+MAX_BROADCAST_ROWS = 200_000
+
 _MAX_HOT_KEYS = 10_000
 _MAX_SALTS = 2**14
 _SAMPLED_ROWS_PER_TASK = 100
@@ -37,7 +39,7 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, column: str) -> "HotKeys":
         """Find the hot values in a sample of one column. A table that fits one task is not read."""
-        limit = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+        limit = _rows_per_task(rows)
         if estimated_bytes(rows) <= limit * _STORED_BYTES_PER_ROW:
             return cls(column, {})
         fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / limit)
@@ -95,6 +97,15 @@ class HotKeys:
         return rows.withColumn("salt", F.explode(F.sequence(F.lit(0), self._salts() - 1)))
 
 
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Have ``count`` narrow rows broadcast if they are few, so that the other side stays put."""
+    return F.broadcast(rows) if count <= min(MAX_BROADCAST_ROWS, _rows_per_task(rows)) else rows
+
+
+def _rows_per_task(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
 def salted_join(many: DataFrame, few: DataFrame, column: str, how: str = "inner") -> DataFrame:
     """:meth:`HotKeys.join` with the hot keys of ``many``."""
     return HotKeys.find(many, column).join(many, few, how)

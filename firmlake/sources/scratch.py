@@ -51,6 +51,12 @@ class TemporaryFolder(Folder):
     def __exit__(self, *_) -> None:
         self._files.delete(self._root, True)
 
+    def remove(self, path: str) -> None:
+        """Remove something inside this folder, which holds only what was put there in this run."""
+        if not path.startswith(f"{self.path}/") or ".." in path.split("/"):
+            raise ValueError(f"{path} lies outside {self.path}")
+        self._files.delete(self._to_path(path), True)
+
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
@@ -112,7 +118,13 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def cut_and_measure(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, tuple]:
+    """:func:`cut_lineage`, and the values of some SQL aggregates over the rows."""
+    stored = cut_lineage(rows)
+    return stored, tuple(stored.selectExpr(*aggregates).collect()[0])
+
+
 def cut_and_count(rows: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
     """:func:`cut_lineage`, and the number of all rows or of those that meet ``where``."""
-    stored = cut_lineage(rows)
-    return stored, stored.where(where).count()
+    stored, (count,) = cut_and_measure(rows, f"count_if({where})")
+    return stored, count

@@ -67,3 +67,17 @@ def largest_generated_method(result):
     debug = result.sparkSession._jvm.org.apache.spark.sql.execution.debug.package
     stages = debug.codegenStringSeq(result._jdf.queryExecution().executedPlan())
     return max(stages.apply(n)._3().maxMethodCodeSize() for n in range(stages.size()))
+
+
+def metric_total(result, name):
+    """The sum of a metric over the plan of a result that has been collected."""
+    total, waiting = 0, [result._jdf.queryExecution().executedPlan()]
+    for node in waiting:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        else:
+            waiting.extend(node.children().apply(n) for n in range(node.children().size()))
+            total += node.metrics().apply(name).value() if node.metrics().contains(name) else 0
+    return total
