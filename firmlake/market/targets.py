@@ -8,7 +8,7 @@ from firmlake.operators.companies import keyed, one_row_per_company, with_partne
 from firmlake.operators.profile import DEFAULT_RULE, ProfileRule, summarize_partners
 from firmlake.operators.skew import salted_join
 from firmlake.sources.register import read_silver
-from firmlake.sources.scratch import cut_lineage, scratch_path
+from firmlake.sources.scratch import cut_lineage, materialize, scratch_path
 from firmlake.sources.tables import VersionedTable, new_batch_id
 
 _LEAD = ["cnpj", "razao_social", "capital_social", "qtde_socios", "flag_socio_estrangeiro"]
@@ -97,10 +97,10 @@ def rule_sensitivity(companies: DataFrame, partners: DataFrame) -> DataFrame:
 
 
 def target_company_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Export the lead list, replacing an earlier export, and return it with one row per target."""
-    pages = lead_pages(*read_silver(spark, data_dir))
-    export = VersionedTable(spark, root or scratch_path(spark, "leads"), pages.schema)
-    return whole_leads(export.replace(pages, new_batch_id()))
+    """Export the lead list, one row per target, replacing an earlier one; return it as stored."""
+    leads = whole_leads(materialize(lead_pages(*read_silver(spark, data_dir))))
+    export = VersionedTable(spark, root or scratch_path(spark, "leads"), leads.schema)
+    return export.replace(leads, new_batch_id())
 
 
 def top_targets_by_capital(spark: SparkSession, data_dir: str) -> DataFrame:

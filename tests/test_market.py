@@ -2,6 +2,7 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from firmlake.market.sketches import (
@@ -12,10 +13,15 @@ from firmlake.market.sketches import (
     heavy_values,
     sketch_partners,
 )
-from firmlake.market.targets import lead_pages, top_targets_by_capital, whole_leads
+from firmlake.market.targets import (
+    lead_pages,
+    target_company_export,
+    top_targets_by_capital,
+    whole_leads,
+)
 from tests.support.build import companies, company, partner, partners
 from tests.support.compare import assert_rows, plan_of, rows_of
-from tests.support.registers import read_rows
+from tests.support.registers import read_rows, write_register
 
 
 @pytest.fixture(params=["sample_register", "awkward_register", "empty_register"])
@@ -32,6 +38,15 @@ def test_a_giant_lead_is_paged_and_loses_no_name(spark):
     assert_rows(whole_leads(pages).select("cnpj", "partner_names"), [("1", names), ("2", [])])
 
 
+def test_the_exported_folder_has_one_row_even_for_a_giant_lead(spark, tmp_path):
+    names = [f"NAME {number:05d}" for number in range(25_000)]
+    tables = {"empresas": [company("01")], "socios": [partner("01", name=name) for name in names]}
+    target_company_export(spark, write_register(tmp_path, tables), str(tmp_path / "export"))
+    (folder,) = tmp_path.glob("export/data/*/*")
+    stored = pq.read_table(folder, partitioning=None)
+    assert_rows(stored, [("01", "ACME LTDA", 1000.0, 25_000, False, names)])
+
+
 def test_the_top_ten_are_cut_before_the_shuffle(spark, sample_register):
     assert "10, Partial" in plan_of(top_targets_by_capital(spark, sample_register))
 
