@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.functions.text import tidy_name, without_accents
+from firmlake.functions.text import tidy_name, with_unaccented
 from firmlake.operators.companies import greatest_row, keyed
 from firmlake.operators.profile import DEFAULT_RULE, ProfileRule
-from firmlake.schemas import COMPANY
+from firmlake.schemas import COMPANY, PARTNER_IDENTITY
 from firmlake.sources.register import read_table
 
 
@@ -30,18 +30,19 @@ def deduplicate_companies(companies: DataFrame, rule: ProfileRule = DEFAULT_RULE
 def deduplicate_partners(partners: DataFrame) -> DataFrame:
     """Fold a company's partner rows that differ only in role, case, accents or spacing.
 
-    ``nome_socio`` is the commonest spelling, ties to the least. The aggregates keep one entry per
-    spelling and role and combine on the map side, so any number of copies costs no more than one.
+    ``nome_socio`` is the commonest spelling, ties to the least. Copies of a spelling are counted
+    first, on the map side, so any number of them costs no more than one.
     """
-    name_key = tidy_name(without_accents(F.col("nome_socio")))
+    spellings = keyed(partners).groupBy("cnpj", *PARTNER_IDENTITY).agg(
+        F.count("*").alias("copies"), F.collect_set("codigo_qualificacao_socio").alias("roles")
+    )
     return (
-        keyed(partners)
-        .withColumn("name_key", name_key)
-        .groupBy("cnpj", "documento_socio", "name_key")
+        with_unaccented(spellings, "nome_socio", "plain_name")
+        .groupBy("cnpj", "documento_socio", tidy_name(F.col("plain_name")).alias("name_key"))
         .agg(
-            F.mode("nome_socio", deterministic=True).alias("nome_socio"),
-            F.count("*").alias("copies"),
-            F.size(F.collect_set("codigo_qualificacao_socio")).cast("bigint").alias("role_count"),
+            F.expr("min(struct(-copies, nome_socio)).nome_socio AS nome_socio"),
+            F.expr("sum(copies) AS copies"),
+            F.expr("bigint(size(array_distinct(flatten(collect_set(roles))))) AS role_count"),
         )
     )
 
