@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,16 +20,27 @@ from firmlake.matching import company_names, identity, partner_names
 from firmlake.models import clustering, shell_companies, size_codes
 from firmlake.network import associates, groups, ownership
 from firmlake.operators.profile import DEFAULT_RULE, ProfileRule
-from firmlake.plans import bronze, gold, gold_history, medallion, merges, silver, snapshots
+from firmlake.plans import (
+    bronze,
+    gold,
+    gold_history,
+    medallion,
+    merges,
+    retention,
+    silver,
+    snapshots,
+)
 from firmlake.plans.lake import Lake
 from firmlake.quality import bronze_audit, deduplication, gold_audit, profiling, validation
+from firmlake.schemas import COMPANY_CATEGORY, PARTNER_CATEGORY
 from firmlake.session import build_session
 from firmlake.sources.archives import ENCODINGS, UTF_8
 from firmlake.sources.landing import ledger_states, list_folder
+from firmlake.sources.scratch import scratch_scope
 from firmlake.sources.tables import checked_batch_id, new_batch_id
 
 _JOB_MODULES = (
-    *(bronze, silver, gold, medallion, snapshots, merges, gold_history),
+    *(bronze, silver, gold, medallion, snapshots, merges, gold_history, retention),
     *(bronze_audit, validation, deduplication, profiling, gold_audit),
     *(targets, segments, partners, sketches),
     *(company_history, periods, partner_history, target_history),
@@ -67,8 +79,44 @@ def _refresh(args: argparse.Namespace) -> None:
     """Ingest new archives, then replace and publish Silver and Gold."""
     lake = _lake(args)
     options = medallion.RunOptions(args.strict, args.encoding, args.header, _rule(args))
-    done = medallion.run(lake, list_folder(lake.spark, args.landing), args.batch_id, options)
-    print(f"batch {done.batch_id}: {done.consumed} archives consumed, {done.broken} broken")
+    _report(medallion.run(lake, list_folder(lake.spark, args.landing), args.batch_id, options))
+
+
+def _bronze(args: argparse.Namespace) -> None:
+    """Only ingest new archives."""
+    lake = _lake(args)
+    files = list_folder(lake.spark, args.landing)
+    done = bronze.ingest(lake, files, args.batch_id, strict=args.strict, encoding=args.encoding)
+    _report(done.accepted(lake))
+
+
+def _companies(args: argparse.Namespace) -> None:
+    """Only replace and publish the Silver company table."""
+    medallion.load_silver(_lake(args), COMPANY_CATEGORY, args.batch_id, args.header)
+
+
+def _partners(args: argparse.Namespace) -> None:
+    """Only replace and publish the Silver partner table."""
+    medallion.load_silver(_lake(args), PARTNER_CATEGORY, args.batch_id, args.header)
+
+
+def _gold(args: argparse.Namespace) -> None:
+    """Only replace and publish Gold, from the stored Silver tables."""
+    medallion.load_gold(_lake(args), args.batch_id, _rule(args))
+
+
+def _expired(args: argparse.Namespace) -> None:
+    """List the paths of old Bronze batches and Silver versions, in the order to remove them."""
+    start = datetime.fromisoformat(args.bronze_from)
+    rule = retention.Retention(args.silver_from, start.replace(tzinfo=start.tzinfo or UTC))
+    for decision in retention.plan_retention(_lake(args), rule):
+        if not decision.is_kept:
+            print(*decision.paths, sep="\n")
+
+
+def _report(done: bronze.Ingested) -> None:
+    counts = f"{done.consumed} archives consumed, {done.broken} broken, {done.pending} pending"
+    print(f"batch {done.batch_id}: {counts}")
 
 
 def _rebuild(args: argparse.Namespace) -> None:
@@ -114,7 +162,9 @@ def _run(args: argparse.Namespace) -> None:
         if "root" not in inspect.signature(job).parameters:
             raise FirmlakeError(f"{args.job} keeps no tables of its own; use --output")
         job = partial(job, root=args.root)
-    _deliver(job(build_session(args.master), args.data_dir), args)
+    spark = build_session(args.master)
+    with scratch_scope(spark):
+        _deliver(job(spark, args.data_dir), args)
 
 
 def _lake(args: argparse.Namespace) -> Lake:
@@ -135,19 +185,22 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    lake, landing, build, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    lake, landing, batch, encoding, header, rule, strict, output = (
+        argparse.ArgumentParser(add_help=False) for _ in range(8)
+    )
     lake.add_argument("--root", required=True, help="the lake's folder")
     lake.add_argument("--database", help="catalog database to publish in")
     landing.add_argument("--landing", required=True, help="folder that the archives arrive in")
-    build.add_argument(
+    batch.add_argument(
         "--batch-id", type=checked_batch_id, default=new_batch_id(), help="repeat it to retry a run"
     )
-    build.add_argument("--encoding", choices=ENCODINGS, default=UTF_8)
-    build.add_argument("--header", action=argparse.BooleanOptionalAction, default=True)
-    build.add_argument("--foreign-column", default=DEFAULT_RULE.foreign_column)
-    build.add_argument("--foreign-marker", default=DEFAULT_RULE.foreign_marker)
-    build.add_argument("--size-code", default=DEFAULT_RULE.size_code)
-    build.add_argument("--partner-threshold", type=int, default=DEFAULT_RULE.partner_threshold)
+    encoding.add_argument("--encoding", choices=ENCODINGS, default=UTF_8)
+    header.add_argument("--header", action=argparse.BooleanOptionalAction, default=True)
+    rule.add_argument("--foreign-column", default=DEFAULT_RULE.foreign_column)
+    rule.add_argument("--foreign-marker", default=DEFAULT_RULE.foreign_marker)
+    rule.add_argument("--size-code", default=DEFAULT_RULE.size_code)
+    rule.add_argument("--partner-threshold", type=int, default=DEFAULT_RULE.partner_threshold)
+    strict.add_argument("--strict", action="store_true", help="refuse a partly broken delivery")
     output.add_argument("--output", help="new folder to write the whole result to, as Parquet")
     output.add_argument("--show", type=int, default=50, help="rows to print without --output")
 
@@ -160,11 +213,17 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    refresh = add("refresh", _refresh, landing, lake, build)
-    refresh.add_argument("--strict", action="store_true", help="refuse a partly broken delivery")
-    rebuild = add("rebuild", _rebuild, lake, build)
+    add("refresh", _refresh, landing, lake, batch, encoding, header, rule, strict)
+    add("bronze", _bronze, landing, lake, batch, encoding, strict)
+    add("companies", _companies, lake, batch, header)
+    add("partners", _partners, lake, batch, header)
+    add("gold", _gold, lake, batch, rule)
+    rebuild = add("rebuild", _rebuild, lake, batch, encoding, header, rule)
     rebuild.add_argument("--text-files", help="folder of <category>_*.csv to use instead of Bronze")
     add("roll-back", _roll_back, lake).add_argument("--as-of", required=True)
+    expired = add("expired", _expired, lake)
+    expired.add_argument("--silver-from", required=True, help="earliest batch id to read as of")
+    expired.add_argument("--bronze-from", required=True, help="earliest landing time to keep, in UTC")
     add("discover", _discover, landing, lake, output)
     add("sql", _sql, lake, output).add_argument("statement")
     add("jobs", _jobs)

@@ -2,20 +2,22 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
-from firmlake.errors import BatchConflictError
+from firmlake.errors import BrokenDeliveryError
 from firmlake.functions.times import month_bounds, utc_month
 from firmlake.operators.timeline import periods_of
+from firmlake.plans.deliveries import note_landing
 from firmlake.plans.lake import Lake
 from firmlake.schemas import FILE_IDENTITY, QUARANTINE, layout
 from firmlake.sources.archives import UTF_8, Unpacked, unpack, verify
 from firmlake.sources.landing import delivery_archives, pending_archives
 from firmlake.sources.register import read_table
-from firmlake.sources.scratch import TemporaryFolder, materialize
+from firmlake.sources.scratch import materialize, scratch_scope
 from firmlake.sources.tables import PartitionedTable, checked_batch_id, new_batch_id
 
 log = logging.getLogger(__name__)
@@ -33,12 +35,23 @@ MEMBER_LINES = layout(
 
 @dataclass(frozen=True)
 class Ingested:
-    """What one ingest did. The broken archives are in the quarantine list, under ``batch_id``."""
+    """What one ingest did. The broken archives are in the quarantine list, under ``batch_id``.
+
+    ``pending`` counts the archives that wait for the next batch because this one was closed.
+    """
 
     batch_id: str
     consumed: int
     broken: int
     refused: bool = False
+    pending: int = 0
+
+    def accepted(self, lake: Lake) -> "Ingested":
+        """This outcome, unless a strict ingest refused the delivery."""
+        if self.refused:
+            where = lake.quarantine.path
+            raise BrokenDeliveryError(f"{self.broken} broken archives in {self.batch_id}; see {where}")
+        return self
 
 
 def ingest(
@@ -51,11 +64,14 @@ def ingest(
     replace Silver with a partial register.
 
     Bronze is written before the ledger. A run that stops between the two is retried under the same
-    ``batch_id`` and then replaces its own lines.
+    ``batch_id`` and then replaces its own lines. Once in the ledger a batch is closed: a retry lands
+    nothing more, whatever has arrived since.
     """
-    checked_batch_id(batch_id)
-    with TemporaryFolder(lake.spark, "unpacked") as path:
-        unpacked = unpack(pending_archives(files, lake.ledger.read()), path)
+    pending = pending_archives(files, lake.ledger.read())
+    if checked_batch_id(batch_id) in lake.ledger.partitions():
+        return Ingested(batch_id, 0, 0, pending=pending.count())
+    with scratch_scope(lake.spark):
+        unpacked = unpack(pending)
         if unpacked.broken:
             log.warning("batch %s: %d broken archives quarantined", batch_id, unpacked.broken)
             quarantine(lake, unpacked.reports(), batch_id)
@@ -67,19 +83,18 @@ def ingest(
 
 
 def _land(lake: Lake, unpacked: Unpacked, batch_id: str, encoding: str) -> None:
-    if batch_id in lake.ledger.partitions():
-        raise BatchConflictError(f"batch {batch_id} is closed; new archives need a new batch id")
-    batch = F.lit(batch_id).alias("batch_id")
+    batch, now = F.lit(batch_id).alias("batch_id"), datetime.now(UTC)
     lake.bronze.replace_partitions(
         unpacked.lines(encoding).select(
             F.col("file_path").alias("archive_name"),
             "category",
             batch,
-            F.current_timestamp().alias("ingested_at"),
+            F.lit(now).alias("ingested_at"),
             "line_no",
             "line",
         )
     )
+    note_landing(lake, batch_id, now)
     consumed = unpacked.reports().where("outcome != 'broken'")
     lake.ledger.replace_partitions(consumed.select(*FILE_IDENTITY.names, batch).hint("rebalance"))
 
@@ -100,8 +115,8 @@ def recover_all_members(lake: Lake, files: DataFrame, batch_id: str) -> DataFram
         lake.spark, f"{lake.root}/bronze/members", MEMBER_LINES, ["category", "batch_id"]
     )
     batch = F.lit(checked_batch_id(batch_id))
-    with TemporaryFolder(lake.spark, "unpacked") as path:
-        unpacked = unpack(delivery_archives(files), path, all_members=True)
+    with scratch_scope(lake.spark):
+        unpacked = unpack(delivery_archives(files), all_members=True)
         if unpacked.broken:
             log.warning("batch %s: %d broken archives quarantined", batch_id, unpacked.broken)
             quarantine(lake, unpacked.reports(), batch_id)

@@ -22,6 +22,17 @@ def build_gold(lake: Lake, batch_id: str, rule: ProfileRule = DEFAULT_RULE) -> D
     return lake.gold.replace(profile, batch_id)
 
 
+def replace_silver(lake: Lake, companies: DataFrame, partners: DataFrame, batch_id: str) -> None:
+    """Store both Silver tables at once, and commit them only if both were stored."""
+    new_companies, new_partners = side_by_side(
+        lake.spark,
+        lambda: lake.companies.stage(companies, batch_id),
+        lambda: lake.partners.stage(partners, batch_id),
+    )
+    lake.companies.commit(new_companies)
+    lake.partners.commit(new_partners)
+
+
 def replace_and_publish(
     lake: Lake,
     companies: DataFrame,
@@ -34,13 +45,7 @@ def replace_and_publish(
     A failure raises at once. SQL users then keep the last complete set of tables, and Gold is never
     built from one fresh and one stale input.
     """
-    new_companies, new_partners = side_by_side(
-        lake.spark,
-        lambda: lake.companies.stage(companies, batch_id),
-        lambda: lake.partners.stage(partners, batch_id),
-    )
-    lake.companies.commit(new_companies)
-    lake.partners.commit(new_partners)
+    replace_silver(lake, companies, partners, batch_id)
     build_gold(lake, batch_id, rule)
     lake.publish()
 

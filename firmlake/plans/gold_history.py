@@ -59,7 +59,7 @@ def backfill(silver: SilverHistory, path: str, runs: Sequence[str] | None = None
     """
     table = PartitionedTable(silver.companies.sparkSession, path, GOLD_HISTORY, ["batch_id"])
     chosen = silver.runs if runs is None else Timeline(sorted(set(runs)))
-    table.replace_partitions(silver.gold_of(chosen))
+    table.replace_named_partitions(silver.gold_of(chosen), chosen.batch_ids)
     return table.read()
 
 

@@ -7,6 +7,8 @@ from firmlake.sources.catalog import publish
 from firmlake.sources.scratch import scratch_path
 from firmlake.sources.tables import PartitionedTable, VersionedTable
 
+SILVER_NAMES = {schemas.COMPANY_CATEGORY: "empresa", schemas.PARTNER_CATEGORY: "socio"}
+
 
 class Lake:
     """Bronze with its ledger and quarantine list, both Silver tables, and Gold.

@@ -1,25 +1,28 @@
 """The whole run: new archives to Bronze, both Silver tables, Gold, and the published tables."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from firmlake.errors import BrokenDeliveryError, FirmlakeError, MissingDataError
+from firmlake.errors import FirmlakeError, MissingDataError
 from firmlake.functions.times import month_bounds, utc_month
 from firmlake.operators.profile import DEFAULT_RULE, ProfileRule
 from firmlake.operators.timeline import periods_of
 from firmlake.plans.bronze import Ingested, ingest
-from firmlake.plans.gold import replace_and_publish
-from firmlake.plans.lake import Lake
+from firmlake.plans.deliveries import delivered_lines
+from firmlake.plans.gold import build_gold, replace_and_publish, replace_silver
+from firmlake.plans.lake import SILVER_NAMES, Lake
 from firmlake.plans.silver import newest_batches
-from firmlake.schemas import layout
+from firmlake.schemas import RECORD_LAYOUTS, layout
 from firmlake.sources.archives import DETECT, UTF_8
-from firmlake.sources.delimited import decode, read_csv, record_lines
+from firmlake.sources.delimited import decode, is_record, read_csv, record_lines
 from firmlake.sources.landing import list_folder, newest_text_file
 from firmlake.sources.literals import literal_rows
 from firmlake.sources.register import read_table
+from firmlake.sources.scratch import scratch_scope
 from firmlake.sources.tables import new_batch_id
 
 RUN_LOG = layout(
@@ -59,7 +62,8 @@ def refresh(
 ) -> Ingested:
     """Run everything, from the archives in ``landing_dir`` to the lake under ``root``.
 
-    Safe to repeat: after a failure at any point, call it again with the same ``batch_id``.
+    Safe to repeat: after a failure at any point, call it again with the same ``batch_id``. Archives
+    that arrived after the batch was closed are reported as pending and wait for the next run.
     """
     return run(Lake(spark, root), list_folder(spark, landing_dir), batch_id, options)
 
@@ -72,11 +76,8 @@ def run(
     Only a broken archive is tolerated, and only if the run is not strict; any other failure raises.
     Repeating a finished run after a later one leaves the later tables in place.
     """
-    ingested = ingest(lake, files, batch_id, strict=options.strict, encoding=options.encoding)
-    if ingested.refused:
-        raise BrokenDeliveryError(
-            f"{ingested.broken} broken archives in batch {batch_id}; see {lake.quarantine.path}"
-        )
+    outcome = ingest(lake, files, batch_id, strict=options.strict, encoding=options.encoding)
+    ingested = outcome.accepted(lake)
     finished = [version.batch_id for version in lake.gold.history()]
     is_outdated_repeat = not ingested.consumed and batch_id in finished and batch_id < max(finished)
     if not is_outdated_repeat:
@@ -87,46 +88,68 @@ def run(
 def rebuild(lake: Lake, batch_id: str, options: RunOptions = DEFAULT_OPTIONS) -> None:
     """Replace Silver and Gold from the lake's Bronze and publish them, as the run ``batch_id``.
 
-    A category uses the batch that this run landed, and otherwise its newest one. If a category has
-    none, this raises before anything is written.
+    A category uses the batch that this run landed, and otherwise its newest delivery. If a category
+    has none, this raises before anything is written.
     """
-    bronze = lake.bronze.read()
-    undelivered = [name for name in lake.silver if batch_id not in lake.bronze.partitions(name)]
-    batches = dict.fromkeys(lake.silver, batch_id) | newest_batches(bronze, undelivered)
-    _load_batches(lake, bronze, batches, batch_id, options)
+    with scratch_scope(lake.spark):
+        records = _delivered_records(lake, list(lake.silver), batch_id, options.header)
+        replace_and_publish(lake, *records, batch_id, options.rule)
 
 
-def _load_batches(
-    lake: Lake, bronze: DataFrame, batches: dict[str, str], batch_id: str, options: RunOptions
-) -> None:
-    companies, partners = (
-        decode(record_lines(bronze, category, batches[category], options.header), table.schema)
-        for category, table in lake.silver.items()
-    )
-    replace_and_publish(lake, companies, partners, batch_id, options.rule)
+def load_silver(lake: Lake, category: str, batch_id: str, header: bool = True) -> None:
+    """The Silver stage of one category alone: replace its table from Bronze and publish it."""
+    with scratch_scope(lake.spark):
+        (records,) = _delivered_records(lake, [category], batch_id, header)
+        lake.silver[category].replace(records, batch_id)
+    lake.publish(SILVER_NAMES[category])
+
+
+def load_gold(lake: Lake, batch_id: str, rule: ProfileRule = DEFAULT_RULE) -> None:
+    """The Gold stage alone: replace Gold from the stored Silver tables and publish it."""
+    build_gold(lake, batch_id, rule)
+    lake.publish("gold_empresas")
+
+
+def _delivered_records(
+    lake: Lake, categories: list[str], batch_id: str, header: bool
+) -> list[DataFrame]:
+    lines = {category: delivered_lines(lake, category, batch_id) for category in categories}
+    if missing := [category for category in categories if lines[category] is None]:
+        raise MissingDataError(f"Bronze has no batch of {' or '.join(missing)}")
+    return [decode(lines[name].where(is_record(header)), RECORD_LAYOUTS[name]) for name in lines]
+
+
+def load_text_files(
+    lake: Lake, folder: str, batch_id: str, options: RunOptions = DEFAULT_OPTIONS
+) -> dict[str, str]:
+    """Replace and publish both Silver tables from unpacked ``<category>_*.csv`` files.
+
+    Each category uses its most recently modified file in ``folder``; their names are returned.
+    If a category has none, this raises before anything is written.
+    """
+    names, records = _newest_text_files(lake, folder, options)
+    replace_silver(lake, *records, batch_id)
+    lake.publish(*SILVER_NAMES.values())
+    return names
 
 
 def rebuild_from_text(
     lake: Lake, folder: str, batch_id: str, options: RunOptions = DEFAULT_OPTIONS
 ) -> None:
-    """:func:`rebuild` for deliveries that are already unpacked as ``<category>_*.csv`` files.
+    """:func:`rebuild`, Gold included, from the files that :func:`load_text_files` would take."""
+    _, records = _newest_text_files(lake, folder, options)
+    replace_and_publish(lake, *records, batch_id, options.rule)
 
-    Each category uses its most recently modified file in ``folder``.
-    """
+
+def _newest_text_files(
+    lake: Lake, folder: str, options: RunOptions
+) -> tuple[dict[str, str], list[DataFrame]]:
     if options.encoding == DETECT:
         raise FirmlakeError("the encoding of loose files cannot be detected; name it")
     files = list_folder(lake.spark, folder)
-    companies, partners = (
-        read_csv(
-            lake.spark,
-            f"{folder}/{newest_text_file(files, category)}",
-            table.schema,
-            header=options.header,
-            encoding=options.encoding,
-        )
-        for category, table in lake.silver.items()
-    )
-    replace_and_publish(lake, companies, partners, batch_id, options.rule)
+    names = {category: newest_text_file(files, category) for category in RECORD_LAYOUTS}
+    read = partial(read_csv, lake.spark, header=options.header, encoding=options.encoding)
+    return names, [read(f"{folder}/{names[name]}", RECORD_LAYOUTS[name]) for name in names]
 
 
 def roll_back(lake: Lake, as_of: str) -> None:
@@ -134,7 +157,7 @@ def roll_back(lake: Lake, as_of: str) -> None:
     gold = lake.gold.as_of(as_of)
     if gold is None:
         raise MissingDataError(f"{lake.root} had no complete run by {as_of}")
-    # Gold is committed last, so its run is one that replaced all three tables.
+    # Gold is committed last, so the Silver tables in force at its run are those it was made from.
     for table in lake.served.values():
         table.commit(table.as_of(gold.batch_id))
     lake.publish()
@@ -179,7 +202,11 @@ def medallion_rebuild_from_bronze(
     lake = Lake(spark, root)
     bronze = read_table(spark, data_dir, "bronze_lines")
     batches = newest_batches(bronze, list(lake.silver))
-    _load_batches(lake, bronze, batches, new_batch_id(), DEFAULT_OPTIONS)
+    companies, partners = (
+        decode(record_lines(bronze, category, batches[category]), schema)
+        for category, schema in RECORD_LAYOUTS.items()
+    )
+    replace_and_publish(lake, companies, partners, new_batch_id())
     return lake.gold.read()
 
 

@@ -14,20 +14,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from firmlake.functions.text import LATIN_1, UTF_8, decoded
 from firmlake.schemas import FILE_IDENTITY
 from firmlake.sources import unzip
-from firmlake.sources.scratch import materialize
+from firmlake.sources.scratch import estimated_bytes, materialize
 
 cloudpickle.register_pickle_by_value(unzip)
 
-UTF_8 = "UTF-8"
-LATIN_1 = "ISO-8859-1"
 DETECT = "detect"
 ENCODINGS = (UTF_8, LATIN_1, DETECT)
 
 # A row group is the least that one task can take, and is held in memory while it is read.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 16 * 1024 * 1024}
 _MAX_BROADCAST_NAMES = 100_000
+# Compressed bytes: the most that one task should inflate, and the least that is worth a task.
+_BYTES_PER_TASK = 2**27
+_LEAST_BYTES_PER_TASK = 2**19
 
 _ARCHIVE = [*FILE_IDENTITY.names, "category"]
 _REPORT = ["outcome", "member_name", "member_bytes", "line_count", "ignored_members", "error_text"]
@@ -76,29 +78,39 @@ def verify(archives: DataFrame, *, all_members: bool = False) -> DataFrame:
     return _reports(_unzip(archives, all_members=all_members, with_text=False))
 
 
-def unpack(archives: DataFrame, path: str | None = None, *, all_members: bool = False) -> Unpacked:
-    """Inflate each archive's first file member, or all of them, into the new folder ``path``."""
+def unpack(archives: DataFrame, *, all_members: bool = False) -> Unpacked:
+    """Inflate each archive's first file member, or all of them, into an intermediate table."""
     unzipped = _unzip(archives, all_members=all_members, with_text=True)
-    rows = materialize(unzipped, path, **_SMALL_ROW_GROUPS)
+    rows = materialize(unzipped, **_SMALL_ROW_GROUPS)
     totals = rows.selectExpr("count_if(outcome != 'broken')", "count_if(outcome = 'broken')")
     return Unpacked(rows, *totals.first())
 
 
 def _unzip(archives: DataFrame, **options: bool) -> DataFrame:
     if "file_bytes" in archives.columns:
-        work = archives.select(*_ARCHIVE, "file_bytes")
+        work = _spread(archives.select(*_ARCHIVE, "file_bytes"))
     else:
         work = deal_out(archives.select(*_ARCHIVE, "folder_uri"))
     return work.mapInArrow(partial(unzip.unzip_batches, **options), from_arrow_schema(unzip.OUTPUT))
 
 
+def _spread(archives: DataFrame) -> DataFrame:
+    """Give every core some archives if their table has too few splits for that."""
+    cores, size = archives.sparkSession.sparkContext.defaultParallelism, estimated_bytes(archives)
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    has_few_splits = size < cores * _BYTES_PER_TASK
+    return archives.repartition(tasks, "file_path") if has_few_splits and tasks > 1 else archives
+
+
 def deal_out(listing: DataFrame) -> DataFrame:
-    """One partition per core, with files of like size dealt out in turn.
+    """Enough partitions for the cores and for the bytes, with files of like size dealt out in turn.
 
     A listing is tiny however large its files, so Spark would give all of it to a few tasks, and by
     hash two of the largest archives would often wait for each other.
     """
-    tasks = listing.sparkSession.sparkContext.defaultParallelism
+    files, size = listing.selectExpr("count(*)", "coalesce(sum(file_size), 0)").collect()[0]
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(files, max(cores, size // _BYTES_PER_TASK), size // _LEAST_BYTES_PER_TASK))
     size_class = F.length(F.hex("file_size"))
     turn = F.row_number().over(Window.partitionBy(size_class).orderBy("file_size", "file_path"))
     dealt = listing.withColumn("task", F.pmod(F.hash(size_class), F.lit(tasks)) + turn)
@@ -123,6 +135,5 @@ def _with_encoding(blocks: DataFrame, encoding: str) -> DataFrame:
 
 
 def _decoded_text() -> Column:
-    return F.when(F.col("source_encoding") == LATIN_1, F.decode("text", LATIN_1)).otherwise(
-        F.make_valid_utf8(F.col("text").cast("string"))
-    )
+    text, is_latin_1 = F.col("text"), F.col("source_encoding") == LATIN_1
+    return F.when(is_latin_1, decoded(text, LATIN_1)).otherwise(decoded(text, UTF_8))

@@ -5,6 +5,7 @@ is permissive: a short record is padded with nulls, extra fields are dropped, an
 a number that does not parse becomes null. No record is ever rejected.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,25 +13,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from firmlake.functions.fields import typed
-from firmlake.functions.text import is_blank, without_byte_order_mark
+from firmlake.functions.text import UTF_8, decoded, is_blank, without_byte_order_mark
 from firmlake.schemas import LINEAGE
 from firmlake.sources.scratch import materialize
 
+# The low bits of ``monotonically_increasing_id`` count the rows of a task.
+_ROW_IN_TASK_BITS = 33
+
 _FIELDS_BY_PATTERN = """regexp_extract_all(line || ';', '("[^"]*+"|[^;]*+);', 1)"""
 
 
 def read_csv(
-    spark: SparkSession,
-    paths: str | list[str],
-    schema: StructType,
-    *,
-    header: bool = True,
-    encoding: str = "UTF-8",
+    spark: SparkSession, path: str, schema: StructType, *, header: bool = True, encoding: str = UTF_8
 ) -> DataFrame:
-    """Read loose text files. With ``header`` each file loses its first line, whatever it holds."""
-    as_text = ", ".join(f"{name} STRING" for name in schema.names)
-    fields = spark.read.csv(paths, as_text, sep=";", header=header, encoding=encoding)
-    return fields.select(_typed_columns(schema))
+    """Read one loose text file, in parallel, exactly as its lines would be read from Bronze.
+
+    With ``header`` it loses its first line, even a blank one, which Spark's CSV reader would skip.
+    """
+    literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    opens_task = F.monotonically_increasing_id() % 2**_ROW_IN_TASK_BITS == 0
+    lines = spark.read.text(literal_path).select(
+        decoded(F.col("value").cast("binary"), encoding).alias("line"),
+        (opens_task & (F.col("_metadata.file_block_start") == 0)).alias("is_first"),
+    )
+    return decode(lines.where(is_record(header=False) & ~(F.col("is_first") & header)), schema)
 
 
 def is_record(header: bool = True) -> Column:

@@ -17,6 +17,7 @@ from firmlake.errors import MissingDataError, SchemaMismatchError
 from firmlake.schemas import layout
 from firmlake.sources.filesystem import Folder
 from firmlake.sources.literals import no_rows
+from firmlake.sources.scratch import materialize
 
 
 def new_batch_id(run_time: datetime | None = None) -> str:
@@ -124,6 +125,11 @@ class VersionedTable:
         self.commit(version)
         return self.read(version)
 
+    def stored_paths(self, version: Version) -> list[str]:
+        """All that belongs to a version: first its commit markers, then its data."""
+        own = [name for name in self._markers() if Version(*name.split(".")[1:]) == version]
+        return [*(f"{self._commits.path}/{name}" for name in own), self.location(version)]
+
     def _markers(self) -> list[str]:
         return [name for name in self._commits.names() if name[0].isdigit()]
 
@@ -160,6 +166,16 @@ class PartitionedTable:
         writer = _conform(rows, self.schema).write.partitionBy(self.partition_by)
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
 
+    def replace_named_partitions(self, rows: DataFrame, names: Sequence[str]) -> None:
+        """Replace exactly the named partitions, so that one which gets no row is left empty."""
+        (column,) = self.partition_by
+        rows = materialize(rows.where(F.col(column).isin(*names)))
+        self.replace_partitions(rows)
+        filled = {name for (name,) in rows.select(column).distinct().collect()}
+        for name in set(names).intersection(self.partitions()) - filled:
+            nothing = no_rows(self.spark, self.schema).drop(column)
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{column}={name}")
+
 
 class IncrementalTable:
     """A table that is updated by storing only the rows that changed.

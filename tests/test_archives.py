@@ -70,6 +70,12 @@ def test_the_largest_archives_go_to_different_tasks(spark):
     assert len({task for size, task in placed if size >= 10**10}) == tasks
 
 
+def test_a_large_delivery_gets_tasks_by_its_bytes(spark):
+    listing = table(spark, "file_path STRING, file_size BIGINT", [(str(n), 2**24) for n in range(512)])
+    per_task = deal_out(listing).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert_rows(per_task.select("count"), [(8,)] * 64)
+
+
 def test_ledger_states(spark):
     listing = files(spark, dict.fromkeys(["socios1.zip", "socios2.zip", "socios3.zip"], b"123"))
     then = moment("2025-01-01")

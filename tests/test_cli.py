@@ -20,6 +20,14 @@ def test_a_lake_from_delivery_to_rollback(spark, landing, lake, capsys):
     output_of("roll-back", "--as-of", "1")
     assert "|false" in output_of("sql", "SELECT doc_alvo FROM gold_empresas")
 
+    (landing / "socios.zip").write_bytes(zipped("header\n1;2;EVA;;49"))
+    assert "1 archives consumed" in output_of("bronze", "--landing", str(landing), "--batch-id", "3")
+    for stage in ("companies", "partners", "gold"):
+        output_of(stage, "--batch-id", "3")
+    assert_rows(lake.gold.read(), [("1", 1, False, False)])
+    expired = output_of("expired", "--silver-from", "3", "--bronze-from", "2999-01-01")
+    assert "category=socio/batch_id=1" in expired and "category=empresas" not in expired
+
 
 def test_a_failed_job_gives_a_message_and_an_exit_code(spark, lake, capsys):
     assert main(["rebuild", "--root", lake.root]) == 1

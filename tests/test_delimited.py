@@ -11,6 +11,7 @@ from firmlake.quality.bronze_audit import damaged_lines
 from firmlake.schemas import COMPANY, COMPANY_EXACT_CAPITAL, LINEAGE, PARTNER
 from firmlake.sources.delimited import decode, decode_with_damage, is_record, read_csv
 from firmlake.sources.register import read_table
+from tests.support import build
 from tests.support.brute_force import as_integer
 from tests.support.build import table
 from tests.support.compare import assert_rows, largest_generated_method, plan_of
@@ -34,14 +35,23 @@ def numbered(spark, lines):
 def test_files_and_lines_read_alike(spark, tmp_path):
     lines = ["1;A FIRST LINE THAT HOLDS DATA;1;1;1;03", "", *RECORDS, "   "]
     (tmp_path / "companies.csv").write_text("\n".join(lines))
-    assert_rows(read_csv(spark, str(tmp_path), COMPANY), RECORDS.values())
+    assert_rows(read_csv(spark, str(tmp_path / "companies.csv"), COMPANY), RECORDS.values())
     assert_rows(decode(numbered(spark, lines).where(is_record()), COMPANY), RECORDS.values())
 
 
+def test_only_the_very_first_line_of_a_file_in_many_splits_is_dropped(spark, tmp_path):
+    line_ends = ["\n", "\r\n", "\r"]
+    path = tmp_path / "socio_[1]*.csv"
+    path.write_text("\n" + "".join(f"{n};2;ANA{line_ends[n % 3]}" for n in range(400)), newline="")
+    small_splits = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"}
+    with build.settings(spark, small_splits):
+        assert_rows(read_csv(spark, str(path), PARTNER).select("cnpj"), [(str(n),) for n in range(400)])
+
+
 @pytest.mark.parametrize(("encoding", "name"), [("UTF-8", "A��O"), ("ISO-8859-1", "AÇÃO")])
 def test_loose_files_take_an_encoding_and_may_lack_a_header(spark, tmp_path, encoding, name):
     (tmp_path / "partners.csv").write_bytes("1;2;AÇÃO;;49".encode("iso-8859-1"))
-    rows = read_csv(spark, str(tmp_path), PARTNER, header=False, encoding=encoding)
+    rows = read_csv(spark, str(tmp_path / "partners.csv"), PARTNER, header=False, encoding=encoding)
     assert_rows(rows, [("1", 2, name, None, "49")])
 
 

@@ -6,12 +6,16 @@ from unittest import mock
 
 import pytest
 
-from firmlake.errors import BatchConflictError, BrokenDeliveryError, MissingDataError
+from firmlake.errors import BrokenDeliveryError, MissingDataError
 from firmlake.functions.times import month_bounds
-from firmlake.plans.bronze import Ingested, bronze_ingest_strict, bronze_land
+from firmlake.operators.profile import ProfileRule
+from firmlake.plans.bronze import Ingested, bronze_ingest_strict, bronze_land, ingest
+from firmlake.plans.deliveries import landing_times
 from firmlake.plans.lake import Lake
 from firmlake.plans.medallion import (
     RunOptions,
+    load_gold,
+    load_silver,
     medallion_monthly_runs,
     rebuild,
     rebuild_from_text,
@@ -69,8 +73,8 @@ def test_running_again_lands_nothing_and_serves_the_same(spark, refresh_as, lake
 def test_a_newer_batch_replaces_its_category_and_can_be_undone(spark, refresh_as, landing, lake):
     refresh_as(JUNE)
     (landing / "Socios0.zip").write_bytes(partner_archive("2;2;Z;;49", "2;2;W;;49"))
-    with pytest.raises(BatchConflictError):
-        refresh_as(JUNE)
+    assert refresh_as(JUNE) == Ingested(JUNE, consumed=0, broken=0, pending=1)
+    assert_rows(spark.table("gold_empresas"), JUNE_GOLD)
     assert refresh_as(JULY).consumed == 1
     assert_rows(spark.table("gold_empresas"), [("2", 2, False, True)])
     refresh_as(JUNE)
@@ -138,6 +142,35 @@ def test_a_retry_after_a_crash_loses_and_doubles_nothing(
     assert_rows(lake.stored_counts(), expected.items())
 
 
+def test_a_retry_finishes_although_a_new_file_has_arrived(spark, refresh_as, landing, lake):
+    crash = mock.patch.object(lake.partners, "commit", side_effect=ConnectionError)
+    with crash, pytest.raises(ConnectionError):
+        run(lake, list_folder(spark, str(landing)), JUNE)
+    (landing / "Socios9.zip").write_bytes(partner_archive("9;2;LATE;;49"))
+    assert refresh_as(JUNE).pending == 1
+    assert_rows(spark.table("gold_empresas"), JUNE_GOLD)
+
+
+def test_each_stage_runs_alone_and_writes_only_its_own_table(spark, refresh_as, landing, lake):
+    def versions():
+        return [len(table.history()) for table in lake.served.values()]
+
+    with pytest.raises(MissingDataError):
+        load_silver(lake, "socio", JUNE)
+    ingest(lake, list_folder(spark, str(landing)), JUNE)
+    load_silver(lake, "socio", JUNE)
+    assert versions() == [0, 1, 0] and spark.table("socio").count() == 3
+    with pytest.raises(MissingDataError):
+        load_gold(lake, JUNE)
+    load_silver(lake, "empresas", JULY)
+    load_gold(lake, JULY)
+    assert_rows(spark.table("gold_empresas"), JUNE_GOLD)
+    load_gold(lake, JULY, ProfileRule(size_code="05"))
+    assert versions() == [1, 1, 2] and spark.table("gold_empresas").where("doc_alvo").isEmpty()
+    with mock.patch.object(lake.bronze, "read", side_effect=AssertionError("Bronze was scanned")):
+        assert list(landing_times(lake, "socio")) == [JUNE]
+
+
 def test_a_failed_silver_load_changes_no_table(spark, refresh_as, lake):
     refresh_as(JUNE)
     crash = mock.patch.object(lake.partners, "stage", side_effect=ConnectionError)

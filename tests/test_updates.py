@@ -56,6 +56,13 @@ def test_a_repeated_backfill_replaces_only_its_own_run(tmp_path, silver):
     assert_rows(backfill(corrected, str(tmp_path), [run]), expected)
 
 
+def test_a_backfilled_run_that_became_empty_has_no_rows(tmp_path, silver):
+    whole, run = rows_of(backfill(silver, str(tmp_path))), silver.runs.batch_ids[2]
+    emptied = SilverHistory(silver.companies, silver.partners.limit(0))
+    assert any(row[0] == run for row in whole)
+    assert_rows(backfill(emptied, str(tmp_path), [run]), [row for row in whole if row[0] != run])
+
+
 def test_incremental_gold_equals_a_rebuild_at_every_run(spark, tmp_path, silver):
     gold = IncrementalGold(spark, str(tmp_path))
     for run in silver.runs.batch_ids:
