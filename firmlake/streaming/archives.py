@@ -9,7 +9,7 @@ from firmlake.functions.times import utc_day
 from firmlake.plans.bronze import ingest
 from firmlake.plans.lake import Lake
 from firmlake.schemas import FILE_IDENTITY, layout
-from firmlake.sources.landing import delivery_archives
+from firmlake.sources.landing import delivery_archives, list_folder
 from firmlake.sources.tables import IncrementalTable
 from firmlake.streaming.job import StreamJob, increment_name
 
@@ -28,8 +28,8 @@ _SLOTS = layout(
 class ArchiveIngest(StreamJob):
     """Lands each increment of files as a Bronze batch of its own, named ``<series>_<number>``.
 
-    It is the batch ingest, so the same ledger and quarantine list apply. A batch then holds only
-    part of a delivery: follow it with the streaming or merging jobs, not with a whole-table load.
+    It is the batch ingest, so the same ledger and quarantine list apply. A whole-table load takes
+    all batches of a series as one delivery, so start a new series for each delivery.
     """
 
     def __init__(self, lake: Lake, series: str):
@@ -41,7 +41,15 @@ class ArchiveIngest(StreamJob):
         return arrivals.writeStream.foreachBatch(self.apply)
 
     def apply(self, files: DataFrame, epoch: int) -> None:
-        ingest(self.lake, files, f"{self.series}_{increment_name(epoch)}")
+        batch_id = f"{self.series}_{increment_name(epoch)}"
+        if "watched_folder" not in files.columns:
+            ingest(self.lake, files, batch_id)
+            return
+        # A broken file is tried again once it has changed, and not at every trigger.
+        broken = self.lake.quarantine.read().where(F.col("batch_id") != batch_id)
+        for (folder,) in files.take(1):
+            listed = list_folder(self.spark, folder)
+            ingest(self.lake, listed.join(broken, FILE_IDENTITY.names, "left_anti"), batch_id)
 
     def read(self) -> DataFrame:
         """Archives consumed and broken, and lines in Bronze, per category and UTC day."""

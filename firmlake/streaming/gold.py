@@ -1,34 +1,37 @@
 """Gold kept current from a stream of partners, and alerts on new partners at target companies."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StringType
 
-from firmlake.operators.companies import company_facts
-from firmlake.operators.profile import DEFAULT_RULE, ProfileRule, flag_targets, summarize_partners
-from firmlake.operators.skew import HotKeys, salted_join
+from firmlake.operators.companies import company_facts, keyed
+from firmlake.operators.multiset import repeat_rows
+from firmlake.operators.profile import DEFAULT_RULE, ProfileRule, summarize_partners
+from firmlake.operators.skew import salted_join
 from firmlake.schemas import GOLD, PARTNER, PARTNER_CATEGORY, layout
 from firmlake.sources.delimited import decode, record_lines
-from firmlake.sources.scratch import TemporaryFolder, materialize
-from firmlake.sources.tables import IncrementalTable, PartitionedTable
+from firmlake.sources.scratch import intermediate_path, materialize, scratch_scope
+from firmlake.sources.tables import IncrementalTable
 from firmlake.streaming.job import StreamJob, increment_name
+from firmlake.streaming.lookup import BucketedTable, Touched
 
-ALERTS = layout(
-    cnpj=StringType(),
-    documento_socio=StringType(),
-    known_partner_rows=LongType(),
-    increment=StringType(),
-)
+ALERTS = layout(cnpj=StringType(), documento_socio=StringType(), known_partner_rows=LongType())
 
 _PARTNERSHIP = ["cnpj", "documento_socio"]
+_ROCKS_DB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class GoldProfile(StreamJob):
     """Keeps Gold equal to the batch profile of the static ``companies`` and all partners so far.
 
-    Spark's state store holds one count and flag per company, and each increment stores new Gold
-    rows only for the companies it touches. For a large register, choose the RocksDB state store.
+    RocksDB holds one count and flag per company, outside the executors' heap. An increment looks up
+    the size codes of the companies that it touches, and stores new Gold rows only for them.
     """
 
     def __init__(
@@ -39,7 +42,8 @@ class GoldProfile(StreamJob):
         state_partitions: int | None = None,
     ):
         super().__init__(companies.sparkSession, root, state_partitions)
-        self._companies = companies
+        sizes = keyed(companies).groupBy("cnpj", rule.has_target_size().alias("has_target_size"))
+        self._sizes = BucketedTable(sizes.count(), companies)
         self._rule = rule
         self._table = IncrementalTable(self.spark, f"{root}/gold", GOLD, _latest_profiles)
 
@@ -47,18 +51,31 @@ class GoldProfile(StreamJob):
         summaries = summarize_partners(arrivals, self._rule)
         return summaries.writeStream.outputMode("update").foreachBatch(self.apply)
 
-    def apply(self, touched: DataFrame, epoch: int) -> None:
-        # Stored first, because the session of a stateful query has adaptive execution turned off.
-        with TemporaryFolder(self.spark, "touched") as path:
-            touched.write.parquet(path)
-            summaries = self.spark.read.schema(touched.schema).parquet(path)
-            rows = flag_targets(summaries, self._companies, self._rule)
-            self._table.apply(rows, increment_name(epoch))
+    def session_settings(self) -> dict[str, str]:
+        return super().session_settings() | _ROCKS_DB
+
+    def apply(self, summaries: DataFrame, epoch: int) -> None:
+        with scratch_scope(self.spark):
+            self._table.apply(self.profiles(_stored(summaries, self.spark)), increment_name(epoch))
+
+    def profiles(self, summaries: DataFrame) -> DataFrame:
+        """The Gold rows for some partner summaries."""
+        sized = summaries.join(self._sizes.rows_of(Touched.by(summaries)), "cnpj", "left")
+        is_target = F.col("has_target_size").eqNullSafe(True) & self._rule.has_enough_partners()
+        counted = sized.withColumn("doc_alvo", is_target).fillna({"count": 1})
+        return repeat_rows(counted.select(*GOLD.names, "count"), "count")
 
     def read(self) -> DataFrame:
         return self._table.read()
 
 
+def _stored(increment: DataFrame, spark: SparkSession) -> DataFrame:
+    """An increment in the job's own session; that of a stateful query has adaptive execution off."""
+    path = intermediate_path(spark)
+    increment.write.parquet(path)
+    return spark.read.schema(increment.schema).parquet(path)
+
+
 def _latest_profiles(rows: DataFrame) -> DataFrame:
     """All rows of each company's last increment. The struct lets the null key match itself."""
     rows = rows.selectExpr("*", "struct(cnpj) AS company", "bigint(increment) AS epoch")
@@ -76,13 +93,13 @@ class NewPartnerships(StreamJob):
         self, root: str, companies: DataFrame, partners: DataFrame, rule: ProfileRule = DEFAULT_RULE
     ):
         super().__init__(companies.sparkSession, root)
-        self._alerts = PartitionedTable(self.spark, f"{root}/alerts", ALERTS, ["increment"])
+        self._alerts = IncrementalTable(self.spark, f"{root}/alerts", ALERTS, lambda rows: rows)
         # Silver is reduced once to what the increments need, instead of once per increment.
-        targets = company_facts(companies, partners, rule).where("is_target")
-        self._targets = materialize(targets.selectExpr("cnpj", "qtde_socios AS known_partner_rows"))
-        self._giants = HotKeys.find(partners, "cnpj")
-        known = self._giants.join(partners.select(_PARTNERSHIP), self._targets, "left_semi")
-        self._known = materialize(known.distinct())
+        facts = company_facts(companies, partners, rule).where("is_target")
+        targets = materialize(facts.selectExpr("cnpj", "qtde_socios AS known_partner_rows"))
+        known = salted_join(partners.select(_PARTNERSHIP), targets, "cnpj", "left_semi")
+        self._targets = BucketedTable(targets, targets)
+        self._known = BucketedTable(known.distinct(), partners)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         records = decode(record_lines(arrivals, PARTNER_CATEGORY), PARTNER)
@@ -90,10 +107,17 @@ class NewPartnerships(StreamJob):
 
     def apply(self, partnerships: DataFrame, epoch: int) -> None:
         increment = increment_name(epoch)
-        raised = self._alerts.read().where(F.col("increment") < increment).select(_PARTNERSHIP)
-        at_targets = self._giants.join(partnerships.distinct(), self._targets)
-        alerts = at_targets.join(self._known.unionByName(raised), _PARTNERSHIP, "left_anti")
-        self._alerts.replace_partitions(alerts.withColumn("increment", F.lit(increment)))
+        with scratch_scope(self.spark):
+            seen = _stored(partnerships.distinct(), self.spark)
+            self._alerts.apply(self.alerts_for(seen, increment), increment)
+
+    def alerts_for(self, seen: DataFrame, increment: str) -> DataFrame:
+        """The distinct partnerships that are new at a target, as of an increment."""
+        touched = Touched.by(seen)
+        raised = self._alerts.unmerged().where(F.col("increment") < increment).select(_PARTNERSHIP)
+        familiar = self._known.rows_of(touched).union(touched.among(raised))
+        at_targets = salted_join(seen, self._targets.rows_of(touched), "cnpj")
+        return at_targets.join(familiar, _PARTNERSHIP, "left_anti")
 
     def read(self) -> DataFrame:
-        return self._alerts.read().drop("increment")
+        return self._alerts.read()

@@ -1,49 +1,36 @@
 """What all streaming jobs share: their sources, and how they are started."""
 
+import uuid
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from firmlake.sources.landing import arrow_uri
-
 # By default Spark ignores a file that is a week older than the newest it has seen.
 _ANY_AGE = "36500d"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def _file_stream(spark: SparkSession, files_per_increment: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
-    if files_per_increment:
-        reader = reader.option("maxFilesPerTrigger", files_per_increment)
-    return reader
-
-
 def watch_table(
     spark: SparkSession, folder: str, schema: StructType, files_per_increment: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that appear in or below ``folder``, however late."""
-    return _file_stream(spark, files_per_increment).schema(schema).parquet(folder)
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    if files_per_increment:
+        reader = reader.option("maxFilesPerTrigger", files_per_increment)
+    return reader.schema(schema).parquet(folder)
 
 
-def watch_landing(
-    spark: SparkSession, folder: str, files_per_increment: int | None = None
-) -> DataFrame:
-    """The listing of the files that are moved into a landing folder, however late. Opens none.
+def watch_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """One ``watched_folder`` row per trigger, on which ``ArchiveIngest`` lists the folder anew.
 
-    Spark's file source passes over empty files and names that start with '_' or '.', and sees each
-    name only once. Where that matters, stream a table of upload notices with :func:`watch_table`.
+    Spark's file source would pass over empty files and names that start with '_' or '.', and would
+    never see an upload that repairs a file of the same name.
     """
-    columns = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-    files = _file_stream(spark, files_per_increment).load(folder, "binaryFile", columns)
-    return files.select(
-        F.substring_index("path", "/", -1).alias("file_path"),
-        F.col("length").alias("file_size"),
-        F.col("modificationTime").alias("modified_at"),
-        F.lit(arrow_uri(folder)).alias("folder_uri"),
-    )
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return ticks.select(F.lit(folder).alias("watched_folder"))
 
 
 def increment_name(epoch: int) -> str:
@@ -82,12 +69,26 @@ class StreamJob(ABC):
         """Work through everything that has arrived since the last run, then stop."""
         self._start(arrivals, availableNow=True).awaitTermination()
 
+    def session_settings(self) -> dict[str, str]:
+        """What this query needs to differ from the caller's session."""
+        return {_SHUFFLE_PARTITIONS: str(self.state_partitions)} if self.state_partitions else {}
+
     def _start(self, arrivals: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        if settings := self.session_settings():
+            arrivals = _in_new_session(arrivals, settings)
         writer = self.writer(arrivals).option("checkpointLocation", f"{self.root}/progress")
-        # A query copies the session's settings when it starts, and has no option for this.
-        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or usual)
-        try:
-            return writer.trigger(**trigger).start()
-        finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+        return writer.trigger(**trigger).start()
+
+
+def _in_new_session(stream: DataFrame, settings: dict[str, str]) -> DataFrame:
+    """A query takes its session's settings, so it gets a session that no other job shares."""
+    spark, view = stream.sparkSession, f"firmlake_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    changed = dict(spark.conf.getAll.items() - own.conf.getAll.items())
+    for name, value in (changed | settings).items():
+        own.conf.set(name, value)
+    stream.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

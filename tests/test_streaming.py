@@ -7,9 +7,13 @@ from pathlib import Path
 import pytest
 
 from firmlake import schemas
+from firmlake.operators.profile import summarize_partners
+from firmlake.plans.medallion import refresh
+from firmlake.sources.scratch import materialize
 from firmlake.streaming.archives import ArchiveIngest, DeliverySessions
 from firmlake.streaming.gold import GoldProfile, NewPartnerships
 from firmlake.streaming.job import watch_landing, watch_table
+from firmlake.streaming.lookup import BucketedTable, Touched
 from firmlake.streaming.silver import CompanyUpsert, PartnerDecode
 from tests.support.brute_force import gold_of
 from tests.support.build import (
@@ -23,7 +27,7 @@ from tests.support.build import (
     table,
     zipped,
 )
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, metric_total
 from tests.support.registers import awkward_tables
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -70,6 +74,28 @@ def test_a_landing_folder_can_be_watched(spark, lake, landing):
     assert_rows(job.read(), [("socio", day, 1, 0, 2) for day in ("2020-01-01", "2025-06-02")])
 
 
+def test_a_watched_folder_quarantines_an_empty_archive_and_takes_its_repair(spark, lake, landing):
+    job = ArchiveIngest(lake, "live")
+    (landing / "_socios.zip").touch()
+    for _ in range(2):
+        job.catch_up(watch_landing(spark, str(landing)))
+    assert_rows(lake.quarantine.read().select("file_path", "file_size"), [("_socios.zip", 0)])
+    (landing / "_socios.zip").write_bytes(zipped("a\nb"))
+    job.catch_up(watch_landing(spark, str(landing)))
+    assert lake.bronze.read().count() == 2
+
+
+def test_a_run_after_a_streamed_ingest_serves_the_whole_delivery(spark, feed, lake, landing):
+    def part(name, *records, at="2025-06-01"):
+        return file_row(name, zipped("\n".join(["header", *records])), at)
+
+    first = [part("empresas.zip", "1;A"), part("socios1.zip", "1;2;A"), part("socios2.zip", "1;2;X")]
+    second = [part("socios3.zip", "1;2;C"), part("socios2.zip", "1;2;B", at="2025-06-02")]
+    feed(ArchiveIngest(lake, "june"), schemas.LANDING_FILES, first, second)
+    refresh(spark, str(landing), lake.root, "20250701_000000")
+    assert_rows(spark.table("socio").select("nome_socio"), ["A", "B", "C"])
+
+
 def test_a_late_file_joins_two_sessions(spark, feed, tmp_path):
     def at(time):
         return moment(f"2025-06-02 {time}")
@@ -144,6 +170,36 @@ def test_a_new_partner_of_a_target_raises_one_alert(spark, feed, tmp_path):
     assert_rows(alerts, [("1", "NEW", 2), ("1", "NEWER", 2)])
 
 
+def test_a_small_increment_shuffles_no_static_table(spark, tmp_path):
+    keys = [str(n) for n in range(3_000)]
+    register = companies(spark, map(company, keys))
+    seats = partners(spark, [partner(key, document=document) for key in keys for document in "AB"])
+    arrived = partners(spark, [partner("7", document="NEW")] * 2)
+
+    gold = GoldProfile(str(tmp_path / "gold"), register)
+    profiles = gold.profiles(materialize(summarize_partners(arrived)))
+    watcher = NewPartnerships(str(tmp_path / "alerts"), register, seats)
+    alerts = watcher.alerts_for(arrived.select("cnpj", "documento_socio").limit(1), "0")
+    for result, expected in [(profiles, ("7", 2, False, True)), (alerts, ("7", "NEW", 2))]:
+        assert result.collect() == [expected]
+        assert 0 < metric_total(result, "shuffleRecordsWritten") < 20
+
+
+def test_a_lookup_reads_only_the_buckets_that_are_touched(spark):
+    register = companies(spark, [company(str(n)) for n in range(300)])
+    found = BucketedTable(register, register, 4_000).rows_of(Touched.by(register.where("cnpj = '7'")))
+    assert found.collect() == [company("7")]
+    assert metric_total(found, "numFiles") == 1 < len(found.inputFiles())
+
+
+def test_a_job_leaves_the_settings_of_its_session_alone(spark, feed, tmp_path, monkeypatch):
+    with monkeypatch.context() as patches:
+        patches.setattr(spark.conf, "set", None)
+        job = DeliverySessions(spark, str(tmp_path / "job"))
+        feed(job, schemas.FILE_IDENTITY, [("socios.zip", 1, moment("2025-06-02"))])
+    assert len(list(Path(job.root).glob("progress/state/0/[0-9]*"))) == job.state_partitions
+
+
 def test_a_job_can_keep_running(spark, tmp_path):
     inbox = str(tmp_path / "inbox")
     table(spark, schemas.COMPANY_VERSIONS, [(*company("1"), "1")]).write.parquet(inbox)
