@@ -1,23 +1,31 @@
-"""Different companies with nearly the same legal name: sister firms, doubles and look-alikes."""
+"""Different companies with nearly the same legal name: sister firms, doubles and look-alikes.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+With each name's trigrams ordered from rare to common, two similar names must agree early in both
+lists. So names meet only on their rarest trigrams, and common trade words such as 'LTDA' never pair
+them up. The filter loses no pair (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near
+duplicate detection", 2008).
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.functions.minhash import Banding
 from firmlake.functions.text import tidy_name, trigrams
 from firmlake.operators.companies import keyed
-from firmlake.operators.pairs import pairs_sharing_a_key
+from firmlake.operators.pairs import pairs_sharing_a_key, tiled_join
+from firmlake.operators.skew import salted_join
 from firmlake.sources.register import read_table
 from firmlake.sources.scratch import materialize
 
+# There are too few trigrams for even a rare one to be selective among millions of names, so names
+# of usual size meet on pairs of them. Very short names have no pair, and long ones too many.
+_PAIRED_SIZES = (2, 96)
+_ROUNDING = 1e-9
 
-def similar_names(companies: DataFrame, threshold: float = 0.8, recall: float = 0.995) -> DataFrame:
-    """Company pairs whose whole names share at least ``threshold`` of their trigrams.
 
-    Equal names are folded first and always reported. Among distinct names MinHash proposes the
-    candidates, missing a pair at the threshold with probability ``1 - recall`` and closer pairs far
-    more rarely. Every ``similarity`` is then computed from the trigrams themselves.
-    """
+def similar_names(companies: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """All company pairs whose whole names share at least ``threshold`` of their trigrams."""
+    if not 0.5 < threshold <= 1:
+        raise ValueError("threshold must be above 0.5 and at most 1")
     named = materialize(
         keyed(companies)
         .groupBy("cnpj")
@@ -27,54 +35,93 @@ def similar_names(companies: DataFrame, threshold: float = 0.8, recall: float =
     names = materialize(
         named.groupBy("name").count().withColumn("name_id", F.monotonically_increasing_id())
     )
-    candidates = _candidates(names, Banding.for_texts(names.count(), threshold, recall))
-    alike = (
-        _verified(candidates, names, threshold)
-        .join(named.toDF("a", "name_a"), "name_a")
-        .join(named.toDF("b", "name_b"), "name_b")
-        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "similarity")
-    )
-    namesakes = named.join(names.where("count > 1"), "name")
-    equal = pairs_sharing_a_key(
-        namesakes.selectExpr("name_id AS key", "count AS key_size", "cnpj AS item")
-    )
-    pairs = alike.unionByName(equal.withColumn("similarity", F.lit(1.0)))
-    return pairs.toDF("cnpj_a", "cnpj_b", "similarity")
+    bearers = materialize(named.join(names, "name").select("name_id", "count", "cnpj"))
+    ranked = materialize(_rare_grams_first(names))
+    alike = materialize(_verified(materialize(_candidates(ranked, threshold)), ranked, threshold))
 
+    namesakes = bearers.where("count > 1").toDF("key", "key_size", "item")
+    equal = pairs_sharing_a_key(namesakes).withColumn("similarity", F.lit(1.0))
+    return _company_pairs(alike, bearers).union(equal).toDF("cnpj_a", "cnpj_b", "similarity")
 
-def _candidates(names: DataFrame, banding: Banding) -> DataFrame:
-    """The distinct pairs of name ids that share a band key."""
-    buckets = names.select("name_id", F.explode_outer(banding.keys("name"))).toDF("item", "key")
-    # Equal names are folded already, so no key is hot; nearly all have one name and end here.
-    sized = buckets.withColumn("key_size", F.count("*").over(Window.partitionBy("key")))
-    return materialize(pairs_sharing_a_key(materialize(sized.where("key_size > 1"))).distinct())
 
+def _rare_grams_first(names: DataFrame) -> DataFrame:
+    """``name_id``, its companies' ``count``, and its ``grams`` by their frequency in all names."""
+    grams = materialize(
+        names.select("name_id", "count", F.explode_outer(trigrams(F.col("name"))).alias("gram"))
+    )
+    frequencies = materialize(grams.groupBy("gram").agg(F.count("*").alias("frequency")))
+    in_order = F.expr("sort_array(collect_list(struct(frequency, gram))).gram AS grams")
+    return salted_join(grams, frequencies, "gram").groupBy("name_id", "count").agg(in_order)
 
-def _verified(candidates: DataFrame, names: DataFrame, threshold: float) -> DataFrame:
-    """``name_a``, ``name_b`` and ``similarity`` of the candidates that reach the threshold.
 
-    Trigrams are listed once per name, not per pair, and as 64-bit numbers, which intersect faster.
+def _signatures(ranked: DataFrame, share: float, least_size: str) -> DataFrame:
+    """The keys of names that have ``share`` of their grams in common with another name.
+
+    The smaller of the two has from ``least_size`` to ``size`` grams, and decides whether a key is
+    one gram or two. ``reach`` is the most that they can share if the key is the first they do.
     """
-    involved = candidates.selectExpr("explode(array(a, b)) AS name_id").distinct()
-    numbers = F.transform(trigrams(F.col("name")), lambda gram: F.xxhash64(gram))
-    grams = materialize(
-        names.join(involved, "name_id").select("name_id", "name", numbers.alias("grams"))
+    low, high = _PAIRED_SIZES
+    sized = ranked.selectExpr("name_id", "grams", "size(grams) AS size").selectExpr(
+        "*", f"size - int(ceil({share}D * size - {_ROUNDING})) AS spare"
+    )
+    singles = sized.where(f"size > {high} OR {least_size} < {low}").selectExpr(
+        "name_id", "size", "posexplode(slice(grams, 1, spare + 1)) AS (at, gram)"
+    )
+    paired = (
+        sized.where(f"size >= {low} AND {least_size} <= {high}")
+        .selectExpr("*", "posexplode(slice(grams, 2, spare + 1)) AS (at, gram)")
+        .selectExpr("name_id", "size", "at", "gram", "explode(slice(grams, 1, at + 1)) AS rarer")
+    )
+    return paired.unionByName(singles, allowMissingColumns=True).selectExpr(
+        "xxhash64(rarer, gram) AS key", "struct(size, name_id, size - at AS reach) AS name"
     )
+
+
+def _candidates(ranked: DataFrame, threshold: float) -> DataFrame:
+    """The distinct pairs of name ids ``a`` and ``b`` that no filter can rule out."""
+    smaller = _signatures(ranked, 2 * threshold / (1 + threshold), "size").toDF("key", "a")
+    larger = materialize(_signatures(ranked, threshold, f"floor({threshold}D * size)"))
+    shared = materialize(larger.groupBy("key").agg(F.expr("count(*) AS key_size")).where("key_size > 1"))
+    needed = f"{threshold / (1 + threshold)}D * (a.size + b.size) - {_ROUNDING}"
+    return (
+        tiled_join(smaller.join(shared, "key"), larger.toDF("key", "b").join(shared, "key"), "a")
+        .where(f"a < b AND a.name_id != b.name_id AND least(a.reach, b.reach) >= {needed}")
+        .selectExpr("a.name_id AS a", "b.name_id AS b")
+        .distinct()
+    )
+
+
+def _verified(candidates: DataFrame, ranked: DataFrame, threshold: float) -> DataFrame:
+    """The candidates that reach the threshold: ``similarity``, and the ``common`` and ``rare`` name."""
+    a, b = (f"struct(count_{side} AS count, {side} AS name_id)" for side in "ab")
     return (
-        candidates.join(grams.toDF("a", "name_a", "grams_a"), "a")
-        .join(grams.toDF("b", "name_b", "grams_b"), "b")
+        candidates.join(ranked.toDF("a", "count_a", "grams_a"), "a")
+        .join(ranked.toDF("b", "count_b", "grams_b"), "b")
         .selectExpr(
-            "name_a",
-            "name_b",
+            f"greatest({a}, {b}) AS common",
+            f"least({a}, {b}) AS rare",
             "size(grams_a) + size(grams_b) AS total",
             # Spark pushes no filter through a generator, so each pair is intersected only once.
             "explode(array(size(array_intersect(grams_a, grams_b)))) AS shared",
         )
-        .selectExpr("name_a", "name_b", "shared / (total - shared) AS similarity")
+        .selectExpr("common", "rare", "shared / (total - shared) AS similarity")
         .where(F.col("similarity") >= threshold)
     )
 
 
+def _company_pairs(alike: DataFrame, bearers: DataFrame) -> DataFrame:
+    """Each company with one name of a pair beside each with the other."""
+
+    def companies_of(name: str) -> DataFrame:
+        pairs = alike.selectExpr(
+            "struct(common, rare) AS key", "common.count AS key_size", f"{name}.name_id", "similarity"
+        )
+        return pairs.join(bearers.selectExpr("name_id", f"cnpj AS {name}"), "name_id").drop("name_id")
+
+    joined = tiled_join(companies_of("common"), companies_of("rare").drop("similarity"), "common")
+    return joined.selectExpr("least(common, rare)", "greatest(common, rare)", "similarity")
+
+
 def similar_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of companies whose names have a trigram similarity of at least 0.8."""
     return similar_names(read_table(spark, data_dir, "empresas"))

@@ -1,91 +1,104 @@
 """One lasting id per real partner, across companies and loads.
 
 A masked document alone is no identity, since strangers share its six digits, and a name alone is
-none either. Each way a partner was written is first reduced to a *form*: the digits that identify
-them, and the name without case, accents, punctuation or extra spaces. A company is its id, whatever
-the name. Forms are then linked where
-
-* the document is the same and the names are at most two edits apart;
-* the document is the same and one name is what a wrong decoding makes of the other;
-* there is no usable document, and names that near occur in the same company;
-* one has no usable document, and its name occurs with exactly one document;
+none either. Each *seat*, a partner as written in one company, is first reduced to a *form*: the name
+without case, accents, punctuation or extra spaces, and an *anchor*. That is the document's digits
+or, without a usable document, the company and partner type. A corporate partner's form is its id,
+whatever the name. Forms are then linked where
+
+* the anchor is the same and the names are at most two edits apart;
+* the anchor is the same and one name is what a wrong decoding makes of the other;
+* one has no document, and its company knows that name and type under exactly one document;
 * one has no name, and its document belongs to exactly one partner.
 
-A partner is a connected set of forms.
+A partner is a connected set of forms. The ids that were given are stored and carried from run to
+run, so they last even when the evidence changes or old versions are cleared away.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType
 
 from firmlake.functions.identifiers import company_of_document
-from firmlake.functions.text import REPLACEMENT_CHARACTER, tidy_name, without_accents
-from firmlake.operators.companies import keyed
+from firmlake.functions.text import REPLACEMENT_CHARACTER, tidy_name, with_unaccented
 from firmlake.operators.components import connected_components
-from firmlake.operators.skew import HotKeys
+from firmlake.operators.skew import salted_join
 from firmlake.operators.spelling import near_pairs
 from firmlake.operators.timeline import Timeline
-from firmlake.schemas import PARTNER_IDENTITY
+from firmlake.schemas import layout
+from firmlake.sources.literals import no_rows
 from firmlake.sources.register import read_table
-from firmlake.sources.scratch import materialize
-
-# The masked document that the register gives to every foreigner.
-_PLACEHOLDER = "***999999**"
+from firmlake.sources.scratch import materialize, scratch_path, scratch_scope
+from firmlake.sources.tables import VersionedTable, new_batch_id
+
+IDENTITIES = layout(
+    cnpj=StringType(),
+    tipo_socio=IntegerType(),
+    documento_socio=StringType(),
+    nome_socio=StringType(),
+    partner_id=StringType(),
+    canonical_name=StringType(),
+    partner_rows=LongType(),
+)
+SEAT = IDENTITIES.names[:4]
+
+# The visible digits of the masked document that the register gives to every foreigner.
+_PLACEHOLDER_DIGITS = "999999"
 # Short names are too easily one edit apart, so each edit has to be earned by this many characters.
 _CHARACTERS_PER_EDIT = 6
 
-_IS_GARBLED = f"contains(name_key, '{REPLACEMENT_CHARACTER}')"
-
 
-def resolve_identities(partners: DataFrame, versions: DataFrame) -> DataFrame:
-    """One row per document and name as ever written, unless both say nothing, with its partner.
+def resolve_identities(
+    partners: DataFrame, versions: DataFrame, known: DataFrame | None = None
+) -> DataFrame:
+    """One row per seat as ever written, unless it has neither name nor document, with its partner.
 
-    ``partner_id`` is a hash of the partner's earliest form, so later loads and new misspellings
-    leave it as it is; if they show two partners to be one, the older id survives.
-    ``canonical_name`` is the partner's commonest spelling, ``spellings`` counts the partner's rows
-    in this result, and ``partner_rows`` says how often this very spelling was seen.
+    ``known`` is the result of the run before. Its seats all stay and keep their ``partner_id``; a
+    new seat gets the id of the known partner that it is linked to, or else a new one.
+    ``canonical_name`` is the partner's commonest spelling, and ``partner_rows`` counts the seat in
+    the given tables.
     """
-    timeline = Timeline.of(versions)
-    sightings = versions.withColumn("load", timeline.position()).unionByName(
-        partners.withColumn("load", F.lit(len(timeline))), allowMissingColumns=True
-    )
-    written = sightings.groupBy(PARTNER_IDENTITY).agg(
-        F.count("*").alias("partner_rows"), F.min("load").alias("first_seen")
-    )
-    spellings = materialize(_with_form(written))
-    named = spellings.where("name_key IS NOT NULL")
-    # These are few, and most rules need only the spellings that share something with them.
-    doubtful = materialize(
-        spellings.where(f"document_key IS NULL OR name_key IS NULL OR {_IS_GARBLED}")
-    )
-
-    undocumented = _sharing(named, doubtful.where("document_key IS NULL"), "name_key")
-    links = (
-        _misspellings(named, sightings)
-        .unionByName(_misreadings(named, doubtful.where(_IS_GARBLED)))
-        .unionByName(_only_match(undocumented, "name_key", "document_key IS NULL", "form"))
+    known = no_rows(partners.sparkSession, IDENTITIES) if known is None else known
+    seats = materialize(_with_forms(materialize(_seats(partners, versions, known))))
+    forms = materialize(
+        seats.groupBy("form").agg(
+            F.min("anchor").alias("anchor"),
+            F.min("name_key").alias("name_key"),
+            F.bool_or("has_document").alias("has_document"),
+            F.min("first_seen").alias("first_seen"),
+            F.min("known_id").alias("known_id"),
+        )
     )
+    links = _misspellings(forms).union(_misreadings(seats)).union(_missing_documents(seats))
     groups = materialize(connected_components(links).selectExpr("node AS form", "component"))
-
-    nameless = _sharing(spellings, doubtful.where("name_key IS NULL"), "document_key")
-    matches = _only_match(_assign(nameless, groups), "document_key", "name_key IS NULL", "partner")
-    groups = materialize(groups.union(matches.where("src != dst")))
-    hot = HotKeys.find(spellings.selectExpr("form AS partner"), "partner")
-    return _with_ids(_assign(spellings, groups), hot)
-
-
-def _sharing(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
-    return rows.join(others.select(column).distinct(), column)
+    groups = materialize(groups.union(_missing_names(_grouped(forms, groups))))
+    resolved = materialize(salted_join(seats, _ids(materialize(_grouped(forms, groups))), "form"))
+
+    spellings = resolved.where("name_key IS NOT NULL").groupBy("partner_id", "nome_socio")
+    commonest = (
+        spellings.agg(F.sum("partner_rows").alias("seen"))
+        .groupBy("partner_id")
+        .agg(F.expr("min(struct(-seen, nome_socio)).nome_socio AS canonical_name"))
+    )
+    return salted_join(resolved, commonest, "partner_id", "left").select(IDENTITIES.names)
 
 
-def _assign(spellings: DataFrame, groups: DataFrame) -> DataFrame:
-    """Add ``partner``: the form's group, or the form itself if it is linked to no other."""
-    assigned = spellings.join(groups, "form", "left")
-    return assigned.withColumn("partner", F.coalesce("component", "form"))
+def _seats(partners: DataFrame, versions: DataFrame, known: DataFrame) -> DataFrame:
+    timeline = Timeline.of(versions)
+    earlier = versions.select(*SEAT, timeline.position().alias("load"))
+    current = partners.select(*SEAT, F.lit(len(timeline)).alias("load"))
+    remembered = known.select(*SEAT, "partner_id", F.lit(-1).alias("load"))
+    sightings = earlier.union(current).unionByName(remembered, allowMissingColumns=True)
+    return sightings.groupBy(SEAT).agg(
+        F.expr("count_if(load >= 0) AS partner_rows"),
+        F.min("load").alias("first_seen"),
+        F.min("partner_id").alias("known_id"),
+    )
 
 
 def _document_key(digits: Column) -> Column:
     """'company:' and its id, 'person:' and the visible digits, or null."""
-    is_person = (F.length(digits) == 6) & (digits != _PLACEHOLDER.strip("*"))
+    is_person = (F.length(digits) == 6) & (digits != _PLACEHOLDER_DIGITS)
     return F.when(is_person, F.concat(F.lit("person:"), digits)).when(
         F.length(digits).between(12, 14), F.concat(F.lit("company:"), company_of_document(digits))
     )
@@ -95,32 +108,27 @@ def _plain_name(name: Column) -> Column:
     return F.nullif(tidy_name(F.regexp_replace(name, r"\p{Punct}", "")), F.lit(""))
 
 
-def _with_form(rows: DataFrame) -> DataFrame:
-    name_key = _plain_name(without_accents(F.col("nome_socio")))
-    form = """IF(startswith(document_key, 'company:'), document_key,
-                 concat(coalesce(document_key, ''), '|', coalesce(name_key, '')))"""
+def _with_forms(seats: DataFrame) -> DataFrame:
+    """Adds ``name_key``, ``has_document``, ``anchor`` (null without a company too) and ``form``."""
     digits = F.regexp_replace("documento_socio", "[^0-9]+", "")
-    keys = rows.withColumn("digits", digits).withColumns(
-        {"document_key": _document_key(F.col("digits")), "name_key": name_key}
+    keys = with_unaccented(seats.withColumn("digits", digits), "nome_socio", "name_key").withColumns(
+        {"document_key": _document_key(F.col("digits")), "name_key": _plain_name(F.col("name_key"))}
     )
-    has_name = F.col("nome_socio").rlike(r"[\p{L}\p{N}]")
-    known = keys.where(has_name | F.col("document_key").isNotNull())
-    return known.withColumn("form", F.expr(form)).drop("digits")
-
-
-def _misspellings(named: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Links between near names under one document or, without documents, in one company."""
-    persons = named.where("startswith(document_key, 'person:')")
-    document = F.col("documento_socio")
-    undocumented = keyed(sightings).where(document.isNull() | (document == _PLACEHOLDER))
-    colleagues = _with_form(undocumented.select("cnpj", *PARTNER_IDENTITY).distinct())
-    texts = persons.select("document_key", "form", "name_key").union(
-        colleagues.selectExpr("concat('within:', cnpj)", "form", "name_key")
+    within = "concat('within:', coalesce(string(tipo_socio), ''), ':')"
+    form = f"""IF(startswith(anchor, 'company:'), anchor,
+                  concat(coalesce(anchor, {within}), '|', coalesce(name_key, '')))"""
+    return (
+        keys.withColumn("has_document", F.col("document_key").isNotNull())
+        .where(F.col("has_document") | F.col("nome_socio").rlike(r"[\p{L}\p{N}]"))
+        .withColumn("anchor", F.expr(f"coalesce(document_key, {within} || cnpj)"))
+        .withColumn("form", F.expr(form))
+        .drop("digits", "document_key")
     )
-    items = texts.distinct().selectExpr(
-        "document_key AS block",
-        "struct(form, length(name_key) AS size) AS item",
-        "name_key AS text",
+
+
+def _misspellings(forms: DataFrame) -> DataFrame:
+    items = forms.dropna(subset=["anchor", "name_key"]).selectExpr(
+        "anchor AS block", "struct(form, length(name_key) AS size) AS item", "name_key AS text"
     )
     return (
         near_pairs(items)
@@ -129,20 +137,29 @@ def _misspellings(named: DataFrame, sightings: DataFrame) -> DataFrame:
     )
 
 
-def _misreadings(named: DataFrame, garbled: DataFrame) -> DataFrame:
+def _misreadings(seats: DataFrame) -> DataFrame:
     """Links from a garbled name to those that lose their accented letters in the same places."""
     accented = r"\P{M}\p{M}+|\P{ASCII}"
     misread = F.regexp_replace(_plain_name(F.col("nome_socio")), accented, REPLACEMENT_CHARACTER)
-    reading = F.struct("document_key", misread.alias("misread")).alias("reading")
-    anchors = garbled.groupBy(reading).agg(F.min("form").alias("src"))
-    nearby = _sharing(named, garbled, "document_key").unionByName(
-        named.where("document_key IS NULL")
-    )
-    return nearby.select(reading, "form").join(anchors, "reading").selectExpr("src", "form AS dst")
+    readings = seats.where("anchor IS NOT NULL AND octet_length(nome_socio) > length(nome_socio)")
+    readings = readings.select("anchor", misread.alias("misread"), "form", "name_key")
+    garbled = readings.where(F.col("name_key").contains(REPLACEMENT_CHARACTER))
+    firsts = garbled.groupBy("anchor", "misread").agg(F.min("form").alias("src"))
+    return readings.distinct().join(firsts, ["anchor", "misread"]).selectExpr("src", "form AS dst")
+
+
+def _missing_documents(seats: DataFrame) -> DataFrame:
+    named = seats.dropna(subset=["cnpj", "name_key"])
+    return _only_match(named, ["cnpj", "tipo_socio", "name_key"], "NOT has_document", "form")
 
 
-def _only_match(rows: DataFrame, shared: str, is_incomplete: str, node: str) -> DataFrame:
-    """Links from the incomplete ``node`` with some ``shared`` value to the only complete one."""
+def _missing_names(grouped: DataFrame) -> DataFrame:
+    documented = grouped.where("has_document")
+    return _only_match(documented, ["anchor"], "name_key IS NULL", "partner").where("src != dst")
+
+
+def _only_match(rows: DataFrame, shared: list[str], is_incomplete: str, node: str) -> DataFrame:
+    """Links from the incomplete ``node`` with some ``shared`` values to the only complete one."""
     return (
         rows.groupBy(shared)
         .agg(
@@ -155,19 +172,26 @@ def _only_match(rows: DataFrame, shared: str, is_incomplete: str, node: str) ->
     )
 
 
-def _with_ids(resolved: DataFrame, hot: HotKeys) -> DataFrame:
-    commonest = "IF(name_key IS NULL, NULL, struct(-partner_rows, nome_socio))"
-    identities = resolved.groupBy("partner").agg(
-        F.expr("left(sha2(min(struct(first_seen, form)).form, 256), 32) AS partner_id"),
-        F.expr(f"min({commonest}).nome_socio AS canonical_name"),
-        F.count("*").alias("spellings"),
-    )
-    return hot.join(resolved, identities).select(
-        *PARTNER_IDENTITY, "partner_id", "canonical_name", "spellings", "partner_rows"
+def _grouped(forms: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add ``partner``: the form's group, or the form itself if it is linked to no other."""
+    return forms.join(groups, "form", "left").withColumn("partner", F.coalesce("component", "form"))
+
+
+def _ids(grouped: DataFrame) -> DataFrame:
+    """Each form's ``partner_id``. A partner goes by its earliest form, if possible a documented one."""
+    seniority = "struct(known_id IS NULL, NOT has_document, first_seen, form, known_id)"
+    seniors = grouped.groupBy("partner").agg(F.expr(f"min({seniority}) AS senior"))
+    return salted_join(grouped, seniors, "partner").selectExpr(
+        "form", "coalesce(known_id, senior.known_id, left(sha2(senior.form, 256), 32)) AS partner_id"
     )
 
 
-def partner_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The id of the real partner behind each document and name, in current and earlier loads."""
-    partners = read_table(spark, data_dir, "socios")
-    return resolve_identities(partners, read_table(spark, data_dir, "socio_versions"))
+def partner_identity_resolution(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """The lasting id of the partner behind each seat; runs with one ``root`` keep their ids."""
+    table = VersionedTable(spark, root or scratch_path(spark, "identities"), IDENTITIES)
+    partners, versions = (read_table(spark, data_dir, name) for name in ("socios", "socio_versions"))
+    with scratch_scope(spark):
+        resolved = resolve_identities(partners, versions, table.read_or_empty())
+        return table.replace(resolved, new_batch_id())

@@ -6,22 +6,30 @@ from pyspark.sql import functions as F
 from firmlake.operators.skew import salted_join
 from firmlake.sources.scratch import materialize
 
-_ITEMS_PER_TILE = 1_000
+_ITEMS_PER_TILE = 200
 _MAX_TILES = 1_000
 
 
-def pairs_sharing_a_key(rows: DataFrame) -> DataFrame:
-    """Candidates ``a`` < ``b``, once per ``key`` that both ``item`` values carry.
+def tiled_join(left: DataFrame, right: DataFrame, item: str) -> DataFrame:
+    """An inner join on ``key`` in which a large key's output is cut into tiles for different tasks.
 
+    Both sides have ``key_size``, the left rows of the key, which are dealt out by their ``item``.
     The keys must be selective: this is the last step of a filter, not a way to pair up a group.
-    ``key_size`` bounds the items per key. Where true matches make a key large, its candidates are
-    cut into tiles that run in different tasks.
     """
     tiles = f"int(least({_MAX_TILES}, ceil(key_size / {_ITEMS_PER_TILE})))"
-    left = rows.selectExpr("key", f"pmod(hash(item), {tiles}) AS tile", "item AS a")
-    right = rows.selectExpr("key", f"explode(sequence(0, {tiles} - 1)) AS tile", "item AS b")
-    # A broadcast would leave all tiles of a key in the task that happened to read it.
-    return left.hint("merge").join(right, ["key", "tile"]).where("a < b").select("a", "b")
+    dealt = left.withColumn("tile", F.expr(f"pmod(hash({item}), {tiles})"))
+    copied = right.withColumn("tile", F.expr(f"explode(sequence(0, {tiles} - 1))"))
+
+    # A tile has little input and much output, so Spark must neither merge tiles nor broadcast.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt, copied = (side.drop("key_size").repartition(tasks, "key", "tile") for side in (dealt, copied))
+    return dealt.hint("merge").join(copied, ["key", "tile"]).drop("tile")
+
+
+def pairs_sharing_a_key(rows: DataFrame) -> DataFrame:
+    """Candidates ``a`` < ``b``, once per ``key`` that both ``item`` values carry, in tiles."""
+    left, right = (rows.selectExpr("key", "key_size", f"item AS {side}") for side in "ab")
+    return tiled_join(left, right, "a").where("a < b").select("a", "b")
 
 
 def pairs_sharing_two(memberships: DataFrame) -> DataFrame:

@@ -3,22 +3,22 @@
 Cut the shorter text into five segments. Two edits touch at most two of them, so the other three are
 found unchanged in the longer text, at one of a few known shifts. Joining on such *signatures* finds
 every near pair while comparing few others. Where many texts share a signature, as those that begin
-'MARIA APARECIDA DA' do, they are not paired up but cut again into finer segments. The idea is that
-of Li, Deng, Wang and Feng, "Pass-Join" (2011), with more segments.
+'MARIA APARECIDA DA' do, they are not paired up: what they share is stripped, and the rest is cut
+again until no crowd is left. The idea is that of Li, Deng, Wang and Feng, "Pass-Join" (2011).
 """
 
-from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.operators.pairs import tiled_join
 from firmlake.operators.skew import salted_join
 from firmlake.sources.scratch import materialize
 
 MAX_EDITS = 2
 
-_SEGMENT_COUNTS = (5, 15)
+_SEGMENTS = 5
 
 
 def near_pairs(texts: DataFrame, small_block: int = 32, crowd: int = 256) -> DataFrame:
@@ -28,7 +28,7 @@ def near_pairs(texts: DataFrame, small_block: int = 32, crowd: int = 256) -> Dat
     deletions and substitutions of single code points.
 
     The two limits choose the cheaper way and never change the result. Up to ``small_block`` texts
-    are compared directly, and more than ``crowd`` texts under one signature are cut finer.
+    are compared directly, and more than ``crowd`` texts under one signature are cut again.
     """
     texts = materialize(texts)
     sizes = texts.groupBy("block").count().where("count > 1")
@@ -38,7 +38,8 @@ def near_pairs(texts: DataFrame, small_block: int = 32, crowd: int = 256) -> Dat
     small, large = rows.where(f"count <= {small_block}"), rows.where(f"count > {small_block}")
     candidates = _side(small, "a").join(_side(small, "b"), "block").where("id_a < id_b")
     if not large.isEmpty():
-        ids = _ids_sharing_a_signature(large, _SEGMENT_COUNTS, crowd).distinct()
+        members = large.selectExpr("block", "row_id", "text", "true AS may_be_shorter")
+        ids = _ids_sharing_a_signature(members, crowd).distinct()
         candidates = candidates.unionByName(
             ids.join(_side(large, "a"), "id_a").join(_side(large, "b"), ["id_b", "block"])
         )
@@ -56,36 +57,54 @@ def _side(rows: DataFrame, name: str) -> DataFrame:
     )
 
 
-def _ids_sharing_a_signature(rows: DataFrame, cuts: Sequence[int], crowd: int) -> DataFrame:
+def _ids_sharing_a_signature(rows: DataFrame, crowd: int) -> DataFrame:
     """Each text has dozens of signatures, so they travel with a row id and not with the text."""
-    segments, *finer_cuts = cuts
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles()))
-    spread = rows.select("block", "row_id", "text").repartition(tasks, "row_id")
-    alignments = _alignments(segments)
-    unshifted = [way for way in alignments if way[2:] == (0, 0)]
-    shorter = _signatures(spread, segments, unshifted).selectExpr("signature", "row_id AS id_a")
-    longer = _signatures(spread, segments, alignments)
+    signed = _signatures(rows.repartition(tasks, "row_id"))
+    shorter = signed.where("may_be_shorter").selectExpr("key", "row_id AS id_a", "touched")
+    longer = signed.selectExpr("key", "row_id AS id_b", "growth")
 
-    def matches(indexed: DataFrame) -> DataFrame:
+    def ids_of(joined: DataFrame) -> DataFrame:
+        return joined.where("growth > 0 OR id_a < id_b").select("id_a", "id_b")
+
+    def plainly(indexed: DataFrame) -> DataFrame:
         # Spark's size estimates ignore generators, so it might broadcast far too many signatures.
-        pairs = indexed.hint("merge").join(longer, "signature")
-        return pairs.where("growth > 0 OR id_a < row_id").selectExpr("id_a", "row_id AS id_b")
+        return ids_of(indexed.hint("merge").join(longer, "key"))
 
-    if not finer_cuts:
-        return matches(shorter)
-    crowded = materialize(shorter.groupBy("signature").count().where(f"count > {crowd}"))
+    sizes = shorter.groupBy("key", "touched").agg(F.count("*").alias("key_size"))
+    crowded = materialize(sizes.where(F.col("key_size") > crowd))
     if crowded.isEmpty():
-        return matches(shorter)
-    in_a_crowd = longer.join(crowded, "signature").select("row_id").distinct()
-    lookalikes = materialize(rows.join(in_a_crowd, "row_id"))
-    finer = _ids_sharing_a_signature(lookalikes, finer_cuts, crowd)
-    return matches(shorter.join(crowded, "signature", "left_anti")).unionByName(finer)
+        return plainly(shorter)
+
+    # Texts that are equal but for two characters are all true matches, which only tiles can split.
+    matching = crowded.where(f"touched <= {MAX_EDITS}").drop("touched")
+    tiled = tiled_join(shorter.join(matching, "key"), longer.join(matching, "key"), "id_a")
+    lookalikes = signed.join(crowded.where(f"touched > {MAX_EDITS}"), "key", "left_semi")
+    rests = lookalikes.selectExpr("key AS block", "row_id", "rest AS text", "may_be_shorter")
+    stripped = materialize(_without_common_ends(materialize(rests.distinct())))
+    settled = plainly(shorter.join(crowded, "key", "left_anti")).union(ids_of(tiled))
+    return settled.union(_ids_sharing_a_signature(stripped, crowd))
+
 
+def _without_common_ends(rows: DataFrame) -> DataFrame:
+    """Strip what all texts of a block start and end with. That changes no edit distance."""
+
+    def common_start(text: str) -> str:
+        same = f"zip_with(split(min({text}), ''), split(max({text}), ''), (x, y) -> x <=> y)"
+        return f"int(least(array_position(array_append({same}, false), false) - 1, min(length(text))))"
+
+    start, end = common_start("text"), common_start("reverse(text)")
+    ends = rows.groupBy("block").agg(
+        F.expr(f"{start} AS head"), F.expr(f"least({end}, min(length(text)) - {start}) AS tail")
+    )
+    middle = F.expr("substring(text, head + 1, length(text) - head - tail)")
+    return salted_join(rows, ends, "block").withColumn("text", middle).drop("head", "tail")
 
-def _alignments(segments: int) -> list[tuple[int, int, int, int]]:
+
+def _alignments() -> list[tuple[int, int, int, int]]:
     """Each way to place the edits: the two segments, and the shift after each of them."""
     ways = []
-    for first, second in combinations(range(segments), 2):
+    for first, second in combinations(range(_SEGMENTS), 2):
         for growth in range(MAX_EDITS + 1):
             one_edit_each = [shift for shift in (-1, 0, 1) if abs(growth - shift) <= 1]
             shifts = [0] if second == first + 1 else one_edit_each
@@ -93,18 +112,35 @@ def _alignments(segments: int) -> list[tuple[int, int, int, int]]:
     return ways
 
 
-def _signatures(rows: DataFrame, segments: int, alignments: Sequence[tuple]) -> DataFrame:
-    """Per text and alignment, a hash of the parts that the edits would have left untouched."""
+def _signatures(rows: DataFrame) -> DataFrame:
+    """Per text and alignment, as ``key``, a hash of the parts that the edits would leave untouched.
+
+    ``rest`` is the text without them, and ``touched`` is how long that is in the shorter text.
+    """
 
     def cut(segment: str) -> str:
-        return f"int(size * ({segment}) DIV {segments})"
+        return f"int(size * ({segment}) DIV {_SEGMENTS})"
 
-    ways = ", ".join(f"struct{way}" for way in alignments)
+    ways = ", ".join(f"struct{way}" for way in _alignments())
     aligned = rows.selectExpr("*", f"inline(array({ways})) AS (first, second, shift, growth)")
-    untouched = f"""
-        left(text, {cut("first")}),
-        substring(text, 1 + {cut("first + 1")} + shift, {cut("second")} - {cut("first + 1")}),
-        right(text, size - {cut("second + 1")})"""
-    return aligned.selectExpr("*", "length(text) - growth AS size").selectExpr(
-        f"xxhash64(block, size, first, second, {untouched}) AS signature", "row_id", "growth"
+    measured = aligned.selectExpr("*", "length(text) - growth AS size").selectExpr(
+        "*",
+        f"{cut('first')} AS head_end",
+        f"{cut('first + 1')} + shift AS middle_start",
+        f"{cut('second')} + shift AS middle_end",
+        f"{cut('second + 1')} + growth AS tail_start",
+    )
+
+    def part(start: str, end: str) -> str:
+        return f"substring(text, {start} + 1, {end} - {start})"
+
+    untouched = f"left(text, head_end), {part('middle_start', 'middle_end')}, substr(text, tail_start + 1)"
+    possible = measured.where("size >= 0 AND head_end <= middle_start AND middle_end <= tail_start")
+    return possible.selectExpr(
+        f"xxhash64(block, size, first, second, {untouched}) AS key",
+        "row_id",
+        "growth",
+        "may_be_shorter AND shift = 0 AND growth = 0 AS may_be_shorter",
+        f"{part('head_end', 'middle_start')} || {part('middle_end', 'tail_start')} AS rest",
+        "middle_start - head_end + tail_start - middle_end - growth AS touched",
     )

@@ -1,16 +1,21 @@
 """All names and documents here, garbled ones included, are made up for the tests."""
 
+import random
+import string
 from collections import defaultdict
+from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from firmlake.functions.minhash import Banding
-from firmlake.matching.company_names import similar_company_names
-from firmlake.matching.identity import partner_identity_resolution, resolve_identities
+from firmlake.matching import company_names
+from firmlake.matching.company_names import similar_company_names, similar_names
+from firmlake.matching.identity import SEAT, partner_identity_resolution, resolve_identities
 from firmlake.matching.sql import ALL_SIMILAR_NAMES
 from firmlake.schemas import PARTNER_VERSIONS
-from tests.support.build import partner, partners, table
-from tests.support.compare import rows_of, run_sql
+from tests.support.build import companies, company, partner, partners, table
+from tests.support.compare import assert_rows, rows_of, run_sql
+from tests.support.registers import write_register
 
 
 @pytest.fixture(params=["sample_register", "awkward_register", "empty_register"])
@@ -19,21 +24,35 @@ def register(request):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_similar_names_are_exact_and_nearly_complete(spark, register):
-    expected = set(rows_of(run_sql(register, ALL_SIMILAR_NAMES)))
-    found = rows_of(similar_company_names(spark, register))
-    assert len(expected.intersection(found)) == len(found) >= 0.98 * len(expected)
-    assert all(similarity < 1 for *_, similarity in expected.difference(found))
+def test_similar_names_are_exact_and_complete(spark, register):
+    assert_rows(similar_company_names(spark, register), run_sql(register, ALL_SIMILAR_NAMES))
 
 
-@pytest.mark.parametrize("names", [100, 10**6, 10**9])
-def test_pairs_just_at_the_threshold_share_a_band(names):
-    banding = Banding.for_texts(names, threshold=0.8, recall=0.995)
-    texts = ["".join(chr(0x10000 + 50 * n + i) for i in range(42)) for n in range(2_000)]
-    shortened = [text[:34] for text in texts]
-    agreeing = banding.keys_of(texts) == banding.keys_of(shortened)
-    assert agreeing.mean() == pytest.approx(0.8**banding.hashes_per_band, rel=0.05)
-    assert agreeing.any(axis=1).mean() > 0.985
+@pytest.mark.parametrize("threshold", [0.6, 0.8])
+def test_no_pair_is_lost_at_any_length_or_just_at_the_threshold(spark, threshold):
+    text = "".join(chr(0x4E00 + n) for n in range(160))
+    names = [text[start:end] for start in (0, 1, 3) for end in range(start + 3, 160)]
+    grams = {f"{n:04d}": {name[at : at + 3] for at in range(len(name) - 2)} for n, name in enumerate(names)}
+    pairs = [(a, b, len(grams[a] & grams[b]) / len(grams[a] | grams[b])) for a, b in combinations(grams, 2)]
+    rows = companies(spark, [company(key, name=name) for key, name in zip(grams, names)])
+    assert_rows(similar_names(rows, threshold), [pair for pair in pairs if pair[2] >= threshold])
+
+
+@pytest.mark.parametrize("count", [2_000, 4_000])
+def test_common_trade_words_bring_few_candidates(spark, count):
+    rng = random.Random(0)
+    words = ["".join(rng.choices(string.ascii_uppercase, k=10)) for _ in range(count)]
+    rows = [(n, 1, f"{word} EMPREENDIMENTOS IMOBILIARIOS LTDA") for n, word in enumerate(words)]
+    ranked = company_names._rare_grams_first(table(spark, "name_id INT, count INT, name STRING", rows))
+    assert company_names._candidates(ranked, 0.8).count() < count / 10
+
+
+def test_the_pairs_of_two_common_names_are_made_in_several_tasks(spark):
+    names = ["PADARIA CENTRAL DO BAIRRO LTDA", "PADARIA CENTRAL DO BAIRRO LTDA."]
+    rows = companies(spark, [company(str(n), name=names[n % 2]) for n in range(3_000)])
+    pairs = similar_names(rows).withColumn("task", F.spark_partition_id()).where("similarity < 1")
+    per_task = [row["count"] for row in pairs.groupBy("task").count().collect()]
+    assert sum(per_task) == 1_500**2 and max(per_task) < sum(per_task) / 2
 
 
 SAME_PARTNERS = [
@@ -63,6 +82,10 @@ def sightings(spellings):
     return [partner("1", document=document, name=name) for document, name in spellings]
 
 
+def ids_by_seat(resolved):
+    return {row[:4]: row.partner_id for row in resolved.collect()}
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_spellings_are_grouped_into_partners(spark):
     spellings = [spelling for group in SAME_PARTNERS for spelling in group] + [(None, None)]
@@ -84,10 +107,35 @@ def test_an_id_outlasts_later_loads_and_spellings(spark):
     assert [row.partner_id for row in after.collect()] == [before.first().partner_id] * 3
 
 
+def test_namesakes_without_a_document_are_strangers_in_another_company_or_type(spark):
+    seats = [("1", "***333333**", 2), ("2", "***999999**", 3), ("3", None, 3), ("1", None, 3)]
+    rows = [partner(key, "49", "JOHN SMITH", document, kind) for key, document, kind in seats]
+    resolved = resolve_identities(partners(spark, rows), table(spark, PARTNER_VERSIONS, []))
+    assert len(set(ids_by_seat(resolved).values())) == len(seats)
+
+
+def test_ids_survive_new_namesakes_and_the_expiry_of_every_earlier_version(spark, tmp_path):
+    name = "JOAO DA SILVA"
+    loads = [
+        sightings([(None, name)]),
+        sightings([("***111111**", name)]),
+        sightings([("***111111**", "JOAO DA SYLVA"), ("***222222**", name)]),
+    ]
+    given = {}
+    for number, rows in enumerate(loads):
+        (folder := tmp_path / str(number)).mkdir()
+        register = write_register(folder, {"socios": rows})
+        ids = ids_by_seat(partner_identity_resolution(spark, register, str(tmp_path / "ids")))
+        assert given.items() < ids.items()
+        given = ids
+    namesake = given.pop(("1", 2, "***222222**", name))
+    assert len(given) == 3 and len(set(given.values())) == 1 and namesake not in given.values()
+
+
 def test_every_written_partner_gets_one_id(spark, register):
-    written = """SELECT documento_socio, nome_socio
+    written = f"""SELECT {", ".join(SEAT)}
                  FROM (FROM socios UNION BY NAME FROM socio_versions)
                  WHERE regexp_matches(nome_socio, '[A-Za-z]')"""
-    resolved = [row[:2] for row in rows_of(partner_identity_resolution(spark, register))]
+    resolved = [row[:4] for row in rows_of(partner_identity_resolution(spark, register))]
     assert len(set(resolved)) == len(resolved)
     assert set(resolved) >= set(rows_of(run_sql(register, written)))

@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from firmlake.operators import spelling
 from firmlake.operators.multiset import repeat_rows
 from firmlake.operators.pairs import pairs_sharing_a_key, pairs_sharing_two
 from firmlake.operators.ranking import running_total, with_band_offsets
@@ -104,7 +105,7 @@ def edit_distance(left, right):
 @pytest.mark.parametrize(
     ("small_block", "crowd"),
     [(1_000, 1_000), (0, 1_000), (0, 12), (0, 0)],
-    ids=["directly", "coarse segments", "both cuts", "fine segments"],
+    ids=["directly", "one cut", "crowds cut again", "everything cut again"],
 )
 def test_near_texts_are_all_found(spark, small_block, crowd):
     rng, alphabet = random.Random(2), "ABCDEÉ \U0001f600"
@@ -137,3 +138,9 @@ def test_texts_with_a_long_common_start_are_never_paired_up(spark):
     )
     pairs = near_pairs(texts).groupBy(F.expr("b - a"), "edit_distance").count()
     assert_rows(pairs, [(1, 1, 5_000)])
+
+
+def test_candidates_stay_few_however_much_a_crowd_has_in_common(spark):
+    text = "repeat('MARIA APARECI', 4) || left(md5(string(id)), 8) AS text"
+    texts = spark.range(10_000).selectExpr("0 AS block", "id AS row_id", text, "true AS may_be_shorter")
+    assert spelling._ids_sharing_a_signature(texts, crowd=256).count() < 30_000
