@@ -47,7 +47,8 @@ def unpack(block: bytes) -> Columns:
     for name, type_code, shape, coding, planes_shape, stored in json.loads(block[:at]):
         part, at = memoryview(block)[at : at + stored], at + stored
         raw = _CODEC.decompress(part, math.prod(planes_shape), asbytes=True)
-        planes, values = np.frombuffer(raw, np.uint8).reshape(planes_shape), np.zeros(shape, type_code)
+        planes = np.frombuffer(raw, np.uint8).reshape(planes_shape)
+        values = np.zeros(shape, type_code)
         if coding == "whole":
             values.ravel().view(np.uint8)[:] = planes
         else:

@@ -28,7 +28,8 @@ def term_counts(documents: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each distinct pair of a document and a term, in that order, with its count."""
     term_bits = 8 * documents.ids.itemsize
     pair_type = np.min_scalar_type(len(documents.lengths) << term_bits)
-    pairs = (np.arange(len(documents.lengths), dtype=pair_type) << term_bits).repeat(documents.lengths)
+    owners = np.arange(len(documents.lengths), dtype=pair_type)
+    pairs = (owners << term_bits).repeat(documents.lengths)
     pairs, counts = np.unique(pairs | documents.ids, return_counts=True)
     return pairs >> term_bits, pairs.astype(documents.ids.dtype), counts
 
@@ -44,7 +45,8 @@ class Bm25Index:
         damping = _SATURATION * (1 - _LENGTH_NORMALISATION + _LENGTH_NORMALISATION * lengths)
         damping = damping.astype(np.float32).repeat(np.diff(self._first_term))
         counts = counts.astype(np.float32)
-        self._weights = corpus.rarity()[self._terms] * counts * (_SATURATION + 1) / (counts + damping)
+        saturated = counts * (_SATURATION + 1) / (counts + damping)
+        self._weights = corpus.rarity()[self._terms] * saturated
 
         by_term = np.argsort(self._terms, kind="stable")
         self._posted_documents = owners[by_term]

@@ -40,5 +40,6 @@ def sample_per_class(rows: DataFrame, label: str, limit: int) -> DataFrame:
     sizes = labelled.groupBy(label).agg(F.count("*").alias("class_size"))
     drawn = labelled.join(sizes, label).where(lot("doc_id") * F.col("class_size") < 2 * limit)
     by_lot = Window.partitionBy(label).orderBy(lot("doc_id"), "doc_id")
-    ranked = drawn.distinct().select("doc_id", label, (F.row_number().over(by_lot) - 1).alias("rank"))
+    members = drawn.select("doc_id", label).distinct()
+    ranked = members.withColumn("rank", F.row_number().over(by_lot) - 1)
     return ranked.where(F.col("rank") < limit)

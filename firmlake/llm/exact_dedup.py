@@ -101,7 +101,8 @@ def _equal_runs(keyed: DataFrame, splitter_keys: list[str]) -> DataFrame:
     The first row of a run that touches a splitter keeps its text, as ``cut_content``.
     """
     splitters = F.split(F.lit(",".join(splitter_keys)), ",")
-    ranged = keyed.withColumn("range", _splitters_up_to(F.col("key"), splitters, len(splitter_keys)))
+    own_range = _splitters_up_to(F.col("key"), splitters, len(splitter_keys))
+    ranged = keyed.withColumn("range", own_range)
 
     content_key = F.substring("key", 1, _CONTENT_DIGITS)
     below, above = F.get(splitters, F.col("range") - 1), F.get(splitters, "range")

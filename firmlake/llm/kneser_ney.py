@@ -104,7 +104,7 @@ class CharacterModel:
 
     @classmethod
     def fit(cls, grams: np.ndarray, counts: np.ndarray) -> "CharacterModel":
-        """From distinct n-grams of the top order. A lower order counts contexts, not occurrences."""
+        """From distinct n-grams of the top order. Lower orders count contexts instead."""
         levels = []
         while grams.shape[1]:
             hashes = _hashes(grams)
@@ -113,11 +113,10 @@ class CharacterModel:
             discount = (once + 1) / (once + 2 * twice + 2)
             totals, by_hash = np.bincount(context, counts), np.argsort(hashes)
             shares = (counts - discount) / totals[context]
-            left_over = discount * np.bincount(context) / totals
-            levels.append(
-                (_HashArray(hashes[by_hash], shares[by_hash], 0), _HashArray(contexts, left_over, 1))
-            )
-            _, first, counts = np.unique(_hashes(grams[:, 1:]), return_index=True, return_counts=True)
+            left_over = _HashArray(contexts, discount * np.bincount(context) / totals, 1)
+            levels.append((_HashArray(hashes[by_hash], shares[by_hash], 0), left_over))
+            endings = _hashes(grams[:, 1:])
+            _, first, counts = np.unique(endings, return_index=True, return_counts=True)
             grams = grams[first, 1:]
         return cls(levels[::-1])
 

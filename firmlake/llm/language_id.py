@@ -75,8 +75,13 @@ class LanguageIdentifier:
             log_odds = _TYPICAL_LOG_ODDS * room / (self.limits - self.typical)[best]
             rivals = np.exp2((lowest[rows] - entropies) * root).sum(axis=0)
             score[rows], rejected[rows] = (1 + np.tanh(log_odds / 2)) / 2 / rivals, room < 0
-        fields = [pa.array(language, pa.string()), score, pa.array(lowest, from_pandas=True), rejected]
-        return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "cross_entropy", "rejected"])
+        fields = {
+            "lang_pred": pa.array(language, pa.string()),
+            "score": score,
+            "cross_entropy": pa.array(lowest, mask=np.isnan(lowest)),
+            "rejected": rejected,
+        }
+        return pa.record_batch(fields).to_struct_array()
 
     def _cross_entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Bits per character by language and text, and the characters of each text."""
@@ -110,7 +115,8 @@ def fit_language_identifier(
     language_count = chosen.select("lang").distinct().count()
     if language_count > MAX_LANGUAGES:
         raise ValueError(f"cannot learn more than {MAX_LANGUAGES} languages")
-    sample = materialize(labelled.join(F.broadcast(chosen), ["doc_id", "lang"]))
+    drawn = labelled.join(F.broadcast(chosen), ["doc_id", "lang"])
+    sample = materialize(drawn.dropDuplicates(["doc_id", "lang"]))
     calibrates = F.col("rank") % _CALIBRATION_FOLDS == _CALIBRATION_FOLDS - 1
 
     models = _fit_models(sample.where(~calibrates), order, max_grams // max(1, language_count))
@@ -125,7 +131,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     Only the text decides, and all of it is read, so repeated rows get equal results.
     """
     verdict = identifier.verdict(docs.sparkSession, F.col("text"))
-    return document_texts(docs).select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+    return document_texts(docs).withColumn("verdict", verdict).select("doc_id", "verdict.*")
 
 
 def drop_unidentified(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:

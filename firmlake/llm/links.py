@@ -65,7 +65,7 @@ class KeyTable:
         self._keys = keys[self._rows]
 
     def matches(self, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """All pairs of a place in ``wanted`` and a row with that key, a bounded number at a time."""
+        """Each place in ``wanted`` with each row of that key, a bounded number at a time."""
         if not len(self._keys):
             return
         first = np.searchsorted(self._keys, wanted)

@@ -147,7 +147,9 @@ class _WeightTable:
         rows = concatenate([_NO_WEIGHTS, *parts])
         self._rows = take(rows, sorting_order(rows["key"]))
 
-    def add_up(self, keys: np.ndarray, document: np.ndarray, size: int) -> tuple[Columns, np.ndarray]:
+    def add_up(
+        self, keys: np.ndarray, document: np.ndarray, size: int
+    ) -> tuple[Columns, np.ndarray]:
         """For ``size`` documents, the sums over their keys that are here; and which those are."""
         places = np.searchsorted(self._rows["key"], keys)
         found = places < len(self._rows["key"])

@@ -41,7 +41,7 @@ def multikey_order(strings: np.ndarray) -> np.ndarray:
 
 
 def common_prefixes(strings: np.ndarray) -> np.ndarray:
-    """For each row but the first, the number of leading bytes that it shares with the one before."""
+    """For each row but the first, how many leading bytes it shares with the one before."""
     differs = strings[1:] != strings[:-1]
     first = differs.argmax(axis=1)
     return np.where(differs[np.arange(len(first)), first], first, strings.shape[1])

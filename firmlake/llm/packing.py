@@ -93,7 +93,7 @@ def pack_by_retrieval(
 def fill_windows(
     lengths: np.ndarray, scores_like: Callable[[int], np.ndarray], window: int
 ) -> Iterator[Piece]:
-    """Greedy packing of one shard. Where no cut document goes on, the longest unused is the seed."""
+    """Greedy packing of a shard. Where no cut document goes on, the longest unused is the seed."""
     unused = np.ones(len(lengths), bool)
     by_length = (seed for seed in np.argsort(-lengths, kind="stable").tolist() if unused[seed])
     sizes, sequence, seed, start = lengths.tolist(), 0, next(by_length, None), 0
@@ -118,7 +118,7 @@ def fill_windows(
 def _encode_portion(
     doc_ids: np.ndarray, texts: list[bytes], vocabulary: Vocabulary, end_id: int
 ) -> Batches:
-    """Adds the ``topic``, a MinHash of the ids: the more terms two share, the likelier it agrees."""
+    """Adds the ``topic``, a MinHash of the ids, which documents with like terms tend to share."""
     documents = vocabulary.encode(texts, end_id)
     term_hashes = scramble(np.arange(vocabulary.size)).astype(np.int32)
     term_hashes[end_id] = np.iinfo(np.int32).max
@@ -157,7 +157,8 @@ def _with_shards(encoded: DataFrame, shard_tokens: int) -> DataFrame:
     """
     load = F.sum(F.greatest("n_tokens", F.lit(_LEAST_LOAD))).alias("load")
     topics = encoded.groupBy("topic").agg(load)
-    stretches = topics.withColumn("before", F.sum("load").over(Window.orderBy("topic")) - F.col("load"))
+    before = F.sum("load").over(Window.orderBy("topic")) - F.col("load")
+    stretches = topics.withColumn("before", before)
     place = F.col("before") + lot("doc_id") * F.col("load")
     return encoded.join(F.broadcast(stretches), "topic").select(
         F.floor(place / shard_tokens).alias("shard"), "doc_id", "n_tokens", "ids"

@@ -20,6 +20,7 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from firmlake.llm.arrays import distinct, sorting_order
@@ -30,6 +31,8 @@ from firmlake.llm.blocks import (
     Route,
     block_batch,
     by_kind,
+    concatenate,
+    loads,
     per_shard,
     store_blocks,
     take,
@@ -91,7 +94,7 @@ def fit_pitman_yor(
     sampler = _Sampler(prior, side)
     counted = sampler.to_cells.deliver(map_texts(texts, sampler.count, BLOCKS, _TEXT_AT_ONCE))
     pending = per_shard(counted, sampler.open_cell, BLOCKS)
-    parent, unknown = _Parent(), []
+    parent, unknown = _Parent(), 0.0
 
     # Each sweep is stored for good before the one before it is removed.
     with ExitStack() as previous_sweep:
@@ -107,23 +110,26 @@ def fit_pitman_yor(
             homes = store_blocks(per_shard(reports, reseating, BLOCKS), f"{folder}/homes")
             parent = _sum_of_homes(homes)
             if sweep >= prior.burn_in:
-                unknown.append(sampler.parent_probability(0.0, parent))
+                unknown += sampler.parent_probability(0.0, parent) / prior.samples
             informed = cells.union(sampler.to_cells.deliver(homes.where("kind = 'answers'")))
-            pending = per_shard(informed, partial(sampler.reseat, sweep=sweep, parent=parent), BLOCKS)
+            reseating = partial(sampler.reseat, sweep=sweep, parent=parent)
+            pending = per_shard(informed, reseating, BLOCKS)
 
         layout = WeightLayout.for_corpus(int(parent.tokens), side * side // 2)
-        publishing = partial(sampler.publish, parent=parent, unknown=np.mean(unknown), layout=layout)
+        publishing = partial(sampler.publish, parent=parent, unknown=unknown, layout=layout)
         weights = store_blocks(per_shard(informed, publishing, BLOCKS))
-    return BigramModel(
-        weights, layout, int(parent.tokens), int(parent.words), math.log10(np.mean(unknown))
-    )
+    return BigramModel(weights, layout, int(parent.tokens), int(parent.words), math.log10(unknown))
 
 
 def _sum_of_homes(homes: DataFrame) -> _Parent:
-    """One short row per home."""
-    blocks = homes.where("kind = 'totals'").select("block").toArrow()["block"]
-    totals = sum((unpack(block.as_py())["totals"] for block in blocks), np.array(_Parent()))
-    return _Parent(*totals.tolist())
+    def as_rows(batches: Batches) -> Batches:
+        for batch in batches:
+            totals = np.array([unpack(block.as_py())["totals"] for block in batch["block"]])
+            yield pa.record_batch(list(totals.T), _Parent._fields)
+
+    schema = ", ".join(f"{name} double" for name in _Parent._fields)
+    sums = map_batches(homes.where("kind = 'totals'"), as_rows, schema).groupBy().sum().first()
+    return _Parent(*(total or 0 for total in sums))
 
 
 def _counted_dishes(pairs: Columns) -> Columns:
@@ -157,11 +163,12 @@ class _Sampler:
 
     @property
     def to_homes(self) -> Route:
-        """A multiple of the side, so that a cell deals only with the homes of its row and column."""
+        """A multiple of the side, so that a cell meets only the homes of its row and column."""
         return Route(self.side * math.ceil(self.side / 4))
 
     def parent_probability(self, mass: np.ndarray | float, parent: _Parent) -> np.ndarray | float:
-        return (mass + self._new_word_mass(parent)) / (self.prior.parent_strength + parent.customers)
+        total = self.prior.parent_strength + parent.customers
+        return (mass + self._new_word_mass(parent)) / total
 
     def _new_word_mass(self, parent: _Parent) -> float:
         unseated = self.prior.parent_strength + self.prior.parent_discount * parent.tables
@@ -177,7 +184,11 @@ class _Sampler:
         yield self.to_cells.send("pairs", cell, pairs)
 
     def open_cell(self, number: int, arrivals: Arrivals) -> Batches:
-        cell = _counted_dishes(by_kind(arrivals)["pairs"])
+        so_far: Columns = {}
+        for load in loads(pairs for _, pairs in arrivals):
+            cell = _counted_dishes(concatenate([so_far, load]))
+            so_far = {side: cell["words"][cell[side]] for side in ("context", "word")}
+            so_far["customers"] = cell["customers"]
         cell["tables"] = np.ones_like(cell["customers"])
         cell["tables_sum"] = np.zeros_like(cell["customers"])
         cell["context_tables_sum"] = np.zeros(len(cell["words"]), np.int64)
@@ -233,7 +244,8 @@ class _Sampler:
     def reseat(self, number: int, arrivals: Arrivals, sweep: int, parent: _Parent) -> Batches:
         cell, words = self._informed(arrivals, parent, is_sample=sweep >= self.prior.burn_in)
         new_word = self._new_word_mass(parent)
-        drawn = (words["drawn_mass"] + new_word) / (parent.drawn_mass + new_word * (parent.words + 1))
+        total = parent.drawn_mass + new_word * (parent.words + 1)
+        drawn = (words["drawn_mass"] + new_word) / total
         pull = words["openness"][cell["context"]] * drawn[cell["word"]]
         random = np.random.default_rng([self.prior.seed, sweep, 2, number])
         cell["tables"] = sample_tables(cell["customers"], pull, self.prior.discount, random)
@@ -252,7 +264,8 @@ class _Sampler:
 
         mine = words["speaks_for"]
         weights = np.log10(probability / unknown * back_off)[mine]
-        yield from layout.send(cell["words"][mine], weights, words["customers"][mine], are_words=True)
+        keys, counts = cell["words"][mine], words["customers"][mine]
+        yield from layout.send(keys, weights, counts, are_words=True)
 
         seated = cell["customers"] - prior.discount * cell["tables_sum"] / prior.samples
         weights = np.log10(1 + seated / (unseated[context] * probability[word]))

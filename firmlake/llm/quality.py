@@ -36,7 +36,7 @@ def classify_quality(
     """Rank all documents by what ``labels`` (``doc_id``, ``quality`` 1 or 0) prefer.
 
     Returns one row per input row: ``doc_id``, ``strength``, ``score`` from 0 to 1, and
-    ``predicted``, which is 1 if the score reaches ``cutoff``. Scores are shifted so that the weakest
+    ``predicted``, which is 1 if the score reaches ``cutoff``. Scores are shifted until the weakest
     ``drop_share`` of the corpus falls below the cutoff; by default that is the share which
     misjudges the fewest labels. Weights are learned from up to ``sample_documents`` of each label,
     each set against ``rivals`` of the other.

@@ -211,7 +211,9 @@ def _sample_splitters(texts: DataFrame, layout: _Layout, bucket_bytes: int) -> n
     return sample[step::step].copy()
 
 
-def _search_bucket(bucket: int, arrivals: Arrivals, layout: _Layout, splitters: Broadcast) -> Batches:
+def _search_bucket(
+    bucket: int, arrivals: Arrivals, layout: _Layout, splitters: Broadcast
+) -> Batches:
     """The repeats within a bucket, and as ``unsettled`` the windows that others may hold too."""
     suffixes = _possible_repeats(by_kind(arrivals)["suffixes"], layout, splitters.value, bucket)
     count = len(suffixes["anchor"])
@@ -279,7 +281,8 @@ def _possible_repeats(
         np.minimum.accumulate(shared[:-1]), np.minimum.accumulate(shared[:0:-1])[::-1]
     )
     between = np.minimum.reduceat(shared, np.append(0, places + 1))[:-1]
-    return take(suffixes, order[places]) | {"shared": between, "with_splitter": with_splitter[places]}
+    measures = {"shared": between, "with_splitter": with_splitter[places]}
+    return take(suffixes, order[places]) | measures
 
 
 def _not_oldest(classes: np.ndarray, age: np.ndarray) -> np.ndarray:

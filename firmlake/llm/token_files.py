@@ -37,7 +37,7 @@ from firmlake.sources.scratch import materialize
 _INDEX_HEADER = struct.Struct("<8sBq")
 _INDEX_MARK = b"FLTOKEF1"
 
-_SHARDS = "name string, first_doc_id long, shard_in_task long, n_docs long, n_tokens long"
+_SHARDS = "name string, first_doc_id long, n_docs long, n_tokens long, shard_in_task long"
 _DOCUMENTS_AT_ONCE = 2**14
 _TOKENS_AT_ONCE = 2**21
 
@@ -62,9 +62,8 @@ def write_token_files(
     def write_shards(batches: Batches) -> Batches:
         encoded = _encode_portions(batches, vocabulary, end_id, shard_tokens)
         for number, parts in groupby(encoded, lambda part: part.shard):
-            shard = _write_shard(folder, parts, vocabulary.id_type) | {"shard_in_task": number}
-            names = ["name", "first_doc_id", "shard_in_task", "n_docs", "n_tokens"]
-            yield pa.RecordBatch.from_pylist([shard]).select(names)
+            shard = _write_shard(folder, parts, vocabulary.id_type)
+            yield pa.RecordBatch.from_pylist([shard | {"shard_in_task": number}])
 
     # One row per file, which is all that passes through this window.
     shards = materialize(map_batches(ordered, write_shards, _SHARDS))
@@ -154,7 +153,7 @@ def _write_shard(folder: str, parts: Iterable[_Encoded], id_type: np.dtype) -> d
         stream.write(_INDEX_HEADER.pack(_INDEX_MARK, id_type.itemsize, doc_ids[0]))
         stream.write(EliasFano.encode(offsets).to_bytes())
         stream.write(EliasFano.encode(doc_ids - doc_ids[0]).to_bytes())
-    return {"name": name, "first_doc_id": doc_ids[0], "n_docs": len(doc_ids), "n_tokens": offsets[-1]}
+    return dict(name=name, first_doc_id=doc_ids[0], n_docs=len(doc_ids), n_tokens=offsets[-1])
 
 
 def _read_shards(batches: Batches, folder: str) -> Batches:
@@ -165,11 +164,12 @@ def _read_shards(batches: Batches, folder: str) -> Batches:
             doc_ids, boundaries = shard.doc_ids(first, last), shard.offsets(first, last)
             for part in portions(np.diff(boundaries), _TOKENS_AT_ONCE):
                 offsets = boundaries[part.start : part.stop + 1]
+                tokens = Tokens(shard.ids(offsets[0], offsets[-1]), np.diff(offsets))
                 yield pa.record_batch(
                     {
                         "doc_id": doc_ids[part],
                         "start": listed["start"] + offsets[:-1],
-                        "n_tokens": np.diff(offsets),
-                        "ids": Tokens(shard.ids(offsets[0], offsets[-1]), np.diff(offsets)).column(),
+                        "n_tokens": tokens.lengths,
+                        "ids": tokens.column(),
                     }
                 )

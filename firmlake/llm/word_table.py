@@ -24,7 +24,8 @@ class Words:
         self.starts, self.lengths = edges[::2].copy(), edges[1::2] - edges[::2]
 
         # With the space turned into zero, padding with zeros cannot make two words equal.
-        self._windows = np.ndarray(len(text) + 1, f"V{LONGEST_WORD}", data[1:] ^ _SPACE, strides=(1,))
+        shifted = data[1:] ^ _SPACE
+        self._windows = np.ndarray(len(text) + 1, f"V{LONGEST_WORD}", shifted, strides=(1,))
 
     def keys(self, words: np.ndarray) -> np.ndarray:
         """The bytes of words of at most ``LONGEST_WORD``, as rows of 64-bit numbers."""

@@ -57,7 +57,8 @@ def documents(spark, texts):
 def with_clutter(rows):
     """Add columns with clashing names, and a row that is null throughout."""
     cluttered = rows.withColumns(dict.fromkeys(CLASHING_COLUMNS, F.lit("clutter")))
-    nothing = table(rows.sparkSession, cluttered.schema.toNullable(), [[None] * len(cluttered.columns)])
+    schema = cluttered.schema.toNullable()
+    nothing = table(rows.sparkSession, schema, [[None] * len(schema)])
     return cluttered.union(nothing)
 
 

@@ -20,7 +20,8 @@ def at_cosine(vectors, cosine, random):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     aside = random.standard_normal(units.shape)
     aside -= units * (aside * units).sum(axis=1, keepdims=True)
-    return cosine * units + math.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1)[:, None]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    return cosine * units + math.sqrt(1 - cosine**2) * aside
 
 
 def test_decoding_finds_the_nearest_lattice_point():
@@ -58,7 +59,8 @@ def test_each_link_counts_once_in_a_crowd_that_is_cut_into_tiles(spark):
 
 def test_odd_vectors(spark):
     useless = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
-    rows = [*enumerate(useless * 2), (20, [3e38, 3e38]), (21, [1e-44, 1e-44]), (22, [1.0, 1.0, 0.0])]
+    extreme = [(20, [3e38, 3e38]), (21, [1e-44, 1e-44])]
+    rows = [*enumerate(useless * 2), *extreme, (22, [1.0, 1.0, 0.0])]
     found = find_similar_vectors(with_clutter(embeddings(spark, rows + [(30, [-5.0])] * 2)))
     alone = [(i, 0, i, True) for i in (*range(12), 22)]
     assert_rows(found, alone + [(20, 1, 20, True), (21, 1, 20, False)] + [(30, 1, 30, True)] * 2)

@@ -24,7 +24,7 @@ def crowded_texts():
 
 
 def test_the_report_matches_sql(spark, sample_corpus):
-    statement = EXACT_DUPLICATES.replace("FROM documents", f"FROM '{sample_corpus}/documents.parquet'")
+    statement = EXACT_DUPLICATES.replace("documents", f"'{sample_corpus}/documents.parquet'")
     assert_rows(exact_duplicates(spark, sample_corpus), run_sql(sample_corpus, statement))
 
 
@@ -40,7 +40,8 @@ def test_groups_that_splitters_cut_are_put_together_again(spark, as_on_a_cluster
 
 def test_no_range_gets_a_whole_crowd_and_no_python_runs(spark):
     texts = documents(spark, crowded_texts())
-    runs = exact_dedup._equal_runs(exact_dedup._keyed(texts), exact_dedup._sample_splitters(texts, 4000))
+    splitters = exact_dedup._sample_splitters(texts, 4000)
+    runs = exact_dedup._equal_runs(exact_dedup._keyed(texts), splitters)
     assert max(row["count"] for row in runs.groupBy("range").count().collect()) < 30
     assert not re.search("Python|Pandas|Arrow", plan_of(runs))
     assert plan_of(runs).count("Exchange") == 1

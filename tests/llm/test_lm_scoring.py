@@ -51,7 +51,7 @@ def test_counts_are_exact_and_the_model_beats_them_on_held_out_text(spark, sampl
     scored = language_model_scores(spark, sample_corpus).toArrow()
     assert_rows(
         scored.drop_columns(["score", "perplexity"]),
-        [(i, i not in training, n, known, tokens, base) for i, (n, known, base) in expected.items()],
+        [(i, i not in training, *sums[:2], tokens, sums[2]) for i, sums in expected.items()],
     )
     unseen = scored.to_pandas().query("held_out")
     assert (unseen.score > unseen.base_score).mean() > 0.9

@@ -19,7 +19,8 @@ def assert_whole_and_gapless(pieces, texts, plain_ids, window):
         assert list(own.start) == list(own.length.cumsum() - own.length)
         assert set(own.doc_tokens) == {len(ids)} and own.length.min() > 0
     in_order = pieces.sort_values("offset")
-    assert (in_order.offset == in_order.groupby("sequence_id").length.cumsum() - in_order.length).all()
+    ends = in_order.groupby("sequence_id").length.cumsum()
+    assert (in_order.offset + in_order.length == ends).all()
     filled = pieces.groupby("sequence_id").length.sum()
     assert filled.max() <= window
     return filled.mean() / window

@@ -27,7 +27,7 @@ def test_preferences_alone_give_the_whole_order(spark):
     features = document_features(documents(spark, {n: spoilt(n, n) for n in range(80)}))
     pairs = [(n, n + 10) for n in range(0, 70, 2)] + [(1, 999), (None, 3)]
     strength = fit_strength(features, table(spark, "winner long, loser long", pairs), max_pairs=99)
-    ranked = features.where("doc_id % 2 = 1").select("doc_id", strength.alias("strength")).toPandas()
+    ranked = features.where("doc_id % 2 = 1").withColumn("strength", strength).toPandas()
     assert ranked.strength.rank().corr(ranked.doc_id) < -0.98
 
 

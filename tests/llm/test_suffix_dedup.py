@@ -14,15 +14,17 @@ from tests.llm.brute_force import without_repeats
 from tests.llm.corpora import documents, odd_texts, prose, sample_table, with_clutter
 from tests.support.compare import assert_rows
 
+KEYS = st.sampled_from([bytes(8), b"\xff" * 8, bytes(7) + b"a"])
+
 
 def assert_matches_brute_force(found, rows, length):
     expected = without_repeats(dict(rows), length)
-    actual = [(r.doc_id, r.n_bytes, [*map(tuple, r.removed)], bytes(r.kept)) for r in found.collect()]
+    actual = [(*row[:2], [*map(tuple, row.removed)], bytes(row.kept)) for row in found.collect()]
     assert sorted(actual) == sorted((doc_id, *expected[doc_id]) for doc_id, _ in rows)
 
 
 def patchwork(seed, alphabet, length):
-    """Texts full of repeats a little shorter or longer than ``length``, in changing surroundings."""
+    """Texts full of repeats a little shorter or longer than ``length``, with noise between."""
     rng = random.Random(seed)
     stock = "".join(rng.choices(alphabet, k=40 * length))
 
@@ -36,7 +38,7 @@ def patchwork(seed, alphabet, length):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from([bytes(8), b"\xff" * 8, b"\0" * 7 + b"a"]), min_size=3, max_size=3)))
+@given(st.lists(st.tuples(KEYS, KEYS, KEYS)))
 def test_multikey_quicksort_is_a_stable_sort(rows):
     strings = [b"".join(keys) for keys in rows]
     order = multikey_order(np.frombuffer(b"".join(strings), np.uint8).reshape(-1, 24))

@@ -64,7 +64,8 @@ def test_the_report_matches_plain_encoding(spark, sample_corpus, plain_ids):
     assert_rows(stored_token_ids(spark, sample_corpus), [(*r[:3], zlib.crc32(r[3])) for r in rows])
 
 
-def test_odd_rows_come_back_from_many_shards(spark, tmp_path, vocabulary, plain_ids, as_on_a_cluster):
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_odd_rows_come_back_from_many_shards(spark, tmp_path, vocabulary, plain_ids):
     rows = [*odd_texts().items(), *[(4, prose(1))] * 9, *((n, prose(n)) for n in range(99, 20, -1))]
     path = tmp_path / "token files"
     docs = with_clutter(documents(spark, rows))
@@ -77,7 +78,7 @@ def test_odd_rows_come_back_from_many_shards(spark, tmp_path, vocabulary, plain_
     first = manifest.sort_values("start").name.iloc[0]
     document = TokenShard(str(path / "shards"), first)[0].tolist()
     assert document == [*plain_ids(prose(0)), 1]
-    assert np.fromfile(path / "shards" / f"{first}.ids", "<u2")[: len(document)].tolist() == document
+    assert np.fromfile(path / "shards" / f"{first}.ids", "<u2", len(document)).tolist() == document
     with pytest.raises(FileExistsError):
         write_token_files(docs, str(path), vocabulary, 1)
 
