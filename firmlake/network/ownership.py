@@ -7,8 +7,9 @@ from firmlake.functions.identifiers import company_of_document, is_company_docum
 from firmlake.operators.companies import company_facts, keyed
 from firmlake.operators.cycles import cyclic_components
 from firmlake.operators.page_rank import page_rank
-from firmlake.operators.paths import shortest_paths, spread_least
+from firmlake.operators.paths import spread_least
 from firmlake.operators.profile import DEFAULT_RULE, ProfileRule
+from firmlake.operators.rollup import totals_below
 from firmlake.operators.skew import salted_join
 from firmlake.schemas import CORPORATE_PARTNER, FOREIGN_PARTNER, PARTNER_IDENTITY, PERSON_PARTNER
 from firmlake.sources.register import read_silver, read_table
@@ -31,27 +32,37 @@ def ownership_links(partners: DataFrame) -> DataFrame:
 def people_behind(partners: DataFrame) -> DataFrame:
     """Per company, the people and foreigners who are partners of its direct and indirect owners.
 
-    ``via_cnpj`` is the nearest owner that the person holds, ties to the least id.
+    ``via_cnpj`` is the nearest owner that the person holds, ties to the least id. People are
+    followed down from the owners that they hold, so no more paths are stored than the result needs.
     """
     is_holder = F.col("tipo_socio").isin(PERSON_PARTNER, FOREIGN_PARTNER)
     people = keyed(partners).where(is_holder & F.col("nome_socio").isNotNull())
     links = materialize(ownership_links(partners))
     owners = links.selectExpr("src AS cnpj").distinct()
-    holders = salted_join(people.select("cnpj", *PARTNER_IDENTITY), owners, "cnpj").distinct()
+    seats = people.select("cnpj", F.struct(*PARTNER_IDENTITY).alias("holder"))
+    seats = materialize(salted_join(seats, owners, "cnpj").distinct())
+
+    # All who hold one and the same owner, and no other, travel as one party.
+    holders = seats.groupBy("holder").agg(F.expr("IF(count(*) = 1, min(cnpj), NULL) AS only_owner"))
+    party = "struct(only_owner, IF(only_owner IS NULL, holder, NULL) AS person) AS party"
+    parties = materialize(holders.selectExpr("holder", party))
+    starts = seats.join(parties, "holder").selectExpr("cnpj AS node", "party", "cnpj AS label")
+
+    # A company is not its own owner, so where the nearest is itself the second nearest counts.
     return (
-        shortest_paths(links)
-        .toDF("via_cnpj", "cnpj", "distance")
-        .join(holders.withColumnRenamed("cnpj", "via_cnpj"), "via_cnpj")
-        .groupBy("cnpj", *PARTNER_IDENTITY)
-        .agg(F.min(F.struct("distance", "via_cnpj")).alias("nearest"))
-        .select("cnpj", *PARTNER_IDENTITY, "nearest.*")
+        spread_least(links, starts, per=["party"], labels=2)
+        .where("label != node")
+        .groupBy(F.expr("node AS cnpj"), "party")
+        .agg(F.expr("min(struct(distance, label AS via_cnpj)) AS nearest"))
+        .join(parties, "party")
+        .select("cnpj", "holder.*", "nearest.*")
     )
 
 
 def foreign_influence(partners: DataFrame, rule: ProfileRule = DEFAULT_RULE) -> DataFrame:
     """The companies with a foreign partner, and all that they own, each with its nearest source."""
     sources = keyed(partners).where(rule.is_foreign()).selectExpr("cnpj AS node", "cnpj AS label")
-    reached = spread_least(cut_lineage(ownership_links(partners)), sources)
+    reached = spread_least(ownership_links(partners), sources)
     return reached.toDF("cnpj", "distance", "source_cnpj")
 
 
@@ -75,21 +86,18 @@ def holding_totals(
     companies: DataFrame, partners: DataFrame, rule: ProfileRule = DEFAULT_RULE
 ) -> DataFrame:
     """Per owner, totals over the distinct companies below it, however many paths lead to each."""
-    links = materialize(ownership_links(partners))
-    paths = shortest_paths(links).toDF("owner_cnpj", "cnpj", "distance")
-    owned = links.selectExpr("dst AS cnpj").distinct()
-    # Stored, so that Spark can split the paths that lead to a company with very many owners.
-    facts = cut_lineage(company_facts(companies, partners, rule).join(owned, "cnpj"))
-    return (
-        paths.join(facts, "cnpj", "left")
-        .groupBy("owner_cnpj")
-        .agg(
-            F.count_if(F.col("distance") == 1).alias("direct_holdings"),
-            F.count("*").alias("all_holdings"),
-            F.max("distance").alias("max_distance"),
-            F.count_if("is_target").alias("target_holdings"),
-            F.sum("capital").alias("total_capital"),
-        )
+    links = materialize(ownership_links(partners).where("src != dst"))
+    values = company_facts(companies, partners, rule).selectExpr(
+        "cnpj AS node", "bigint(is_target) AS targets", "capital"
+    )
+    direct = links.groupBy(F.expr("src AS node")).agg(F.count("*").alias("direct_holdings"))
+    return direct.join(totals_below(links, values), "node").selectExpr(
+        "node AS owner_cnpj",
+        "direct_holdings",
+        "reached AS all_holdings",
+        "max_distance",
+        "coalesce(targets, 0) AS target_holdings",
+        "capital AS total_capital",
     )
 
 

@@ -12,22 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.components import name_groups
-from firmlake.operators.paths import passed_through, shortest_paths, spread_least
+from firmlake.operators.paths import passed_through, spread_least
 from firmlake.sources.scratch import cut_and_count, cut_lineage
 
 # Trimming goes on while a pass leaves less than this share of the links.
 _WORTHWHILE_TRIM = 0.8
 
 
-def cyclic_components(links: DataFrame, few_links: int = 1_000) -> DataFrame:
-    """``node``, ``component`` (its least node) and ``size`` of the components of several nodes.
-
-    The last ``few_links`` links are settled by listing their paths, which takes fewer passes and
-    gives at most that number squared.
-    """
+def cyclic_components(links: DataFrame) -> DataFrame:
+    """``node``, ``component`` (its least node) and ``size`` of the components of several nodes."""
     links, remaining = _trim(links.where("src != dst").distinct())
-    found = []
-    while remaining > few_links:
+    found = [links.toDF("node", "leader").limit(0)]
+    while remaining:
         colours = cut_lineage(_least_tickets(links, seed=len(found)))
         settled = colours.where("colour.up = colour.down")
         found.append(settled.selectExpr("node", "colour.up.id AS leader"))
@@ -37,7 +33,6 @@ def cyclic_components(links: DataFrame, few_links: int = 1_000) -> DataFrame:
             .join(unsettled.toDF("dst", "colour"), ["dst", "colour"])
             .select("src", "dst")
         )
-    found.append(_mutually_reachable(links))
     return name_groups(reduce(DataFrame.unionByName, found)).where("size > 1")
 
 
@@ -47,11 +42,33 @@ def _trim(links: DataFrame) -> tuple[DataFrame, int]:
     before = float("inf")
     while 0 < remaining < _WORTHWHILE_TRIM * before:
         before = remaining
-        inner = passed_through(links)
+        inner = cut_lineage(passed_through(links).select("node"))
         links, remaining = cut_and_count(
             links.join(inner.toDF("src"), "src").join(inner.toDF("dst"), "dst").select("src", "dst")
         )
-    return links, remaining
+    return cut_and_count(_without_trees(links)) if remaining else (links, 0)
+
+
+def _without_trees(links: DataFrame) -> DataFrame:
+    """Drop the chains and trees that hang from a node without links in, however deep they are.
+
+    A node with one link in looks ``up`` twice as far each pass, until it meets one that has not.
+    """
+    ends = links.selectExpr("stack(2, src, NULL, dst, src) AS (node, up)")
+    state, rising = cut_and_count(
+        ends.groupBy("node").agg(
+            F.expr("IF(count(up) = 1, min(up), NULL) AS up"), F.expr("count(up) = 0 AS is_tree")
+        ),
+        "up IS NOT NULL",
+    )
+    before = float("inf")
+    while 0 < rising < before:
+        before = rising
+        ancestors = state.withColumnRenamed("node", "via")
+        risen = state.selectExpr("node", "up AS via").join(ancestors, "via")
+        arrived = state.where("up IS NULL")
+        state, rising = cut_and_count(arrived.union(risen.drop("via")), "up IS NOT NULL")
+    return links.join(state.where("NOT is_tree").selectExpr("node AS src"), "src")
 
 
 def _least_tickets(links: DataFrame, seed: int) -> DataFrame:
@@ -67,9 +84,3 @@ def _least_tickets(links: DataFrame, seed: int) -> DataFrame:
                        min(IF(node.is_mirror, label, NULL)) AS down) AS colour"""
     learnt = spread_least(doubled, tickets, link_length=0)
     return learnt.groupBy(F.expr("node.id AS node")).agg(F.expr(colour))
-
-
-def _mutually_reachable(links: DataFrame) -> DataFrame:
-    paths = shortest_paths(links)
-    mutual = paths.join(paths.selectExpr("dst AS src", "src AS dst"), ["src", "dst"], "left_semi")
-    return mutual.groupBy(F.expr("src AS node")).agg(F.expr("min(least(src, dst)) AS leader"))

@@ -1,90 +1,109 @@
 """Reachability over directed links ``src`` -> ``dst``.
 
-The loops run until nothing changes, however long the chains, and cut their lineage at each pass.
-Their joins are between stored tables, which is where Spark's adaptive execution can split the
-partition of a hub over several tasks.
+The loop runs until nothing changes, however long the chains, and cuts its lineage at each pass. Its
+joins are between stored tables, which is where Spark's adaptive execution can split the partition
+of a hub over several tasks.
 """
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Sequence
 
-from firmlake.sources.scratch import cut_lineage
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-# A shortcut that circles a cycle would double for ever; no shortest path is this long.
-_LONGEST_SHORTCUT = 2**29
+from firmlake.operators.skew import broadcast_if_few
+from firmlake.sources.scratch import cut_and_count, cut_and_measure, cut_lineage
 
 
 def passed_through(links: DataFrame) -> DataFrame:
-    """A stored table of each ``node`` that has links both in and out."""
+    """Each ``node`` that has links both in and out, with the number ``links_out``."""
     ends = links.selectExpr("stack(2, src, true, dst, false) AS (node, is_src)")
-    both = F.expr("bool_or(is_src) AND bool_or(NOT is_src) AS has_both")
-    return cut_lineage(ends.groupBy("node").agg(both).where("has_both").select("node"))
+    counted = ends.groupBy("node").agg(
+        F.expr("count_if(is_src) AS links_out"), F.expr("bool_or(NOT is_src) AS is_reached")
+    )
+    return counted.where("links_out > 0 AND is_reached").drop("is_reached")
+
 
+def spread_least(
+    links: DataFrame,
+    seeds: DataFrame,
+    *,
+    link_length: int = 1,
+    per: Sequence[str] = (),
+    labels: int = 1,
+) -> DataFrame:
+    """Give each ``node`` that some seed reaches the least ``distance``, then ``label``, among them.
 
-def shortest_paths(links: DataFrame) -> DataFrame:
-    """Each pair of different nodes with a path from ``src`` to ``dst``, and its least ``distance``.
+    ``seeds`` has ``node`` and ``label``; a seed reaches itself at distance 0. Seeds that differ in
+    the columns ``per`` spread apart from each other, and a node keeps its best ``labels`` labels.
+    With ``link_length`` 0 the least label wins however far away it is. With -1 the longest path
+    wins, and the links must have no cycle.
 
-    Each pass doubles the longest known distance. A shortest path that is longer splits in exactly
-    one place into a head of that distance and a known tail, so little is derived twice.
+    The state is no larger than the result, plus one *shortcut* per node. Along links only the nodes
+    that have just improved make offers. A shortcut leads to an ancestor that is twice as far each
+    pass, so a chain of n links takes about log2(n) passes. It is a real path, so it only ever
+    brings the exact result sooner.
     """
-    reach = 1
-    direct = links.where("src != dst").selectExpr("src", "dst", "1 AS distance")
-    paths = cut_lineage(direct.distinct())
-    while not (heads := paths.where(f"distance = {reach}")).isEmpty():
-        longer = (
-            heads.selectExpr("src", "dst AS via")
-            .join(paths.toDF("via", "dst", "distance"), "via")
-            .where("src != dst")
-            .selectExpr("src", "dst", f"distance + {reach} AS distance")
+    links = cut_lineage(links.where("src != dst").select("src", "dst"))
+    inner = cut_lineage(passed_through(links)).toDF("src", "links_out")
+    parents, longest = cut_and_count(links.withColumnRenamed("dst", "node").join(inner, "src"))
+    steps = links.selectExpr("src", "dst AS node", "1L AS hops")
+
+    def along(routes: DataFrame, senders: DataFrame) -> DataFrame:
+        further = f"struct(int(best.distance + {link_length} * hops) AS distance, best.label)"
+        joined = routes.join(senders.withColumnRenamed("node", "src"), "src")
+        return joined.selectExpr("node", *per, f"{further} AS best", "true AS is_new")
+
+    at_home = "struct(0 AS distance, label) AS best"
+    offers = seeds.selectExpr("node", *per, at_home, "true AS is_new")
+    shortcuts = _new_shortcuts(parents.withColumn("height", F.lit(0)))
+    while True:
+        state, (improved, alive) = cut_and_measure(
+            _best_offers(offers, per, labels).unionByName(shortcuts, allowMissingColumns=True),
+            "count_if(is_new)",
+            "count(src)",
         )
-        reach *= 2
-        known = paths.unionByName(longer).groupBy("src", "dst")
-        paths = cut_lineage(known.agg(F.expr("min(distance) AS distance")))
-    return paths
+        reached = state.where("best IS NOT NULL").select("node", *per, "best", "is_new")
+        if not improved:
+            return reached.select("node", *per, "best.*")
+        frontier = broadcast_if_few(reached.where("is_new"), improved)
+        offers = reached.withColumn("is_new", F.lit(False)).union(along(steps, frontier))
+        shortcuts = state.where("best IS NULL").select("node", "src", "hops")
+        if alive:
+            offers = offers.union(along(shortcuts, reached))
+            shortcuts = _doubled(shortcuts, longest)
+        else:
+            heights = shortcuts.selectExpr("node AS src", "hops AS height")
+            shortcuts = _new_shortcuts(parents.join(heights, "src", "left"))
 
 
-def spread_least(links: DataFrame, seeds: DataFrame, *, link_length: int = 1) -> DataFrame:
-    """Give each ``node`` that some seed reaches the least ``distance``, then ``label``, among them.
+def _best_offers(offers: DataFrame, per: Sequence[str], labels: int) -> DataFrame:
+    """What a node held wins over an equal offer, so ``is_new`` stays true only for a gain."""
+    keys = ["node", *per]
+    contest = keys if labels == 1 else [*keys, "best.label"]
+    least = offers.groupBy(contest).agg(F.min(F.struct("best", "is_new")).alias("least"))
+    best = least.select(*keys, "least.*")
+    if labels == 1:
+        return best
+    place = F.row_number().over(Window.partitionBy(keys).orderBy("best"))
+    return best.withColumn("place", place).where(F.col("place") <= labels).drop("place")
 
-    ``seeds`` has ``node`` and ``label``; a seed reaches itself at distance 0. With ``link_length``
-    0 every distance is 0, so the least label wins however far away it is.
 
-    The state is one row per node. Besides its links a node listens to one ancestor, whose distance
-    doubles each pass, so a chain of n links takes about log2(n) passes. Such a shortcut is a real
-    path, so it only ever brings the exact result sooner.
+def _new_shortcuts(parents: DataFrame) -> DataFrame:
+    """Start at the parent with the longest known way up, and else at the one with fewest links.
+
+    A holding that co-owns all members of a chain has many links, and is no way along the chain.
     """
-    inner = passed_through(links)
-    links = links.where("src != dst").selectExpr("src", "dst AS node", f"{link_length} AS span")
-    starts = seeds.selectExpr("node", "struct(0 AS distance, label) AS best")
-    shortcuts = links.join(inner.toDF("src"), "src")
-    state = _settle(
-        starts.selectExpr("*", "false AS is_held"),
-        shortcuts.selectExpr("node", "struct(src, span) AS shortcut"),
-    )
-    while not state.where("has_improved").isEmpty():
-        shortcuts = state.selectExpr("node", "shortcut.*", "true AS is_shortcut")
-        routes = links.unionByName(
-            shortcuts.where(f"span < {_LONGEST_SHORTCUT}"), allowMissingColumns=True
-        )
-        offers = routes.join(state.selectExpr("node AS src", "best", "shortcut"), "src").selectExpr(
-            "node",
-            "IF(best IS NULL, NULL, struct(best.distance + span AS distance, best.label)) AS best",
-            """IF(is_shortcut AND shortcut IS NOT NULL,
-                  struct(shortcut.src, shortcut.span + span AS span), NULL) AS shortcut""",
-        )
-        state = _settle(offers, state.selectExpr("node", "best", "true AS is_held"))
-    return state.where("best IS NOT NULL").select("node", "best.*")
-
-
-def _settle(offers: DataFrame, more_offers: DataFrame) -> DataFrame:
-    """Store each node's best offer and shortcut, and whether that beats what it held."""
-    return cut_lineage(
-        offers.unionByName(more_offers, allowMissingColumns=True)
-        .where("best IS NOT NULL OR shortcut IS NOT NULL")
-        .groupBy("node")
-        .agg(
-            F.expr("min(best) AS best"),
-            F.expr("min(shortcut) AS shortcut"),
-            F.expr("NOT min(best) <=> min(IF(is_held, best, NULL)) AS has_improved"),
-        )
+    choice = F.expr("min(struct(-coalesce(height, 0), links_out, src)).src AS src")
+    return parents.groupBy("node").agg(choice, F.expr("1L AS hops"))
+
+
+def _doubled(shortcuts: DataFrame, longest: int) -> DataFrame:
+    """A shortcut dies at a dead end, or after ``longest`` hops in a cycle. It keeps its hops."""
+    onward = shortcuts.toDF("via", "further", "more_hops")
+    live = shortcuts.where("src IS NOT NULL").withColumnRenamed("src", "via")
+    followed = live.join(onward, "via", "left").selectExpr(
+        "node",
+        f"IF(hops + more_hops <= {longest}, further, NULL) AS src",
+        "hops + coalesce(more_hops, 0) AS hops",
     )
+    return followed.union(shortcuts.where("src IS NULL"))

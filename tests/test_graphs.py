@@ -1,17 +1,20 @@
 """The graph operators, each against a breadth-first search in plain Python."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from unittest import mock
 
 import pytest
 
-from firmlake.operators import components, cycles, paths
+from firmlake.network.ownership import people_behind
+from firmlake.operators import components, cycles, paths, rollup
 from firmlake.operators.components import connected_components
 from firmlake.operators.cycles import cyclic_components
 from firmlake.operators.page_rank import page_rank
-from firmlake.operators.paths import shortest_paths, spread_least
-from tests.support.build import settings, table
+from firmlake.operators.paths import spread_least
+from firmlake.operators.rollup import totals_below
+from tests.support.build import owns, partner, partners, settings, table
 from tests.support.compare import assert_rows, plan_of
 
 
@@ -66,21 +69,19 @@ def test_connected_components(spark, links):
     assert_rows(connected_components(frame(spark, links)), expected)
 
 
-@pytest.mark.parametrize("few_links", [0, 1_000], ids=["by tickets", "by paths"])
-def test_cyclic_components(spark, links, few_links):
+def test_cyclic_components(spark, links):
     reach = {node: distances_from(node, links) for node in nodes_of(links)}
     rings = {node: [other for other in reach[node] if node in reach[other]] for node in reach}
-    assert_rows(cyclic_components(frame(spark, links), few_links), as_groups(rings))
+    assert_rows(cyclic_components(frame(spark, links)), as_groups(rings))
 
 
-def test_shortest_paths(spark, links):
-    expected = [
-        (src, dst, distance)
-        for src in nodes_of(links)
-        for dst, distance in distances_from(src, links).items()
-        if distance
-    ]
-    assert_rows(shortest_paths(frame(spark, links)), expected)
+def test_totals_below(spark, links):
+    expected = []
+    for node in nodes_of(links):
+        if below := {dst: far for dst, far in distances_from(node, links).items() if far}:
+            expected.append((node, max(below.values()), len(below), sum(n * n for n in below)))
+    values = table(spark, "node INT, square BIGINT", [(n, n * n) for n in nodes_of(links)])
+    assert_rows(totals_below(frame(spark, links), values), expected)
 
 
 def test_nearest_seeds(spark, links):
@@ -107,10 +108,11 @@ def test_page_rank(spark, links):
 def passes(monkeypatch):
     """Counts the passes that the graph operators make: each stores one table of links or nodes."""
     counter = mock.Mock()
-    steps = {components: "_simple", cycles: "cut_and_count", paths: "cut_lineage"}
+    steps = {components: "_simple", paths: "cut_and_measure"}
+    steps |= dict.fromkeys([cycles, rollup], "cut_and_count")
     for module, step in steps.items():
         spy = mock.Mock(wraps=getattr(module, step))
-        counter.attach_mock(spy, step.strip("_"))
+        counter.attach_mock(spy, module.__name__.split(".")[-1])
         monkeypatch.setattr(module, step, spy)
     return counter.mock_calls
 
@@ -130,12 +132,49 @@ def test_a_long_chain_is_followed_in_few_passes(spark, passes):
     assert len(passes) < 20
 
 
-def test_a_long_chain_is_closed_in_few_passes(spark, passes):
-    closure = shortest_paths(frame(spark, LONG_CHAIN))
-    assert_rows(closure.selectExpr("count(*)", "every(distance = dst - src)"), [(500_500, True)])
+@pytest.mark.parametrize(
+    "co_owners",
+    [
+        [(-2, -1), *((-1, n) for n in range(1_001))],
+        [link for n in range(1, 1_001) for link in [(-2 * n, 1 - 2 * n), (1 - 2 * n, n)]],
+    ],
+    ids=["one holding for all", "a holding for each"],
+)
+def test_co_owners_do_not_slow_the_way_down_a_chain(spark, passes, co_owners):
+    seeds = table(spark, "node INT, label INT", [(3, 3)])
+    reached = spread_least(frame(spark, LONG_CHAIN + co_owners), seeds)
+    assert_rows(reached, [(node, node - 3, 3) for node in range(3, 1_001)])
     assert len(passes) < 20
 
 
+@pytest.fixture
+def checkpoints(spark, monkeypatch):
+    """All intermediate tables of the graph operators."""
+    frame_type, stored = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def recording_checkpoint(rows):
+        stored.append(checkpoint(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording_checkpoint)
+    return stored
+
+
+def test_a_long_chain_is_totalled_without_listing_its_paths(spark, checkpoints):
+    chain = frame(spark, [(n, n + 1) for n in range(5_000)])
+    totals = totals_below(chain, chain.selectExpr("dst AS node"))
+    assert_rows(totals, [(n, 5_000 - n, 5_000 - n) for n in range(5_000)])
+    assert sum(rows.count() for rows in checkpoints) < 3 * 5_000 * math.log2(5_000)
+
+
+def test_a_holder_is_followed_down_a_long_chain_without_listing_its_paths(spark, checkpoints):
+    rows = [partner("00000000"), *(owns(n, n + 1) for n in range(5_000))]
+    behind = people_behind(partners(spark, rows)).select("cnpj", "distance", "via_cnpj")
+    assert_rows(behind, [(f"{n:08d}", n, "00000000") for n in range(1, 5_001)])
+    assert sum(rows.count() for rows in checkpoints) < 3 * 5_000 * math.log2(5_000)
+
+
 def test_a_long_ring_is_found_in_few_passes(spark, passes):
     rings = cyclic_components(frame(spark, [*LONG_CHAIN, (1_000, 0)]))
     assert_rows(rings, [(node, 0, 1_001) for node in range(1_001)])
@@ -147,11 +186,11 @@ def test_a_long_ring_is_found_in_few_passes(spark, passes):
     "operator",
     [
         connected_components,
-        shortest_paths,
+        lambda links: totals_below(links, links.selectExpr("dst AS node")),
         cyclic_components,
         lambda links: spread_least(links, links.where("dst = 0").toDF("node", "label")),
     ],
-    ids=["components", "paths", "cycles", "spread"],
+    ids=["components", "totals", "cycles", "spread"],
 )
 def test_spark_splits_the_links_of_a_hub(spark, monkeypatch, operator):
     hub = spark.range(-1, 30_000, 1, 8).selectExpr("IF(id < 0, id, 0) AS src", "id + 1 AS dst")
