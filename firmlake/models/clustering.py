@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlake.errors import FirmlakeError
 from firmlake.operators.companies import company_facts
 from firmlake.sources.register import read_silver
 from firmlake.sources.scratch import materialize
@@ -16,16 +17,17 @@ from firmlake.sources.scratch import materialize
 _FEATURES = ("log_capital", "log_partners")
 _CELLS_PER_AXIS = 128
 _RESTARTS = 8
-_MAX_PASSES = 50
 # In standard deviations.
 _TOLERANCE = 0.02
 
 
-def cluster_companies(companies: DataFrame, partners: DataFrame, segments: int = 8) -> DataFrame:
+def cluster_companies(
+    companies: DataFrame, partners: DataFrame, segments: int = 8, max_variance_left: float = 0.3
+) -> DataFrame:
     """Each company with positive capital, its two features, and its ``segment`` from 0.
 
     Both features are scaled to unit variance. All segments are used if there are enough distinct
-    points.
+    points. Raises if more than ``max_variance_left`` of the variance lies within the segments.
     """
     points = materialize(
         company_facts(companies, partners)
@@ -44,7 +46,12 @@ def cluster_companies(companies: DataFrame, partners: DataFrame, segments: int =
         unit = float(f"{deviation:.9g}") if high > low else 1.0
         scaled = scaled.withColumn(axis, (F.col(name) - low) / unit)
         cells.append(F.floor((F.col(name) - low) / (high - low or 1.0) * _CELLS_PER_AXIS))
-    centres = _refine(scaled, _seeds(scaled, cells, segments))
+    centres, variance_within = _refine(scaled, _seeds(scaled, cells, segments))
+    variance = sum(high > low for low, high, _ in ranges)
+    if variance_within > max_variance_left * variance:
+        raise FirmlakeError(
+            f"{segments} segments leave {variance_within / variance:.0%} of the variance; use more"
+        )
     return scaled.select(*points.columns, _nearest(centres).alias("segment"))
 
 
@@ -78,8 +85,9 @@ def _weighted_k_means(
     while len(centres) < count:
         odds = mass * _squared_distances(sites, centres).min(axis=1)
         centres = np.vstack([centres, sites[random.choice(len(sites), p=odds / odds.sum())]])
-    for _ in range(_MAX_PASSES):
-        nearest = _squared_distances(sites, centres).argmin(axis=1)
+    before = np.inf
+    while np.abs(centres - before).max() > _TOLERANCE / 100:
+        before, nearest = centres.copy(), _squared_distances(sites, centres).argmin(axis=1)
         for segment in np.unique(nearest):
             members = nearest == segment
             centres[segment] = np.average(sites[members], axis=0, weights=mass[members])
@@ -90,24 +98,37 @@ def _squared_distances(sites: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((sites[:, None] - centres[None]) ** 2).sum(axis=2)
 
 
-def _refine(points: DataFrame, seeds: np.ndarray) -> np.ndarray:
-    """Lloyd's passes over all points. Returns the last centres that each attracted a point."""
-    proven = centres = seeds
-    for _ in range(_MAX_PASSES):
-        means = sorted(points.groupBy(_nearest(centres)).agg(F.avg("x"), F.avg("y")).collect())
-        if len(means) < len(centres):
-            break
-        proven, centres = centres, np.array([mean[1:] for mean in means]).round(9)
-        if np.abs(centres - proven).max() < _TOLERANCE:
-            break
-    return proven
+def _refine(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, float]:
+    """Lloyd's passes over all points until the centres rest. Also returns the variance left.
+
+    A centre that attracts no point moves to the point that is served worst. Either step lowers the
+    summed squared distances, so the passes end.
+    """
+    while True:
+        summaries = points.groupBy(_nearest(centres)).agg(
+            F.avg("x"), F.avg("y"), F.var_pop("x") + F.var_pop("y"), F.count("*")
+        )
+        segments, x, y, variances, sizes = np.array(sorted(summaries.collect())).T
+        if len(segments) < len(centres):
+            furthest = F.max(F.struct(F.array_min(_distances(centres)), "x", "y"))
+            empty = np.setdiff1d(np.arange(len(centres)), segments)[0]
+            centres = centres.copy()
+            centres[empty] = points.select(furthest).first()[0][1:]
+            continue
+        means = np.column_stack([x, y]).round(9)
+        if np.abs(means - centres).max() < _TOLERANCE:
+            return centres, float(np.average(variances, weights=sizes))
+        centres = means
+
+
+def _distances(centres: np.ndarray) -> Column:
+    squares = [f"(x - {x}D) * (x - {x}D) + (y - {y}D) * (y - {y}D)" for x, y in centres.tolist()]
+    return F.expr(f"array({', '.join(squares)})")
 
 
 def _nearest(centres: np.ndarray) -> Column:
-    distances = ", ".join(
-        f"(x - {x}D) * (x - {x}D) + (y - {y}D) * (y - {y}D)" for x, y in centres.tolist()
-    )
-    return F.expr(f"int(array_position(array({distances}), array_min(array({distances})))) - 1")
+    distances = _distances(centres)
+    return F.array_position(distances, F.array_min(distances)).cast("int") - 1
 
 
 def company_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """A work list of possible shell companies.
 
-The register has no confirmed cases to learn from, so the score is a weighted mean of four signs,
-each from 0 to 1 and each returned beside it. It says where to look first and proves nothing.
+The score is a weighted mean of five signs, each from 0 to 1 and each returned beside it, so that an
+inspector sees why a company is listed. It says where to look first and proves nothing.
 """
 
 from collections.abc import Mapping
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from firmlake.functions.fields import finite
 from firmlake.history.partners import turnover
-from firmlake.network.ownership import ownership_links
+from firmlake.network.ownership import ownership_links, ownership_rings
 from firmlake.operators.companies import memberships, one_row_per_company
+from firmlake.operators.paths import spread_least
 from firmlake.operators.skew import salted_join
 from firmlake.schemas import CORPORATE_PARTNER
 from firmlake.sources.register import read_silver, read_table
@@ -22,16 +23,20 @@ from firmlake.sources.scratch import materialize
 DEFAULT_WEIGHTS = {
     "capital_sign": 0.2,
     "nominee_sign": 0.3,
-    "layering_sign": 0.25,
+    "layering_sign": 0.15,
+    "ring_sign": 0.1,
     "turnover_sign": 0.25,
 }
 
 # Each sign starts to rise at the first value and reaches 1 at the second.
 _CAPITAL_DEVIATIONS = (2, 5)
 _NOMINEE_COMPANIES = (4, 40)
-_OWNER_LAYERS = (0, 4)
 _CHANGES_OF_HANDS = (0, 1.5)
 
+# The layers of owners that give half the sign. Every further layer adds to it, if ever less.
+_TELLING_LAYERS = 2
+_SELF_OWNED_SIGN = 0.5
+
 _SCORE_DECIMALS = 4
 
 
@@ -101,16 +106,22 @@ def _nominee_partners(partners: DataFrame) -> DataFrame:
 
 
 def _layered_ownership(partners: DataFrame) -> DataFrame:
-    """Layers of corporate owners above the company. A ring counts as endlessly many."""
-    links = materialize(ownership_links(partners))
-    depths = links.selectExpr("dst AS src", "1 AS layers").distinct()
-    for _ in range(_OWNER_LAYERS[1] - 1):
-        depths = (
-            salted_join(links, depths, "src", "left")
-            .groupBy(F.expr("dst AS src"))
-            .agg(F.expr("1 + coalesce(max(layers), 0) AS layers"))
-        )
-    return depths.selectExpr("src AS cnpj", f"{_ramp('layers', _OWNER_LAYERS)} AS layering_sign")
+    """The longest chain of owners above the company, and whether it is in a ring.
+
+    A ring has a sign of its own. In a chain it counts as one company.
+    """
+    rings = materialize(ownership_rings(partners).select("cnpj", "ring_id", "ring_size"))
+    links = ownership_links(partners)
+    for end in ("src", "dst"):
+        renamed = materialize(links).join(rings.withColumnRenamed("cnpj", end), end, "left")
+        links = renamed.withColumn(end, F.coalesce("ring_id", end)).select("src", "dst")
+    links = materialize(links)
+    depths = spread_least(links, links.selectExpr("src AS node", "0 AS label"), link_length=-1)
+    return depths.join(rings.withColumnRenamed("ring_id", "node"), "node", "left").selectExpr(
+        "coalesce(cnpj, node) AS cnpj",
+        f"round(-distance / ({_TELLING_LAYERS} - distance), 6) AS layering_sign",
+        f"IF(ring_size > 1, 1D, ring_size * {_SELF_OWNED_SIGN}D) AS ring_sign",
+    )
 
 
 def _changes_of_hands(partner_versions: DataFrame) -> DataFrame:

@@ -7,14 +7,12 @@ from firmlake.functions.identifiers import company_of_document
 from firmlake.network.ownership import is_ownership_link, ownership_links
 from firmlake.operators.companies import identified, keyed
 from firmlake.operators.components import connected_components, name_groups
-from firmlake.operators.skew import HotKeys, salted_join
+from firmlake.operators.skew import HotKeys, broadcast_if_few, salted_join
 from firmlake.sources.register import read_table
 from firmlake.sources.scratch import cut_and_count, materialize
 
 # Weights are whole millionths, so that their sums do not depend on the order of the rows.
 _UNIT = 1_000_000
-# Communities count as settled once a pass moves no more than this share of the companies.
-_SETTLED_SHARE = 0.005
 
 
 def _partner_seats(partners: DataFrame) -> DataFrame:
@@ -52,7 +50,7 @@ def group_companies(partners: DataFrame) -> DataFrame:
 
 
 def find_communities(
-    partners: DataFrame, least_pull: float = 0.1, ordinary_board: int = 10, max_passes: int = 10
+    partners: DataFrame, least_pull: float = 0.1, ordinary_board: int = 10
 ) -> DataFrame:
     """Closely knit sets of companies, by label propagation between companies and their ties.
 
@@ -62,26 +60,30 @@ def find_communities(
 
     A tie of k companies pulls with 1 / (k - 1), and a company with more than ``ordinary_board``
     ties feels each of them that much less. So a nominee or a cooperative still counts, but cannot
-    hold strangers together. The work per pass is linear in the partner rows.
+    hold strangers together.
+
+    Passes go on until nothing moves, and only the neighbours of what moved choose again. Nothing
+    can oscillate: every move adds to the weight of the bonds within communities, or keeps that and
+    lowers a label.
     """
     least_weight = least_pull * _UNIT
     bonds = materialize(_weighted_bonds(partners, ordinary_board))
     # A company whose bonds are too weak even together stays alone, whatever the others do.
     totals = bonds.groupBy("cnpj").agg(F.expr(f"sum(weight) >= {least_weight} AS may_join"))
-    labels, movable = cut_and_count(totals.where("may_join").selectExpr("cnpj", "cnpj AS label"))
-    bonds = materialize(salted_join(bonds, labels.select("cnpj"), "cnpj"))
+    movable = totals.where("may_join").selectExpr(
+        "cnpj", "cnpj AS label", "0L AS pull", "true AS has_moved"
+    )
+    companies, moved = cut_and_count(movable)
+    bonds = materialize(salted_join(bonds, companies.select("cnpj"), "cnpj"))
     by_company, by_tie = HotKeys.find(bonds, "cnpj"), HotKeys.find(bonds, "tie")
-    for _ in range(max_passes):
-        tie_labels = _heaviest_label(by_company.join(bonds, labels), "tie").drop("pull")
-        chosen = _heaviest_label(by_tie.join(bonds, tie_labels), "cnpj").selectExpr(
-            "cnpj", f"IF(pull >= {least_weight}, label, cnpj) AS label"
+    ties = bonds.selectExpr("tie", "cnpj AS label", "0L AS pull", "false AS has_moved").limit(0)
+    while moved:
+        ties, moved = _choose_again(ties, by_tie, companies, by_company, moved, bonds, 0)
+        companies, moved = _choose_again(
+            companies, by_company, ties, by_tie, moved, bonds, least_weight
         )
-        compared = chosen.join(labels.toDF("cnpj", "previous"), "cnpj")
-        compared, moved = cut_and_count(compared, "label != previous")
-        labels = compared.drop("previous")
-        if moved <= movable * _SETTLED_SHARE:
-            break
-    communities = name_groups(labels.toDF("node", "leader"))
+    members = companies.where(F.col("pull") >= least_weight)
+    communities = name_groups(members.selectExpr("cnpj AS node", "label AS leader"))
     return _with_loners(communities, partners).toDF("cnpj", "community_id", "community_size")
 
 
@@ -105,6 +107,32 @@ def _weighted_bonds(partners: DataFrame, ordinary_board: int) -> DataFrame:
     )
 
 
+def _choose_again(
+    voters: DataFrame,
+    by_voter: HotKeys,
+    neighbours: DataFrame,
+    by_neighbour: HotKeys,
+    neighbours_moved: int,
+    bonds: DataFrame,
+    least_pull: float,
+) -> tuple[DataFrame, int]:
+    """Let the voters beside a moved neighbour take their heaviest label; count who changed."""
+    voter = by_voter.column
+    moved = neighbours.where("has_moved").select(by_neighbour.column)
+    asked = by_neighbour.join(bonds, broadcast_if_few(moved, neighbours_moved), "left_semi")
+    their_bonds = by_voter.join(bonds, asked.select(voter).distinct())
+    votes = by_neighbour.join(their_bonds, neighbours.select(by_neighbour.column, "label"))
+    chosen = _heaviest_label(votes, voter).toDF(voter, "choice", "its_pull")
+    label = f"IF(its_pull >= {least_pull}, choice, label)"
+    updated = voters.join(chosen, voter, "full").selectExpr(
+        voter,
+        f"{label} AS label",
+        "coalesce(its_pull, pull) AS pull",
+        f"NOT {label} <=> label AS has_moved",
+    )
+    return cut_and_count(updated, "has_moved")
+
+
 def _heaviest_label(votes: DataFrame, voter: str) -> DataFrame:
     """Per ``voter``, the ``label`` with the most weight, ties to the least, and that ``pull``."""
     return (

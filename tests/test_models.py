@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from firmlake.errors import FirmlakeError
+from firmlake.models import clustering
 from firmlake.models.clustering import cluster_companies, company_clusters
 from firmlake.models.shell_companies import score_shell_companies, shell_company_scores
 from firmlake.models.size_codes import (
@@ -118,21 +120,38 @@ def test_as_many_segments_are_used_as_the_points_allow(spark, capitals, segments
     assert_rows(used, [(n,) for n in range(segments)])
 
 
+def test_an_empty_segment_is_seeded_again(spark):
+    points = table(spark, "x DOUBLE, y DOUBLE", [(0.0, 0.0), (1.0, 0.0), (9.0, 0.0)])
+    centres, variance = clustering._refine(points, np.array([[0.0, 0.0], [99.0, 99.0]]))
+    assert centres.tolist() == [[0.5, 0.0], [9.0, 0.0]]
+    assert variance == pytest.approx(0.5 / 3)
+
+
+def test_segments_that_explain_too_little_are_refused(spark):
+    rows = companies(spark, [company(str(n), capital=2.0**n) for n in range(9)])
+    with pytest.raises(FirmlakeError, match="100% of the variance"):
+        cluster_companies(rows, partners(spark, []), segments=1)
+
+
 def test_each_sign_of_a_shell_raises_the_score(spark):
     ids = [f"{number:08d}" for number in range(100)]
-    rich, layered, traded, fronted = ids[1], ids[2], ids[3], ids[50:]
+    rich, circular, traded, self_owned, shallow, deep, fronted = *ids[1:7], ids[50:]
     rows = [company(key, capital=1e12 if key == rich else 1000.0 + int(key)) for key in ids]
     seats = [partner(key, name="NOMINEE" if key in fronted else f"OWNER {key}") for key in ids]
-    seats += [owns(200, 2), owns(201, 200), owns(200, 201)]
+    seats += [owns(200, 2), owns(2, 200), owns(4, 4), owns(200, 301), owns(304, 5), owns(337, 6)]
+    seats += [owns(n, n + 1) for n in range(301, 337)] + [owns(301, 6)]
     past = [(*partner(traded, name=f"BUYER {load}"), load) for load in "123"]
     scores = score_shell_companies(
         companies(spark, rows), partners(spark, seats), table(spark, PARTNER_VERSIONS, past)
     )
-    expected = dict.fromkeys(ids, (54, 0.0, 0.0, 0.0, 0.0, 0.0))
-    expected |= dict.fromkeys(fronted, (1, 0.3, 0.0, 1.0, 0.0, 0.0))
-    expected[layered] = (51, 0.25, 0.0, 0.0, 1.0, 0.0)
-    expected[traded] = (51, 0.25, 0.0, 0.0, 0.0, 1.0)
-    expected[rich] = (53, 0.2, 1.0, 0.0, 0.0, 0.0)
+    expected = dict.fromkeys(ids, (57, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0))
+    expected |= dict.fromkeys(fronted, (1, 0.3, 0.0, 1.0, 0.0, 0.0, 0.0))
+    expected[traded] = (51, 0.25, 0.0, 0.0, 0.0, 0.0, 1.0)
+    expected[rich] = (52, 0.2, 1.0, 0.0, 0.0, 0.0, 0.0)
+    expected[deep] = (53, 0.1425, 0.0, 0.0, 38 / 40, 0.0, 0.0)
+    expected[shallow] = (54, 0.1071, 0.0, 0.0, round(5 / 7, 6), 0.0, 0.0)
+    expected[circular] = (55, 0.1, 0.0, 0.0, 0.0, 1.0, 0.0)
+    expected[self_owned] = (56, 0.05, 0.0, 0.0, 0.0, 0.5, 0.0)
     assert_rows(scores, [(key, *values) for key, values in expected.items()])
 
 
@@ -151,3 +170,12 @@ def test_families_are_found_inside_a_web_of_nominees_and_cooperatives(spark):
     expected = [(key, keys[0], 5) for keys in families for key in keys]
     expected += [(key, key, 1) for key in [*strangers, cooperative]]
     assert_rows(find_communities(partners(spark, rows)), expected)
+
+
+def test_a_slow_community_settles_however_many_others_are_at_rest(spark):
+    """The least label moves along the row by one company a pass."""
+    row = [f"{n:08d}" for n in range(13)]
+    seats = [partner(key, name=f"LINK {n}") for n in range(12) for key in row[n : n + 2]]
+    seats += [partner(f"9{n:07d}", name=f"OTHER {n // 2}") for n in range(4_000)]
+    communities = find_communities(partners(spark, seats)).where("cnpj < '9'")
+    assert_rows(communities, [(key, row[0], 13) for key in row])
