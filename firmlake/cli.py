@@ -223,7 +223,7 @@ def _parser() -> argparse.ArgumentParser:
     add("roll-back", _roll_back, lake).add_argument("--as-of", required=True)
     expired = add("expired", _expired, lake)
     expired.add_argument("--silver-from", required=True, help="earliest batch id to read as of")
-    expired.add_argument("--bronze-from", required=True, help="earliest landing time to keep, in UTC")
+    expired.add_argument("--bronze-from", required=True, help="earliest UTC landing time to keep")
     add("discover", _discover, landing, lake, output)
     add("sql", _sql, lake, output).add_argument("statement")
     add("jobs", _jobs)

@@ -81,7 +81,8 @@ def _candidates(ranked: DataFrame, threshold: float) -> DataFrame:
     """The distinct pairs of name ids ``a`` and ``b`` that no filter can rule out."""
     smaller = _signatures(ranked, 2 * threshold / (1 + threshold), "size").toDF("key", "a")
     larger = materialize(_signatures(ranked, threshold, f"floor({threshold}D * size)"))
-    shared = materialize(larger.groupBy("key").agg(F.expr("count(*) AS key_size")).where("key_size > 1"))
+    sizes = larger.groupBy("key").agg(F.count("*").alias("key_size"))
+    shared = materialize(sizes.where("key_size > 1"))
     needed = f"{threshold / (1 + threshold)}D * (a.size + b.size) - {_ROUNDING}"
     return (
         tiled_join(smaller.join(shared, "key"), larger.toDF("key", "b").join(shared, "key"), "a")
@@ -92,7 +93,7 @@ def _candidates(ranked: DataFrame, threshold: float) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, ranked: DataFrame, threshold: float) -> DataFrame:
-    """The candidates that reach the threshold: ``similarity``, and the ``common`` and ``rare`` name."""
+    """The ``common`` and the ``rare`` name of each pair whose ``similarity`` is high enough."""
     a, b = (f"struct(count_{side} AS count, {side} AS name_id)" for side in "ab")
     return (
         candidates.join(ranked.toDF("a", "count_a", "grams_a"), "a")
@@ -114,9 +115,13 @@ def _company_pairs(alike: DataFrame, bearers: DataFrame) -> DataFrame:
 
     def companies_of(name: str) -> DataFrame:
         pairs = alike.selectExpr(
-            "struct(common, rare) AS key", "common.count AS key_size", f"{name}.name_id", "similarity"
+            "struct(common, rare) AS key",
+            "common.count AS key_size",
+            f"{name}.name_id",
+            "similarity",
         )
-        return pairs.join(bearers.selectExpr("name_id", f"cnpj AS {name}"), "name_id").drop("name_id")
+        members = bearers.selectExpr("name_id", f"cnpj AS {name}")
+        return pairs.join(members, "name_id").drop("name_id")
 
     joined = tiled_join(companies_of("common"), companies_of("rare").drop("similarity"), "common")
     return joined.selectExpr("least(common, rare)", "greatest(common, rare)", "similarity")

@@ -1,7 +1,7 @@
 """One lasting id per real partner, across companies and loads.
 
 A masked document alone is no identity, since strangers share its six digits, and a name alone is
-none either. Each *seat*, a partner as written in one company, is first reduced to a *form*: the name
+none either. Each *seat*, a partner as written in one company, is reduced to a *form*: the name
 without case, accents, punctuation or extra spaces, and an *anchor*. That is the document's digits
 or, without a usable document, the company and partner type. A corporate partner's form is its id,
 whatever the name. Forms are then linked where
@@ -111,7 +111,8 @@ def _plain_name(name: Column) -> Column:
 def _with_forms(seats: DataFrame) -> DataFrame:
     """Adds ``name_key``, ``has_document``, ``anchor`` (null without a company too) and ``form``."""
     digits = F.regexp_replace("documento_socio", "[^0-9]+", "")
-    keys = with_unaccented(seats.withColumn("digits", digits), "nome_socio", "name_key").withColumns(
+    unaccented = with_unaccented(seats.withColumn("digits", digits), "nome_socio", "name_key")
+    keys = unaccented.withColumns(
         {"document_key": _document_key(F.col("digits")), "name_key": _plain_name(F.col("name_key"))}
     )
     within = "concat('within:', coalesce(string(tipo_socio), ''), ':')"
@@ -178,11 +179,12 @@ def _grouped(forms: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _ids(grouped: DataFrame) -> DataFrame:
-    """Each form's ``partner_id``. A partner goes by its earliest form, if possible a documented one."""
+    """Each form's ``partner_id``. A new partner is named after its earliest documented form."""
     seniority = "struct(known_id IS NULL, NOT has_document, first_seen, form, known_id)"
     seniors = grouped.groupBy("partner").agg(F.expr(f"min({seniority}) AS senior"))
     return salted_join(grouped, seniors, "partner").selectExpr(
-        "form", "coalesce(known_id, senior.known_id, left(sha2(senior.form, 256), 32)) AS partner_id"
+        "form",
+        "coalesce(known_id, senior.known_id, left(sha2(senior.form, 256), 32)) AS partner_id",
     )
 
 
@@ -191,7 +193,8 @@ def partner_identity_resolution(
 ) -> DataFrame:
     """The lasting id of the partner behind each seat; runs with one ``root`` keep their ids."""
     table = VersionedTable(spark, root or scratch_path(spark, "identities"), IDENTITIES)
-    partners, versions = (read_table(spark, data_dir, name) for name in ("socios", "socio_versions"))
+    partners = read_table(spark, data_dir, "socios")
+    versions = read_table(spark, data_dir, "socio_versions")
     with scratch_scope(spark):
         resolved = resolve_identities(partners, versions, table.read_or_empty())
         return table.replace(resolved, new_batch_id())

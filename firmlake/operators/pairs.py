@@ -22,7 +22,8 @@ def tiled_join(left: DataFrame, right: DataFrame, item: str) -> DataFrame:
 
     # A tile has little input and much output, so Spark must neither merge tiles nor broadcast.
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt, copied = (side.drop("key_size").repartition(tasks, "key", "tile") for side in (dealt, copied))
+    dealt = dealt.drop("key_size").repartition(tasks, "key", "tile")
+    copied = copied.drop("key_size").repartition(tasks, "key", "tile")
     return dealt.hint("merge").join(copied, ["key", "tile"]).drop("tile")
 
 

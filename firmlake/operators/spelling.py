@@ -91,7 +91,8 @@ def _without_common_ends(rows: DataFrame) -> DataFrame:
 
     def common_start(text: str) -> str:
         same = f"zip_with(split(min({text}), ''), split(max({text}), ''), (x, y) -> x <=> y)"
-        return f"int(least(array_position(array_append({same}, false), false) - 1, min(length(text))))"
+        first_difference = f"array_position(array_append({same}, false), false)"
+        return f"int(least({first_difference} - 1, min(length(text))))"
 
     start, end = common_start("text"), common_start("reverse(text)")
     ends = rows.groupBy("block").agg(
@@ -134,7 +135,8 @@ def _signatures(rows: DataFrame) -> DataFrame:
     def part(start: str, end: str) -> str:
         return f"substring(text, {start} + 1, {end} - {start})"
 
-    untouched = f"left(text, head_end), {part('middle_start', 'middle_end')}, substr(text, tail_start + 1)"
+    middle = part("middle_start", "middle_end")
+    untouched = f"left(text, head_end), {middle}, substr(text, tail_start + 1)"
     possible = measured.where("size >= 0 AND head_end <= middle_start AND middle_end <= tail_start")
     return possible.selectExpr(
         f"xxhash64(block, size, first, second, {untouched}) AS key",

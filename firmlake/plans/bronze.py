@@ -50,7 +50,9 @@ class Ingested:
         """This outcome, unless a strict ingest refused the delivery."""
         if self.refused:
             where = lake.quarantine.path
-            raise BrokenDeliveryError(f"{self.broken} broken archives in {self.batch_id}; see {where}")
+            raise BrokenDeliveryError(
+                f"{self.broken} broken archives in batch {self.batch_id}; see {where}"
+            )
         return self
 
 
@@ -64,7 +66,7 @@ def ingest(
     replace Silver with a partial register.
 
     Bronze is written before the ledger. A run that stops between the two is retried under the same
-    ``batch_id`` and then replaces its own lines. Once in the ledger a batch is closed: a retry lands
+    ``batch_id`` and then replaces its own lines. A batch in the ledger is closed: a retry lands
     nothing more, whatever has arrived since.
     """
     pending = pending_archives(files, lake.ledger.read())

@@ -71,4 +71,5 @@ def _landing_notes(lake: Lake) -> Folder:
 
 
 def _lines_of(lake: Lake, category: str, batches: list[str]) -> DataFrame:
-    return lake.bronze.read().where((F.col("category") == category) & F.col("batch_id").isin(batches))
+    lines = lake.bronze.read().where(F.col("category") == category)
+    return lines.where(F.col("batch_id").isin(batches))

@@ -52,7 +52,8 @@ def plan_retention(lake: Lake, retention: Retention) -> list[Decision]:
         kept = {newest_delivery(times), *map(delivery_of, recent)}
         for batch in sorted(times):
             path = f"{lake.bronze.path}/category={category}/batch_id={batch}"
-            decisions.append(Decision(f"bronze_{category}", batch, delivery_of(batch) in kept, [path]))
+            is_kept = delivery_of(batch) in kept
+            decisions.append(Decision(f"bronze_{category}", batch, is_kept, [path]))
     for category, table in lake.silver.items():
         needed = {table.current(), table.as_of(retention.silver_from)}
         for version in dict.fromkeys(table.history()):

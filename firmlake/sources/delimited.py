@@ -24,7 +24,12 @@ _FIELDS_BY_PATTERN = """regexp_extract_all(line || ';', '("[^"]*+"|[^;]*+);', 1)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, *, header: bool = True, encoding: str = UTF_8
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    *,
+    header: bool = True,
+    encoding: str = UTF_8,
 ) -> DataFrame:
     """Read one loose text file, in parallel, exactly as its lines would be read from Bronze.
 

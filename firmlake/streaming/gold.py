@@ -70,7 +70,7 @@ class GoldProfile(StreamJob):
 
 
 def _stored(increment: DataFrame, spark: SparkSession) -> DataFrame:
-    """An increment in the job's own session; that of a stateful query has adaptive execution off."""
+    """An increment in the job's session; that of a stateful query has adaptive execution off."""
     path = intermediate_path(spark)
     increment.write.parquet(path)
     return spark.read.schema(increment.schema).parquet(path)

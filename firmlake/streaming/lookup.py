@@ -39,7 +39,8 @@ class BucketedTable:
 
     def __init__(self, rows: DataFrame, source: DataFrame, bucket_bytes: int = _BYTES_PER_BUCKET):
         spark, path = rows.sparkSession, intermediate_path(rows.sparkSession)
-        self._buckets = min(MAX_BUCKETS, 2 ** (estimated_bytes(source) // bucket_bytes).bit_length())
+        needed = estimated_bytes(source) // bucket_bytes
+        self._buckets = min(MAX_BUCKETS, 2 ** needed.bit_length())
         placed = rows.withColumn("bucket", _bucket(self._buckets))
         placed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
         self._stored = spark.read.schema(placed.schema).parquet(path)

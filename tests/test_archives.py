@@ -71,7 +71,7 @@ def test_the_largest_archives_go_to_different_tasks(spark):
 
 
 def test_a_large_delivery_gets_tasks_by_its_bytes(spark):
-    listing = table(spark, "file_path STRING, file_size BIGINT", [(str(n), 2**24) for n in range(512)])
+    listing = spark.range(512).selectExpr("string(id) AS file_path", f"{2**24}L AS file_size")
     per_task = deal_out(listing).selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert_rows(per_task.select("count"), [(8,)] * 64)
 

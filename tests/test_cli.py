@@ -21,7 +21,8 @@ def test_a_lake_from_delivery_to_rollback(spark, landing, lake, capsys):
     assert "|false" in output_of("sql", "SELECT doc_alvo FROM gold_empresas")
 
     (landing / "socios.zip").write_bytes(zipped("header\n1;2;EVA;;49"))
-    assert "1 archives consumed" in output_of("bronze", "--landing", str(landing), "--batch-id", "3")
+    report = output_of("bronze", "--landing", str(landing), "--batch-id", "3")
+    assert "1 archives consumed" in report
     for stage in ("companies", "partners", "gold"):
         output_of(stage, "--batch-id", "3")
     assert_rows(lake.gold.read(), [("1", 1, False, False)])

@@ -43,9 +43,13 @@ def test_only_the_very_first_line_of_a_file_in_many_splits_is_dropped(spark, tmp
     line_ends = ["\n", "\r\n", "\r"]
     path = tmp_path / "socio_[1]*.csv"
     path.write_text("\n" + "".join(f"{n};2;ANA{line_ends[n % 3]}" for n in range(400)), newline="")
-    small_splits = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"}
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "500",
+        "spark.sql.files.openCostInBytes": "0",
+    }
     with build.settings(spark, small_splits):
-        assert_rows(read_csv(spark, str(path), PARTNER).select("cnpj"), [(str(n),) for n in range(400)])
+        keys = read_csv(spark, str(path), PARTNER).select("cnpj")
+        assert_rows(keys, [(str(n),) for n in range(400)])
 
 
 @pytest.mark.parametrize(("encoding", "name"), [("UTF-8", "A��O"), ("ISO-8859-1", "AÇÃO")])

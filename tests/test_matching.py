@@ -32,8 +32,8 @@ def test_similar_names_are_exact_and_complete(spark, register):
 def test_no_pair_is_lost_at_any_length_or_just_at_the_threshold(spark, threshold):
     text = "".join(chr(0x4E00 + n) for n in range(160))
     names = [text[start:end] for start in (0, 1, 3) for end in range(start + 3, 160)]
-    grams = {f"{n:04d}": {name[at : at + 3] for at in range(len(name) - 2)} for n, name in enumerate(names)}
-    pairs = [(a, b, len(grams[a] & grams[b]) / len(grams[a] | grams[b])) for a, b in combinations(grams, 2)]
+    grams = {f"{n:04d}": set(zip(name, name[1:], name[2:])) for n, name in enumerate(names)}
+    pairs = [(a, b, len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(grams.items(), 2)]
     rows = companies(spark, [company(key, name=name) for key, name in zip(grams, names)])
     assert_rows(similar_names(rows, threshold), [pair for pair in pairs if pair[2] >= threshold])
 
@@ -43,7 +43,8 @@ def test_common_trade_words_bring_few_candidates(spark, count):
     rng = random.Random(0)
     words = ["".join(rng.choices(string.ascii_uppercase, k=10)) for _ in range(count)]
     rows = [(n, 1, f"{word} EMPREENDIMENTOS IMOBILIARIOS LTDA") for n, word in enumerate(words)]
-    ranked = company_names._rare_grams_first(table(spark, "name_id INT, count INT, name STRING", rows))
+    names = table(spark, "name_id INT, count INT, name STRING", rows)
+    ranked = company_names._rare_grams_first(names)
     assert company_names._candidates(ranked, 0.8).count() < count / 10
 
 

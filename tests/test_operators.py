@@ -142,5 +142,7 @@ def test_texts_with_a_long_common_start_are_never_paired_up(spark):
 
 def test_candidates_stay_few_however_much_a_crowd_has_in_common(spark):
     text = "repeat('MARIA APARECI', 4) || left(md5(string(id)), 8) AS text"
-    texts = spark.range(10_000).selectExpr("0 AS block", "id AS row_id", text, "true AS may_be_shorter")
+    texts = spark.range(10_000).selectExpr(
+        "0 AS block", "id AS row_id", text, "true AS may_be_shorter"
+    )
     assert spelling._ids_sharing_a_signature(texts, crowd=256).count() < 30_000

@@ -89,7 +89,7 @@ def test_a_run_after_a_streamed_ingest_serves_the_whole_delivery(spark, feed, la
     def part(name, *records, at="2025-06-01"):
         return file_row(name, zipped("\n".join(["header", *records])), at)
 
-    first = [part("empresas.zip", "1;A"), part("socios1.zip", "1;2;A"), part("socios2.zip", "1;2;X")]
+    first = [part("empresas.zip", "1"), part("socios1.zip", "1;2;A"), part("socios2.zip", "1;2;X")]
     second = [part("socios3.zip", "1;2;C"), part("socios2.zip", "1;2;B", at="2025-06-02")]
     feed(ArchiveIngest(lake, "june"), schemas.LANDING_FILES, first, second)
     refresh(spark, str(landing), lake.root, "20250701_000000")
@@ -187,7 +187,8 @@ def test_a_small_increment_shuffles_no_static_table(spark, tmp_path):
 
 def test_a_lookup_reads_only_the_buckets_that_are_touched(spark):
     register = companies(spark, [company(str(n)) for n in range(300)])
-    found = BucketedTable(register, register, 4_000).rows_of(Touched.by(register.where("cnpj = '7'")))
+    touched = Touched.by(register.where("cnpj = '7'"))
+    found = BucketedTable(register, register, bucket_bytes=4_000).rows_of(touched)
     assert found.collect() == [company("7")]
     assert metric_total(found, "numFiles") == 1 < len(found.inputFiles())
 
