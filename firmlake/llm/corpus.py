@@ -8,6 +8,10 @@ left out because no result could refer to it, and an empty corpus gives an empty
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmlake.sources.scratch import materialize
+
+MAX_CLASSES = 512
+
 
 def document_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text``, neither of them null."""
@@ -34,11 +38,15 @@ def lot(*columns: Column | str) -> Column:
 def sample_per_class(rows: DataFrame, label: str, limit: int) -> DataFrame:
     """Up to ``limit`` documents of each ``label``: ``doc_id``, the label and a ``rank`` from 0.
 
-    Lots thin each class to about twice the limit first, so no task sees a whole class.
+    Lots thin each class to about twice the limit first, where its rows lie, so no task sees a whole
+    class. More than ``MAX_CLASSES`` are refused.
     """
     labelled = rows.select("doc_id", label).dropna()
-    sizes = labelled.groupBy(label).agg(F.count("*").alias("class_size"))
-    drawn = labelled.join(sizes, label).where(lot("doc_id") * F.col("class_size") < 2 * limit)
+    sizes = materialize(labelled.groupBy(label).agg(F.count("*").alias("class_size")))
+    if sizes.count() > MAX_CLASSES:
+        raise ValueError(f"cannot learn more than {MAX_CLASSES} values of {label}")
+    sized = labelled.join(F.broadcast(sizes), label)
+    drawn = sized.where(lot("doc_id") * F.col("class_size") < 2 * limit)
     by_lot = Window.partitionBy(label).orderBy(lot("doc_id"), "doc_id")
     members = drawn.select("doc_id", label).distinct()
     ranked = members.withColumn("rank", F.row_number().over(by_lot) - 1)

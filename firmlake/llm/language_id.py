@@ -21,7 +21,6 @@ from firmlake.llm.workers import PORTION_BYTES, Batches, in_portions, map_batche
 from firmlake.sources.scratch import materialize
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 512
 
 _VERDICT = "struct<lang_pred: string, score: double, cross_entropy: double, rejected: boolean>"
 _CALIBRATION_FOLDS = 5
@@ -108,13 +107,11 @@ def fit_language_identifier(
     The languages share ``max_grams`` n-grams equally, each keeping its most frequent, which bounds
     the model that is broadcast. A fifth of the sample calibrates: a language's limit lies halfway
     between its typical cross-entropy and blind guessing, or higher if more than
-    ``false_rejections`` of its own texts would exceed that. Over ``MAX_LANGUAGES`` are refused.
+    ``false_rejections`` of its own texts would exceed that.
     """
     labelled = docs.select("doc_id", "lang", "text").where(F.col("text").rlike(r"\p{L}"))
     chosen = materialize(sample_per_class(labelled, "lang", sample_documents))
     language_count = chosen.select("lang").distinct().count()
-    if language_count > MAX_LANGUAGES:
-        raise ValueError(f"cannot learn more than {MAX_LANGUAGES} languages")
     drawn = labelled.join(F.broadcast(chosen), ["doc_id", "lang"])
     sample = materialize(drawn.dropDuplicates(["doc_id", "lang"]))
     calibrates = F.col("rank") % _CALIBRATION_FOLDS == _CALIBRATION_FOLDS - 1
