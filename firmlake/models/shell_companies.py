@@ -66,6 +66,29 @@ def score_shell_companies(
     return ranked.select("cnpj", "rank", "score", *DEFAULT_WEIGHTS)
 
 
+def backtest(scores: DataFrame, inspections: DataFrame, bands: int = 20) -> DataFrame:
+    """What a review of all companies from each ``least_score`` up would have found.
+
+    A company counts with its latest decided visit; ties go to the finding that it is a shell.
+    ``hit_rate`` is the shells among the inspected, and ``recall`` their share of all known shells.
+    """
+    decided = inspections.where("is_shell IS NOT NULL").groupBy("cnpj")
+    findings = decided.agg(F.expr("max(struct(inspected_at, is_shell)).is_shell AS is_shell"))
+    counts = dict(companies="count(*)", inspected="count(is_shell)", shells="count_if(is_shell)")
+    per_band = (
+        scores.join(findings, "cnpj", "left")
+        .groupBy((F.floor(F.col("score") * bands) / bands).alias("least_score"))
+        .agg(*(F.expr(count).alias(name) for name, count in counts.items()))
+    )
+    from_the_top = Window.orderBy(F.desc("least_score"))
+    reviewed = per_band.withColumns({name: F.sum(name).over(from_the_top) for name in counts})
+    return reviewed.selectExpr(
+        "*",
+        "try_divide(shells, inspected) AS hit_rate",
+        "try_divide(shells, max(shells) OVER ()) AS recall",
+    )
+
+
 def _ramp(value: str, ends: tuple) -> str:
     low, high = ends
     return f"greatest(0D, least(1D, coalesce((({value}) - {low}) / ({high} - {low}), 0D)))"
@@ -136,3 +159,9 @@ def shell_company_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All companies, ranked by how much they look like a shell."""
     versions = read_table(spark, data_dir, "socio_versions")
     return score_shell_companies(*read_silver(spark, data_dir), versions)
+
+
+def shell_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the shells that inspectors found lie above each score, to choose a cut-off."""
+    inspections = read_table(spark, data_dir, "company_inspections")
+    return backtest(shell_company_scores(spark, data_dir), inspections)

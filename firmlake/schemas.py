@@ -40,6 +40,7 @@ PARTNER = layout(
 COMPANY_EXACT_CAPITAL = layout(COMPANY, capital_social=DecimalType(18, 2))
 COMPANY_VERSIONS = layout(COMPANY, batch_id=StringType())
 PARTNER_VERSIONS = layout(PARTNER, batch_id=StringType())
+INSPECTIONS = layout(cnpj=StringType(), inspected_at=TimestampType(), is_shell=BooleanType())
 
 GOLD = layout(
     cnpj=StringType(),

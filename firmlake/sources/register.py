@@ -14,6 +14,7 @@ TABLES = {
     "socios": schemas.PARTNER,
     "empresa_versions": schemas.COMPANY_VERSIONS,
     "socio_versions": schemas.PARTNER_VERSIONS,
+    "company_inspections": schemas.INSPECTIONS,
 }
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from firmlake.errors import FirmlakeError
 from firmlake.models import clustering
 from firmlake.models.clustering import cluster_companies, company_clusters
-from firmlake.models.shell_companies import score_shell_companies, shell_company_scores
+from firmlake.models.shell_companies import backtest, score_shell_companies, shell_company_scores
 from firmlake.models.size_codes import (
     impute_size_codes,
     score_upgrades,
@@ -16,10 +16,10 @@ from firmlake.models.size_codes import (
 )
 from firmlake.network.groups import company_communities, find_communities, group_companies
 from firmlake.operators.timeline import Timeline
-from firmlake.schemas import PARTNER_VERSIONS
+from firmlake.schemas import INSPECTIONS, PARTNER_VERSIONS
 from firmlake.sources.register import read_silver, read_table
 from firmlake.sql import greatest_rows, versions_of
-from tests.support.build import companies, company, owns, partner, partners, table
+from tests.support.build import companies, company, moment, owns, partner, partners, table
 from tests.support.compare import assert_rows, rows_of, run_sql
 
 KEPT_VERSIONS = greatest_rows("empresa_versions", "batch_id, cnpj")
@@ -155,6 +155,15 @@ def test_each_sign_of_a_shell_raises_the_score(spark):
     assert_rows(scores, [(key, *values) for key, values in expected.items()])
 
 
+def test_scores_are_held_against_the_latest_decided_inspection(spark):
+    scores = table(spark, "cnpj STRING, score DOUBLE", zip("abcd", [0.9, 0.5, 0.52, 0.0]))
+    visits = [("b", 1, False), ("b", 2, True), ("b", 3, None), ("c", 1, True), ("c", 2, False)]
+    visits += [("d", 1, True), ("d", 1, True), ("unknown", 1, True), (None, 1, True)]
+    rows = [(key, moment(f"2025-03-0{day}"), finding) for key, day, finding in visits]
+    expected = [(0.9, 1, 0, 0, None, 0.0), (0.5, 3, 2, 1, 0.5, 0.5), (0.0, 4, 3, 2, 2 / 3, 1.0)]
+    assert_rows(backtest(scores, table(spark, INSPECTIONS, rows)), expected)
+
+
 def test_families_are_found_inside_a_web_of_nominees_and_cooperatives(spark):
     families = [[f"{100 * family + n:08d}" for n in range(5)] for family in range(1, 41)]
     strangers, cooperative = [f"{9_000 + n:08d}" for n in range(30)], "00000000"
