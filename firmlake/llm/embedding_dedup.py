@@ -39,7 +39,7 @@ def find_similar_vectors(
 
     Returns one row per input row: ``vec_id``, ``n_links`` (the other rows linked directly),
     ``component_id`` (the smallest id in reach) and ``kept``. No link is false. The default hashing
-    finds about 97% of the pairs at a cosine of 0.9, and nearly all from 0.95 on, at any size.
+    finds about 99% of the pairs at a cosine of 0.9, and nearly all from 0.95 on, at any size.
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing,
     and neither do vectors of different lengths. A repeated row is linked to its twin. Rows without

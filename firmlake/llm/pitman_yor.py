@@ -10,7 +10,7 @@ The dishes ``(u, w)`` lie in a square grid of *cells*, by the hashes of both wor
 word is spread over a whole row and column. Each word also has a *home*. In a sweep the cells report
 their counts by word. The homes add them up, reseat the parent and draw the auxiliary variables
 that make all dishes independent of each other; with their answers, the cells reseat every dish. No
-word is cut from the vocabulary, and no task or driver ever holds it.
+word is cut from the vocabulary, and no single process ever holds it.
 """
 
 import math

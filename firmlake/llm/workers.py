@@ -35,9 +35,9 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        folder = Folder(spark, scratch_path(spark, "code"))
-        folder.create_file("firmlake-tasks.zip", content.getvalue())
-        context.addPyFile(f"{folder.path}/firmlake-tasks.zip")
+        folder, name = f"{scratch_path(spark, 'firmlake')}.zip".rsplit("/", 1)
+        Folder(spark, folder).create_file(name, content.getvalue())
+        context.addPyFile(f"{folder}/{name}")
         _supplied_applications.add(context.applicationId)
 
 

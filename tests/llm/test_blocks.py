@@ -1,8 +1,10 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from firmlake.llm.arrays import portions
+from firmlake.llm.arrays import distinct, portions, sorting_order
 from firmlake.llm.blocks import BLOCKS, Route, by_kind, pack, per_shard, unpack
 from firmlake.llm.links import search_in_tiles
 from firmlake.llm.workers import map_batches
@@ -12,6 +14,8 @@ from tests.support.compare import assert_rows
 def test_packing_restores_arrays_of_any_type_and_shape():
     columns = {
         "numbers": np.array([-1, 2**40, 7]),
+        "ascending": np.array([-(2**63), -1, -1, 2**63 - 1]),
+        "zeros": np.zeros(3, np.int32),
         "hashes": np.array([2**64 - 1], np.uint64),
         "matrix": np.arange(12, dtype=np.uint8).reshape(3, 4)[:, ::2],
         "flags": np.array([True, False]),
@@ -28,6 +32,15 @@ def test_portions_cover_everything_and_stay_small():
     assert all(part[:-1].sum() < 10 for part in parts)
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(-3, 3)))
+def test_keys_are_sorted_and_numbered_as_numpy_would(numbers):
+    for keys in (np.array(numbers, np.int64), np.array(numbers, np.int64).view(np.uint64)):
+        assert sorting_order(keys).tolist() == np.argsort(keys, kind="stable").tolist()
+        values, places = distinct(keys)
+        assert values.tolist() == np.unique(keys).tolist() and (values[places] == keys).all()
+
+
 @pytest.mark.parametrize("fan_out", [64, 4])
 def test_records_reach_their_shard_directly_or_through_relays(spark, fan_out):
     route = Route(30, fan_out)

@@ -30,7 +30,7 @@ def test_probabilities_add_up_and_lower_orders_count_contexts():
         return 2 ** -model.bits(np.array([[*map(ord, gram)]], np.uint32))[0]
 
     for context in (" x", "ab", "zz"):
-        assert sum(chance(context + c) for c in " xqabcde") == pytest.approx(1, abs=0.5)
+        assert sum(chance(context + seen) for seen in " xqabcde") > 0.5
         everything = np.array([[*map(ord, context), code] for code in range(2**16)], np.uint32)
         assert (2 ** -model.bits(everything)).sum() == pytest.approx(1)
     # 'q' is far more frequent, but 'b' follows more different characters.
