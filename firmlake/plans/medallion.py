@@ -1,11 +1,12 @@
 """The whole run: new archives to Bronze, both Silver tables, Gold, and the published tables."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import IntegerType, LongType, StringType
 
 from firmlake.errors import FirmlakeError, MissingDataError
 from firmlake.functions.times import month_bounds, utc_month
@@ -17,6 +18,7 @@ from firmlake.plans.gold import build_gold, replace_and_publish, replace_silver
 from firmlake.plans.lake import SILVER_NAMES, Lake
 from firmlake.plans.silver import newest_batches
 from firmlake.schemas import RECORD_LAYOUTS, layout
+from firmlake.session import side_by_side
 from firmlake.sources.archives import DETECT, UTF_8
 from firmlake.sources.delimited import decode, is_record, read_csv, record_lines
 from firmlake.sources.landing import list_folder, newest_text_file
@@ -34,6 +36,12 @@ RUN_LOG = layout(
     gold_rows=LongType(),
     target_rows=LongType(),
 )
+STAGE_LOG = layout(
+    step=IntegerType(),
+    stage=StringType(),
+    bronze_rows=LongType(),
+    **{name: LongType() for name in RUN_LOG.names[-4:]},
+)
 
 
 @dataclass(frozen=True)
@@ -110,6 +118,17 @@ def load_gold(lake: Lake, batch_id: str, rule: ProfileRule = DEFAULT_RULE) -> No
     lake.publish("gold_empresas")
 
 
+def run_stages(lake: Lake, stages: Sequence[tuple[str, Callable[[Lake], object]]]) -> DataFrame:
+    """Run named stages in turn, each on the lake opened anew, and log what is stored after each."""
+    log = []
+    for step, (name, stage) in enumerate(stages, 1):
+        stage(Lake(lake.spark, lake.root, lake.database))
+        companies, partners, gold = (table.read_or_empty() for table in lake.served.values())
+        tables = lake.bronze.read(), companies, partners, gold, gold.where("doc_alvo")
+        log.append((step, name, *side_by_side(lake.spark, *(rows.count for rows in tables))))
+    return literal_rows(lake.spark, log, STAGE_LOG)
+
+
 def _delivered_records(
     lake: Lake, categories: list[str], batch_id: str, header: bool
 ) -> list[DataFrame]:
@@ -121,16 +140,20 @@ def _delivered_records(
 
 def load_text_files(
     lake: Lake, folder: str, batch_id: str, options: RunOptions = DEFAULT_OPTIONS
-) -> dict[str, str]:
+) -> DataFrame:
     """Replace and publish both Silver tables from unpacked ``<category>_*.csv`` files.
 
-    Each category uses its most recently modified file in ``folder``; their names are returned.
-    If a category has none, this raises before anything is written.
+    Each category uses its most recently modified file in ``folder``; if it has none, this raises
+    before anything is written. Returns both tables as stored, with ``category`` and ``file_path``.
     """
     names, records = _newest_text_files(lake, folder, options)
     replace_silver(lake, *records, batch_id)
     lake.publish(*SILVER_NAMES.values())
-    return names
+    companies, partners = (
+        table.read().select(F.lit(kind).alias("category"), F.lit(name).alias("file_path"), "*")
+        for (kind, name), table in zip(names.items(), lake.silver.values())
+    )
+    return companies.unionByName(partners, allowMissingColumns=True)
 
 
 def rebuild_from_text(
