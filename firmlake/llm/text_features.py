@@ -25,7 +25,7 @@ _IN_CLASS = np.array(
 _SHARES = [
     *_BYTE_CLASSES,
     "repeated_words",
-    "commonest_word",
+    "repeats_of_commonest_word",
     "doubled_words",
     "repeated_lines",
     "unfinished_lines",
@@ -48,7 +48,7 @@ def text_features(text: bytes) -> np.ndarray | None:
         _IN_CLASS @ histogram / len(text),
         [
             1 - len(counts) / len(words),
-            max(counts.values()) / len(words),
+            (max(counts.values()) - 1) / len(words),
             sum(map(operator.eq, words, words[1:])) / len(words),
             1 - sum(map(len, set(lines))) / sum(map(len, lines)),
             sum(line[-1] not in b".!?\"')" for line in lines) / len(lines),
