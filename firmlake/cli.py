@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.errors import FirmlakeError
+from firmlake.functions.text import UTF_8
 from firmlake.history import companies as company_history
 from firmlake.history import partners as partner_history
 from firmlake.history import periods
@@ -34,7 +35,7 @@ from firmlake.plans.lake import Lake
 from firmlake.quality import bronze_audit, deduplication, gold_audit, profiling, validation
 from firmlake.schemas import COMPANY_CATEGORY, PARTNER_CATEGORY
 from firmlake.session import build_session
-from firmlake.sources.archives import ENCODINGS, UTF_8
+from firmlake.sources.archives import ENCODINGS
 from firmlake.sources.landing import ledger_states, list_folder
 from firmlake.sources.scratch import scratch_scope
 from firmlake.sources.tables import checked_batch_id, new_batch_id

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
 from firmlake.errors import BrokenDeliveryError
+from firmlake.functions.text import UTF_8
 from firmlake.functions.times import month_bounds, utc_month
 from firmlake.operators.timeline import periods_of
 from firmlake.plans.deliveries import note_landing
 from firmlake.plans.lake import Lake
 from firmlake.schemas import FILE_IDENTITY, QUARANTINE, layout
-from firmlake.sources.archives import UTF_8, Unpacked, unpack, verify
+from firmlake.sources.archives import Unpacked, unpack, verify
 from firmlake.sources.landing import delivery_archives, pending_archives
 from firmlake.sources.register import read_table
 from firmlake.sources.scratch import materialize, scratch_scope

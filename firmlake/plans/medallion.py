@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
 from firmlake.errors import FirmlakeError, MissingDataError
+from firmlake.functions.text import UTF_8
 from firmlake.functions.times import month_bounds, utc_month
 from firmlake.operators.profile import DEFAULT_RULE, ProfileRule
 from firmlake.operators.timeline import periods_of
@@ -19,7 +20,7 @@ from firmlake.plans.lake import SILVER_NAMES, Lake
 from firmlake.plans.silver import newest_batches
 from firmlake.schemas import RECORD_LAYOUTS, layout
 from firmlake.session import side_by_side
-from firmlake.sources.archives import DETECT, UTF_8
+from firmlake.sources.archives import DETECT
 from firmlake.sources.delimited import decode, is_record, read_csv, record_lines
 from firmlake.sources.landing import list_folder, newest_text_file
 from firmlake.sources.literals import literal_rows
