@@ -6,6 +6,7 @@ import pytest
 from firmlake.llm.bm25 import Bm25Index, CorpusStatistics
 from firmlake.llm.packing import pack_by_retrieval
 from firmlake.llm.queries import read_corpus_table, training_pieces
+from firmlake.llm.tokenizing import Tokens
 from tests.llm.corpora import SYLLABLES, documents, odd_texts, prose, sample_table, with_clutter
 from tests.support.compare import assert_rows
 
@@ -29,7 +30,8 @@ def assert_whole_and_gapless(pieces, texts, plain_ids, window):
 def test_scores_follow_the_bm25_formula():
     texts = [np.array(ids, np.uint16) for ids in ([1, 1, 2], [1, 3, 3, 3, 4], [5], [2, 1])]
     frequencies = np.array([0, 3, 2, 1, 1, 1])
-    scores = Bm25Index(texts, CorpusStatistics(4, 11, frequencies)).scores_like(0, query_terms=9)
+    tokens = Tokens(np.concatenate(texts), np.array([len(ids) for ids in texts]))
+    scores = Bm25Index(tokens, CorpusStatistics(4, 11, frequencies)).scores_like(0, query_terms=9)
 
     def weight(term, ids):
         count, rarity = np.count_nonzero(ids == term), math.log(5 / (frequencies[term] + 0.5))

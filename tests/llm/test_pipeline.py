@@ -20,7 +20,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, sample_corpu
     sample = sample.withColumn("source", F.expr("IF(doc_id % 5 = 0, 'books', 'web')"))
     strays = [None, "", "12345", prose(1, 200, "cc")]
     unlabelled = [(2000 + n, text, None, None, None) for n, text in enumerate(strays)]
-    extra = table(spark, sample.schema, unlabelled)
+    extra = table(spark, sample.schema.toNullable(), unlabelled)
     docs = with_clutter(sample.union(sample.where("doc_id < 9")).union(extra))
     columns, kept = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
