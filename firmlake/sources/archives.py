@@ -29,7 +29,7 @@ _SMALL_ROW_GROUPS = {"parquet.block.size": 16 * 1024 * 1024}
 _MAX_BROADCAST_NAMES = 100_000
 # Compressed bytes: the most that one task should inflate, and the least that is worth a task.
 _BYTES_PER_TASK = 2**27
-_LEAST_BYTES_PER_TASK = 2**19
+_LEAST_BYTES_PER_TASK = 2**21
 
 _ARCHIVE = [*FILE_IDENTITY.names, "category"]
 _REPORT = ["outcome", "member_name", "member_bytes", "line_count", "ignored_members", "error_text"]
