@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from firmlake.functions.text import tidy_name, trigrams
 from firmlake.operators.companies import keyed
 from firmlake.operators.pairs import pairs_sharing_a_key, tiled_join
-from firmlake.operators.skew import salted_join
+from firmlake.operators.skew import salted_join, spread_out
 from firmlake.sources.register import read_table
 from firmlake.sources.scratch import materialize
 
@@ -46,9 +46,8 @@ def similar_names(companies: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 def _rare_grams_first(names: DataFrame) -> DataFrame:
     """``name_id``, its companies' ``count``, and its ``grams`` by their frequency in all names."""
-    grams = materialize(
-        names.select("name_id", "count", F.explode_outer(trigrams(F.col("name"))).alias("gram"))
-    )
+    gram = F.explode_outer(trigrams(F.col("name"))).alias("gram")
+    grams = materialize(spread_out(names, "name_id").select("name_id", "count", gram))
     frequencies = materialize(grams.groupBy("gram").agg(F.count("*").alias("frequency")))
     in_order = F.expr("sort_array(collect_list(struct(frequency, gram))).gram AS grams")
     return salted_join(grams, frequencies, "gram").groupBy("name_id", "count").agg(in_order)
@@ -61,7 +60,8 @@ def _signatures(ranked: DataFrame, share: float, least_size: str) -> DataFrame:
     one gram or two. ``reach`` is the most that they can share if the key is the first they do.
     """
     low, high = _PAIRED_SIZES
-    sized = ranked.selectExpr("name_id", "grams", "size(grams) AS size").selectExpr(
+    names = spread_out(ranked, "name_id")
+    sized = names.selectExpr("name_id", "grams", "size(grams) AS size").selectExpr(
         "*", f"size - int(ceil({share}D * size - {_ROUNDING})) AS spare"
     )
     singles = sized.where(f"size > {high} OR {least_size} < {low}").selectExpr(

@@ -102,6 +102,12 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= min(MAX_BROADCAST_ROWS, _rows_per_task(rows)) else rows
 
 
+def spread_out(stored: DataFrame, column: str) -> DataFrame:
+    """Give every core a share of a stored table whose rows are about to multiply."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(max(cores, len(stored.inputFiles())), column)
+
+
 def _rows_per_task(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 

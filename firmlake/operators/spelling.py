@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.pairs import tiled_join
-from firmlake.operators.skew import salted_join
+from firmlake.operators.skew import salted_join, spread_out
 from firmlake.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -59,8 +59,7 @@ def _side(rows: DataFrame, name: str) -> DataFrame:
 
 def _ids_sharing_a_signature(rows: DataFrame, crowd: int) -> DataFrame:
     """Each text has dozens of signatures, so they travel with a row id and not with the text."""
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles()))
-    signed = _signatures(rows.repartition(tasks, "row_id"))
+    signed = _signatures(spread_out(rows, "row_id"))
     shorter = signed.where("may_be_shorter").selectExpr("key", "row_id AS id_a", "touched")
     longer = signed.selectExpr("key", "row_id AS id_b", "growth")
 
