@@ -4,6 +4,10 @@ With each name's trigrams ordered from rare to common, two similar names must ag
 lists. So names meet only on their rarest trigrams, and common trade words such as 'LTDA' never pair
 them up. The filter loses no pair (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near
 duplicate detection", 2008).
+
+Names that merely share a rare word still meet. A 64-bit map of each name's trigrams rules nearly
+all of those out inside the join, again without losing a pair (Sandes, Teodoro and Melo, "Bitmap
+filter: speeding up exact set similarity joins with bitwise operations", 2020).
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,12 +49,16 @@ def similar_names(companies: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def _rare_grams_first(names: DataFrame) -> DataFrame:
-    """``name_id``, its companies' ``count``, and its ``grams`` by their frequency in all names."""
+    """``name_id``, its companies' ``count``, and its ``grams`` by their frequency in all names.
+
+    Each gram flips one bit of the ``bitmap``, so two names differ in no fewer grams than bits.
+    """
     gram = F.explode_outer(trigrams(F.col("name"))).alias("gram")
     grams = materialize(spread_out(names, "name_id").select("name_id", "count", gram))
     frequencies = materialize(grams.groupBy("gram").agg(F.count("*").alias("frequency")))
     in_order = F.expr("sort_array(collect_list(struct(frequency, gram))).gram AS grams")
-    return salted_join(grams, frequencies, "gram").groupBy("name_id", "count").agg(in_order)
+    bitmap = F.expr("bit_xor(shiftleft(1L, hash(gram) & 63)) AS bitmap")
+    return salted_join(grams, frequencies, "gram").groupBy("name_id", "count").agg(in_order, bitmap)
 
 
 def _signatures(ranked: DataFrame, share: float, least_size: str) -> DataFrame:
@@ -61,19 +69,19 @@ def _signatures(ranked: DataFrame, share: float, least_size: str) -> DataFrame:
     """
     low, high = _PAIRED_SIZES
     names = spread_out(ranked, "name_id")
-    sized = names.selectExpr("name_id", "grams", "size(grams) AS size").selectExpr(
+    sized = names.selectExpr("name_id", "grams", "bitmap", "size(grams) AS size").selectExpr(
         "*", f"size - int(ceil({share}D * size - {_ROUNDING})) AS spare"
     )
     singles = sized.where(f"size > {high} OR {least_size} < {low}").selectExpr(
-        "name_id", "size", "posexplode(slice(grams, 1, spare + 1)) AS (at, gram)"
+        "*", "posexplode(slice(grams, 1, spare + 1)) AS (at, gram)"
     )
     paired = (
         sized.where(f"size >= {low} AND {least_size} <= {high}")
         .selectExpr("*", "posexplode(slice(grams, 2, spare + 1)) AS (at, gram)")
-        .selectExpr("name_id", "size", "at", "gram", "explode(slice(grams, 1, at + 1)) AS rarer")
+        .selectExpr("*", "explode(slice(grams, 1, at + 1)) AS rarer")
     )
     return paired.unionByName(singles, allowMissingColumns=True).selectExpr(
-        "xxhash64(rarer, gram) AS key", "struct(size, name_id, size - at AS reach) AS name"
+        "xxhash64(rarer, gram) AS key", "struct(size, name_id, size - at AS reach, bitmap) AS name"
     )
 
 
@@ -84,9 +92,11 @@ def _candidates(ranked: DataFrame, threshold: float) -> DataFrame:
     sizes = larger.groupBy("key").agg(F.count("*").alias("key_size"))
     shared = materialize(sizes.where("key_size > 1"))
     needed = f"{threshold / (1 + threshold)}D * (a.size + b.size) - {_ROUNDING}"
+    by_bitmaps = "(a.size + b.size - bit_count(a.bitmap ^ b.bitmap)) div 2"
     return (
         tiled_join(smaller.join(shared, "key"), larger.toDF("key", "b").join(shared, "key"), "a")
-        .where(f"a < b AND a.name_id != b.name_id AND least(a.reach, b.reach) >= {needed}")
+        .where(f"least(a.reach, b.reach, {by_bitmaps}) >= {needed}")
+        .where("a < b AND a.name_id != b.name_id")
         .selectExpr("a.name_id AS a", "b.name_id AS b")
         .distinct()
     )
@@ -95,9 +105,10 @@ def _candidates(ranked: DataFrame, threshold: float) -> DataFrame:
 def _verified(candidates: DataFrame, ranked: DataFrame, threshold: float) -> DataFrame:
     """The ``common`` and the ``rare`` name of each pair whose ``similarity`` is high enough."""
     a, b = (f"struct(count_{side} AS count, {side} AS name_id)" for side in "ab")
+    names = ranked.select("name_id", "count", "grams")
     return (
-        candidates.join(ranked.toDF("a", "count_a", "grams_a"), "a")
-        .join(ranked.toDF("b", "count_b", "grams_b"), "b")
+        candidates.join(names.toDF("a", "count_a", "grams_a"), "a")
+        .join(names.toDF("b", "count_b", "grams_b"), "b")
         .selectExpr(
             f"greatest({a}, {b}) AS common",
             f"least({a}, {b}) AS rare",

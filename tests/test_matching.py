@@ -48,6 +48,16 @@ def test_common_trade_words_bring_few_candidates(spark, count):
     assert company_names._candidates(ranked, 0.8).count() < count / 10
 
 
+def test_names_that_share_only_their_rarest_word_are_seldom_candidates(spark):
+    rng = random.Random(0)
+    words = ["".join(rng.choices(string.ascii_uppercase, k=12)) for _ in range(140)]
+    firms = [f"{family} {trade}" for family in words[:100] for trade in words[100:]]
+    rows = [(n, 1, name) for n, name in enumerate(firms)]
+    names = table(spark, "name_id INT, count INT, name STRING", rows)
+    ranked = company_names._rare_grams_first(names)
+    assert company_names._candidates(ranked, 0.8).count() < len(firms) / 10
+
+
 def test_the_pairs_of_two_common_names_are_made_in_several_tasks(spark):
     names = ["PADARIA CENTRAL DO BAIRRO LTDA", "PADARIA CENTRAL DO BAIRRO LTDA."]
     rows = companies(spark, [company(str(n), name=names[n % 2]) for n in range(3_000)])
