@@ -3,6 +3,7 @@
 A corpus has an integer ``doc_id`` and a string ``text``. The same rules hold for every operator:
 other columns are ignored whatever their names, a null text counts as empty, a row without an id is
 left out because no result could refer to it, and an empty corpus gives an empty result.
+Where one row must stand for several with the same id, every run and retry picks the same one.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,10 +25,23 @@ def corpus_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
 
 
+def text_hash() -> Column:
+    """Tells apart the different texts of one id: their XXH64 with Spark's seed, 42."""
+    return F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash")
+
+
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``doc_id`` in ``kept``."""
-    ids = kept.select(F.col("doc_id").alias("kept_id"))
-    return docs.join(ids, docs["doc_id"] == ids["kept_id"], "left_semi").dropDuplicates(["doc_id"])
+    """One row of ``docs``, with all its columns, per ``doc_id`` and ``text_hash`` in ``kept``."""
+    keys = ["doc_id", "text_hash"]
+    whole = docs.select(F.col("doc_id").cast("long"), text_hash(), F.struct("*").alias("document"))
+    staying = whole.join(kept.select(keys), keys, "left_semi")
+    return staying.groupBy(keys).agg(one_document()).select("document.*")
+
+
+def one_document(*order: Column) -> Column:
+    """Aggregate ``document`` structs to the first by ``order``, and then by a lot of its values."""
+    tie_break = lot(F.col("document").cast("string"))
+    return F.min_by("document", F.struct(*order, tie_break)).alias("document")
 
 
 def lot(*columns: Column | str) -> Column:

@@ -11,9 +11,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmlake.llm.corpus import corpus_bytes, document_texts, keep_documents, lot
+from firmlake.llm.corpus import corpus_bytes, document_texts, keep_documents, lot, text_hash
 from firmlake.sources.scratch import materialize
 
+RANGE_BYTES = 2**22
 MAX_RANGES = 2**16
 _SAMPLES_PER_RANGE = 8
 
@@ -25,7 +26,7 @@ _DIGEST_DIGITS = 16
 _CONTENT_DIGITS = 2 * _LEADING_BYTES + _DIGEST_DIGITS
 
 
-def find_exact_duplicates(docs: DataFrame, range_bytes: int = 2**22) -> DataFrame:
+def find_exact_duplicates(docs: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """One row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``.
 
     Texts are equal if they are identical once each run of ASCII white space is one space; nothing
@@ -34,6 +35,18 @@ def find_exact_duplicates(docs: DataFrame, range_bytes: int = 2**22) -> DataFram
 
     ``range_bytes`` is the text that one sort should get. It never changes the result.
     """
+    return _judged_rows(docs, range_bytes).drop("text_hash")
+
+
+def drop_exact_duplicates(docs: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The rows that :func:`find_exact_duplicates` keeps, unchanged.
+
+    Different texts under one id stay or go each on its own.
+    """
+    return keep_documents(docs, _judged_rows(docs, range_bytes).where("kept"))
+
+
+def _judged_rows(docs: DataFrame, range_bytes: int) -> DataFrame:
     texts = document_texts(docs)
     runs = materialize(_equal_runs(_keyed(texts), _sample_splitters(texts, range_bytes)))
 
@@ -52,14 +65,10 @@ def find_exact_duplicates(docs: DataFrame, range_bytes: int = 2**22) -> DataFram
         F.coalesce("whole_size", "run_size").alias("group_size"),
         (F.col("opens_run") & (F.col("doc_id") == keep_id)).alias("kept"),
         "text_sha256",
+        "text_hash",
     )
 
 
-def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows that :func:`find_exact_duplicates` keeps, unchanged."""
-    return keep_documents(docs, find_exact_duplicates(docs).where("kept"))
-
-
 def _keyed(texts: DataFrame) -> DataFrame:
     """The normalised ``content`` and the ``key`` that places it among the splitters.
 
@@ -67,7 +76,7 @@ def _keyed(texts: DataFrame) -> DataFrame:
     parts copies. It only routes rows: equality is always decided on the content.
     """
     normalised = F.regexp_replace("text", _WHITE_SPACE, " ").cast("binary")
-    contents = texts.select("doc_id", normalised.alias("content"))
+    contents = texts.select("doc_id", text_hash(), normalised.alias("content"))
     key = F.concat(
         F.rpad(F.hex(F.substring("content", 1, _LEADING_BYTES)), 2 * _LEADING_BYTES, "0"),
         F.substring("text_sha256", 1, _DIGEST_DIGITS),
@@ -107,7 +116,7 @@ def _equal_runs(keyed: DataFrame, splitter_keys: list[str]) -> DataFrame:
     content_key = F.substring("key", 1, _CONTENT_DIGITS)
     below, above = F.get(splitters, F.col("range") - 1), F.get(splitters, "range")
     is_cut = below.startswith(content_key) | above.startswith(content_key)
-    by_content = Window.partitionBy("range").orderBy("content", "doc_id")
+    by_content = Window.partitionBy("range").orderBy("content", "doc_id", "text_hash")
     compared = ranged.withColumns(
         {
             "place": F.row_number().over(by_content),

@@ -113,7 +113,7 @@ def fit_language_identifier(
     chosen = materialize(sample_per_class(labelled, "lang", sample_documents))
     language_count = chosen.select("lang").distinct().count()
     drawn = labelled.join(F.broadcast(chosen), ["doc_id", "lang"])
-    sample = materialize(drawn.dropDuplicates(["doc_id", "lang"]))
+    sample = materialize(drawn.groupBy("doc_id", "lang", "rank").agg(F.min("text").alias("text")))
     calibrates = F.col("rank") % _CALIBRATION_FOLDS == _CALIBRATION_FOLDS - 1
 
     models = _fit_models(sample.where(~calibrates), order, max_grams // max(1, language_count))

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmlake.llm.corpus import one_document
 from firmlake.operators.ranking import running_total, with_band_offsets
 from firmlake.sources.scratch import materialize
 
@@ -92,7 +93,9 @@ def schedule_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame
 def mix_documents(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """The documents that :func:`schedule_sources` selects, unchanged, in the order of the mix."""
     slots = schedule_sources(docs, mixture).where("selected").select("doc_id", "slot")
-    whole = docs.dropDuplicates(["doc_id"]).select("doc_id", F.struct("*").alias("document"))
+    source = F.col("document.source").cast("string")
+    rows = docs.select("doc_id", F.struct("*").alias("document"))
+    whole = rows.groupBy("doc_id").agg(one_document(source.isNull(), source))
     return whole.join(slots, "doc_id").orderBy("slot", "doc_id").select("document.*")
 
 

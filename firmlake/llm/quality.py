@@ -91,7 +91,8 @@ def fit_strength(features: DataFrame, preferences: DataFrame, max_pairs: int) ->
     pairs = materialize(by_lot.select("winner", "loser").limit(max_pairs))
     involved = pairs.selectExpr("explode(array(winner, loser)) AS doc_id")
     described = features.dropna().join(F.broadcast(involved), "doc_id", "left_semi")
-    table = described.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
+    one_per_id = described.groupBy("doc_id").agg(F.min("features").alias("features"))
+    table = one_per_id.toArrow().sort_by("doc_id")
     matrix = pc.list_flatten(table["features"]).to_numpy().reshape(-1, len(FEATURES)).astype(float)
     sides = [pc.index_in(ids, table["doc_id"].combine_chunks()) for ids in pairs.toArrow().columns]
     winners, losers = (rows.to_numpy() for rows in pa.table(sides, pairs.columns).drop_null())

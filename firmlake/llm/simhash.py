@@ -27,6 +27,8 @@ from firmlake.operators.skew import salted_join
 from firmlake.sources.scratch import materialize
 
 HASH_SEED = 42
+SEGMENTS = 2
+TILE_ROWS = 200_000
 _SHINGLES_AT_ONCE = 2**15
 _LEAST_SHARD_BITS = 3
 
@@ -35,8 +37,8 @@ def find_near_duplicates(
     docs: DataFrame,
     shingle_words: int = 4,
     max_distance: int = 4,
-    segments: int = 2,
-    tile_rows: int = 200_000,
+    segments: int = SEGMENTS,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, its 64-bit ``fingerprint``, ``component_id``, ``kept``.
 
@@ -47,10 +49,28 @@ def find_near_duplicates(
     ``segments`` (2, 4 or 8) and ``tile_rows`` only shape the work. Fewer segments mean larger balls
     but fewer chance matches, which suits large corpora.
     """
+    return _judged_rows(docs, shingle_words, max_distance, segments, tile_rows).drop("text_hash")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
+) -> DataFrame:
+    """The document of each component that :func:`find_near_duplicates` keeps, unchanged.
+
+    A repeated row comes once. Different texts under one id stay or go each on its own.
+    """
+    found = _judged_rows(docs, shingle_words, max_distance, SEGMENTS, TILE_ROWS)
+    return keep_documents(docs, found.where("kept"))
+
+
+def _judged_rows(
+    docs: DataFrame, shingle_words: int, max_distance: int, segments: int, tile_rows: int
+) -> DataFrame:
     if shingle_words < 1 or max_distance < 0 or segments not in (2, 4, 8):
         raise ValueError("need shingle_words >= 1, max_distance >= 0 and 2, 4 or 8 segments")
     hashing = partial(_fingerprint_portion, shingle_words=shingle_words)
-    prints = materialize(map_texts(document_texts(docs), hashing, "doc_id long, fingerprint long"))
+    schema = "doc_id long, fingerprint long, text_hash long"
+    prints = materialize(map_texts(document_texts(docs), hashing, schema))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
 
     shard_bits = max(_LEAST_SHARD_BITS, (distinct.count() // tile_rows).bit_length())
@@ -58,18 +78,10 @@ def find_near_duplicates(
     entries = index.entries(distinct)
     forests = search_in_tiles(entries, index.search, "node long, root long", tile_rows)
     return salted_join(prints, with_components(distinct, forests), "fingerprint").selectExpr(
-        "doc_id", "fingerprint", "component_id", "doc_id = component_id AS kept"
+        "doc_id", "fingerprint", "component_id", "doc_id = component_id AS kept", "text_hash"
     )
 
 
-def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
-) -> DataFrame:
-    """The one row of each component that :func:`find_near_duplicates` keeps, unchanged."""
-    found = find_near_duplicates(docs, shingle_words, max_distance)
-    return keep_documents(docs, found.where("kept"))
-
-
 def fingerprint(text: bytes, shingle_words: int) -> int:
     """The bits that are set in more than half of the XXH64 hashes of the text's word shingles.
 
@@ -87,7 +99,10 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 def _fingerprint_portion(ids: np.ndarray, texts: list[bytes], shingle_words: int) -> Batches:
     prints = np.array([fingerprint(text, shingle_words) for text in texts], np.uint64)
-    yield pa.record_batch({"doc_id": ids, "fingerprint": prints.view(np.int64)})
+    hashes = np.array([xxh64_intdigest(text, HASH_SEED) for text in texts], np.uint64)
+    yield pa.record_batch(
+        {"doc_id": ids, "fingerprint": prints.view(np.int64), "text_hash": hashes.view(np.int64)}
+    )
 
 
 def _flips(bits: int, count: int) -> Iterator[int]:

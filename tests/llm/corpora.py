@@ -17,7 +17,7 @@ SYLLABLES = {
 CLASHING_COLUMNS = [
     *("key", "content", "range", "run", "rank", "band", "block", "slot", "shard", "node", "kept"),
     *("kept_id", "score", "verdict", "features", "ids", "start", "fingerprint", "document"),
-    *("quality", "vector", "copies", "n_links"),
+    *("quality", "vector", "copies", "n_links", "text_hash"),
 ]
 
 

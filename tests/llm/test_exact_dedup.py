@@ -6,6 +6,7 @@ from firmlake.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicate
 from firmlake.llm.queries import exact_duplicates
 from firmlake.llm.sql import EXACT_DUPLICATES
 from tests.llm.corpora import documents, odd_texts, prose, with_clutter
+from tests.support.build import table
 from tests.support.compare import assert_rows, plan_of, run_sql
 
 
@@ -56,5 +57,20 @@ def test_only_one_of_repeated_rows_is_kept(spark):
     assert_rows(kept.select("doc_id", "text"), [(1, "x y"), (3, "z")])
 
 
+def test_an_id_with_several_texts_keeps_those_that_are_no_copies(spark):
+    docs = documents(spark, [(0, "x"), (1, "x"), (1, "y"), (1, "z"), (2, "y"), (2, None)])
+    assert_rows(drop_exact_duplicates(docs), [(0, "x"), (1, "y"), (1, "z"), (2, None)])
+
+
+def test_the_row_that_stays_does_not_depend_on_the_order_of_the_input(spark):
+    rows = [(1, "x" + " " * (1 + n % 3), f"source {n}") for n in range(9)]
+    forth, back = (
+        drop_exact_duplicates(table(spark, "doc_id long, text string, source string", order))
+        for order in (rows, rows[::-1])
+    )
+    (kept,) = forth.collect()
+    assert_rows(back, [tuple(kept)])
+
+
 def test_an_empty_corpus(spark):
     assert find_exact_duplicates(documents(spark, {})).isEmpty()

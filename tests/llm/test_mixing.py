@@ -59,6 +59,11 @@ def test_mixed_documents_come_in_order_once_each_without_unused_sources(spark):
     assert len({row.doc_id for row in rows}) == len(rows)
 
 
+def test_a_repeated_id_comes_as_the_row_of_the_source_that_it_was_scheduled_for(spark):
+    rows = [(1, "b"), (1, None), (1, "a"), (1, "c")]
+    assert mix_documents(table(spark, "doc_id long, source string", rows)).collect() == [(1, "a")]
+
+
 def test_nothing_to_mix(spark):
     assert schedule_sources(corpus(spark, {})).isEmpty()
     (row,) = schedule_sources(corpus(spark, {"a": 1}), Mixture({"b": 1})).collect()

@@ -56,5 +56,10 @@ def test_one_document_of_each_group_stays(spark):
     assert_rows(kept.drop("text"), [(2, "own"), (9, "own")])
 
 
+def test_an_id_with_several_texts_keeps_those_that_are_no_copies(spark):
+    own = [(0, prose(0)), (1, prose(1, language="cc")), (1, prose(2)), (2, None)]
+    assert_rows(drop_near_duplicates(documents(spark, [(1, prose(0)), (2, prose(2)), *own])), own)
+
+
 def test_an_empty_corpus(spark):
     assert find_near_duplicates(documents(spark, {})).isEmpty()
