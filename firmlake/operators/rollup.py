@@ -4,8 +4,12 @@ A node with one link in is reached only through that link, so such nodes form tr
 simply add up. Each tree hangs from a *head*: a node with no or several links in, or on a cycle. A
 node then reaches its own subtree and the whole trees of some heads, which never overlap. Only these
 pairs of a node and a head are listed; chains and trees cost n log n rows, not n squared.
+
+A holding with a stake in every member of a chain would make them all heads. So a node that has no
+link in and very many out is taken out of the graph, and what it reaches is walked on its own.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +23,38 @@ from firmlake.sources.scratch import cut_and_count, cut_lineage
 def totals_below(links: DataFrame, values: DataFrame) -> DataFrame:
     """Per ``node`` that reaches others: their number ``reached``, the ``max_distance`` to one of
     them, and the sum of each column of ``values``, which has at most one row per ``node``."""
-    links = cut_lineage(links.where("src != dst").distinct())
+    links, link_count = cut_and_count(links.where("src != dst").distinct())
     sums = [name for name in values.columns if name != "node"]
+    tops, top_count = cut_and_count(_wide_tops(links, math.isqrt(link_count)))
+    if top_count:
+        rest = cut_lineage(links.join(F.broadcast(tops), "src", "left_anti"))
+        walked = _parts_by_walking(links, tops, values, sums)
+        parts = _parts_by_trees(rest, values, sums).unionByName(walked)
+    else:
+        parts = _parts_by_trees(links, values, sums)
+    return parts.groupBy("node").agg(*_totals(sums)).withColumnRenamed("depth", "max_distance")
+
+
+def _wide_tops(links: DataFrame, root_of_links: int) -> DataFrame:
+    """Each ``src`` with no link in and over ``root_of_links`` out; there are at most so many."""
+    ends = links.selectExpr("stack(2, src, true, dst, false) AS (src, is_src)")
+    is_wide_top = F.expr(f"bool_and(is_src) AND count(*) > {root_of_links} AS is_wide_top")
+    return ends.groupBy("src").agg(is_wide_top).where("is_wide_top").select("src")
+
+
+def _parts_by_walking(
+    links: DataFrame, tops: DataFrame, values: DataFrame, sums: Sequence[str]
+) -> DataFrame:
+    """For each of the ``tops``, one row of totals per node that it reaches."""
+    starts = tops.selectExpr("src AS node", "src AS top", "0 AS label")
+    below = spread_least(links, starts, per=["top"]).where("node != top")
+    return below.join(values, "node", "left").selectExpr(
+        "top AS node", "1L AS reached", "distance AS depth", *sums
+    )
+
+
+def _parts_by_trees(links: DataFrame, values: DataFrame, sums: Sequence[str]) -> DataFrame:
+    """For each node, one row of totals for its own subtree and one per head that it reaches."""
     ends = links.selectExpr("stack(2, src, NULL, dst, src) AS (node, owner)")
     on_cycles = cyclic_components(links).selectExpr("node", "true AS on_cycle")
     nodes = cut_lineage(
@@ -43,8 +77,7 @@ def totals_below(links: DataFrame, values: DataFrame) -> DataFrame:
         .join(trees.withColumnRenamed("node", "head"), "head")
         .selectExpr("node", "reached", "distance + depth AS depth", *sums)
     )
-    totals = subtrees.unionByName(whole_trees).groupBy("node").agg(*_totals(sums))
-    return totals.withColumnRenamed("depth", "max_distance")
+    return subtrees.unionByName(whole_trees)
 
 
 def _totals(sums: Sequence[str]) -> list[Column]:

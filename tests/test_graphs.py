@@ -75,6 +75,17 @@ def test_cyclic_components(spark, links):
     assert_rows(cyclic_components(frame(spark, links)), as_groups(rings))
 
 
+HOLDINGS_OVER_A_TANGLE = (
+    random_links(40, 50)
+    | {(-1, n) for n in range(0, 40, 2)}
+    | {(-2, n) for n in range(0, 42, 3)}
+    | {(-3, 5), (-2, 99)}
+)
+
+
+@pytest.mark.parametrize(
+    "links", [*GRAPHS.values(), HOLDINGS_OVER_A_TANGLE], ids=[*GRAPHS, "holdings over a tangle"]
+)
 def test_totals_below(spark, links):
     expected = []
     for node in nodes_of(links):
@@ -168,6 +179,13 @@ def test_a_long_chain_is_totalled_without_listing_its_paths(spark, checkpoints):
     assert sum(rows.count() for rows in checkpoints) < 3 * 5_000 * math.log2(5_000)
 
 
+def test_a_holding_in_every_member_does_not_make_a_chain_list_its_paths(spark, checkpoints):
+    links = frame(spark, [*LONG_CHAIN, *((-1, n) for n in range(1_001))])
+    totals = totals_below(links, links.selectExpr("dst AS node").distinct())
+    assert_rows(totals, [(-1, 1, 1_001), *((n, 1_000 - n, 1_000 - n) for n in range(1_000))])
+    assert sum(rows.count() for rows in checkpoints) < 5 * 1_000 * math.log2(1_000)
+
+
 def test_a_holder_is_followed_down_a_long_chain_without_listing_its_paths(spark, checkpoints):
     rows = [partner("00000000"), *(owns(n, n + 1) for n in range(5_000))]
     behind = people_behind(partners(spark, rows)).select("cnpj", "distance", "via_cnpj")
