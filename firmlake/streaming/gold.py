@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import IntegerType, LongType, StringType
 
 from firmlake.operators.companies import company_facts, keyed
 from firmlake.operators.multiset import repeat_rows
@@ -14,10 +14,11 @@ from firmlake.sources.delimited import decode, record_lines
 from firmlake.sources.scratch import intermediate_path, materialize, scratch_scope
 from firmlake.sources.tables import IncrementalTable
 from firmlake.streaming.job import StreamJob, increment_name
-from firmlake.streaming.lookup import BucketedTable, Touched
+from firmlake.streaming.lookup import BucketedTable, Touched, with_bucket
 
 ALERTS = layout(cnpj=StringType(), documento_socio=StringType(), known_partner_rows=LongType())
 
+_STORED_ALERTS = layout(ALERTS, bucket=IntegerType())
 _PARTNERSHIP = ["cnpj", "documento_socio"]
 _ROCKS_DB = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -87,13 +88,22 @@ class NewPartnerships(StreamJob):
     """Alerts once for each document that turns up in Bronze at a target and is not there in Silver.
 
     The alert table is the job's only memory: an increment leaves out what earlier ones have raised.
+    After every ``compact_after`` increments it is sorted by bucket, so that a lookup reads only
+    around its own companies.
     """
 
     def __init__(
-        self, root: str, companies: DataFrame, partners: DataFrame, rule: ProfileRule = DEFAULT_RULE
+        self,
+        root: str,
+        companies: DataFrame,
+        partners: DataFrame,
+        rule: ProfileRule = DEFAULT_RULE,
+        compact_after: int = 20,
     ):
         super().__init__(companies.sparkSession, root)
-        self._alerts = IncrementalTable(self.spark, f"{root}/alerts", ALERTS, lambda rows: rows)
+        self._alerts = IncrementalTable(
+            self.spark, f"{root}/alerts", _STORED_ALERTS, _in_bucket_order, compact_after
+        )
         # Silver is reduced once to what the increments need, instead of once per increment.
         facts = company_facts(companies, partners, rule).where("is_target")
         targets = materialize(facts.selectExpr("cnpj", "qtde_socios AS known_partner_rows"))
@@ -109,15 +119,24 @@ class NewPartnerships(StreamJob):
         increment = increment_name(epoch)
         with scratch_scope(self.spark):
             seen = _stored(partnerships.distinct(), self.spark)
-            self._alerts.apply(self.alerts_for(seen, increment), increment)
+            self._alerts.apply(with_bucket(self.alerts_for(seen, increment)), increment)
 
     def alerts_for(self, seen: DataFrame, increment: str) -> DataFrame:
         """The distinct partnerships that are new at a target, as of an increment."""
         touched = Touched.by(seen)
-        raised = self._alerts.unmerged().where(F.col("increment") < increment).select(_PARTNERSHIP)
-        familiar = self._known.rows_of(touched).union(touched.among(raised))
+        familiar = self._known.rows_of(touched).union(self.raised_before(increment, touched))
         at_targets = salted_join(seen, self._targets.rows_of(touched), "cnpj")
         return at_targets.join(familiar, _PARTNERSHIP, "left_anti")
 
+    def raised_before(self, increment: str, touched: Touched) -> DataFrame:
+        """The partnerships at the touched companies for which earlier increments have alerted."""
+        earlier = self._alerts.unmerged().where(F.col("increment") < increment)
+        return touched.among_sorted(earlier).select(_PARTNERSHIP)
+
     def read(self) -> DataFrame:
-        return self._alerts.read()
+        return self._alerts.unmerged().select(ALERTS.names)
+
+
+def _in_bucket_order(alerts: DataFrame) -> DataFrame:
+    """Sorting by document as well lets a giant company fill several files."""
+    return alerts.orderBy("bucket", *_PARTNERSHIP)

@@ -16,6 +16,11 @@ def _bucket(buckets: int) -> Column:
     return F.pmod(F.hash("cnpj"), F.lit(buckets))
 
 
+def with_bucket(rows: DataFrame) -> DataFrame:
+    """Add the ``bucket`` by which :meth:`Touched.among_sorted` finds a row."""
+    return rows.withColumn("bucket", _bucket(MAX_BUCKETS))
+
+
 @dataclass(frozen=True)
 class Touched:
     """The ``keys`` of an increment's rows, how many rows it has, and the buckets they fall in."""
@@ -33,6 +38,11 @@ class Touched:
         """A table's rows with these keys. Unless the increment is large, nothing is shuffled."""
         return table.join(broadcast_if_few(self.keys.distinct(), self.rows), "cnpj", "left_semi")
 
+    def among_sorted(self, table: DataFrame) -> DataFrame:
+        """:meth:`among` for a table stored in ``bucket`` order, of which Parquet skips the rest."""
+        buckets = ", ".join(map(str, sorted(self.buckets))) or "NULL"
+        return self.among(table.where(f"bucket IN ({buckets})"))
+
 
 class BucketedTable:
     """Static rows, stored once by buckets of ``cnpj``. ``source`` tells how many they need."""

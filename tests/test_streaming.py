@@ -12,7 +12,7 @@ from firmlake.plans.medallion import refresh
 from firmlake.sources.scratch import materialize
 from firmlake.streaming.archives import ArchiveIngest, DeliverySessions
 from firmlake.streaming.gold import GoldProfile, NewPartnerships
-from firmlake.streaming.job import watch_landing, watch_table
+from firmlake.streaming.job import increment_name, watch_landing, watch_table
 from firmlake.streaming.lookup import BucketedTable, Touched
 from firmlake.streaming.silver import CompanyUpsert, PartnerDecode
 from tests.support.brute_force import gold_of
@@ -193,6 +193,21 @@ def test_a_lookup_reads_only_the_buckets_that_are_touched(spark):
     assert metric_total(found, "numFiles") == 1 < len(found.inputFiles())
 
 
+def test_an_increment_reads_only_a_part_of_the_earlier_alerts(spark, tmp_path):
+    keys = [str(n) for n in range(3_000)]
+    seats = partners(spark, [partner(key, document=document) for key in keys for document in "AB"])
+    job = NewPartnerships(
+        str(tmp_path / "job"), companies(spark, map(company, keys)), seats, compact_after=1
+    )
+    arrived = seats.selectExpr("cnpj", "'NEW' AS documento_socio")
+    job.apply(arrived, 0)
+    raised = job.raised_before(increment_name(1), Touched.by(companies(spark, [company("7")])))
+    assert raised.collect() == [("7", "NEW")]
+    assert metric_total(raised, "numOutputRows") < len(keys)
+    job.apply(arrived, 1)
+    assert job.read().count() == len(keys)
+
+
 def test_a_job_leaves_the_settings_of_its_session_alone(spark, feed, tmp_path, monkeypatch):
     with monkeypatch.context() as patches:
         patches.setattr(spark.conf, "set", None)
