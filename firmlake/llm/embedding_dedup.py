@@ -2,8 +2,8 @@
 
 Equal vectors are folded into one first. Each distinct vector then resides in one cell of every
 table and probes that cell and its nearest neighbours. Whatever it meets there is verified by its
-cosine. A pair counts only in the first table where it meets, so links are counted without ever
-being listed.
+cosine, in a crowded cell by matrix products. A pair counts only in the first table where it meets,
+so links are counted without ever being listed.
 """
 
 from dataclasses import dataclass
@@ -22,6 +22,10 @@ from firmlake.operators.skew import salted_join
 from firmlake.sources.scratch import materialize, materialize_and_release
 
 _VECTORS_AT_ONCE = 1024
+_MAX_TILE_ROWS = 2**15
+
+# A grid of pairs becomes a list once less than this share of it is still in question.
+_SPARSE_SHARE = 1 / 8
 
 _HAS_DIRECTION = """
     forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))
@@ -59,7 +63,7 @@ def find_similar_vectors(
     distinct = materialize(map_batches(folded, partial(_add_cells, hashing=hashing), schema))
 
     count, dimensions = distinct.agg(F.count("*"), F.avg(F.size("vector"))).first()
-    tile_rows = max(1, int(tile_numbers / (dimensions or 1)))
+    tile_rows = min(_MAX_TILE_ROWS, max(1, int(tile_numbers / (dimensions or 1))))
     shards = 2 * count * hashing.tables * (hashing.probes + 1) // tile_rows + 1
     found = materialize_and_release(
         search_in_tiles(
@@ -117,6 +121,62 @@ def _entries(distinct: DataFrame, hashing: LatticeHash, shards: int) -> DataFram
     )
 
 
+class _TileVectors:
+    """The distinct vectors of a tile, in the order of their ids.
+
+    Pairs of them are two arrays of places: equally long lists, or the column and row of a grid.
+    """
+
+    def __init__(self, vectors: pa.ChunkedArray, hashing: LatticeHash):
+        self._hashing = hashing
+        self._matrix, self._norms = _as_matrix(vectors)
+        self._is_decoded = np.zeros((hashing.tables, len(vectors)), bool)
+        self._decoded = np.empty((hashing.tables, hashing.probes + 1, len(vectors)), np.int64)
+
+    def cosines(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        first, second = self._matrix[left.ravel()], self._matrix[right.ravel()]
+        dots = first @ second.T if left.ndim == 2 else np.einsum("ij,ij->i", first, second)
+        return np.divide(dots, self._norms[left] * self._norms[right], out=dots)
+
+    def first_meetings(
+        self, seeker: np.ndarray, found: np.ndarray, near: np.ndarray, table: int
+    ) -> tuple[np.ndarray, ...]:
+        """List the ``near`` pairs that meet neither in an earlier table nor from a smaller id."""
+        for earlier in range(table):
+            if np.count_nonzero(near) < _SPARSE_SHARE * near.size:
+                seeker, found, near = _listed(near, seeker, found, near)
+            if not near.size:
+                return seeker, found
+            met = self._finds(seeker, found, earlier) | self._finds(found, seeker, earlier)
+            near = near & ~met
+        mirrored = (found < seeker) & self._finds(found, seeker, table)
+        return _listed(near & ~mirrored, seeker, found)
+
+    def _finds(self, seeker: np.ndarray, resident: np.ndarray, table: int) -> np.ndarray:
+        """Whether the seeker probes the resident's cell. A grid asks once per distinct cell."""
+        probed, homes = self._cells(seeker, table), self._cells(resident, table)[0]
+        if seeker.ndim == 1:
+            return (probed == homes).any(axis=0)
+        distinct, home = np.unique(homes.ravel(), return_inverse=True)
+        hits = (probed.reshape(len(probed), -1, 1) == distinct).any(axis=0)
+        seeker_is_column = seeker.shape[1] == resident.shape[0] == 1
+        return hits.take(home, axis=1) if seeker_is_column else hits.T.take(home, axis=0)
+
+    def _cells(self, places: np.ndarray, table: int) -> np.ndarray:
+        """The own and the probed cells, along a new first axis. Each vector is decoded once."""
+        missing = np.unique(places[~self._is_decoded[table, places]])
+        for start in range(0, len(missing), _VECTORS_AT_ONCE):
+            some = missing[start : start + _VECTORS_AT_ONCE]
+            units = self._matrix[some] / self._norms[some, None]
+            self._decoded[table][:, some] = self._hashing.cells(units, table).T
+        self._is_decoded[table, missing] = True
+        return self._decoded[table].take(places, axis=1)
+
+
+def _listed(marks: np.ndarray, *sides: np.ndarray) -> tuple[np.ndarray, ...]:
+    return tuple(np.broadcast_to(side, marks.shape)[marks] for side in sides)
+
+
 @dataclass(frozen=True)
 class _CosineSearch:
     """The search in one tile. Reports each linked ``node`` with its ``root`` and its ``links``."""
@@ -129,40 +189,23 @@ class _CosineSearch:
         nodes, first, members = np.unique(
             both["node"].to_numpy(), return_index=True, return_inverse=True
         )
-        matrix, norms = _as_matrix(both["vector"].take(first))
-        units, copies = matrix / norms[:, None], both["copies"].to_numpy()[first]
-        table_of_probe = probes["table_no"].to_numpy()
+        vectors = _TileVectors(both["vector"].take(first), self.hashing)
+        copies = both["copies"].to_numpy()[first]
+        table_of_probe, probed_cells = probes["table_no"].to_numpy(), probes["cell"].to_numpy()
 
         forest, links = Forest(len(nodes)), np.zeros(len(nodes), np.int64)
         cells = KeyTable(residents["cell"].to_numpy())
-        for probe, resident in cells.matches(probes["cell"].to_numpy()):
-            seeker, found = members[len(residents) + probe], members[resident]
-            dots = np.einsum("ij,ij->i", matrix[seeker], matrix[found])
-            near = (dots / (norms[seeker] * norms[found]) >= self.min_cosine) & (seeker != found)
-            seeker, found = self._first_meetings(
-                units, seeker[near], found[near], table_of_probe[probe[near]]
-            )
-            forest.link(seeker, found)
-            np.add.at(links, seeker, copies[found])
-            np.add.at(links, found, copies[seeker])
+        for table in np.unique(table_of_probe).tolist():
+            probing = np.flatnonzero(table_of_probe == table)
+            for probe, resident in cells.match_grids(probed_cells[probing]):
+                seeker, found = members[len(residents) + probing[probe]], members[resident]
+                near = (vectors.cosines(seeker, found) >= self.min_cosine) & (seeker != found)
+                if near.any():
+                    seeker, found = vectors.first_meetings(seeker, found, near, table)
+                    forest.link(seeker, found)
+                    np.add.at(links, seeker, copies[found])
+                    np.add.at(links, found, copies[seeker])
         linked = links > 0
         return pa.table(
             {"node": nodes[linked], "root": nodes[forest.roots[linked]], "links": links[linked]}
         )
-
-    def _first_meetings(
-        self, units: np.ndarray, seeker: np.ndarray, found: np.ndarray, met_in: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Drop the pairs that also meet in an earlier table, or from their smaller id in this."""
-        for table in range(self.hashing.tables):
-            if not (met_in >= table).any():
-                break
-            involved, places = np.unique(np.stack([seeker, found]), return_inverse=True)
-            of_seeker, of_found = self.hashing.cells(units[involved], table)[places]
-            forth = (of_seeker == of_found[:, :1]).any(axis=1)
-            back = (of_found == of_seeker[:, :1]).any(axis=1)
-            earlier = (met_in > table) & (forth | back)
-            mirrored = (met_in == table) & back & (found < seeker)
-            new = ~(earlier | mirrored)
-            seeker, found, met_in = seeker[new], found[new], met_in[new]
-        return seeker, found

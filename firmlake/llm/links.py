@@ -7,6 +7,7 @@ the links that it finds, so its output is no larger than its input.
 """
 
 from collections.abc import Callable, Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from firmlake.operators.components import connected_components
 from firmlake.sources.scratch import materialize
 
 _PAIRS_AT_ONCE = 2**14
+_CROWDED_PAIRS = 256
+_GRID_SIDE = 512
 
 
 def search_in_tiles(
@@ -75,6 +78,28 @@ class KeyTable:
         for part in portions(counts, _PAIRS_AT_ONCE):
             yield np.repeat(hits[part], counts[part]), self._rows[ranges(first[part], counts[part])]
 
+    def match_grids(self, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The same pairs as :meth:`matches`, but those of a crowded key are not spelled out.
+
+        They come as a column of places and a row of rows, which broadcast to a bounded grid.
+        """
+        keys, key_of_place, askers = np.unique(wanted, return_inverse=True, return_counts=True)
+        first, last = np.searchsorted(self._keys, keys), np.searchsorted(self._keys, keys, "right")
+        crowded = askers * (last - first) >= _CROWDED_PAIRS
+        others = np.flatnonzero(~crowded[key_of_place])
+        for place, row in self.matches(wanted[others]):
+            yield others[place], row
+
+        by_key, ends = np.argsort(key_of_place), np.cumsum(askers)
+        for key in np.flatnonzero(crowded):
+            places = by_key[ends[key] - askers[key] : ends[key]]
+            for column, row in product(_sides(places), _sides(self._rows[first[key] : last[key]])):
+                yield column[:, None], row[None, :]
+
+
+def _sides(items: np.ndarray) -> list[np.ndarray]:
+    return [items[start : start + _GRID_SIDE] for start in range(0, len(items), _GRID_SIDE)]
+
 
 class Forest:
     """Union-find over the numbers below ``size``. ``roots`` has the least member of each's tree."""

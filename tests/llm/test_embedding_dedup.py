@@ -2,9 +2,11 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from firmlake.llm.embedding_dedup import find_similar_vectors
-from firmlake.llm.lattice import NEIGHBOUR_STEPS, nearest_points
+from firmlake.llm.embedding_dedup import _CosineSearch, find_similar_vectors
+from firmlake.llm.lattice import NEIGHBOUR_STEPS, LatticeHash, nearest_points
+from firmlake.llm.links import KeyTable
 from tests.llm.brute_force import components, cosine_links
 from tests.llm.corpora import with_clutter
 from tests.support.build import table
@@ -57,6 +59,44 @@ def test_each_link_counts_once_in_a_crowd_that_is_cut_into_tiles(spark):
     assert_rows(found, [(i, degrees[i], groups[i], i == groups[i]) for i in groups])
 
 
+def test_grids_hold_each_match_once_and_are_bounded():
+    random = np.random.default_rng(3)
+    keys, wanted = random.zipf(2, 1200), random.zipf(2, 1100)
+    met, shapes = np.zeros((len(wanted), len(keys)), int), set()
+    for places, rows in KeyTable(keys).match_grids(wanted):
+        np.add.at(met, (places, rows), 1)
+        shapes.add(np.broadcast_shapes(places.shape, rows.shape))
+    assert np.array_equal(met, wanted[:, None] == keys)
+    assert set(map(len, shapes)) == {1, 2} and max(map(math.prod, shapes)) == 512**2
+
+
+def test_a_crowd_is_decoded_once_and_each_pair_that_meets_counts_once(monkeypatch):
+    # The cosines within this crowd lie on both sides of the threshold.
+    hashing, nodes = LatticeHash(), np.arange(700)
+    units = at_cosine(np.ones((len(nodes), 64)), 0.95, np.random.default_rng(4))
+    cells = np.stack([hashing.cells(units, number) for number in range(hashing.tables)])
+    meet = np.any([(own[:, :, None] == own[:, 0]).any(axis=1) for own in cells], axis=0)
+    linked = (meet | meet.T) & (units @ units.T >= 0.9) & (nodes[:, None] != nodes)
+
+    def entries(visited):
+        table_no, node, _ = np.indices(visited.shape).reshape(3, -1)
+        vectors = pa.array(list(units)).take(node)
+        columns = [node, np.ones_like(node), vectors, table_no, visited.ravel()]
+        return pa.table(columns, ["node", "copies", "vector", "table_no", "cell"])
+
+    decoded, decode = [], LatticeHash.cells
+
+    def counting_decode(self, some, number):
+        decoded.append(len(some))
+        return decode(self, some, number)
+
+    monkeypatch.setattr(LatticeHash, "cells", counting_decode)
+    found = _CosineSearch(hashing, 0.9)(0, entries(cells[:, :, :1]), entries(cells))
+    assert 0.3 < linked.mean() < 0.7
+    assert found["links"].to_pylist() == linked.sum(axis=1).tolist()
+    assert sum(decoded) <= hashing.tables * len(nodes)
+
+
 def test_odd_vectors(spark):
     useless = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     extreme = [(20, [3e38, 3e38]), (21, [1e-44, 1e-44])]
