@@ -87,9 +87,10 @@ def holding_totals(
 ) -> DataFrame:
     """Per owner, totals over the distinct companies below it, however many paths lead to each."""
     links = materialize(ownership_links(partners).where("src != dst"))
-    values = company_facts(companies, partners, rule).selectExpr(
+    facts = company_facts(companies, partners, rule).selectExpr(
         "cnpj AS node", "bigint(is_target) AS targets", "capital"
     )
+    values = materialize(facts.join(links.selectExpr("dst AS node").distinct(), "node"))
     direct = links.groupBy(F.expr("src AS node")).agg(F.count("*").alias("direct_holdings"))
     return direct.join(totals_below(links, values), "node").selectExpr(
         "node AS owner_cnpj",

@@ -5,8 +5,9 @@ simply add up. Each tree hangs from a *head*: a node with no or several links in
 node then reaches its own subtree and the whole trees of some heads, which never overlap. Only these
 pairs of a node and a head are listed; chains and trees cost n log n rows, not n squared.
 
-A holding with a stake in every member of a chain would make them all heads. So a node that has no
-link in and very many out is taken out of the graph, and what it reaches is walked on its own.
+Co-owners from outside would make every member of a chain a head, so two kinds of *top*, a node
+without a link in, are taken out first. One with a single link inherits the totals of the node that
+it leads to. One with very many, such as a holding with a stake in each member, is walked alone.
 """
 
 import math
@@ -17,29 +18,51 @@ from pyspark.sql import functions as F
 
 from firmlake.operators.cycles import cyclic_components
 from firmlake.operators.paths import spread_least
+from firmlake.operators.skew import salted_join
 from firmlake.sources.scratch import cut_and_count, cut_lineage
 
 
 def totals_below(links: DataFrame, values: DataFrame) -> DataFrame:
     """Per ``node`` that reaches others: their number ``reached``, the ``max_distance`` to one of
     them, and the sum of each column of ``values``, which has at most one row per ``node``."""
-    links, link_count = cut_and_count(links.where("src != dst").distinct())
+    links = links.where("src != dst")
     sums = [name for name in values.columns if name != "node"]
-    tops, top_count = cut_and_count(_wide_tops(links, math.isqrt(link_count)))
-    if top_count:
-        rest = cut_lineage(links.join(F.broadcast(tops), "src", "left_anti"))
-        walked = _parts_by_walking(links, tops, values, sums)
+    narrow = cut_lineage(_tops(links).where("node IS NOT NULL").select("src", "node"))
+    others = links.distinct().join(narrow, "src", "left_anti")
+    inner = cut_lineage(_totals_by_parts(others, values, sums))
+    direct = salted_join(narrow, values, "node", "left").selectExpr(
+        "src AS node", "1L AS reached", "1 AS depth", *sums
+    )
+    inherited = narrow.join(inner, "node").selectExpr(
+        "src AS node", "reached", "depth + 1 AS depth", *sums
+    )
+    outer = direct.unionByName(inherited).groupBy("node").agg(*_totals(sums))
+    return inner.unionByName(outer).withColumnRenamed("depth", "max_distance")
+
+
+def _tops(links: DataFrame) -> DataFrame:
+    """Each ``src`` without a link in, its ``links_out`` and, if all lead to one, that ``node``."""
+    ends = links.selectExpr("stack(2, src, dst, dst, NULL) AS (src, node)")
+    counted = ends.groupBy("src").agg(
+        F.expr("count(node) = count(*) AS is_top"),
+        F.count("node").alias("links_out"),
+        F.expr("IF(min(node) = max(node), min(node), NULL) AS node"),
+    )
+    return counted.where("is_top").drop("is_top")
+
+
+def _totals_by_parts(links: DataFrame, values: DataFrame, sums: Sequence[str]) -> DataFrame:
+    """A top is wide with over the square root of all links, so there are at most so many."""
+    links, link_count = cut_and_count(links)
+    is_wide = F.col("links_out") > math.isqrt(link_count)
+    wide, wide_count = cut_and_count(_tops(links).where(is_wide).select("src"))
+    if wide_count:
+        rest = cut_lineage(links.join(F.broadcast(wide), "src", "left_anti"))
+        walked = _parts_by_walking(links, wide, values, sums)
         parts = _parts_by_trees(rest, values, sums).unionByName(walked)
     else:
         parts = _parts_by_trees(links, values, sums)
-    return parts.groupBy("node").agg(*_totals(sums)).withColumnRenamed("depth", "max_distance")
-
-
-def _wide_tops(links: DataFrame, root_of_links: int) -> DataFrame:
-    """Each ``src`` with no link in and over ``root_of_links`` out; there are at most so many."""
-    ends = links.selectExpr("stack(2, src, true, dst, false) AS (src, is_src)")
-    is_wide_top = F.expr(f"bool_and(is_src) AND count(*) > {root_of_links} AS is_wide_top")
-    return ends.groupBy("src").agg(is_wide_top).where("is_wide_top").select("src")
+    return parts.groupBy("node").agg(*_totals(sums))
 
 
 def _parts_by_walking(

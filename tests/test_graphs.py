@@ -186,6 +186,17 @@ def test_a_holding_in_every_member_does_not_make_a_chain_list_its_paths(spark, c
     assert sum(rows.count() for rows in checkpoints) < 5 * 1_000 * math.log2(1_000)
 
 
+def test_owners_of_single_members_and_of_the_holding_list_no_paths_either(spark, checkpoints):
+    members = range(1_001)
+    co_owners = [(-2, -1), *((-1, n) for n in members), *((2_000 + n, n) for n in members)]
+    links = frame(spark, LONG_CHAIN + co_owners)
+    totals = totals_below(links, links.selectExpr("dst AS node").distinct())
+    chain = [(n, 1_000 - n, 1_000 - n) for n in range(1_000)]
+    owners = [(2_000 + n, 1_001 - n, 1_001 - n) for n in members]
+    assert_rows(totals, [(-2, 2, 1_002), (-1, 1, 1_001), *chain, *owners])
+    assert sum(rows.count() for rows in checkpoints) < 3 * 2_000 * math.log2(2_000)
+
+
 def test_a_holder_is_followed_down_a_long_chain_without_listing_its_paths(spark, checkpoints):
     rows = [partner("00000000"), *(owns(n, n + 1) for n in range(5_000))]
     behind = people_behind(partners(spark, rows)).select("cnpj", "distance", "via_cnpj")
