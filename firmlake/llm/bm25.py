@@ -9,6 +9,12 @@ from firmlake.llm.tokenizing import Tokens
 
 _SATURATION = 1.2
 _LENGTH_NORMALISATION = 0.75
+_QUERIES_AT_ONCE = 128
+
+# A match is one integer, its score's inverted bits above its document's number: the least is best.
+MAX_DOCUMENTS = 2**32 - 1
+_NO_MATCH = 2**63 - 1
+_SCORE_BITS = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -54,10 +60,61 @@ class Bm25Index:
         self._postings = np.bincount(self._terms)
         self._first_posting = np.cumsum(self._postings) - self._postings
 
+    def weighted_terms(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The terms of one document after another, their weights, and how many each one has."""
+        return self._terms, self._weights, np.diff(self._first_term)
+
+    def query_of(self, document: int, query_terms: int) -> np.ndarray:
+        """The ``query_terms`` weightiest terms of a document."""
+        own = slice(self._first_term[document], self._first_term[document + 1])
+        return self._terms[own][np.argsort(-self._weights[own], kind="stable")[:query_terms]]
+
     def scores_like(self, document: int, query_terms: int) -> np.ndarray:
         """Every document's score for a query of the ``query_terms`` weightiest terms of one."""
-        own = slice(self._first_term[document], self._first_term[document + 1])
-        query = self._terms[own][np.argsort(-self._weights[own], kind="stable")[:query_terms]]
+        query = self.query_of(document, query_terms)
         postings = ranges(self._first_posting[query], self._postings[query])
         documents, weights = self._posted_documents[postings], self._posted_weights[postings]
         return np.bincount(documents, weights, len(self._first_term) - 1)
+
+
+class BestMatches:
+    """For each query, exactly the ``depth`` best ``matches`` among all documents added so far."""
+
+    def __init__(self, queries: Tokens, depth: int, vocabulary_size: int):
+        # Short queries are padded with a term that no document has.
+        self._padding = vocabulary_size
+        filled = np.arange(queries.lengths.max()) < queries.lengths[:, None]
+        self._queries = np.full(filled.shape, self._padding)
+        self._queries[filled] = queries.ids
+        self.matches = np.full((len(filled), depth), _NO_MATCH)
+
+    def add(self, numbers: np.ndarray, terms: Tokens, weights: np.ndarray) -> None:
+        """Score a few hundred documents for all queries, from a matrix of terms by documents."""
+        held = np.bincount(terms.ids, minlength=self._padding + 1) > 0
+        row_of_term = np.cumsum(held) * held
+        matrix = np.zeros((held.sum() + 1, len(numbers)), np.float32)
+        matrix[row_of_term[terms.ids], np.arange(len(numbers)).repeat(terms.lengths)] = weights
+        for first in range(0, len(self._queries), _QUERIES_AT_ONCE):
+            part = slice(first, first + _QUERIES_AT_ONCE)
+            leading, *others = row_of_term[self._queries[part].T]
+            scores = matrix.take(leading, axis=0)
+            term_scores = np.empty_like(scores)
+            for rows in others:
+                scores += matrix.take(rows, axis=0, out=term_scores, mode="clip")
+            _keep_best(self.matches[part], scores, numbers)
+
+
+def matched_numbers(matches: np.ndarray) -> np.ndarray:
+    return matches & MAX_DOCUMENTS
+
+
+def _keep_best(best: np.ndarray, scores: np.ndarray, numbers: np.ndarray) -> None:
+    """Merge scores into ``best``, whose last column holds the worst match of each row."""
+    floor = (_SCORE_BITS - (best[:, -1:] >> 32)).astype(np.int32).view(np.float32)
+    row, column = np.divmod(np.flatnonzero(scores >= floor), len(numbers))
+    counts, depth = np.bincount(row, minlength=len(best)), best.shape[1]
+    merged = np.hstack([best, np.full((len(best), counts.max()), _NO_MATCH)])
+    inverted = _SCORE_BITS - scores[row, column].view(np.int32).astype(np.int64)
+    merged[row, ranges(np.full(len(best), depth), counts)] = inverted << 32 | numbers[column]
+    merged.partition(depth - 1)
+    best[:] = merged[:, :depth]

@@ -1,27 +1,44 @@
 """Packing related documents into the same training sequence, by lexical retrieval.
 
-Documents are dealt to shards of bounded size, those with a like vocabulary side by side. Each shard
-has a BM25 index with the statistics of the whole corpus. A seed document opens a sequence, and its
-best unused neighbours fill it. The one that does not fit is cut, and its rest seeds the next
-sequence, so only the last sequence of a shard needs padding. A document belongs to one shard, so no
-two tasks can claim it. Compare Staniszewski et al., "Structured packing in LLM training" (2023).
+A seed document opens a sequence, and its best unused BM25 neighbours in the whole corpus fill it.
+The one that does not fit is cut and its rest stays unused, so only the very last sequence needs
+padding. Compare Staniszewski et al., "Structured packing in LLM training" (2023).
+
+The index is sharded. In each pass a bounded batch of seeds queries every shard, and the seeds then
+claim their neighbours in turn, so no two get the same. A seed whose ranking was used up by others
+claims nothing and asks again in a later pass. Once all that is left fits one shard, one task
+finishes. Every seed is scored against every unused document, so the time is quadratic.
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.llm.arrays import scramble
-from firmlake.llm.bm25 import Bm25Index, CorpusStatistics, term_counts
-from firmlake.llm.corpus import document_texts, lot
+from firmlake.llm.bm25 import (
+    MAX_DOCUMENTS,
+    BestMatches,
+    Bm25Index,
+    CorpusStatistics,
+    matched_numbers,
+    term_counts,
+)
+from firmlake.llm.corpus import document_texts
 from firmlake.llm.tokenizing import Tokens, Vocabulary
 from firmlake.llm.workers import Batches, in_portions, map_batches, map_texts
-from firmlake.sources.scratch import materialize
+from firmlake.operators.ranking import running_total, with_band_offsets
+from firmlake.sources.scratch import (
+    TemporaryFolder,
+    intermediate_path,
+    materialize,
+    materialize_and_release,
+)
 
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -31,6 +48,17 @@ PIECES = (
 # A document takes at least this much of a shard, which bounds the documents in one.
 _LEAST_LOAD = 64
 
+# Seeds times the depth of their rankings, which bounds what a pass collects. These figures decide
+# how many passes it takes; a seed gets its best neighbours at any depth.
+_MATCHES_PER_PASS = 2**22
+_FIRST_DEPTH = 128
+_CROWD_DEPTH = 4096
+
+_DOCUMENTS_AT_ONCE = 512
+_BAND_BITS = 12
+_PLACEMENTS = "document long, start long, length long, sequence long, offset long"
+_WEIGHT_TYPE = np.dtype("<f4")
+
 
 class Piece(NamedTuple):
     document: int
@@ -55,39 +83,209 @@ def pack_by_retrieval(
     ``ids`` (binary, 32 little-endian bits each). Every id lies in exactly one piece.
 
     A null or empty text is the end id alone, and a long one runs over several sequences. Repeated
-    rows are packed separately. Equal scores go to the smaller id, so the result is repeatable.
-    A seed's query is its ``query_terms`` weightiest terms; a shard fills about ``shard_windows``.
+    rows are packed separately. Equal scores are settled by the ids, so the result is repeatable.
+    A seed's query is its ``query_terms`` weightiest terms. One task holds up to ``shard_windows``
+    sequences, and as many share the high half of their ids; that does not limit the search.
+    More than ``MAX_DOCUMENTS`` are refused.
     """
     vocabulary.require_id(end_id)
     if min(window, query_terms, shard_windows) < 1:
         raise ValueError("window, query_terms and shard_windows must be positive")
     encoding = partial(_encode_portion, vocabulary=vocabulary, end_id=end_id)
-    schema = "doc_id long, topic int, n_tokens long, ids binary"
-    encoded = materialize(map_texts(document_texts(docs), encoding, schema), compression="zstd")
+    rows = map_texts(document_texts(docs), encoding, "doc_id long, n_tokens long, ids binary")
+    keyed = rows.withColumn("document", F.monotonically_increasing_id())
+    encoded = materialize(keyed, compression="zstd")
     corpus = _corpus_statistics(encoded, vocabulary)
+    if corpus.documents > MAX_DOCUMENTS:
+        raise ValueError(f"cannot pack more than {MAX_DOCUMENTS} documents")
+    placed = _Packer(vocabulary, corpus, window, query_terms).place(encoded, window * shard_windows)
+
+    def widen(batches: Batches) -> Batches:
+        for portion in in_portions(batches, "ids"):
+            ids = Tokens.from_column(portion["ids"], vocabulary.id_type).column()
+            yield portion.drop_columns("ids").append_column("ids", ids)
+
+    width = vocabulary.id_type.itemsize
+    pieces = encoded.join(placed.hint("shuffle_hash"), "document").selectExpr(
+        "doc_id",
+        "start",
+        "length",
+        "n_tokens AS doc_tokens",
+        f"shiftleft(sequence div {shard_windows}, 32) + sequence % {shard_windows} AS sequence_id",
+        "offset",
+        f"substring(ids, int(start * {width} + 1), int(length * {width})) AS ids",
+    )
+    return map_batches(pieces, widen, PIECES)
+
+
+class _Packer(NamedTuple):
+    """Decides where pieces go. An unused document has ids left from its ``start`` on."""
+
+    vocabulary: Vocabulary
+    corpus: CorpusStatistics
+    window: int
+    query_terms: int
+
+    def place(self, encoded: DataFrame, shard_tokens: int) -> DataFrame:
+        """One row per :class:`Piece`; sequences are numbered in the order of their filling."""
+        spark, paths = encoded.sparkSession, []
+        unused = encoded.withColumn("start", F.lit(0).cast("long"))
+        documents, tokens, load = _amounts(unused)
+        if load <= shard_tokens:
+            return self._finish(unused, 0)
+
+        unused, sequence, depth = self._index(encoded), 0, _FIRST_DEPTH
+        # Each pass's index is stored for good before the one before it is removed.
+        with ExitStack() as previous_pass:
+            while True:
+                with ExitStack() as this_pass:
+                    folder = this_pass.enter_context(TemporaryFolder(spark, "packing"))
+                    unused = materialize_and_release(
+                        unused, f"{folder}/index", **{"parquet.block.size": 2**21}
+                    )
+                    previous_pass.close()
+                    previous_pass.push(this_pass.pop_all())
+                documents, tokens, load = _amounts(unused)
+                if load <= shard_tokens:
+                    break
+
+                count = max(1, min(_MATCHES_PER_PASS // depth, tokens // self.window + 1))
+                reach = min(documents, max(depth, _MATCHES_PER_PASS // count))
+                seeds, rankings = self._search(unused, count, reach, folder)
+                pieces, stalled = self._claim(unused, seeds, rankings, reach == documents, sequence)
+                if stalled > len(seeds) / 3:
+                    depth = min(4 * depth, max(_CROWD_DEPTH, self.window))
+                elif stalled < len(seeds) / 16:
+                    depth = max(depth // 2, _FIRST_DEPTH)
+                if len(pieces):
+                    sequence = pieces["sequence"][-1].as_py() + 1
+                    paths.append(intermediate_path(spark))
+                    claimed = materialize(spark.createDataFrame(pieces), paths[-1])
+                    unused = _without(unused, claimed)
+
+            rest = encoded.join(F.broadcast(unused.select("document", "start")), "document")
+            paths.append(intermediate_path(spark))
+            materialize(self._finish(rest, sequence), paths[-1])
+        return spark.read.schema(_PLACEMENTS).parquet(*paths)
+
+    def _index(self, encoded: DataFrame) -> DataFrame:
+        """Each document's weighted terms, its query, and a ``number`` that every run repeats."""
+        id_type = self.vocabulary.id_type
+
+        def weigh(batches: Batches) -> Batches:
+            for portion in in_portions(batches, "ids"):
+                index = Bm25Index(Tokens.from_column(portion["ids"], id_type), self.corpus)
+                terms, weights, counts = index.weighted_terms()
+                queries = [index.query_of(row, self.query_terms) for row in range(len(portion))]
+                yield pa.record_batch(
+                    {
+                        "document": portion["document"],
+                        "query": [query.tobytes() for query in queries],
+                        "terms": Tokens(terms, counts).column(id_type),
+                        "weights": Tokens(weights, counts).column(_WEIGHT_TYPE),
+                    }
+                )
 
-    def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
-        documents = Tokens.from_column(shard["ids"], vocabulary.id_type)
-        scores = partial(Bm25Index(documents, corpus).scores_like, query_terms=query_terms)
-        pieces = list(fill_windows(documents.lengths, scores, window))
-        document, start, length, sequence, offset = np.array(pieces).T
-        spans = zip((documents.starts[document] + start).tolist(), length.tolist())
-        ids = np.concatenate([documents.ids[first : first + count] for first, count in spans])
-        return pa.table(
-            {
-                "doc_id": shard["doc_id"].take(document),
-                "start": start,
-                "length": length,
-                "doc_tokens": documents.lengths[document],
-                "sequence_id": shard["shard"][0].as_py() << 32 | sequence,
-                "offset": offset,
-                "ids": Tokens(ids, length).column(),
-            }
+        schema = "document long, query binary, terms binary, weights binary"
+        weighed = map_batches(encoded.select("document", "ids"), weigh, schema)
+        keys = encoded.select("document", "doc_id", "n_tokens", F.xxhash64("ids").alias("digest"))
+        band = F.shiftright(F.xxhash64("doc_id"), 64 - _BAND_BITS)
+        numbered = with_band_offsets(keys, [], band).select(
+            "document", "n_tokens", (running_total(["doc_id", "digest"]) - 1).alias("number")
         )
+        indexed = weighed.join(numbered.hint("shuffle_hash"), "document")
+        return indexed.withColumn("start", F.lit(0).cast("long"))
 
-    sharded = _with_shards(encoded, window * shard_windows)
-    return sharded.groupBy("shard").applyInArrow(pack_shard, PIECES)
+    def _search(
+        self, unused: DataFrame, count: int, depth: int, folder: str
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the next seeds, cut and long ones first, and of each's best neighbours."""
+        context, vocabulary = unused.sparkSession.sparkContext, self.vocabulary
+        in_turn = unused.orderBy(F.col("start") == 0, F.col("start") - F.col("n_tokens"), "number")
+        seeds = in_turn.select("number", "query").limit(count).toArrow()
+        queries = context.broadcast(Tokens.from_column(seeds["query"], vocabulary.id_type))
+
+        def search_shard(batches: Batches) -> Batches:
+            best = BestMatches(queries.value, depth, vocabulary.size)
+            for batch in batches:
+                for first in range(0, len(batch), _DOCUMENTS_AT_ONCE):
+                    part = batch.slice(first, _DOCUMENTS_AT_ONCE)
+                    terms = Tokens.from_column(part["terms"], vocabulary.id_type)
+                    weights = Tokens.from_column(part["weights"], _WEIGHT_TYPE).ids
+                    best.add(part["number"].to_numpy(), terms, weights)
+            edges = np.arange(len(best.matches) + 1, dtype=np.int32)
+            matches = pa.ListArray.from_arrays(edges * depth, best.matches.ravel())
+            found = pa.table({"seed": edges[:-1], "matches": matches})
+            yield from found.to_batches(_DOCUMENTS_AT_ONCE)
+
+        shards = unused.select("number", "terms", "weights").coalesce(context.defaultParallelism)
+        best = F.slice(F.sort_array(F.flatten(F.collect_list("matches"))), 1, depth)
+        found = map_batches(shards, search_shard, "seed int, matches array<long>")
+        merged = found.repartition("seed").groupBy("seed").agg(best.alias("matches"))
+        ranked = materialize_and_release(merged, f"{folder}/rankings").toArrow().sort_by("seed")
+        queries.destroy()
+        matches = pc.list_flatten(ranked["matches"]).to_numpy().reshape(-1, depth)
+        return seeds["number"].to_numpy(), matched_numbers(matches)
+
+    def _claim(
+        self, unused: DataFrame, seeds: np.ndarray, rankings: np.ndarray, whole: bool, first: int
+    ) -> tuple[pa.Table, int]:
+        """:func:`claim_neighbours` for numbers of ``unused``, from the sequence ``first`` on."""
+        numbers = np.sort(pc.unique(np.append(seeds, rankings)).to_numpy())
+        wanted = unused.sparkSession.createDataFrame(pa.table({"number": numbers}))
+        known = unused.select("number", "document", "start", "n_tokens")
+        met = known.join(F.broadcast(wanted), "number").toArrow().sort_by("number")
+        starts = met["start"].to_numpy()
+        pieces, stalled = claim_neighbours(
+            met["n_tokens"].to_numpy() - starts,
+            np.searchsorted(numbers, seeds),
+            np.searchsorted(numbers, rankings),
+            self.window,
+            whole,
+        )
+        return _placements(pieces, met, first), stalled
+
+    def _finish(self, rest: DataFrame, first: int) -> DataFrame:
+        """Pack all that is left, which fits one task, from the sequence ``first`` on."""
+
+        def pack_shard(shard: pa.Table) -> pa.Table:
+            shard = shard.sort_by([(name, "ascending") for name in ("doc_id", "ids", "start")])
+            documents = Tokens.from_column(shard["ids"], self.vocabulary.id_type)
+            index = Bm25Index(documents, self.corpus)
+            scores = partial(index.scores_like, query_terms=self.query_terms)
+            lengths = documents.lengths - shard["start"].to_numpy()
+            return _placements(list(fill_windows(lengths, scores, self.window)), shard, first)
+
+        together = rest.withColumn("shard", F.lit("last")).groupBy("shard")
+        return together.applyInArrow(pack_shard, _PLACEMENTS)
+
+
+def claim_neighbours(
+    lengths: np.ndarray, seeds: np.ndarray, rankings: np.ndarray, window: int, whole: bool
+) -> tuple[list[Piece], int]:
+    """Let each seed fill its sequence from its ranking. Also counts the seeds that could not.
+
+    Those stay unused, unless the rankings are ``whole``: then there is nothing more to wait for.
+    """
+    left, pieces, sequence, stalled = lengths.copy(), [], 0, 0
+    for seed, ranking in zip(seeds.tolist(), rankings):
+        if not left[seed]:
+            continue
+        others = ranking[(left[ranking] > 0) & (ranking != seed)]
+        room, filled = -left[seed] % window, np.append(0, np.cumsum(left[others]))
+        if filled[-1] < room and not whole:
+            stalled += 1
+            continue
+        offset = 0
+        for document in [seed, *others[: np.searchsorted(filled, room)].tolist()]:
+            # A cut neighbour goes on at once for as long as it fills sequences on its own.
+            while left[document] and (document == seed or offset or left[document] >= window):
+                start = lengths[document] - left[document]
+                length = min(left[document], window - offset)
+                pieces.append(Piece(document, start, length, sequence, offset))
+                left[document] -= length
+                sequence, offset = divmod(sequence * window + offset + length, window)
+    return pieces, stalled
 
 
 def fill_windows(
@@ -118,14 +316,10 @@ def fill_windows(
 def _encode_portion(
     doc_ids: np.ndarray, texts: list[bytes], vocabulary: Vocabulary, end_id: int
 ) -> Batches:
-    """Adds the ``topic``, a MinHash of the ids, which documents with like terms tend to share."""
     documents = vocabulary.encode(texts, end_id)
-    term_hashes = scramble(np.arange(vocabulary.size)).astype(np.int32)
-    term_hashes[end_id] = np.iinfo(np.int32).max
     yield pa.record_batch(
         {
             "doc_id": doc_ids,
-            "topic": np.minimum.reduceat(term_hashes.take(documents.ids), documents.starts),
             "n_tokens": documents.lengths,
             "ids": documents.column(vocabulary.id_type),
         }
@@ -150,16 +344,22 @@ def _corpus_statistics(encoded: DataFrame, vocabulary: Vocabulary) -> CorpusStat
     return CorpusStatistics(*encoded.agg(F.count("*"), F.sum("n_tokens")).first(), frequencies)
 
 
-def _with_shards(encoded: DataFrame, shard_tokens: int) -> DataFrame:
-    """Lay the topics end to end, spread each one's documents over its stretch, and cut evenly.
+def _amounts(unused: DataFrame) -> tuple[int, int, int]:
+    """The documents, the ids that they have left, and how much of a shard they would take."""
+    load = F.sum(F.greatest("n_tokens", F.lit(_LEAST_LOAD)))
+    documents, tokens, load = unused.agg(F.count("*"), F.expr("sum(n_tokens - start)"), load).head()
+    return documents, tokens or 0, load or 0
 
-    A huge topic so covers many shards. There is at most one topic per id of the vocabulary.
-    """
-    load = F.sum(F.greatest("n_tokens", F.lit(_LEAST_LOAD))).alias("load")
-    topics = encoded.groupBy("topic").agg(load)
-    before = F.sum("load").over(Window.orderBy("topic")) - F.col("load")
-    stretches = topics.withColumn("before", before)
-    place = F.col("before") + lot("doc_id") * F.col("load")
-    return encoded.join(F.broadcast(stretches), "topic").select(
-        F.floor(place / shard_tokens).alias("shard"), "doc_id", "n_tokens", "ids"
-    )
+
+def _placements(pieces: list[Piece], unused: pa.Table, first: int) -> pa.Table:
+    """Restate pieces of the rows of ``unused`` as pieces of whole documents."""
+    row, start, length, sequence, offset = np.array(pieces, np.int64).reshape(-1, 5).T
+    document, before = (unused[name].to_numpy()[row] for name in ("document", "start"))
+    return pa.table([document, before + start, length, first + sequence, offset], [*Piece._fields])
+
+
+def _without(unused: DataFrame, claimed: DataFrame) -> DataFrame:
+    reached = claimed.groupBy("document").agg(F.expr("max(start + length) AS reached"))
+    joined = unused.join(F.broadcast(reached), "document", "left")
+    advanced = joined.withColumn("start", F.coalesce("reached", "start")).drop("reached")
+    return advanced.where("start < n_tokens")

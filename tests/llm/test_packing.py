@@ -3,8 +3,8 @@ import math
 import numpy as np
 import pytest
 
-from firmlake.llm.bm25 import Bm25Index, CorpusStatistics
-from firmlake.llm.packing import pack_by_retrieval
+from firmlake.llm.bm25 import Bm25Index, CorpusStatistics, term_counts
+from firmlake.llm.packing import claim_neighbours, pack_by_retrieval
 from firmlake.llm.queries import read_corpus_table, training_pieces
 from firmlake.llm.tokenizing import Tokens
 from tests.llm.corpora import SYLLABLES, documents, odd_texts, prose, sample_table, with_clutter
@@ -27,6 +27,24 @@ def assert_whole_and_gapless(pieces, texts, plain_ids, window):
     return filled.mean() / window
 
 
+def neighbour_recall(pieces, tokens):
+    """The share of neighbours that were among their seed's best, of all documents with ids left.
+
+    The ``doc_id`` of a piece is its document's place in ``tokens``.
+    """
+    frequencies = np.bincount(term_counts(tokens)[1])
+    index = Bm25Index(tokens, CorpusStatistics(len(tokens.lengths), len(tokens.ids), frequencies))
+    left, hits = tokens.lengths.copy(), []
+    for _, own in pieces.sort_values("offset").groupby("sequence_id"):
+        seed, *neighbours = own.doc_id
+        if neighbours:
+            scores = index.scores_like(seed, 32)
+            rivals = scores[(left > 0) & (np.arange(len(left)) != seed)]
+            hits.extend(scores[neighbours] >= np.sort(rivals)[-len(neighbours)] * (1 - 1e-6))
+        left[own.doc_id] -= own.length.to_numpy()
+    return np.mean(hits)
+
+
 def test_scores_follow_the_bm25_formula():
     texts = [np.array(ids, np.uint16) for ids in ([1, 1, 2], [1, 3, 3, 3, 4], [5], [2, 1])]
     frequencies = np.array([0, 3, 2, 1, 1, 1])
@@ -54,6 +72,25 @@ def test_related_documents_share_sequences(spark, vocabulary):
     assert len(kinds) > 20 and (kinds > 1).sum() <= 2
 
 
+def test_seeds_get_their_best_neighbours_from_all_shards(spark, vocabulary, plain_ids, monkeypatch):
+    # Rankings far shorter than the corpus, so that it takes several passes.
+    monkeypatch.setattr("firmlake.llm.packing._MATCHES_PER_PASS", 2**13)
+    texts = {n: prose(n % 200, 20) + " " + prose(1000 + n, 3) for n in range(600)}
+    docs = documents(spark, texts)
+    packed = pack_by_retrieval(docs, vocabulary, 2, window=256, shard_windows=16)
+    pieces = packed.toArrow().to_pandas()
+    ids = [np.array([*plain_ids(text), 2], np.uint16) for text in texts.values()]
+    assert neighbour_recall(pieces, Tokens(np.concatenate(ids), np.array([*map(len, ids)]))) == 1
+    assert_whole_and_gapless(pieces, texts, plain_ids, 256)
+    assert (pieces.groupby("sequence_id").length.sum() < 256).sum() <= 1
+
+
+def test_a_seed_whose_ranking_is_used_up_waits_instead_of_taking_less():
+    lengths, seeds, rankings = np.array([2, 2, 2]), np.array([0, 1]), np.array([[0, 2], [1, 2]])
+    pieces, stalled = claim_neighbours(lengths, seeds, rankings, 4, whole=False)
+    assert (pieces, stalled) == ([(0, 0, 2, 0, 0), (2, 0, 2, 0, 2)], 1)
+
+
 def test_odd_rows_and_a_crowd_of_copies_in_many_shards(spark, vocabulary, plain_ids):
     texts = odd_texts() | dict.fromkeys(range(100, 400), prose(7))
     docs = with_clutter(documents(spark, texts))
