@@ -34,6 +34,8 @@ class Mixture:
 
     No document is repeated, so the mix ends when sources that hold more than ``dry_weight`` of the
     weight have run dry. Until then their slots stay empty: one stray source cannot end the mix.
+    A temperature inflates the weight of small sources, so without ``weights`` the dry sources must
+    also hold more than that share of the blocks.
     """
 
     weights: Mapping[str | None, float] | None = None
@@ -152,8 +154,11 @@ def _source_plans(sizes: DataFrame, mixture: Mixture) -> DataFrame:
         .select("sources.*", "period", "turns")
         .withColumn("dry_slot", _slot_of("blocks"))
     )
-    dry_quota = F.sum("quota").over(Window.orderBy("dry_slot"))
-    ends = F.when(dry_quota > mixture.dry_weight * F.col("period"), F.col("dry_slot"))
+    dry, every = Window.orderBy("dry_slot"), Window.partitionBy()
+    enough = F.sum("quota").over(dry) > mixture.dry_weight * F.col("period")
+    if mixture.weights is None:
+        enough &= F.sum("blocks").over(dry) > mixture.dry_weight * F.sum("blocks").over(every)
+    ends = F.when(enough, F.col("dry_slot"))
     return plans.withColumn("ends", ends).select(
         "source", "quota", "period", "turns", F.expr("min(ends) OVER () AS mix_end")
     )

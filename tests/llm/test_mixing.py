@@ -49,6 +49,12 @@ def test_temperature_tames_a_dominant_source_and_a_stray_one_does_not_end_the_mi
     assert selected["web"] == pytest.approx(1800, abs=3)
 
 
+def test_a_tiny_source_does_not_set_the_size_of_the_mix(spark):
+    # The tiny source has 0.13% of the documents, but just over 2% of the weight.
+    docs = corpus(spark, {**dict.fromkeys("abc", 1000), "tiny": 4})
+    assert schedule_sources(docs).where("selected").count() == 3004
+
+
 def test_mixed_documents_come_in_order_once_each_without_unused_sources(spark):
     docs = corpus(spark, {"a": 6, "b": 20, "unused": 4})
     docs = with_clutter(docs.union(docs))
