@@ -1,4 +1,4 @@
-"""Mixing sources to target weights by Pfair scheduling, in DataFrame functions alone.
+"""Mixing sources to target weights by Pfair scheduling, without Python in tasks.
 
 Block ``k`` of a source with weight ``w`` is released at slot ``floor(k / w)`` and is due before
 slot ``ceil((k + 1) / w)``. Each slot takes the released block with the earliest deadline. After any
@@ -6,13 +6,17 @@ number of slots, every source is then less than one block away from its share (B
 Plaxton and Varvel, "Proportionate progress", 1996).
 
 Weights are whole quotas of a period, after which the schedule repeats. So only one period is worked
-out slot by slot, and every block of the corpus finds its slot by arithmetic.
+out slot by slot, and every block of the corpus finds its slot by arithmetic. Where a target weight
+is no fraction of a bounded period, the share is that of the rounded weight.
 """
 
+import heapq
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +25,7 @@ from firmlake.operators.ranking import running_total, with_band_offsets
 from firmlake.sources.scratch import materialize
 
 MAX_SOURCES = 4096
+MAX_PERIOD = 2**20
 _BAND_BITS = 12
 
 
@@ -30,7 +35,9 @@ class Mixture:
 
     ``weights`` maps sources to their weights, on any scale; a source that it leaves out is not
     used. Without it, a source weighs its size to the power ``1 / temperature``. Weights are scaled
-    to the sources that have documents, and rounded to at least one part in ``resolution``.
+    to the sources that have documents. They are exact if their common denominator is at most
+    ``MAX_PERIOD``. Otherwise they are rounded, to one slot or more, in a period that gives the
+    lightest source ``resolution`` slots, or else has about ``MAX_PERIOD`` in all.
 
     No document is repeated, so the mix ends when sources that hold more than ``dry_weight`` of the
     weight have run dry. Until then their slots stay empty: one stray source cannot end the mix.
@@ -57,9 +64,10 @@ class Mixture:
 def schedule_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """Place each ``doc_id`` of ``docs`` in the mix, by its ``source``.
 
-    Returns ``doc_id``, ``source``, the source's ``weight``, the document's ``block`` in its source,
-    the block's ``release``, ``deadline`` and ``slot``, and ``selected``: whether the slot comes
-    before the end of the mix. A source's documents are shuffled by a hash of their ids.
+    Returns ``doc_id``, ``source``, the source's scheduled ``weight`` and unrounded ``target``, the
+    document's ``block`` in its source, the block's ``release``, ``deadline`` and ``slot``, and
+    ``selected``: whether the slot comes before the end of the mix. A source's documents are
+    shuffled by a hash of their ids.
 
     A null source is a source of its own. Rows that repeat an id are one document, of the least of
     their sources. Documents of unused sources are not selected and have nulls for their schedule.
@@ -84,6 +92,7 @@ def schedule_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame
         "doc_id",
         "source",
         F.expr("coalesce(quota / period, 0D) AS weight"),
+        F.expr("coalesce(target, 0D) AS target"),
         "block",
         F.expr("block * period div quota AS release"),
         F.expr("((block + 1) * period + quota - 1) div quota AS deadline"),
@@ -105,53 +114,58 @@ def _slot_of(block: str) -> Column:
     return F.expr(f"{block} div quota * period + turns[int({block} % quota)]")
 
 
-def _quotas(sizes: DataFrame, mixture: Mixture) -> DataFrame:
-    """The sources in use, with their number of ``blocks`` and their ``quota`` of a period."""
-    if mixture.weights is None:
-        wish = F.pow("documents", 1 / mixture.temperature)
-    else:
-        stated = [
-            F.when(F.col("source").eqNullSafe(source), float(weight))
-            for source, weight in mixture.weights.items()
-        ]
-        wish = F.coalesce(*stated, F.lit(0.0))
-    share = F.col("wish") / F.sum("wish").over(Window.partitionBy())
-    used = sizes.withColumn("wish", wish).where("wish > 0")
-    return used.select(
-        "source",
-        F.ceil(F.col("documents") / mixture.block_documents).alias("blocks"),
-        F.greatest(F.lit(1), F.round(share * mixture.resolution)).cast("long").alias("quota"),
-    )
-
-
-# Earliest deadline first over one period. The state holds, for each source, the slots that it has
-# been given, so their number is the source's next block. A tie goes to the first source.
-_TURNS_OF_EACH_SOURCE = """
-    aggregate(
-        sequence(0L, period - 1),
-        transform(sources, source -> CAST(array() AS array<long>)),
-        (given, slot) -> transform(
-            array(array_min(transform(sources, (source, s) -> IF(
-                size(given[s]) * period div source.quota <= slot,
-                named_struct(
-                    'deadline', ((size(given[s]) + 1) * period + source.quota - 1) div source.quota,
-                    'source', s),
-                NULL)))),
-            due -> transform(given, (own, s) -> IF(s = due.source, array_append(own, slot), own))
-        )[0])
-"""
+def _targets(documents: Mapping[str | None, int], mixture: Mixture) -> dict[str | None, Fraction]:
+    """The sources in use, null first and then by name, with their shares of the weight."""
+    wishes = mixture.weights
+    if wishes is None:
+        wishes = {source: size ** (1 / mixture.temperature) for source, size in documents.items()}
+    used = sorted(filter(wishes.get, documents), key=lambda source: (source is not None, source))
+    total = sum(Fraction(float(wishes[source])) for source in used)
+    return {source: Fraction(float(wishes[source])) / total for source in used}
+
+
+def _quotas(shares: list[Fraction], resolution: int) -> list[int]:
+    """Each share as a whole number of slots; their sum is the period."""
+    simple = [share.limit_denominator(MAX_PERIOD) for share in shares]
+    period = math.lcm(*(share.denominator for share in simple))
+    # The tolerance only undoes the binary rounding of weights such as 0.1.
+    exact = all(math.isclose(*pair, rel_tol=1e-14) for pair in zip(simple, shares))
+    if not exact or period > MAX_PERIOD:
+        period = min(MAX_PERIOD, math.ceil(resolution / min(shares)))
+    return [max(1, round(share * period)) for share in shares]
+
+
+def _turns(quotas: list[int]) -> list[list[int]]:
+    """Each source's slots in one period, earliest deadline first. A tie goes to the first one."""
+    period, turns, released = sum(quotas), [[] for _ in quotas], []
+    waiting = [(0, source) for source in range(len(quotas))]
+    for slot in range(period):
+        while waiting and waiting[0][0] <= slot:
+            _, source = heapq.heappop(waiting)
+            deadline = -(-(len(turns[source]) + 1) * period // quotas[source])
+            heapq.heappush(released, (deadline, source))
+        _, source = heapq.heappop(released)
+        turns[source].append(slot)
+        heapq.heappush(waiting, (len(turns[source]) * period // quotas[source], source))
+    return turns
 
 
 def _source_plans(sizes: DataFrame, mixture: Mixture) -> DataFrame:
-    """Per source its ``quota`` and ``turns`` (slots) in a ``period``, and the ``mix_end``."""
-    together = _quotas(sizes, mixture).agg(
-        F.sort_array(F.collect_list(F.struct("source", "blocks", "quota"))).alias("sources"),
-        F.sum("quota").alias("period"),
-    )
+    """Per source its ``target``, ``quota`` and ``turns`` in a ``period``, and the ``mix_end``."""
+    documents = dict(sizes.collect())
+    targets = _targets(documents, mixture)
+    quotas = _quotas(list(targets.values()), mixture.resolution)
+    sources = {
+        "source": pa.array(list(targets), pa.string()),
+        "documents": pa.array([documents[source] for source in targets], pa.int64()),
+        "target": pa.array(map(float, targets.values()), pa.float64()),
+        "quota": pa.array(quotas, pa.int64()),
+        "turns": pa.array(_turns(quotas), pa.list_(pa.int64())),
+    }
     plans = (
-        together.withColumn("turns", F.expr(_TURNS_OF_EACH_SOURCE))
-        .select("period", F.inline(F.arrays_zip("sources", "turns")))
-        .select("sources.*", "period", "turns")
+        sizes.sparkSession.createDataFrame(pa.table(sources))
+        .withColumn("period", F.lit(sum(quotas)).cast("long"))
+        .withColumn("blocks", F.ceil(F.col("documents") / mixture.block_documents))
         .withColumn("dry_slot", _slot_of("blocks"))
     )
     dry, every = Window.orderBy("dry_slot"), Window.partitionBy()
@@ -160,5 +174,5 @@ def _source_plans(sizes: DataFrame, mixture: Mixture) -> DataFrame:
         enough &= F.sum("blocks").over(dry) > mixture.dry_weight * F.sum("blocks").over(every)
     ends = F.when(enough, F.col("dry_slot"))
     return plans.withColumn("ends", ends).select(
-        "source", "quota", "period", "turns", F.expr("min(ends) OVER () AS mix_end")
+        "source", "target", "quota", "period", "turns", F.expr("min(ends) OVER () AS mix_end")
     )

@@ -55,6 +55,22 @@ def test_a_tiny_source_does_not_set_the_size_of_the_mix(spark):
     assert schedule_sources(docs).where("selected").count() == 3004
 
 
+def test_stated_weights_do_not_drift(spark):
+    docs = spark.range(35_000).selectExpr("id AS doc_id", "IF(id % 7 = 0, 'a', 'b') AS source")
+    rows = schedule_sources(docs, Mixture({"a": 0.1, "b": 0.6})).toArrow().to_pandas()
+    mix = rows.sort_values("slot")
+    assert np.abs(np.cumsum(mix.source == "a") - (mix.slot + 1) / 7).max() < 1
+    assert mix.selected.all()
+
+
+def test_a_light_source_keeps_its_weight_and_the_target_is_reported(spark):
+    sizes = {"web": 2000, "tiny": 2}
+    scheduled = schedule_sources(corpus(spark, sizes), Mixture(temperature=1.5))
+    tiny = scheduled.where("source = 'tiny'").first()
+    assert tiny.weight == pytest.approx(1 / 101, rel=1e-4)
+    assert tiny.target == pytest.approx(1 / 101)
+
+
 def test_mixed_documents_come_in_order_once_each_without_unused_sources(spark):
     docs = corpus(spark, {"a": 6, "b": 20, "unused": 4})
     docs = with_clutter(docs.union(docs))
