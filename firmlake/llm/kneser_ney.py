@@ -103,18 +103,27 @@ class CharacterModel:
     levels: list[tuple[_HashArray, _HashArray]]
 
     @classmethod
-    def fit(cls, grams: np.ndarray, counts: np.ndarray) -> "CharacterModel":
-        """From distinct n-grams of the top order. Lower orders count contexts instead."""
+    def fit(
+        cls, grams: np.ndarray, counts: np.ndarray, max_grams: int | None = None
+    ) -> "CharacterModel":
+        """From distinct n-grams of the top order. Lower orders count contexts instead.
+
+        All of them count, but the top order stores only the ``max_grams`` most frequent. The share
+        of the others goes to what their context leaves over.
+        """
         levels = []
         while grams.shape[1]:
             hashes = _hashes(grams)
             contexts, context = np.unique(_hashes(grams[:, :-1]), return_inverse=True)
             once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
             discount = (once + 1) / (once + 2 * twice + 2)
-            totals, by_hash = np.bincount(context, counts), np.argsort(hashes)
-            shares = (counts - discount) / totals[context]
-            left_over = _HashArray(contexts, discount * np.bincount(context) / totals, 1)
-            levels.append((_HashArray(hashes[by_hash], shares[by_hash], 0), left_over))
+            totals = np.bincount(context, counts)
+            stored = np.lexsort((hashes, -counts))[: None if levels else max_grams]
+            stored = stored[np.argsort(hashes[stored])]
+            shares = (counts[stored] - discount) / totals[context[stored]]
+            used, place = np.unique(context[stored], return_inverse=True)
+            left_over = _HashArray(contexts[used], 1 - np.bincount(place, shares), 1)
+            levels.append((_HashArray(hashes[stored], shares, 0), left_over))
             endings = _hashes(grams[:, 1:])
             _, first, counts = np.unique(endings, return_index=True, return_counts=True)
             grams = grams[first, 1:]

@@ -5,13 +5,14 @@ were held back from counting show what cross-entropy a language's own texts have
 lies too far above it is rejected.
 """
 
+import pickle
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.llm.arrays import portions
@@ -104,9 +105,10 @@ def fit_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from the ``text`` and non-null ``lang`` of up to ``sample_documents`` per language.
 
-    The languages share ``max_grams`` n-grams equally, each keeping its most frequent, which bounds
-    the model that is broadcast. A fifth of the sample calibrates: a language's limit lies halfway
-    between its typical cross-entropy and blind guessing, or higher if more than
+    Each model is estimated from all n-grams of its texts. To keep the broadcast small, the
+    languages then share ``max_grams`` stored n-grams of the top order equally, and rarer ones back
+    off to the lower orders, which stay whole. A fifth of the sample calibrates: a language's limit
+    lies halfway between its typical cross-entropy and blind guessing, or higher if more than
     ``false_rejections`` of its own texts would exceed that.
     """
     labelled = docs.select("doc_id", "lang", "text").where(F.col("text").rlike(r"\p{L}"))
@@ -166,15 +168,14 @@ def _fit_models(sample: DataFrame, order: int, grams_each: int) -> dict[str, Cha
         .groupBy("lang", "gram")
         .agg(F.sum("occurrences").alias("occurrences"))
     )
-    by_count = Window.partitionBy("lang").orderBy(F.desc("occurrences"), "gram")
-    ranked = counts.withColumn("place", F.row_number().over(by_count))
-    kept = ranked.where(F.col("place") <= grams_each).drop("place").toArrow()
-    models = {}
-    for language in sorted(kept["lang"].unique().to_pylist()):
-        own = kept.filter(pc.equal(kept["lang"], language))
+
+    def fit(own: pa.Table) -> pa.Table:
         grams = np.array(own["gram"].to_pylist(), f"U{order}").view(np.uint32).reshape(-1, order)
-        models[language] = CharacterModel.fit(grams, own["occurrences"].to_numpy())
-    return models
+        model = CharacterModel.fit(grams, own["occurrences"].to_numpy(), max(1, grams_each))
+        return pa.table({"lang": own["lang"][:1], "model": [pickle.dumps(model)]})
+
+    fitted = counts.groupBy("lang").applyInArrow(fit, "lang string, model binary")
+    return {language: pickle.loads(model) for language, model in sorted(fitted.collect())}
 
 
 def _calibrated(

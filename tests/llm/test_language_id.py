@@ -37,6 +37,23 @@ def test_probabilities_add_up_and_lower_orders_count_contexts():
     assert chance("zzb") > chance("zzq")
 
 
+def test_grams_that_are_not_stored_still_count(spark):
+    text = prose(1, 300)
+    (grams,) = grams_of([text], 4)
+    whole = CharacterModel.fit(grams.distinct, np.bincount(grams.occurrences))
+    docs = table(spark, LABELLED, [(1, text, "aa")])
+    (pruned,) = fit_language_identifier(docs, max_grams=20).models
+
+    lower = [CharacterModel(model.levels[:-1]).bits(grams.distinct) for model in (pruned, whole)]
+    assert lower[0] == pytest.approx(lower[1])
+    shares, all_shares = (model.levels[-1][0][grams.distinct] for model in (pruned, whole))
+    assert np.count_nonzero(shares) == 20
+    assert shares[shares > 0] == pytest.approx(all_shares[shares > 0])
+    everything = np.tile(grams.distinct[shares.argmax()], (2**16, 1))
+    everything[:, -1] = np.arange(2**16)
+    assert (2 ** -pruned.bits(everything)).sum() == pytest.approx(1)
+
+
 def test_held_out_accuracy(spark, sample_corpus):
     rows = predicted_languages(spark, sample_corpus).toPandas().merge(sample_table(sample_corpus))
     unseen = rows[rows.held_out]
