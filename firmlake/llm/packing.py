@@ -7,11 +7,11 @@ padding. Compare Staniszewski et al., "Structured packing in LLM training" (2023
 The index is sharded. In each pass a bounded batch of seeds queries every shard, and the seeds then
 claim their neighbours in turn, so no two get the same. A seed whose ranking was used up by others
 claims nothing and asks again in a later pass. Once all that is left fits one shard, one task
-finishes. Every seed is scored against every unused document, so the time is quadratic.
+finishes. Every seed is compared with every unused document, so the time is quadratic. The driver
+holds a pass's queries and one bit per document, and never a ranking.
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack
 from functools import partial
 from typing import NamedTuple
 
@@ -55,8 +55,11 @@ _FIRST_DEPTH = 128
 _CROWD_DEPTH = 4096
 
 _DOCUMENTS_AT_ONCE = 512
+_INDEX_OPTIONS = {"parquet.block.size": 2**21}
 _BAND_BITS = 12
 _PLACEMENTS = "document long, start long, length long, sequence long, offset long"
+_CLAIMS = f"{_PLACEMENTS}, number long, is_last boolean, stalled long"
+_POSTINGS = "number long, terms binary, weights binary"
 _WEIGHT_TYPE = np.dtype("<f4")
 
 
@@ -118,6 +121,18 @@ def pack_by_retrieval(
     return map_batches(pieces, widen, PIECES)
 
 
+class _LatestTable(TemporaryFolder):
+    """Holds one table at a time. Each is stored for good before the one before it is removed."""
+
+    _version = 0
+
+    def replace(self, rows: DataFrame, **options: int | str) -> DataFrame:
+        self._version += 1
+        stored = materialize_and_release(rows, f"{self.path}/{self._version}", **options)
+        self.remove(f"{self.path}/{self._version - 1}")
+        return stored
+
+
 class _Packer(NamedTuple):
     """Decides where pieces go. An unused document has ids left from its ``start`` on."""
 
@@ -134,34 +149,35 @@ class _Packer(NamedTuple):
         if load <= shard_tokens:
             return self._finish(unused, 0)
 
-        unused, sequence, depth = self._index(encoded), 0, _FIRST_DEPTH
-        # Each pass's index is stored for good before the one before it is removed.
-        with ExitStack() as previous_pass:
-            while True:
-                with ExitStack() as this_pass:
-                    folder = this_pass.enter_context(TemporaryFolder(spark, "packing"))
-                    unused = materialize_and_release(
-                        unused, f"{folder}/index", **{"parquet.block.size": 2**21}
-                    )
-                    previous_pass.close()
-                    previous_pass.push(this_pass.pop_all())
-                documents, tokens, load = _amounts(unused)
-                if load <= shard_tokens:
-                    break
-
+        indexes, states, rankings = (_LatestTable(spark, "packing") for _ in range(3))
+        with indexes, states, rankings:
+            index, indexed = indexes.replace(self._index(encoded), **_INDEX_OPTIONS), load
+            unused, sequence, depth = index.drop("terms", "weights"), 0, _FIRST_DEPTH
+            index = index.select("number", "terms", "weights")
+            used_up = np.zeros(documents // 8 + 1, np.uint8)
+            while load > shard_tokens:
+                # Only a halved index is written again, so all its copies add up to twice its size.
+                if load <= indexed // 2:
+                    index = map_batches(index, partial(_still_unused, used_up=used_up), _POSTINGS)
+                    index, indexed = indexes.replace(index, **_INDEX_OPTIONS), load
                 count = max(1, min(_MATCHES_PER_PASS // depth, tokens // self.window + 1))
                 reach = min(documents, max(depth, _MATCHES_PER_PASS // count))
-                seeds, rankings = self._search(unused, count, reach, folder)
-                pieces, stalled = self._claim(unused, seeds, rankings, reach == documents, sequence)
-                if stalled > len(seeds) / 3:
+                ranked = self._search(unused, index, used_up, count, reach, rankings)
+                paths.append(intermediate_path(spark))
+                claims = self._claim(unused, ranked, reach == documents, sequence)
+                claimed = materialize_and_release(claims, paths[-1])
+
+                seeds = min(count, documents)
+                last, stalled = claimed.agg(F.max("sequence"), F.max("stalled")).head()
+                sequence, stalled = (sequence, seeds) if last is None else (last + 1, stalled)
+                if stalled > seeds / 3:
                     depth = min(4 * depth, max(_CROWD_DEPTH, self.window))
-                elif stalled < len(seeds) / 16:
+                elif stalled < seeds / 16:
                     depth = max(depth // 2, _FIRST_DEPTH)
-                if len(pieces):
-                    sequence = pieces["sequence"][-1].as_py() + 1
-                    paths.append(intermediate_path(spark))
-                    claimed = materialize(spark.createDataFrame(pieces), paths[-1])
-                    unused = _without(unused, claimed)
+                ended = claimed.where("is_last").select("number").toArrow()["number"].to_numpy()
+                np.bitwise_or.at(used_up, ended >> 3, (1 << (ended & 7)).astype(np.uint8))
+                unused = states.replace(_without(unused, claimed))
+                documents, tokens, load = _amounts(unused)
 
             rest = encoded.join(F.broadcast(unused.select("document", "start")), "document")
             paths.append(intermediate_path(spark))
@@ -197,53 +213,74 @@ class _Packer(NamedTuple):
         return indexed.withColumn("start", F.lit(0).cast("long"))
 
     def _search(
-        self, unused: DataFrame, count: int, depth: int, folder: str
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of the next seeds, cut and long ones first, and of each's best neighbours."""
+        self,
+        unused: DataFrame,
+        index: DataFrame,
+        used_up: np.ndarray,
+        count: int,
+        depth: int,
+        rankings: _LatestTable,
+    ) -> DataFrame:
+        """The ``number`` and best ``matches`` of the next seeds, cut and long ones first."""
         context, vocabulary = unused.sparkSession.sparkContext, self.vocabulary
         in_turn = unused.orderBy(F.col("start") == 0, F.col("start") - F.col("n_tokens"), "number")
         seeds = in_turn.select("number", "query").limit(count).toArrow()
-        queries = context.broadcast(Tokens.from_column(seeds["query"], vocabulary.id_type))
+        asked = context.broadcast((seeds, used_up))
 
         def search_shard(batches: Batches) -> Batches:
-            best = BestMatches(queries.value, depth, vocabulary.size)
-            for batch in batches:
-                for first in range(0, len(batch), _DOCUMENTS_AT_ONCE):
-                    part = batch.slice(first, _DOCUMENTS_AT_ONCE)
-                    terms = Tokens.from_column(part["terms"], vocabulary.id_type)
-                    weights = Tokens.from_column(part["weights"], _WEIGHT_TYPE).ids
-                    best.add(part["number"].to_numpy(), terms, weights)
+            seeds, used_up = asked.value
+            queries = Tokens.from_column(seeds["query"], vocabulary.id_type)
+            best = BestMatches(queries, depth, vocabulary.size)
+            for part in _gathered(_still_unused(batches, used_up)):
+                terms = Tokens.from_column(part["terms"], vocabulary.id_type)
+                weights = Tokens.from_column(part["weights"], _WEIGHT_TYPE).ids
+                best.add(part["number"].to_numpy(), terms, weights)
             edges = np.arange(len(best.matches) + 1, dtype=np.int32)
             matches = pa.ListArray.from_arrays(edges * depth, best.matches.ravel())
-            found = pa.table({"seed": edges[:-1], "matches": matches})
+            found = pa.table({"turn": edges[:-1], "number": seeds["number"], "matches": matches})
             yield from found.to_batches(_DOCUMENTS_AT_ONCE)
 
-        shards = unused.select("number", "terms", "weights").coalesce(context.defaultParallelism)
+        shards = index.coalesce(context.defaultParallelism)
         best = F.slice(F.sort_array(F.flatten(F.collect_list("matches"))), 1, depth)
-        found = map_batches(shards, search_shard, "seed int, matches array<long>")
-        merged = found.repartition("seed").groupBy("seed").agg(best.alias("matches"))
-        ranked = materialize_and_release(merged, f"{folder}/rankings").toArrow().sort_by("seed")
-        queries.destroy()
-        matches = pc.list_flatten(ranked["matches"]).to_numpy().reshape(-1, depth)
-        return seeds["number"].to_numpy(), matched_numbers(matches)
-
-    def _claim(
-        self, unused: DataFrame, seeds: np.ndarray, rankings: np.ndarray, whole: bool, first: int
-    ) -> tuple[pa.Table, int]:
-        """:func:`claim_neighbours` for numbers of ``unused``, from the sequence ``first`` on."""
-        numbers = np.sort(pc.unique(np.append(seeds, rankings)).to_numpy())
-        wanted = unused.sparkSession.createDataFrame(pa.table({"number": numbers}))
+        found = map_batches(shards, search_shard, "turn int, number long, matches array<long>")
+        merged = found.repartition("turn").groupBy("turn", "number").agg(best.alias("matches"))
+        ranked = rankings.replace(merged, **{"parquet.enable.dictionary": "false"})
+        asked.destroy()
+        return ranked
+
+    def _claim(self, unused: DataFrame, ranked: DataFrame, whole: bool, first: int) -> DataFrame:
+        """:func:`claim_neighbours` from the sequence ``first`` on, in a task of bounded size.
+
+        Each piece also tells if it ``is_last`` in its document, and how many seeds ``stalled``.
+        """
+        window = self.window
+
+        def settle(seeds: pa.Table, met: pa.Table) -> pa.Table:
+            seeds, met = seeds.sort_by("turn"), met.sort_by("document").combine_chunks()
+            neighbours = matched_numbers(pc.list_flatten(seeds["matches"]).to_numpy())
+            sizes = met["n_tokens"].to_numpy()
+            pieces, stalled = claim_neighbours(
+                sizes - met["start"].to_numpy(),
+                pc.index_in(seeds["number"], met["number"]).to_numpy(),
+                pc.index_in(neighbours, met["number"]).to_numpy().reshape(len(seeds), -1),
+                window,
+                whole,
+            )
+            placed = _placements(pieces, met, first)
+            row = np.searchsorted(met["document"].to_numpy(), placed["document"].to_numpy())
+            is_last = pc.add(placed["start"], placed["length"]).to_numpy() == sizes[row]
+            return (
+                placed.append_column("number", met["number"].take(row))
+                .append_column("is_last", pa.array(is_last))
+                .append_column("stalled", pa.array(np.full(len(row), stalled)))
+            )
+
+        matches = ranked.select(F.explode(F.array_append("matches", F.col("number"))).alias("one"))
+        wanted = matches.select(F.col("one").bitwiseAND(MAX_DOCUMENTS).alias("number")).distinct()
         known = unused.select("number", "document", "start", "n_tokens")
-        met = known.join(F.broadcast(wanted), "number").toArrow().sort_by("number")
-        starts = met["start"].to_numpy()
-        pieces, stalled = claim_neighbours(
-            met["n_tokens"].to_numpy() - starts,
-            np.searchsorted(numbers, seeds),
-            np.searchsorted(numbers, rankings),
-            self.window,
-            whole,
-        )
-        return _placements(pieces, met, first), stalled
+        met = known.join(wanted.hint("shuffle_hash"), "number")
+        seeds, met = (rows.withColumn("all", F.lit("all")).groupBy("all") for rows in (ranked, met))
+        return seeds.cogroup(met).applyInArrow(settle, _CLAIMS)
 
     def _finish(self, rest: DataFrame, first: int) -> DataFrame:
         """Pack all that is left, which fits one task, from the sequence ``first`` on."""
@@ -358,8 +395,28 @@ def _placements(pieces: list[Piece], unused: pa.Table, first: int) -> pa.Table:
     return pa.table([document, before + start, length, first + sequence, offset], [*Piece._fields])
 
 
+def _still_unused(batches: Batches, used_up: np.ndarray) -> Batches:
+    """The rows whose ``number`` has no bit set in ``used_up``."""
+    for portion in in_portions(batches, "terms"):
+        numbers = portion["number"].to_numpy()
+        yield portion.filter(used_up[numbers >> 3] >> (numbers & 7) & 1 == 0)
+
+
+def _gathered(batches: Batches) -> Iterator[pa.Table]:
+    """The same rows in tables of ``_DOCUMENTS_AT_ONCE``, and then the rest."""
+    held = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*held, batch])
+        while len(rows) >= _DOCUMENTS_AT_ONCE:
+            yield rows[:_DOCUMENTS_AT_ONCE]
+            rows = rows[_DOCUMENTS_AT_ONCE:]
+        held = [part for part in rows.to_batches() if len(part)]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _without(unused: DataFrame, claimed: DataFrame) -> DataFrame:
     reached = claimed.groupBy("document").agg(F.expr("max(start + length) AS reached"))
-    joined = unused.join(F.broadcast(reached), "document", "left")
+    joined = unused.join(reached.hint("shuffle_hash"), "document", "left")
     advanced = joined.withColumn("start", F.coalesce("reached", "start")).drop("reached")
     return advanced.where("start < n_tokens")

@@ -85,6 +85,19 @@ def test_seeds_get_their_best_neighbours_from_all_shards(spark, vocabulary, plai
     assert (pieces.groupby("sequence_id").length.sum() < 256).sum() <= 1
 
 
+def test_rankings_stay_on_the_executors(spark, vocabulary, monkeypatch):
+    docs = documents(spark, {n: prose(n, 20) for n in range(600)})
+    collected, to_arrow = [], type(docs).toArrow
+
+    def recording_to_arrow(rows):
+        collected.append(to_arrow(rows))
+        return collected[-1]
+
+    monkeypatch.setattr(type(docs), "toArrow", recording_to_arrow)
+    pack_by_retrieval(docs, vocabulary, 2, window=256, shard_windows=16)
+    assert sum(rows.nbytes for rows in collected) < 100 * 600
+
+
 def test_a_seed_whose_ranking_is_used_up_waits_instead_of_taking_less():
     lengths, seeds, rankings = np.array([2, 2, 2]), np.array([0, 1]), np.array([[0, 2], [1, 2]])
     pieces, stalled = claim_neighbours(lengths, seeds, rankings, 4, whole=False)
