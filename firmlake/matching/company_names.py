@@ -5,24 +5,40 @@ lists. So names meet only on their rarest trigrams, and common trade words such
 them up. The filter loses no pair (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near
 duplicate detection", 2008).
 
-Names that merely share a rare word still meet. A 64-bit map of each name's trigrams rules nearly
-all of those out inside the join, again without losing a pair (Sandes, Teodoro and Melo, "Bitmap
-filter: speeding up exact set similarity joins with bitwise operations", 2020).
+Names that merely share a rare word still meet. A bitmap of each name's trigrams rules nearly all of
+those out inside the join, again without losing a pair (Sandes, Teodoro and Melo, "Bitmap filter:
+speeding up exact set similarity joins with bitwise operations", 2020).
+
+A name is shuffled once for each of its rarest trigrams, as a few dozen bytes without its text.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.functions.text import tidy_name, trigrams
+from firmlake.llm.workers import Batches, in_portions, map_batches
+from firmlake.matching.gram_groups import (
+    MAX_SPLITS,
+    SLOTS,
+    binary_column,
+    candidate_pairs,
+    hashed_trigrams,
+)
 from firmlake.operators.companies import keyed
 from firmlake.operators.pairs import pairs_sharing_a_key, tiled_join
-from firmlake.operators.skew import salted_join, spread_out
 from firmlake.sources.register import read_table
-from firmlake.sources.scratch import materialize
+from firmlake.sources.scratch import materialize, materialize_and_release
 
-# There are too few trigrams for even a rare one to be selective among millions of names, so names
-# of usual size meet on pairs of them. Very short names have no pair, and long ones too many.
-_PAIRED_SIZES = (2, 96)
+# A name with more grams would fill the usual bitmap, so such names meet apart, with a wider one.
+_USUAL_SIZE = 96
+_USUAL_WORDS = 2
+_WIDE_WORDS = 16
+
+_NAMES_PER_TILE = 400_000
 _ROUNDING = 1e-9
 
 
@@ -41,7 +57,8 @@ def similar_names(companies: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
     bearers = materialize(named.join(names, "name").select("name_id", "count", "cnpj"))
     ranked = materialize(_rare_grams_first(names))
-    alike = materialize(_verified(materialize(_candidates(ranked, threshold)), ranked, threshold))
+    candidates = materialize_and_release(_candidates(ranked, threshold))
+    alike = materialize(_verified(candidates, names, threshold))
 
     namesakes = bearers.where("count > 1").toDF("key", "key_size", "item")
     equal = pairs_sharing_a_key(namesakes).withColumn("similarity", F.lit(1.0))
@@ -49,71 +66,136 @@ def similar_names(companies: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def _rare_grams_first(names: DataFrame) -> DataFrame:
-    """``name_id``, its companies' ``count``, and its ``grams`` by their frequency in all names.
+    """``name_id`` and its ``grams`` as ranks by frequency, whose low bytes are its ``marks``.
 
-    Each gram flips one bit of the ``bitmap``, so two names differ in no fewer grams than bits.
+    Each gram flips one bit of a ``bitmap``, so two names differ in no fewer grams than bits.
     """
-    gram = F.explode_outer(trigrams(F.col("name"))).alias("gram")
-    grams = materialize(spread_out(names, "name_id").select("name_id", "count", gram))
-    frequencies = materialize(grams.groupBy("gram").agg(F.count("*").alias("frequency")))
-    in_order = F.expr("sort_array(collect_list(struct(frequency, gram))).gram AS grams")
-    bitmap = F.expr("bit_xor(shiftleft(1L, hash(gram) & 63)) AS bitmap")
-    return salted_join(grams, frequencies, "gram").groupBy("name_id", "count").agg(in_order, bitmap)
-
-
-def _signatures(ranked: DataFrame, share: float, least_size: str) -> DataFrame:
-    """The keys of names that have ``share`` of their grams in common with another name.
-
-    The smaller of the two has from ``least_size`` to ``size`` grams, and decides whether a key is
-    one gram or two. ``reach`` is the most that they can share if the key is the first they do.
+    texts = names.select(F.col("name_id").cast("long"), "name")
+    ranks = names.sparkSession.sparkContext.broadcast(_ranks_by_frequency(texts))
+
+    def rank(batches: Batches) -> Batches:
+        for portion in in_portions(batches, "name"):
+            rows, hashes = hashed_trigrams(portion["name"])
+            sizes = np.bincount(rows)
+            grams = np.sort(rows << 32 | ranks.value[hashes % SLOTS]).astype(np.int32)
+            yield pa.record_batch(
+                {
+                    "name_id": portion["name_id"],
+                    "grams": pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)), grams),
+                    "marks": binary_column(grams.astype(np.uint8), sizes),
+                    "bitmap": _bitmaps(rows, hashes, sizes > 0, _USUAL_WORDS),
+                    "wide_bitmap": _bitmaps(rows, hashes, sizes > _USUAL_SIZE, _WIDE_WORDS),
+                }
+            )
+
+    schema = "name_id long, grams array<int>, marks binary, bitmap binary, wide_bitmap binary"
+    return map_batches(texts, rank, schema)
+
+
+def _ranks_by_frequency(texts: DataFrame) -> np.ndarray:
+    """Each slot's place among all, from rare to common. ``SLOTS`` bounds what is collected."""
+
+    def count_grams(batches: Batches) -> Batches:
+        counts = np.zeros(SLOTS, np.int64)
+        for portion in in_portions(batches, "name"):
+            _, hashes = hashed_trigrams(portion["name"])
+            counts += np.bincount((hashes % SLOTS).astype(np.int64), minlength=SLOTS)
+        slots = np.flatnonzero(counts)
+        yield pa.record_batch({"slot": slots, "names": counts[slots]})
+
+    counted = map_batches(texts.select("name"), count_grams, "slot long, names long")
+    totals = counted.groupBy("slot").agg(F.sum("names").alias("names")).toArrow()
+    in_order = totals.sort_by([("names", "ascending"), ("slot", "ascending")])["slot"].to_numpy()
+    ranks = np.zeros(SLOTS, np.int32)
+    ranks[in_order] = np.arange(len(in_order))
+    return ranks
+
+
+def _bitmaps(rows: np.ndarray, hashes: np.ndarray, wanted: np.ndarray, words: int) -> pa.Array:
+    """So many 64-bit ``words`` for each ``wanted`` name, and none for the others."""
+    owners = (np.cumsum(wanted) - 1)[rows[wanted[rows]]]
+    bits = (hashes[wanted[rows]] // SLOTS % (64 * words)).astype(np.int64)
+    bitmaps = np.zeros(wanted.sum() * words, np.int64)
+    np.bitwise_xor.at(bitmaps, owners * words + (bits >> 6), 1 << (bits & 63))
+    return binary_column(bitmaps, wanted * words)
+
+
+def _memberships(ranked: DataFrame, threshold: float) -> DataFrame:
+    """Each name under the ``key`` of every gram that can be the first it shares with a similar one.
+
+    The smaller name of a pair decides whether they meet as usual names or, under negative keys, as
+    long ones. Those have too many spare grams for a group of them to be split.
     """
-    low, high = _PAIRED_SIZES
-    names = spread_out(ranked, "name_id")
-    sized = names.selectExpr("name_id", "grams", "bitmap", "size(grams) AS size").selectExpr(
-        "*", f"size - int(ceil({share}D * size - {_ROUNDING})) AS spare"
-    )
-    singles = sized.where(f"size > {high} OR {least_size} < {low}").selectExpr(
-        "*", "posexplode(slice(grams, 1, spare + 1)) AS (at, gram)"
-    )
-    paired = (
-        sized.where(f"size >= {low} AND {least_size} <= {high}")
-        .selectExpr("*", "posexplode(slice(grams, 2, spare + 1)) AS (at, gram)")
-        .selectExpr("*", "explode(slice(grams, 1, at + 1)) AS rarer")
-    )
-    return paired.unionByName(singles, allowMissingColumns=True).selectExpr(
-        "xxhash64(rarer, gram) AS key", "struct(size, name_id, size - at AS reach, bitmap) AS name"
+
+    def spare(share: float) -> str:
+        return f"size - int(ceil({share}D * size - {_ROUNDING}))"
+
+    def members(names: DataFrame, is_smaller: str, *columns: str) -> DataFrame:
+        return names.selectExpr(
+            "*",
+            f"IF({is_smaller}, {spare(2 * threshold / (1 + threshold))}, -1) AS spare_a",
+            f"{spare(threshold)} AS spare_b",
+            f"posexplode(slice(grams, 1, {spare(threshold)} + 1)) AS (skipped, gram)",
+        ).selectExpr("name_id", "size", "skipped", "spare_a", "spare_b", *columns)
+
+    sized = ranked.withColumn("size", F.size("grams"))
+    usual = members(
+        sized.where(f"floor({threshold}D * size) <= {_USUAL_SIZE}"),
+        f"size <= {_USUAL_SIZE}",
+        "gram AS key",
+        "bitmap",
+        f"substring(marks, skipped + 2, spare_b - skipped + {MAX_SPLITS}) AS following",
     )
+    long = members(sized.where(f"size > {_USUAL_SIZE}"), "true", "-1 - gram", "wide_bitmap", "X''")
+    return usual.union(long)
 
 
 def _candidates(ranked: DataFrame, threshold: float) -> DataFrame:
-    """The distinct pairs of name ids ``a`` and ``b`` that no filter can rule out."""
-    smaller = _signatures(ranked, 2 * threshold / (1 + threshold), "size").toDF("key", "a")
-    larger = materialize(_signatures(ranked, threshold, f"floor({threshold}D * size)"))
-    sizes = larger.groupBy("key").agg(F.count("*").alias("key_size"))
-    shared = materialize(sizes.where("key_size > 1"))
-    needed = f"{threshold / (1 + threshold)}D * (a.size + b.size) - {_ROUNDING}"
-    by_bitmaps = "(a.size + b.size - bit_count(a.bitmap ^ b.bitmap)) div 2"
-    return (
-        tiled_join(smaller.join(shared, "key"), larger.toDF("key", "b").join(shared, "key"), "a")
-        .where(f"least(a.reach, b.reach, {by_bitmaps}) >= {needed}")
-        .where("a < b AND a.name_id != b.name_id")
-        .selectExpr("a.name_id AS a", "b.name_id AS b")
-        .distinct()
+    """The distinct pairs of name ids ``a`` and ``b`` that no filter can rule out.
+
+    A key with too many names for one task is dealt into shares, and a tile takes the smaller names
+    of one share and the larger names of one.
+    """
+
+    def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from candidate_pairs(pa.Table.from_batches(batches), threshold)
+
+    members = _memberships(ranked, threshold)
+    sizes = members.groupBy("key").agg(F.expr(f"int(ceil(count(*) / {_NAMES_PER_TILE})) AS shares"))
+    dealt = (
+        members.join(F.broadcast(sizes.where("shares > 1")), "key", "left")
+        .fillna({"shares": 1})
+        .selectExpr("*", "explode(sequence(0, 2 * shares - 2)) AS copy")
+        .withColumn("own", F.expr("pmod(hash(name_id), shares)"))
+        .where("copy < shares OR skipped <= spare_a")
+    )
+    tiled = dealt.withColumns(
+        {
+            "share_a": F.expr("IF(copy < shares, (own + copy) % shares, own)"),
+            "share_b": F.expr("IF(copy < shares, own, (own + copy + 1) % shares)"),
+            "spare_a": F.expr("IF(copy = 0 OR copy >= shares, spare_a, -1)"),
+            "spare_b": F.expr("IF(copy < shares, spare_b, -1)"),
+        }
     )
+    tile = F.expr("shiftleft(bigint(key), 32) + share_a * shares + share_b AS tile")
+    tiles = tiled.select(tile, *members.drop("key").columns).groupBy("tile")
+    return tiles.applyInArrow(search_tile, "a long, b long").distinct()
 
 
-def _verified(candidates: DataFrame, ranked: DataFrame, threshold: float) -> DataFrame:
+def _verified(candidates: DataFrame, names: DataFrame, threshold: float) -> DataFrame:
     """The ``common`` and the ``rare`` name of each pair whose ``similarity`` is high enough."""
     a, b = (f"struct(count_{side} AS count, {side} AS name_id)" for side in "ab")
-    names = ranked.select("name_id", "count", "grams")
+    names = names.select("name_id", "count", "name")
+    grams = F.struct(*(trigrams(F.col(f"name_{side}")).alias(f"grams_{side}") for side in "ab"))
     return (
-        candidates.join(names.toDF("a", "count_a", "grams_a"), "a")
-        .join(names.toDF("b", "count_b", "grams_b"), "b")
+        candidates.join(names.toDF("a", "count_a", "name_a"), "a")
+        .join(names.toDF("b", "count_b", "name_b"), "b")
+        # Spark pushes no filter through a generator, so each pair is cut and intersected only once.
+        .select("*", F.inline(F.array(grams)))
         .selectExpr(
             f"greatest({a}, {b}) AS common",
             f"least({a}, {b}) AS rare",
             "size(grams_a) + size(grams_b) AS total",
-            # Spark pushes no filter through a generator, so each pair is intersected only once.
             "explode(array(size(array_intersect(grams_a, grams_b)))) AS shared",
         )
         .selectExpr("common", "rare", "shared / (total - shared) AS similarity")

@@ -58,6 +58,25 @@ def test_names_that_share_only_their_rarest_word_are_seldom_candidates(spark):
     assert company_names._candidates(ranked, 0.8).count() < len(firms) / 10
 
 
+def test_long_names_are_not_all_candidates_for_each_other(spark):
+    rng = random.Random(0)
+    rows = [(n, 1, "".join(rng.choices("ABCDEFGHIJKL", k=1_500))) for n in range(100)]
+    names = table(spark, "name_id INT, count INT, name STRING", rows)
+    ranked = company_names._rare_grams_first(names)
+    assert company_names._candidates(ranked, 0.8).count() < 10
+
+
+@pytest.mark.parametrize("names_per_tile", [300, 400_000])
+def test_no_pair_is_lost_where_every_gram_is_common(spark, monkeypatch, names_per_tile):
+    monkeypatch.setattr(company_names, "_NAMES_PER_TILE", names_per_tile)
+    rng = random.Random(0)
+    names = ["".join(rng.choices("ABC", k=rng.randint(3, 24))) for _ in range(2_000)]
+    grams = {f"{n:04d}": set(zip(name, name[1:], name[2:])) for n, name in enumerate(names)}
+    pairs = ((a, b, len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(grams.items(), 2))
+    rows = companies(spark, [company(key, name=name) for key, name in zip(grams, names)])
+    assert_rows(similar_names(rows), [pair for pair in pairs if pair[2] >= 0.8])
+
+
 def test_the_pairs_of_two_common_names_are_made_in_several_tasks(spark):
     names = ["PADARIA CENTRAL DO BAIRRO LTDA", "PADARIA CENTRAL DO BAIRRO LTDA."]
     rows = companies(spark, [company(str(n), name=names[n % 2]) for n in range(3_000)])
