@@ -1,6 +1,6 @@
 """Economic groups, which any tie holds together, and the closely knit communities inside them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.functions.identifiers import company_of_document
@@ -9,10 +9,11 @@ from firmlake.operators.companies import identified, keyed
 from firmlake.operators.components import connected_components, name_groups
 from firmlake.operators.skew import HotKeys, broadcast_if_few, salted_join
 from firmlake.sources.register import read_table
-from firmlake.sources.scratch import cut_and_count, materialize
+from firmlake.sources.scratch import cut_and_count, cut_and_measure, materialize
 
 # Weights are whole millionths, so that their sums do not depend on the order of the rows.
 _UNIT = 1_000_000
+_TALLIES = ("votes", "pull", "held")
 
 
 def _partner_seats(partners: DataFrame) -> DataFrame:
@@ -70,19 +71,16 @@ def find_communities(
     bonds = materialize(_weighted_bonds(partners, ordinary_board))
     # A company whose bonds are too weak even together stays alone, whatever the others do.
     totals = bonds.groupBy("cnpj").agg(F.expr(f"sum(weight) >= {least_weight} AS may_join"))
-    movable = totals.where("may_join").selectExpr(
-        "cnpj", "cnpj AS label", "0L AS pull", "true AS has_moved"
-    )
-    companies, moved = cut_and_count(movable)
-    bonds = materialize(salted_join(bonds, companies.select("cnpj"), "cnpj"))
+    movable = materialize(totals.where("may_join").select("cnpj"))
+    bonds = materialize(salted_join(bonds, movable, "cnpj"))
     by_company, by_tie = HotKeys.find(bonds, "cnpj"), HotKeys.find(bonds, "tie")
-    ties = bonds.selectExpr("tie", "cnpj AS label", "0L AS pull", "false AS has_moved").limit(0)
+    ties = _Voters(bonds, by_tie, by_company, 0)
+    companies = _Voters(bonds, by_company, by_tie, least_weight)
+    alone = movable.selectExpr("cnpj", "cnpj AS label", "nullif(cnpj, cnpj) AS former")
+    moves, moved = companies.move(alone)
     while moved:
-        ties, moved = _choose_again(ties, by_tie, companies, by_company, moved, bonds, 0)
-        companies, moved = _choose_again(
-            companies, by_company, ties, by_tie, moved, bonds, least_weight
-        )
-    members = companies.where(F.col("pull") >= least_weight)
+        moves, moved = companies.choose_again(*ties.choose_again(moves, moved))
+    members = companies.choices().where(F.col("pull") >= least_weight)
     communities = name_groups(members.selectExpr("cnpj AS node", "label AS leader"))
     return _with_loners(communities, partners).toDF("cnpj", "community_id", "community_size")
 
@@ -107,40 +105,77 @@ def _weighted_bonds(partners: DataFrame, ordinary_board: int) -> DataFrame:
     )
 
 
-def _choose_again(
-    voters: DataFrame,
-    by_voter: HotKeys,
-    neighbours: DataFrame,
-    by_neighbour: HotKeys,
-    neighbours_moved: int,
-    bonds: DataFrame,
-    least_pull: float,
-) -> tuple[DataFrame, int]:
-    """Let the voters beside a moved neighbour take their heaviest label; count who changed."""
-    voter = by_voter.column
-    moved = neighbours.where("has_moved").select(by_neighbour.column)
-    asked = by_neighbour.join(bonds, broadcast_if_few(moved, neighbours_moved), "left_semi")
-    their_bonds = by_voter.join(bonds, asked.select(voter).distinct())
-    votes = by_neighbour.join(their_bonds, neighbours.select(by_neighbour.column, "label"))
-    chosen = _heaviest_label(votes, voter).toDF(voter, "choice", "its_pull")
-    label = f"IF(its_pull >= {least_pull}, choice, label)"
-    updated = voters.join(chosen, voter, "full").selectExpr(
-        voter,
-        f"{label} AS label",
-        "coalesce(its_pull, pull) AS pull",
-        f"NOT {label} <=> label AS has_moved",
-    )
-    return cut_and_count(updated, "has_moved")
+class _Voters:
+    """The companies or the ties, as rows that add up to each label's ``votes`` and their ``pull``.
 
+    A label's ``held`` adds up to 1 for the voters that have it. A move only adds rows, so a pass
+    shuffles and stores what changed and not everything. The recent rows are folded into the settled
+    ones once carrying them from pass to pass has cost as much as that does.
+    """
 
-def _heaviest_label(votes: DataFrame, voter: str) -> DataFrame:
-    """Per ``voter``, the ``label`` with the most weight, ties to the least, and that ``pull``."""
-    return (
-        votes.groupBy(voter, "label")
-        .agg(F.expr("sum(weight) AS pull"))
-        .groupBy(voter)
-        .agg(F.expr("min(struct(-pull, label)).label AS label"), F.expr("max(pull) AS pull"))
-    )
+    def __init__(
+        self, bonds: DataFrame, by_voter: HotKeys, by_neighbour: HotKeys, least_pull: float
+    ):
+        self._bonds, self._by_voter, self._by_neighbour = bonds, by_voter, by_neighbour
+        self._voter, self._least_pull = by_voter.column, least_pull
+        zeros = (f"0L AS {name}" for name in _TALLIES)
+        nothing = bonds.selectExpr(self._voter, "cnpj AS label", *zeros).limit(0)
+        self._settled = self._recent = nothing
+        self._rows_until_folding = 0
+
+    def move(self, moves: DataFrame) -> tuple[DataFrame, int]:
+        """Give voters a ``label`` in place of their ``former``; store and count these moves."""
+        moves, moved = cut_and_count(moves)
+        marks = moves.selectExpr(self._voter, "stack(2, label, 0L, 0L, 1L, former, 0L, 0L, -1L)")
+        self._recent = self._recent.union(marks.dropna())
+        return moves, moved
+
+    def choose_again(self, neighbour_moves: DataFrame, moved: int) -> tuple[DataFrame, int]:
+        """Let the voters beside a moved neighbour :meth:`move` to their heaviest label."""
+        shifted = self._by_neighbour.join(self._bonds, broadcast_if_few(neighbour_moves, moved))
+        votes = shifted.selectExpr(
+            self._voter, "stack(2, label, 1L, weight, 0L, former, -1L, -weight, 0L)"
+        )
+        earlier = self._recent.withColumn("is_new", F.lit(False))
+        recent, (rows, new) = cut_and_measure(
+            earlier.union(votes.dropna().withColumn("is_new", F.lit(True)))
+            .groupBy(self._voter, "label")
+            .agg(*_sums(), F.bool_or("is_new").alias("is_new")),
+            "count(*)",
+            "count_if(is_new)",
+        )
+        self._recent = recent.drop("is_new")
+        self._rows_until_folding -= rows
+        if self._rows_until_folding < 0:
+            folded = self._tallies(self._settled.union(self._recent))
+            self._settled, self._recent = materialize(folded), self._recent.limit(0)
+            self._rows_until_folding = self._settled.count()
+
+        asked = broadcast_if_few(recent.where("is_new").select(self._voter).distinct(), new)
+        drawn = self.choices(asked).where(f"pull >= {self._least_pull} AND NOT choice <=> label")
+        return self.move(drawn.selectExpr(self._voter, "choice AS label", "label AS former"))
+
+    def choices(self, asked: DataFrame | None = None) -> DataFrame:
+        """Each voter's ``label``, heaviest ``choice``, ties to the least, and that ``pull``."""
+        rows = self._settled.union(self._recent)
+        if asked is not None:
+            rows = self._by_voter.join(rows, asked)
+        return (
+            self._tallies(rows)
+            .groupBy(self._voter)
+            .agg(
+                F.expr("min(IF(held > 0, label, NULL)) AS label"),
+                F.expr("min(struct(-pull, label)).label AS choice"),
+                F.expr("max(pull) AS pull"),
+            )
+        )
+
+    def _tallies(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self._voter, "label").agg(*_sums()).where("votes > 0 OR held > 0")
+
+
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _TALLIES]
 
 
 def economic_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -188,3 +188,18 @@ def test_a_slow_community_settles_however_many_others_are_at_rest(spark):
     seats += [partner(f"9{n:07d}", name=f"OTHER {n // 2}") for n in range(4_000)]
     communities = find_communities(partners(spark, seats)).where("cnpj < '9'")
     assert_rows(communities, [(key, row[0], 13) for key in row])
+
+
+def test_companies_at_rest_are_not_stored_again_at_every_pass(spark, monkeypatch):
+    seats = [partner(f"{key:08d}", name=f"LINK {n}") for n in range(12) for key in (n, n + 1)]
+    seats += [partner(f"9{n:07d}", name=f"OTHER {n // 2}") for n in range(2_000)]
+    register, stored = partners(spark, seats), []
+    checkpoint = type(register).checkpoint
+
+    def recording_checkpoint(rows):
+        stored.append(checkpoint(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(type(register), "checkpoint", recording_checkpoint)
+    find_communities(register)
+    assert sum(rows.count() for rows in stored) < 10 * 2_000
