@@ -47,6 +47,9 @@ _PLACEHOLDER_DIGITS = "999999"
 # Short names are too easily one edit apart, so each edit has to be earned by this many characters.
 _CHARACTERS_PER_EDIT = 6
 
+_COMPACT = {"compression": "zstd"}
+_WITHIN = "concat('within:', coalesce(string(tipo_socio), ''), ':')"
+
 
 def resolve_identities(
     partners: DataFrame, versions: DataFrame, known: DataFrame | None = None
@@ -59,22 +62,27 @@ def resolve_identities(
     the given tables.
     """
     known = no_rows(partners.sparkSession, IDENTITIES) if known is None else known
-    seats = materialize(_with_forms(materialize(_seats(partners, versions, known))))
-    forms = materialize(
-        seats.groupBy("form").agg(
-            F.min("anchor").alias("anchor"),
-            F.min("name_key").alias("name_key"),
-            F.bool_or("has_document").alias("has_document"),
-            F.min("first_seen").alias("first_seen"),
-            F.min("known_id").alias("known_id"),
-        )
-    )
+    seats = _stored_with_forms(_with_keys(_seats(partners, versions, known)))
+    forms = _stored_forms(seats)
     links = _misspellings(forms).union(_misreadings(seats)).union(_missing_documents(seats))
     groups = materialize(connected_components(links).selectExpr("node AS form", "component"))
-    groups = materialize(groups.union(_missing_names(_grouped(forms, groups))))
-    resolved = materialize(salted_join(seats, _ids(materialize(_grouped(forms, groups))), "form"))
+    completed = _missing_names(forms, groups).selectExpr("explode(array(src, dst))", "dst")
+    groups = materialize(groups.union(completed).distinct())
+
+    # Most forms are new, linked to no other and written in one way. Their seats tell all there is
+    # to know of the partner, so only the others are gathered by partner.
+    is_involved = "component IS NOT NULL OR known_id IS NOT NULL OR NOT has_one_spelling"
+    ids = _ids(materialize(_grouped(forms, groups).where(is_involved)))
+    written = seats.selectExpr(*SEAT, "partner_rows", "form", "name_key IS NOT NULL AS has_name")
+    marked = materialize(salted_join(written, ids, "form", "left"), **_COMPACT)
+    plain = marked.where("partner_id IS NULL").selectExpr(
+        *SEAT, _new_id("form"), "IF(has_name, nome_socio, NULL)", "partner_rows"
+    )
+    return _with_canonical_names(marked.where("partner_id IS NOT NULL")).union(plain)
 
-    spellings = resolved.where("name_key IS NOT NULL").groupBy("partner_id", "nome_socio")
+
+def _with_canonical_names(resolved: DataFrame) -> DataFrame:
+    spellings = resolved.where("has_name").groupBy("partner_id", "nome_socio")
     commonest = (
         spellings.agg(F.sum("partner_rows").alias("seen"))
         .groupBy("partner_id")
@@ -108,33 +116,57 @@ def _plain_name(name: Column) -> Column:
     return F.nullif(tidy_name(F.regexp_replace(name, r"\p{Punct}", "")), F.lit(""))
 
 
-def _with_forms(seats: DataFrame) -> DataFrame:
-    """Adds ``name_key``, ``has_document``, ``anchor`` (null without a company too) and ``form``."""
+def _with_keys(seats: DataFrame) -> DataFrame:
+    """Adds ``name_key``, ``has_document`` and ``anchor`` (null without a company too)."""
     digits = F.regexp_replace("documento_socio", "[^0-9]+", "")
     unaccented = with_unaccented(seats.withColumn("digits", digits), "nome_socio", "name_key")
     keys = unaccented.withColumns(
         {"document_key": _document_key(F.col("digits")), "name_key": _plain_name(F.col("name_key"))}
     )
-    within = "concat('within:', coalesce(string(tipo_socio), ''), ':')"
-    form = f"""IF(startswith(anchor, 'company:'), anchor,
-                  concat(coalesce(anchor, {within}), '|', coalesce(name_key, '')))"""
     return (
         keys.withColumn("has_document", F.col("document_key").isNotNull())
         .where(F.col("has_document") | F.col("nome_socio").rlike(r"[\p{L}\p{N}]"))
-        .withColumn("anchor", F.expr(f"coalesce(document_key, {within} || cnpj)"))
-        .withColumn("form", F.expr(form))
+        .withColumn("anchor", F.expr(f"coalesce(document_key, {_WITHIN} || cnpj)"))
         .drop("digits", "document_key")
     )
 
 
+def _stored_with_forms(seats: DataFrame) -> DataFrame:
+    """Store the seats without repeating their names, and add ``form`` as they are read."""
+    unless_equal = F.expr("IF(name_key = nome_socio, '', name_key)")
+    stored = materialize(seats.withColumn("name_key", unless_equal), **_COMPACT)
+    form = f"""IF(startswith(anchor, 'company:'), anchor,
+                  concat(coalesce(anchor, {_WITHIN}), '|', coalesce(name_key, '')))"""
+    keyed = stored.withColumn("name_key", F.expr("IF(name_key = '', nome_socio, name_key)"))
+    return keyed.withColumn("form", F.expr(form))
+
+
+def _stored_forms(seats: DataFrame) -> DataFrame:
+    """One row per ``form``, whose ``name_key`` is read from it; that of a company has none."""
+    forms = seats.groupBy("form").agg(
+        F.max(F.length("anchor")).alias("anchor"),
+        F.bool_or("has_document").alias("has_document"),
+        F.min("first_seen").alias("first_seen"),
+        F.min("known_id").alias("known_id"),
+        F.expr(
+            """count(*) = 1 OR count(*) = count(nome_socio) AND min(nome_socio) = max(nome_socio)
+               AS has_one_spelling"""
+        ),
+    )
+    name_key = "IF(contains(form, '|'), nullif(substring_index(form, '|', -1), ''), NULL)"
+    return materialize(forms, **_COMPACT).withColumns(
+        {"anchor": F.expr("left(form, anchor)"), "name_key": F.expr(name_key)}
+    )
+
+
 def _misspellings(forms: DataFrame) -> DataFrame:
     items = forms.dropna(subset=["anchor", "name_key"]).selectExpr(
-        "anchor AS block", "struct(form, length(name_key) AS size) AS item", "name_key AS text"
+        "anchor AS block", "name_key AS item", "name_key AS text"
     )
     return (
         near_pairs(items)
-        .where(f"edit_distance * {_CHARACTERS_PER_EDIT} <= least(a.size, b.size)")
-        .selectExpr("a.form AS src", "b.form AS dst")
+        .where(f"edit_distance * {_CHARACTERS_PER_EDIT} <= least(length(a), length(b))")
+        .selectExpr("block || '|' || a AS src", "block || '|' || b AS dst")
     )
 
 
@@ -154,8 +186,10 @@ def _missing_documents(seats: DataFrame) -> DataFrame:
     return _only_match(named, ["cnpj", "tipo_socio", "name_key"], "NOT has_document", "form")
 
 
-def _missing_names(grouped: DataFrame) -> DataFrame:
-    documented = grouped.where("has_document")
+def _missing_names(forms: DataFrame, groups: DataFrame) -> DataFrame:
+    people = forms.where("startswith(form, 'person:')").select("anchor", "form", "name_key")
+    nameless = people.where("name_key IS NULL").select("anchor")
+    documented = _grouped(salted_join(people, materialize(nameless), "anchor"), groups)
     return _only_match(documented, ["anchor"], "name_key IS NULL", "partner").where("src != dst")
 
 
@@ -183,11 +217,14 @@ def _ids(grouped: DataFrame) -> DataFrame:
     seniority = "struct(known_id IS NULL, NOT has_document, first_seen, form, known_id)"
     seniors = grouped.groupBy("partner").agg(F.expr(f"min({seniority}) AS senior"))
     return salted_join(grouped, seniors, "partner").selectExpr(
-        "form",
-        "coalesce(known_id, senior.known_id, left(sha2(senior.form, 256), 32)) AS partner_id",
+        "form", f"coalesce(known_id, senior.known_id, {_new_id('senior.form')}) AS partner_id"
     )
 
 
+def _new_id(form: str) -> str:
+    return f"left(sha2({form}, 256), 32)"
+
+
 def partner_identity_resolution(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.pairs import tiled_join
-from firmlake.operators.skew import salted_join, spread_out
+from firmlake.operators.skew import HotKeys, salted_join, spread_out
 from firmlake.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -21,23 +21,25 @@ MAX_EDITS = 2
 _SEGMENTS = 5
 
 
-def near_pairs(texts: DataFrame, small_block: int = 32, crowd: int = 256) -> DataFrame:
+def near_pairs(texts: DataFrame, small_block: int = 256, crowd: int = 256) -> DataFrame:
     """``block``, items ``a`` < ``b`` and ``edit_distance``, for all near texts within a block.
 
     ``texts`` has one row per ``block`` and ``item``, with its ``text``. Edits are insertions,
     deletions and substitutions of single code points.
 
     The two limits choose the cheaper way and never change the result. Up to ``small_block`` texts
-    are compared directly, and more than ``crowd`` texts under one signature are cut again.
+    are compared directly, which shuffles each once instead of dozens of signatures, and more than
+    ``crowd`` texts under one signature are cut again.
     """
-    texts = materialize(texts)
-    sizes = texts.groupBy("block").count().where("count > 1")
-    rows = materialize(
-        salted_join(texts, sizes, "block").withColumn("row_id", F.monotonically_increasing_id())
-    )
-    small, large = rows.where(f"count <= {small_block}"), rows.where(f"count > {small_block}")
+    numbered = texts.dropna(subset="block").withColumn("row_id", F.monotonically_increasing_id())
+    rows = materialize(numbered, compression="zstd")
+    sizes = rows.groupBy("block").count()
+    large_blocks = materialize(sizes.where(f"count > {small_block}").select("block"))
+    by_block = HotKeys.find(rows, "block")
+    small = by_block.join(rows, large_blocks, "left_anti")
     candidates = _side(small, "a").join(_side(small, "b"), "block").where("id_a < id_b")
-    if not large.isEmpty():
+    if not large_blocks.isEmpty():
+        large = materialize(by_block.join(rows, large_blocks, "left_semi"))
         members = large.selectExpr("block", "row_id", "text", "true AS may_be_shorter")
         ids = _ids_sharing_a_signature(members, crowd).distinct()
         candidates = candidates.unionByName(

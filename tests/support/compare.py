@@ -1,6 +1,7 @@
 """Comparison of results as multisets of rows, and access to plans and to DuckDB."""
 
 import math
+import uuid
 from datetime import datetime
 from decimal import Decimal
 
@@ -81,3 +82,19 @@ def metric_total(result, name):
             waiting.extend(node.children().apply(n) for n in range(node.children().size()))
             total += node.metrics().apply(name).value() if node.metrics().contains(name) else 0
     return total
+
+
+def stage_totals(spark, action, *names):
+    """Run the action, and sum some figures over all the stages that it caused."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    ids = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages = map(store.lastStageAttempt, ids)
+    return sum(getattr(stage, name)() for stage in stages for name in names)

@@ -14,7 +14,7 @@ from firmlake.matching.identity import SEAT, partner_identity_resolution, resolv
 from firmlake.matching.sql import ALL_SIMILAR_NAMES
 from firmlake.schemas import PARTNER_VERSIONS
 from tests.support.build import companies, company, partner, partners, table
-from tests.support.compare import assert_rows, rows_of, run_sql
+from tests.support.compare import assert_rows, rows_of, run_sql, stage_totals
 from tests.support.registers import write_register
 
 
@@ -128,6 +128,28 @@ def test_spellings_are_grouped_into_partners(spark):
     assert "JOÃO CONCEIÇÃO ARAÚJO" in {name for _, name in found}
 
 
+def test_a_nameless_seat_joins_the_only_spelling_of_its_document(spark):
+    rows = sightings([("***123456**", "MARIA DAS DORES"), ("***123456**", None)])
+    resolved = resolve_identities(partners(spark, rows), table(spark, PARTNER_VERSIONS, []))
+    one, other = resolved.select("partner_id", "canonical_name").collect()
+    assert one == other and one.canonical_name == "MARIA DAS DORES"
+
+
+def test_strangers_who_share_documents_are_shuffled_only_a_few_times(spark):
+    strangers = spark.range(6_000).selectExpr(
+        "string(id) AS cnpj",
+        "2 AS tipo_socio",
+        "md5(string(id)) AS nome_socio",
+        "format_string('***%06d**', id % 100) AS documento_socio",
+    )
+
+    def resolve():
+        resolved = resolve_identities(strangers, table(spark, PARTNER_VERSIONS, []))
+        assert len(set(ids_by_seat(resolved).values())) == 6_000
+
+    assert stage_totals(spark, resolve, "shuffleWriteRecords") < 8 * 6_000
+
+
 def test_an_id_outlasts_later_loads_and_spellings(spark):
     first = sightings([("***123456**", "MARIA DAS DORES")])
     later = sightings([("***123456**", "AARIA DAS DORES"), (None, "MARIA DAS DORES")] * 3)
