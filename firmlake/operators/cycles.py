@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from firmlake.operators.components import name_groups
 from firmlake.operators.paths import passed_through, spread_least
+from firmlake.operators.skew import shuffled
 from firmlake.sources.scratch import cut_and_count, cut_lineage
 
 # Trimming goes on while a pass leaves less than this share of the links.
@@ -27,7 +28,7 @@ def cyclic_components(links: DataFrame) -> DataFrame:
         colours = cut_lineage(_least_tickets(links, seed=len(found)))
         settled = colours.where("colour.up = colour.down")
         found.append(settled.selectExpr("node", "colour.up.id AS leader"))
-        unsettled = colours.where("colour.up != colour.down")
+        unsettled = shuffled(colours.where("colour.up != colour.down"))
         links, remaining = _trim(
             links.join(unsettled.toDF("src", "colour"), "src")
             .join(unsettled.toDF("dst", "colour"), ["dst", "colour"])
@@ -42,7 +43,7 @@ def _trim(links: DataFrame) -> tuple[DataFrame, int]:
     before = float("inf")
     while 0 < remaining < _WORTHWHILE_TRIM * before:
         before = remaining
-        inner = cut_lineage(passed_through(links).select("node"))
+        inner = shuffled(cut_lineage(passed_through(links).select("node")))
         links, remaining = cut_and_count(
             links.join(inner.toDF("src"), "src").join(inner.toDF("dst"), "dst").select("src", "dst")
         )
@@ -64,11 +65,11 @@ def _without_trees(links: DataFrame) -> DataFrame:
     before = float("inf")
     while 0 < rising < before:
         before = rising
-        ancestors = state.withColumnRenamed("node", "via")
+        ancestors = shuffled(state.withColumnRenamed("node", "via"))
         risen = state.selectExpr("node", "up AS via").join(ancestors, "via")
-        arrived = state.where("up IS NULL")
+        arrived = state.where("up IS NULL").repartition("node")
         state, rising = cut_and_count(arrived.union(risen.drop("via")), "up IS NOT NULL")
-    return links.join(state.where("NOT is_tree").selectExpr("node AS src"), "src")
+    return shuffled(links).join(state.where("NOT is_tree").selectExpr("node AS src"), "src")
 
 
 def _least_tickets(links: DataFrame, seed: int) -> DataFrame:

@@ -2,7 +2,8 @@
 
 The loop runs until nothing changes, however long the chains, and cuts its lineage at each pass. Its
 joins are between stored tables, which is where Spark's adaptive execution can split the partition
-of a hub over several tasks.
+of a hub over several tasks. Only small frontiers pass through the driver, a bounded number of rows
+in all.
 """
 
 from collections.abc import Sequence
@@ -10,9 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmlake.operators.skew import broadcast_if_few
+from firmlake.operators.skew import broadcast_if_few, shuffled
 from firmlake.sources.scratch import cut_and_count, cut_and_measure, cut_lineage
 
+# A frontier is worth broadcasting if that keeps so many times more links from being shuffled.
+_LINKS_PER_BROADCAST_ROW = 100
+
 
 def passed_through(links: DataFrame) -> DataFrame:
     """Each ``node`` that has links both in and out, with the number ``links_out``."""
@@ -43,19 +47,20 @@ def spread_least(
     pass, so a chain of n links takes about log2(n) passes. It is a real path, so it only ever
     brings the exact result sooner.
     """
-    links = cut_lineage(links.where("src != dst").select("src", "dst"))
-    inner = cut_lineage(passed_through(links)).toDF("src", "links_out")
+    links, link_count = cut_and_count(links.where("src != dst").select("src", "dst"))
+    inner = shuffled(cut_lineage(passed_through(links)).toDF("src", "links_out"))
     parents, longest = cut_and_count(links.withColumnRenamed("dst", "node").join(inner, "src"))
     steps = links.selectExpr("src", "dst AS node", "1L AS hops")
 
     def along(routes: DataFrame, senders: DataFrame) -> DataFrame:
         further = f"struct(int(best.distance + {link_length} * hops) AS distance, best.label)"
-        joined = routes.join(senders.withColumnRenamed("node", "src"), "src")
+        joined = shuffled(routes).join(senders.withColumnRenamed("node", "src"), "src")
         return joined.selectExpr("node", *per, f"{further} AS best", "true AS is_new")
 
     at_home = "struct(0 AS distance, label) AS best"
     offers = seeds.selectExpr("node", *per, at_home, "true AS is_new")
     shortcuts = _new_shortcuts(parents.withColumn("height", F.lit(0)))
+    broadcast_rows = 0
     while True:
         state, (improved, alive) = cut_and_measure(
             _best_offers(offers, per, labels).unionByName(shortcuts, allowMissingColumns=True),
@@ -65,7 +70,10 @@ def spread_least(
         reached = state.where("best IS NOT NULL").select("node", *per, "best", "is_new")
         if not improved:
             return reached.select("node", *per, "best.*")
-        frontier = broadcast_if_few(reached.where("is_new"), improved)
+        frontier = reached.where("is_new")
+        if improved * _LINKS_PER_BROADCAST_ROW <= link_count:
+            broadcast_rows += improved
+            frontier = broadcast_if_few(frontier, broadcast_rows)
         offers = reached.withColumn("is_new", F.lit(False)).union(along(steps, frontier))
         shortcuts = state.where("best IS NULL").select("node", "src", "hops")
         if alive:
@@ -73,7 +81,7 @@ def spread_least(
             shortcuts = _doubled(shortcuts, longest)
         else:
             heights = shortcuts.selectExpr("node AS src", "hops AS height")
-            shortcuts = _new_shortcuts(parents.join(heights, "src", "left"))
+            shortcuts = _new_shortcuts(parents.join(shuffled(heights), "src", "left"))
 
 
 def _best_offers(offers: DataFrame, per: Sequence[str], labels: int) -> DataFrame:
@@ -101,9 +109,10 @@ def _doubled(shortcuts: DataFrame, longest: int) -> DataFrame:
     """A shortcut dies at a dead end, or after ``longest`` hops in a cycle. It keeps its hops."""
     onward = shortcuts.toDF("via", "further", "more_hops")
     live = shortcuts.where("src IS NOT NULL").withColumnRenamed("src", "via")
-    followed = live.join(onward, "via", "left").selectExpr(
+    followed = live.join(shuffled(onward), "via", "left").selectExpr(
         "node",
         f"IF(hops + more_hops <= {longest}, further, NULL) AS src",
         "hops + coalesce(more_hops, 0) AS hops",
     )
-    return followed.union(shortcuts.where("src IS NULL"))
+    # Unless they are dealt anew, the dead keep the partitions of every pass, each one a task.
+    return followed.union(shortcuts.where("src IS NULL").repartition("node"))

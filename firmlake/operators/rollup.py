@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from firmlake.operators.cycles import cyclic_components
 from firmlake.operators.paths import spread_least
-from firmlake.operators.skew import salted_join
+from firmlake.operators.skew import salted_join, shuffled
 from firmlake.sources.scratch import cut_and_count, cut_lineage
 
 
@@ -131,5 +131,5 @@ def _subtree_totals(nodes: DataFrame, sums: Sequence[str]) -> DataFrame:
         )
         parts = totals.drop("up").unionByName(raised)
         onward = pointing.selectExpr("node AS up", "up AS further")
-        pointers = pointing.join(onward, "up").selectExpr("node", "further AS up")
+        pointers = pointing.join(shuffled(onward), "up").selectExpr("node", "further AS up")
         span *= 2

@@ -102,6 +102,14 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= min(MAX_BROADCAST_ROWS, _rows_per_task(rows)) else rows
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Have the join with these rows shuffle both sides, so that neither goes through the driver.
+
+    Spark broadcasts any table of a few megabytes. In a loop it would do so again at every pass.
+    """
+    return rows.hint("merge")
+
+
 def spread_out(stored: DataFrame, column: str) -> DataFrame:
     """Give every core a share of a stored table whose rows are about to multiply."""
     cores = stored.sparkSession.sparkContext.defaultParallelism

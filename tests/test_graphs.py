@@ -204,6 +204,12 @@ def test_a_holder_is_followed_down_a_long_chain_without_listing_its_paths(spark,
     assert sum(rows.count() for rows in checkpoints) < 3 * 5_000 * math.log2(5_000)
 
 
+def test_later_passes_take_no_more_tasks_than_early_ones(spark, checkpoints):
+    spread_least(frame(spark, LONG_CHAIN), table(spark, "node INT, label INT", [(3, 3)]))
+    tasks = [rows.rdd.getNumPartitions() for rows in checkpoints if "hops" in rows.columns]
+    assert len(tasks) > 8 and max(tasks) == max(tasks[:3])
+
+
 def test_a_long_ring_is_found_in_few_passes(spark, passes):
     rings = cyclic_components(frame(spark, [*LONG_CHAIN, (1_000, 0)]))
     assert_rows(rings, [(node, 0, 1_001) for node in range(1_001)])
