@@ -1,57 +1,21 @@
-"""Running this package's Python in Spark tasks, on portions of bounded size."""
+"""Running this package's Python on the texts of a corpus, in portions of bounded size."""
 
-import io
-import threading
-import zipfile
-from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-import firmlake
-from firmlake.llm.arrays import portions
-from firmlake.sources.filesystem import Folder
-from firmlake.sources.scratch import scratch_path
+from firmlake.operators.workers import (
+    PORTION_BYTES,
+    Batches,
+    in_portions,
+    map_batches,
+    ship_package,
+)
 
-PORTION_BYTES = 2**20
-
-Batches = Iterator[pa.RecordBatch]
-
-_supplied_applications: set[str] = set()
-_supplying = threading.Lock()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make the package importable on all executors, present and future, without installing it."""
-    context = spark.sparkContext
-    with _supplying:
-        if context.applicationId in _supplied_applications:
-            return
-        package, content = Path(firmlake.__file__).parent, io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-            for module in package.rglob("*.py"):
-                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        folder, name = f"{scratch_path(spark, 'firmlake')}.zip".rsplit("/", 1)
-        Folder(spark, folder).create_file(name, content.getvalue())
-        context.addPyFile(f"{folder}/{name}")
-        _supplied_applications.add(context.applicationId)
-
-
-def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for a function that needs this package."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
-
-
-def in_portions(batches: Batches, column: str, limit: int = PORTION_BYTES) -> Batches:
-    """The same rows in batches with about ``limit`` bytes in ``column``. No row is cut."""
-    for batch in batches:
-        for part in portions(pc.binary_length(batch[column]).to_numpy(), limit):
-            yield batch[part]
+__all__ = ["PORTION_BYTES", "Batches", "in_portions", "map_batches", "map_texts", "ship_package"]
 
 
 def map_texts(

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.functions.text import tidy_name, trigrams
-from firmlake.llm.workers import Batches, in_portions, map_batches
 from firmlake.matching.gram_groups import (
     MAX_SPLITS,
     SLOTS,
@@ -30,6 +29,7 @@ from firmlake.matching.gram_groups import (
 )
 from firmlake.operators.companies import keyed
 from firmlake.operators.pairs import pairs_sharing_a_key, tiled_join
+from firmlake.operators.workers import Batches, in_portions, map_batches
 from firmlake.sources.register import read_table
 from firmlake.sources.scratch import materialize, materialize_and_release
 

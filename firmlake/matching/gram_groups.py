@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from firmlake.llm.arrays import portions, ranges, scramble, sorting_order
+from firmlake.functions.arrays import portions, ranges, scramble, sorting_order
 
 # Grams that fall into one slot are taken for the same, which adds candidates and loses none.
 SLOTS = 2**20
