@@ -1,16 +1,27 @@
 """One shard of a BM25 inverted index (Robertson and Zaragoza, 2009), over token ids."""
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
-from firmlake.llm.arrays import ranges
+from firmlake.llm.arrays import ranges, sorting_order
 from firmlake.llm.tokenizing import Tokens
 
 _SATURATION = 1.2
 _LENGTH_NORMALISATION = 0.75
+_QUERIES_PER_GROUP = 1024
 _QUERIES_AT_ONCE = 128
 
+# Bounds on scores take one byte. The most that a typical query could score is this many levels.
+_TOP_LEVEL = 255
+_LEVELS_PER_QUERY = 900
+
+# Scoring a chosen pair costs about as much as scoring this many pairs by whole rows.
+_LOOKUP_COST = 8
+
 # A match is one integer, its score's inverted bits above its document's number: the least is best.
 MAX_DOCUMENTS = 2**32 - 1
 _NO_MATCH = 2**63 - 1
@@ -52,13 +63,13 @@ class Bm25Index:
         damping = damping.astype(np.float32).repeat(np.diff(self._first_term))
         counts = counts.astype(np.float32)
         saturated = counts * (_SATURATION + 1) / (counts + damping)
-        self._weights = corpus.rarity()[self._terms] * saturated
+        self._owners, self._weights = owners, corpus.rarity()[self._terms] * saturated
 
-        by_term = np.argsort(self._terms, kind="stable")
-        self._posted_documents = owners[by_term]
-        self._posted_weights = self._weights[by_term]
-        self._postings = np.bincount(self._terms)
-        self._first_posting = np.cumsum(self._postings) - self._postings
+    @cached_property
+    def _postings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Documents and weights by term, where those of each term begin, and how many it has."""
+        by_term, counts = np.argsort(self._terms, kind="stable"), np.bincount(self._terms)
+        return self._owners[by_term], self._weights[by_term], np.cumsum(counts) - counts, counts
 
     def weighted_terms(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The terms of one document after another, their weights, and how many each one has."""
@@ -69,52 +80,177 @@ class Bm25Index:
         own = slice(self._first_term[document], self._first_term[document + 1])
         return self._terms[own][np.argsort(-self._weights[own], kind="stable")[:query_terms]]
 
+    def queries(self, query_terms: int) -> Tokens:
+        """:meth:`query_of` for all documents."""
+        order = sorting_order(self._owners.astype(np.int64) << 31 | _inverted(self._weights))
+        lengths = np.minimum(np.diff(self._first_term), query_terms)
+        return Tokens(self._terms[order[ranges(self._first_term[:-1], lengths)]], lengths)
+
     def scores_like(self, document: int, query_terms: int) -> np.ndarray:
         """Every document's score for a query of the ``query_terms`` weightiest terms of one."""
         query = self.query_of(document, query_terms)
-        postings = ranges(self._first_posting[query], self._postings[query])
-        documents, weights = self._posted_documents[postings], self._posted_weights[postings]
-        return np.bincount(documents, weights, len(self._first_term) - 1)
+        documents, weights, first, counts = self._postings
+        postings = ranges(first[query], counts[query])
+        return np.bincount(documents[postings], weights[postings], len(self._first_term) - 1)
 
 
 class BestMatches:
-    """For each query, exactly the ``depth`` best ``matches`` among all documents added so far."""
+    """One shard's part in finding each query's ``depth`` best matches among ``documents``.
+
+    A shard that gets its documents in random order is unlikely to hold much more than its share of
+    those, and keeps only so many. Each query has a *cutoff*, up to which no match is missing, so
+    the merged best of all shards are exact if they pass no shard's cutoff. Without ``documents`` a
+    shard keeps ``depth`` matches, and then they never do.
+
+    Weights rounded up to a byte bound all scores from above. Only where the bound reaches the
+    cutoff is the score itself worked out.
+    """
+
+    def __init__(
+        self, queries: Tokens, depth: int, corpus: CorpusStatistics, documents: int | None = None
+    ):
+        self._depth, self._documents, self._added = depth, documents, 0
 
-    def __init__(self, queries: Tokens, depth: int, vocabulary_size: int):
         # Short queries are padded with a term that no document has.
-        self._padding = vocabulary_size
+        self._padding = len(corpus.documents_with_term)
         filled = np.arange(queries.lengths.max()) < queries.lengths[:, None]
-        self._queries = np.full(filled.shape, self._padding)
-        self._queries[filled] = queries.ids
-        self.matches = np.full((len(filled), depth), _NO_MATCH)
+        terms = np.full(filled.shape, self._padding)
+        terms[filled] = queries.ids
+
+        limits = np.append(corpus.rarity() * (_SATURATION + 1.001), np.float32(0))
+        totals = limits[terms].sum(axis=1)
+        self._scale = min(_LEVELS_PER_QUERY / np.median(totals), (_TOP_LEVEL - 1) / limits.max())
+        by_total, ceilings = np.argsort(totals), self._levels(limits)
+        groups = np.split(by_total, range(_QUERIES_PER_GROUP, len(terms), _QUERIES_PER_GROUP))
+        self._groups = [_QueryGroup(places, terms[places], ceilings) for places in groups]
 
     def add(self, numbers: np.ndarray, terms: Tokens, weights: np.ndarray) -> None:
-        """Score a few hundred documents for all queries, from a matrix of terms by documents."""
-        held = np.bincount(terms.ids, minlength=self._padding + 1) > 0
-        row_of_term = np.cumsum(held) * held
-        matrix = np.zeros((held.sum() + 1, len(numbers)), np.float32)
-        matrix[row_of_term[terms.ids], np.arange(len(numbers)).repeat(terms.lengths)] = weights
-        for first in range(0, len(self._queries), _QUERIES_AT_ONCE):
+        """Match all queries with a few hundred documents."""
+        block = _Block(terms, weights, self._levels(weights), self._padding + 1)
+        self._added += len(numbers)
+        for group in self._groups:
+            least = self._least_levels(group.cutoffs)
+            query, document = block.reaching(group.runs, least)
+            scores = block.scores(group.terms, query, document)
+            group.keep_best(query, _inverted(scores) << 32 | numbers[document], self._share())
+
+    def found(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For some queries at a time: their places, cutoffs, numbers of matches, and matches."""
+        for group in self._groups:
+            within = group.matches <= np.minimum(group.cutoffs, _NO_MATCH - 1)[:, None]
+            yield group.places, group.cutoffs, within.sum(axis=1), group.matches[within]
+
+    def _share(self) -> int:
+        """How many of the best the documents so far may hold: six deviations above the mean."""
+        if self._documents is None:
+            return self._depth
+        mean = self._depth * self._added / self._documents
+        return min(self._depth, math.ceil(mean + 6 * math.sqrt(mean)) + 4)
+
+    def _levels(self, weights: np.ndarray) -> np.ndarray:
+        return np.ceil(weights * self._scale).astype(np.uint8)
+
+    def _least_levels(self, matches: np.ndarray) -> np.ndarray:
+        """The least bounds that matches as good as these can have, allowing for rounding."""
+        scores = (_SCORE_BITS - (matches >> 32)).astype(np.int32).view(np.float32)
+        return np.ceil(scores * (0.999 * self._scale))
+
+
+class _Block:
+    """Some documents as dense matrices over the terms that they hold. Place 0 is for all others."""
+
+    def __init__(self, terms: Tokens, weights: np.ndarray, levels: np.ndarray, all_terms: int):
+        held, documents = np.bincount(terms.ids, minlength=all_terms) > 0, len(terms.lengths)
+        self._place_of = np.cumsum(held) * held
+        places, owners = self._place_of.take(terms.ids), np.arange(documents).repeat(terms.lengths)
+        height, width = held.sum() + 1, -(-documents // 8) * 8
+        self._weights = np.zeros((documents, height), np.float32)
+        self._weights.ravel()[owners * height + places] = weights
+        self._levels = np.zeros((height, width), np.uint8)
+        self._levels.ravel()[places * width + owners] = levels
+
+    def reaching(self, runs: list[np.ndarray], least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The queries, ascending, and documents whose levels add up to the query's ``least``."""
+        runs, width = [self._place_of.take(run) for run in runs], self._levels.shape[1]
+        least = least.astype(np.min_scalar_type(_TOP_LEVEL * sum(map(len, runs))))
+        reached = np.empty((len(least), width), bool)
+        for first in range(0, len(least), _QUERIES_AT_ONCE):
             part = slice(first, first + _QUERIES_AT_ONCE)
-            leading, *others = row_of_term[self._queries[part].T]
-            scores = matrix.take(leading, axis=0)
-            term_scores = np.empty_like(scores)
-            for rows in others:
-                scores += matrix.take(rows, axis=0, out=term_scores, mode="clip")
-            _keep_best(self.matches[part], scores, numbers)
+            sums = np.empty((len(runs) + 1, *reached[part].shape), np.uint8)
+            for run, total in zip(runs, sums):
+                _add_rows(self._levels, run[:, part], total, spare=sums[-1])
+            bounds = sums[:-1].sum(axis=0, dtype=least.dtype)
+            np.greater_equal(bounds, least[part, None], out=reached[part])
+        reached[:, len(self._weights) :] = False
+
+        # Few pairs are left, so they are looked for eight at a time.
+        words = reached.ravel().view(np.uint64)
+        some = np.flatnonzero(words != 0)
+        within = np.flatnonzero(words[some].view(bool))
+        return np.divmod(some[within >> 3] << 3 | within & 7, width)
+
+    def scores(self, terms: np.ndarray, query: np.ndarray, document: np.ndarray) -> np.ndarray:
+        """The scores of some pairs. Both ways add term by term, so they agree to the last bit."""
+        places, (documents, height) = self._place_of.take(terms), self._weights.shape
+        scores = np.zeros(len(query), np.float32)
+        if len(query) * _LOOKUP_COST < terms.shape[1] * documents:
+            starts = document * height
+            for place in places:
+                scores += self._weights.take(place.take(query) + starts)
+            return scores
+        for first in range(0, terms.shape[1], _QUERIES_AT_ONCE):
+            rows = places[:, first : first + _QUERIES_AT_ONCE]
+            total, spare = np.empty((2, rows.shape[1], documents), np.float32)
+            _add_rows(self._weights_by_term, rows, total, spare)
+            pairs = slice(*np.searchsorted(query, [first, first + _QUERIES_AT_ONCE]))
+            scores[pairs] = total[query[pairs] - first, document[pairs]]
+        return scores
+
+    @cached_property
+    def _weights_by_term(self) -> np.ndarray:
+        return self._weights.T.copy()
+
+
+class _QueryGroup:
+    """Some queries, one to a column of ``terms``, with their best matches so far."""
+
+    def __init__(self, places: np.ndarray, terms: np.ndarray, ceilings: np.ndarray):
+        self.places, self.terms = places, terms.T.copy()
+        self.matches = np.zeros((len(places), 0), np.int64)
+        self.cutoffs = np.full(len(places), _NO_MATCH)
+
+        # The same terms in runs whose levels cannot add up to more than a byte.
+        by_ceiling = np.take_along_axis(terms, np.argsort(ceilings[terms]), axis=1).T.copy()
+        starts, room = [], _TOP_LEVEL
+        for row, ceiling in enumerate(ceilings[by_ceiling].max(axis=1).tolist()):
+            if ceiling > room:
+                starts, room = [*starts, row], _TOP_LEVEL
+            room -= ceiling
+        self.runs = np.split(by_ceiling, starts)
+
+    def keep_best(self, query: np.ndarray, matches: np.ndarray, count: int) -> None:
+        """Merge in ``matches``, which come by ascending ``query``, and keep ``count`` for each."""
+        within = matches < self.cutoffs[query]
+        query, (queries, known) = query[within], self.matches.shape
+        counts = np.bincount(query, minlength=queries)
+        merged = np.full((queries, max(count, known + counts.max())), _NO_MATCH)
+        merged[:, :known] = self.matches
+        merged[query, ranges(np.full(queries, known), counts)] = matches[within]
+        merged.partition(count - 1)
+        self.matches = merged[:, :count].copy()
+        self.cutoffs = np.minimum(self.cutoffs, self.matches[:, -1])
 
 
 def matched_numbers(matches: np.ndarray) -> np.ndarray:
     return matches & MAX_DOCUMENTS
 
 
-def _keep_best(best: np.ndarray, scores: np.ndarray, numbers: np.ndarray) -> None:
-    """Merge scores into ``best``, whose last column holds the worst match of each row."""
-    floor = (_SCORE_BITS - (best[:, -1:] >> 32)).astype(np.int32).view(np.float32)
-    row, column = np.divmod(np.flatnonzero(scores >= floor), len(numbers))
-    counts, depth = np.bincount(row, minlength=len(best)), best.shape[1]
-    merged = np.hstack([best, np.full((len(best), counts.max()), _NO_MATCH)])
-    inverted = _SCORE_BITS - scores[row, column].view(np.int32).astype(np.int64)
-    merged[row, ranges(np.full(len(best), depth), counts)] = inverted << 32 | numbers[column]
-    merged.partition(depth - 1)
-    best[:] = merged[:, :depth]
+def _inverted(scores: np.ndarray) -> np.ndarray:
+    return _SCORE_BITS - scores.view(np.int32).astype(np.int64)
+
+
+def _add_rows(matrix: np.ndarray, rows: np.ndarray, total: np.ndarray, spare: np.ndarray) -> None:
+    """Fill ``total`` with the sum of the matrix rows that each column of ``rows`` names."""
+    matrix.take(rows[0], axis=0, out=total, mode="clip")
+    for others in rows[1:]:
+        total += matrix.take(others, axis=0, out=spare, mode="clip")

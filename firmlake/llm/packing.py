@@ -7,8 +7,9 @@ padding. Compare Staniszewski et al., "Structured packing in LLM training" (2023
 The index is sharded. In each pass a bounded batch of seeds queries every shard, and the seeds then
 claim their neighbours in turn, so no two get the same. A seed whose ranking was used up by others
 claims nothing and asks again in a later pass. Once all that is left fits one shard, one task
-finishes. Every seed is compared with every unused document, so the time is quadratic. The driver
-holds a pass's queries and one bit per document, and never a ranking.
+finishes. Every seed is compared with every unused document, mostly by a cheap bound on the score,
+so the time is quadratic. The driver holds a pass's queries and one bit per document, and never a
+ranking.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,8 +19,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from firmlake.llm.bm25 import (
     MAX_DOCUMENTS,
@@ -54,14 +57,27 @@ _MATCHES_PER_PASS = 2**22
 _FIRST_DEPTH = 128
 _CROWD_DEPTH = 4096
 
+_DOCUMENTS_AT_FIRST = 128
 _DOCUMENTS_AT_ONCE = 512
-_INDEX_OPTIONS = {"parquet.block.size": 2**21}
+
+# Weights and matches hardly compress, and trying takes longer than writing them.
+_PLAIN = {"compression": "none", "parquet.enable.dictionary": "false"}
+_INDEX_OPTIONS = {**_PLAIN, "parquet.block.size": 2**21}
+
 _BAND_BITS = 12
 _PLACEMENTS = "document long, start long, length long, sequence long, offset long"
 _CLAIMS = f"{_PLACEMENTS}, number long, is_last boolean, stalled long"
 _POSTINGS = "number long, terms binary, weights binary"
 _WEIGHT_TYPE = np.dtype("<f4")
 
+# Spark sorts an array much faster if it knows that there are no nulls in it.
+_FOUND = StructType(
+    [
+        *(StructField(name, LongType()) for name in ("turn", "number", "cutoff")),
+        StructField("matches", ArrayType(LongType(), containsNull=False)),
+    ]
+)
+
 
 class Piece(NamedTuple):
     document: int
@@ -162,7 +178,8 @@ class _Packer(NamedTuple):
                     index, indexed = indexes.replace(index, **_INDEX_OPTIONS), load
                 count = max(1, min(_MATCHES_PER_PASS // depth, tokens // self.window + 1))
                 reach = min(documents, max(depth, _MATCHES_PER_PASS // count))
-                ranked = self._search(unused, index, used_up, count, reach, rankings)
+                in_turn = _seeds(unused, count)
+                ranked = self._rank(in_turn, index, used_up, documents, reach, rankings)
                 paths.append(intermediate_path(spark))
                 claims = self._claim(unused, ranked, reach == documents, sequence)
                 claimed = materialize_and_release(claims, paths[-1])
@@ -185,18 +202,20 @@ class _Packer(NamedTuple):
         return spark.read.schema(_PLACEMENTS).parquet(*paths)
 
     def _index(self, encoded: DataFrame) -> DataFrame:
-        """Each document's weighted terms, its query, and a ``number`` that every run repeats."""
+        """Each document's weighted terms, its query, and a ``number`` that every run repeats.
+
+        The rows come in random order, so that any stretch of them is a fair sample of the corpus.
+        """
         id_type = self.vocabulary.id_type
 
         def weigh(batches: Batches) -> Batches:
             for portion in in_portions(batches, "ids"):
                 index = Bm25Index(Tokens.from_column(portion["ids"], id_type), self.corpus)
                 terms, weights, counts = index.weighted_terms()
-                queries = [index.query_of(row, self.query_terms) for row in range(len(portion))]
                 yield pa.record_batch(
                     {
                         "document": portion["document"],
-                        "query": [query.tobytes() for query in queries],
+                        "query": index.queries(self.query_terms).column(id_type),
                         "terms": Tokens(terms, counts).column(id_type),
                         "weights": Tokens(weights, counts).column(_WEIGHT_TYPE),
                     }
@@ -210,43 +229,63 @@ class _Packer(NamedTuple):
             "document", "n_tokens", (running_total(["doc_id", "digest"]) - 1).alias("number")
         )
         indexed = weighed.join(numbered.hint("shuffle_hash"), "document")
-        return indexed.withColumn("start", F.lit(0).cast("long"))
+        mixed = indexed.sortWithinPartitions(F.xxhash64("number"))
+        return mixed.withColumn("start", F.lit(0).cast("long"))
 
-    def _search(
+    def _rank(
         self,
-        unused: DataFrame,
+        seeds: pa.Table,
         index: DataFrame,
         used_up: np.ndarray,
-        count: int,
+        documents: int,
         depth: int,
         rankings: _LatestTable,
     ) -> DataFrame:
-        """The ``number`` and best ``matches`` of the next seeds, cut and long ones first."""
-        context, vocabulary = unused.sparkSession.sparkContext, self.vocabulary
-        in_turn = unused.orderBy(F.col("start") == 0, F.col("start") - F.col("n_tokens"), "number")
-        seeds = in_turn.select("number", "query").limit(count).toArrow()
+        """Each seed's ``turn``, ``number`` and exactly its ``depth`` best unused ``matches``.
+
+        At first each shard gives only its likely share of them. Seeds for which that may have left
+        one out ask again, for the full depth from every shard.
+        """
+        context = index.sparkSession.sparkContext
         asked = context.broadcast((seeds, used_up))
+        ranked = rankings.replace(self._search(asked, index, depth, documents), **_PLAIN)
+        asked.destroy()
+        in_doubt = ranked.where("NOT is_exact").select("turn").toArrow()["turn"]
+        if len(in_doubt):
+            asked = context.broadcast((seeds.take(in_doubt), used_up))
+            again = self._search(asked, index, depth, None)
+            ranked = rankings.replace(ranked.where("is_exact").union(again), **_PLAIN)
+            asked.destroy()
+        return ranked.drop("is_exact")
+
+    def _search(
+        self, asked: Broadcast, index: DataFrame, depth: int, documents: int | None
+    ) -> DataFrame:
+        """The merged :class:`BestMatches` of all shards, and whether each ranking ``is_exact``."""
+        id_type, corpus = self.vocabulary.id_type, self.corpus
 
         def search_shard(batches: Batches) -> Batches:
             seeds, used_up = asked.value
-            queries = Tokens.from_column(seeds["query"], vocabulary.id_type)
-            best = BestMatches(queries, depth, vocabulary.size)
+            seeds = seeds.combine_chunks().to_batches()[0]
+            queries = Tokens.from_column(seeds["query"], id_type)
+            best = BestMatches(queries, depth, corpus, documents)
             for part in _gathered(_still_unused(batches, used_up)):
-                terms = Tokens.from_column(part["terms"], vocabulary.id_type)
+                terms = Tokens.from_column(part["terms"], id_type)
                 weights = Tokens.from_column(part["weights"], _WEIGHT_TYPE).ids
                 best.add(part["number"].to_numpy(), terms, weights)
-            edges = np.arange(len(best.matches) + 1, dtype=np.int32)
-            matches = pa.ListArray.from_arrays(edges * depth, best.matches.ravel())
-            found = pa.table({"turn": edges[:-1], "number": seeds["number"], "matches": matches})
-            yield from found.to_batches(_DOCUMENTS_AT_ONCE)
+            for places, cutoffs, counts, matches in best.found():
+                lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), matches)
+                turns, numbers = (seeds[name].take(places) for name in ("turn", "number"))
+                yield pa.record_batch([turns, numbers, cutoffs, lists], _FOUND.names)
 
-        shards = index.coalesce(context.defaultParallelism)
+        shards = index.coalesce(index.sparkSession.sparkContext.defaultParallelism)
+        found = map_batches(shards, search_shard, _FOUND).repartition("turn")
         best = F.slice(F.sort_array(F.flatten(F.collect_list("matches"))), 1, depth)
-        found = map_batches(shards, search_shard, "turn int, number long, matches array<long>")
-        merged = found.repartition("turn").groupBy("turn", "number").agg(best.alias("matches"))
-        ranked = rankings.replace(merged, **{"parquet.enable.dictionary": "false"})
-        asked.destroy()
-        return ranked
+        merged = found.groupBy("turn", "number").agg(
+            best.alias("matches"), F.min("cutoff").alias("cutoff")
+        )
+        is_exact = f"coalesce(get(matches, {depth - 1}) <= cutoff, false) AS is_exact"
+        return merged.selectExpr("turn", "number", "matches", is_exact)
 
     def _claim(self, unused: DataFrame, ranked: DataFrame, whole: bool, first: int) -> DataFrame:
         """:func:`claim_neighbours` from the sequence ``first`` on, in a task of bounded size.
@@ -388,6 +427,13 @@ def _amounts(unused: DataFrame) -> tuple[int, int, int]:
     return documents, tokens or 0, load or 0
 
 
+def _seeds(unused: DataFrame, count: int) -> pa.Table:
+    """The ``number``, ``query`` and ``turn`` of the next seeds, cut and long ones first."""
+    in_turn = unused.orderBy(F.col("start") == 0, F.col("start") - F.col("n_tokens"), "number")
+    seeds = in_turn.select("number", "query").limit(count).toArrow()
+    return seeds.append_column("turn", pa.array(np.arange(len(seeds))))
+
+
 def _placements(pieces: list[Piece], unused: pa.Table, first: int) -> pa.Table:
     """Restate pieces of the rows of ``unused`` as pieces of whole documents."""
     row, start, length, sequence, offset = np.array(pieces, np.int64).reshape(-1, 5).T
@@ -403,13 +449,16 @@ def _still_unused(batches: Batches, used_up: np.ndarray) -> Batches:
 
 
 def _gathered(batches: Batches) -> Iterator[pa.Table]:
-    """The same rows in tables of ``_DOCUMENTS_AT_ONCE``, and then the rest."""
-    held = []
+    """The same rows in tables of ``_DOCUMENTS_AT_ONCE``, and then the rest.
+
+    The first is smaller, because it must be scored in full before there is a cutoff.
+    """
+    held, size = [], _DOCUMENTS_AT_FIRST
     for batch in batches:
         rows = pa.Table.from_batches([*held, batch])
-        while len(rows) >= _DOCUMENTS_AT_ONCE:
-            yield rows[:_DOCUMENTS_AT_ONCE]
-            rows = rows[_DOCUMENTS_AT_ONCE:]
+        while len(rows) >= size:
+            yield rows[:size]
+            rows, size = rows[size:], _DOCUMENTS_AT_ONCE
         held = [part for part in rows.to_batches() if len(part)]
     if held:
         yield pa.Table.from_batches(held)

@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 import firmlake
 from firmlake.functions.arrays import portions
@@ -39,7 +40,9 @@ def ship_package(spark: SparkSession) -> None:
         _supplied_applications.add(context.applicationId)
 
 
-def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, work: Callable[[Batches], Batches], schema: str | StructType
+) -> DataFrame:
     """``mapInArrow`` for a function that needs this package."""
     ship_package(rows.sparkSession)
     return rows.mapInArrow(work, schema)

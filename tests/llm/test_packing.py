@@ -3,10 +3,12 @@ import math
 import numpy as np
 import pytest
 
-from firmlake.llm.bm25 import Bm25Index, CorpusStatistics, term_counts
+from firmlake.llm import bm25
+from firmlake.llm.bm25 import BestMatches, Bm25Index, CorpusStatistics, matched_numbers, term_counts
 from firmlake.llm.packing import claim_neighbours, pack_by_retrieval
 from firmlake.llm.queries import read_corpus_table, training_pieces
 from firmlake.llm.tokenizing import Tokens
+from firmlake.llm.workers import map_batches
 from tests.llm.corpora import SYLLABLES, documents, odd_texts, prose, sample_table, with_clutter
 from tests.support.compare import assert_rows
 
@@ -45,6 +47,39 @@ def neighbour_recall(pieces, tokens):
     return np.mean(hits)
 
 
+def random_index(count, copies=0):
+    """Documents of random terms, from common to very rare. The first ``copies`` are all equal."""
+    random = np.random.default_rng(5)
+    texts = [random.zipf(1.1, size) % 3000 for size in random.integers(1, 400, count)]
+    texts[:copies] = [texts[0]] * copies
+    tokens = Tokens(np.concatenate(texts).astype(np.uint16), np.array([*map(len, texts)]))
+    corpus = CorpusStatistics(count, len(tokens.ids), np.bincount(term_counts(tokens)[1]))
+    return Bm25Index(tokens, corpus), corpus
+
+
+def search_and_compare(index, corpus, query_terms, depth, documents):
+    """Per query, whether one shard vouches for its ranking, and whether that is brute force's."""
+    terms, weights, counts = index.weighted_terms()
+    owners = np.arange(len(counts)).repeat(counts)
+    queries = [index.query_of(seed, query_terms) for seed in range(0, len(counts), 20)]
+    asked = Tokens(np.concatenate(queries), np.array([*map(len, queries)]))
+    best = BestMatches(asked, depth, corpus, documents)
+    for numbers in np.array_split(np.arange(len(counts)), 23):
+        own = np.isin(owners, numbers)
+        best.add(numbers, Tokens(terms[own], counts[numbers]), weights[own])
+
+    matrix = np.zeros((terms.max() + 1, len(counts)), np.float32)
+    matrix[terms, owners] = weights
+    vouched, right = [], []
+    for places, cutoffs, sizes, matches in best.found():
+        for place, cutoff, own in zip(places, cutoffs, np.split(matches, np.cumsum(sizes))):
+            ranking = np.sort(own)[:depth]
+            expected = np.argsort(-sum(matrix[queries[place]]), kind="stable")[:depth]
+            vouched.append(len(ranking) == depth and ranking[-1] <= cutoff)
+            right.append(np.array_equal(matched_numbers(ranking), expected))
+    return vouched, right
+
+
 def test_scores_follow_the_bm25_formula():
     texts = [np.array(ids, np.uint16) for ids in ([1, 1, 2], [1, 3, 3, 3, 4], [5], [2, 1])]
     frequencies = np.array([0, 3, 2, 1, 1, 1])
@@ -58,6 +93,35 @@ def test_scores_follow_the_bm25_formula():
     assert scores == pytest.approx([weight(1, ids) + weight(2, ids) for ids in texts])
 
 
+def test_all_queries_at_once_are_those_of_each_document():
+    index, _ = random_index(300)
+    queries, each = index.queries(32), [index.query_of(row, 32) for row in range(300)]
+    assert queries.lengths.tolist() == [*map(len, each)]
+    assert np.array_equal(queries.ids, np.concatenate(each))
+
+
+def test_the_best_matches_are_found_without_scoring_most_pairs(monkeypatch):
+    scored, scores = [], bm25._Block.scores
+
+    def counting_scores(block, terms, query, document):
+        scored.append(len(query))
+        return scores(block, terms, query, document)
+
+    monkeypatch.setattr(bm25._Block, "scores", counting_scores)
+    vouched, right = search_and_compare(*random_index(6000), 32, depth=20, documents=6000)
+    assert all(vouched) and all(right)
+    assert sum(scored) < len(right) * 6000 / 10
+
+
+@pytest.mark.parametrize("query_terms", [1, 32, 300])
+def test_a_shard_owns_up_when_its_share_was_too_small(query_terms):
+    index, corpus = random_index(2000, copies=90)
+    vouched, right = search_and_compare(index, corpus, query_terms, depth=64, documents=2000)
+    assert vouched == right and any(right) and not all(right)
+    vouched, right = search_and_compare(index, corpus, query_terms, depth=64, documents=None)
+    assert all(vouched) and all(right)
+
+
 def test_a_corpus_is_packed_whole_with_hardly_any_padding(spark, sample_corpus, plain_ids):
     texts = sample_table(sample_corpus).set_index("doc_id").text.to_dict()
     pieces = training_pieces(read_corpus_table(spark, sample_corpus)).toArrow().to_pandas()
@@ -85,6 +149,33 @@ def test_seeds_get_their_best_neighbours_from_all_shards(spark, vocabulary, plai
     assert (pieces.groupby("sequence_id").length.sum() < 256).sum() <= 1
 
 
+def test_shards_do_not_each_send_a_whole_ranking(spark, vocabulary, monkeypatch, as_on_a_cluster):
+    sent_per_seed = []
+
+    def counting_map_batches(rows, work, schema):
+        mapped = map_batches(rows, work, schema)
+        if "matches" in mapped.columns:
+            mean = mapped.selectExpr("sum(size(matches)) / count(DISTINCT number)")
+            sent_per_seed.append(mean.first()[0])
+        return mapped
+
+    monkeypatch.setattr("firmlake.llm.packing.map_batches", counting_map_batches)
+    docs = documents(spark, {n: prose(n, 20) for n in range(300)})
+    pack_by_retrieval(docs, vocabulary, 2, window=256, shard_windows=16)
+    assert max(sent_per_seed) <= 300
+
+
+def test_seeds_ask_again_when_shards_gave_too_few_matches(spark, vocabulary, monkeypatch):
+    class Sparing(BestMatches):
+        def _share(self):
+            return self._depth if self._documents is None else 3
+
+    docs = documents(spark, {n: prose(n, 20) for n in range(300)})
+    expected = pack_by_retrieval(docs, vocabulary, 2, window=256, shard_windows=16).toArrow()
+    monkeypatch.setattr("firmlake.llm.packing.BestMatches", Sparing)
+    assert_rows(pack_by_retrieval(docs, vocabulary, 2, window=256, shard_windows=16), expected)
+
+
 def test_rankings_stay_on_the_executors(spark, vocabulary, monkeypatch):
     docs = documents(spark, {n: prose(n, 20) for n in range(600)})
     collected, to_arrow = [], type(docs).toArrow
