@@ -4,20 +4,37 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
-from firmlake.llm.arrays import ranges, sorting_order
+from firmlake.llm.arrays import ranges, scramble, sorting_order
 from firmlake.llm.tokenizing import Tokens
 
 _SATURATION = 1.2
 _LENGTH_NORMALISATION = 0.75
-_QUERIES_PER_GROUP = 1024
+_QUERIES_PER_GROUP = 4096
 _QUERIES_AT_ONCE = 128
+_DOCUMENTS_PER_TILE = 256
 
-# Bounds on scores take one byte. The most that a typical query could score is this many levels.
-_TOP_LEVEL = 255
-_LEVELS_PER_QUERY = 900
+# What a search holds at a time: pairs that wait for a score, and dense weights to look them up.
+_WAITING_PAIRS = 2**20
+_CROWD_PAIRS = 2**17
+_DENSE_WEIGHTS = 2**19
+_PAIRS_AT_ONCE = 2048
+
+# Documents are put in order by a rough k-means on their commonest terms. That changes no result.
+_CLUSTERS = 16
+_CLUSTER_TERMS = 512
+_CLUSTER_SAMPLE = 2048
+_CLUSTER_STEPS = 5
+
+# The longest of a cluster come first, in bands that end at these shares, as they match best.
+_BANDS = (1 / 64, 1 / 8)
+
+# Bounds on scores take two bytes. A candidate is its query, its inverted bound and its document.
+_TOP_LEVEL = 2**16 - 1
 
 # Scoring a chosen pair costs about as much as scoring this many pairs by whole rows.
 _LOOKUP_COST = 8
@@ -102,8 +119,9 @@ class BestMatches:
     the merged best of all shards are exact if they pass no shard's cutoff. Without ``documents`` a
     shard keeps ``depth`` matches, and then they never do.
 
-    Weights rounded up to a byte bound all scores from above. Only where the bound reaches the
-    cutoff is the score itself worked out.
+    Weights rounded up to whole *levels* bound all scores closely. Like documents share a tile, and
+    a query skips the tiles whose greatest levels cannot reach its best matches so far. Only the
+    pairs that the bounds leave among the best are scored.
     """
 
     def __init__(
@@ -112,33 +130,67 @@ class BestMatches:
         self._depth, self._documents, self._added = depth, documents, 0
 
         # Short queries are padded with a term that no document has.
-        self._padding = len(corpus.documents_with_term)
+        padding = len(corpus.documents_with_term)
         filled = np.arange(queries.lengths.max()) < queries.lengths[:, None]
-        terms = np.full(filled.shape, self._padding)
+        terms = np.full(filled.shape, padding, np.min_scalar_type(padding))
         terms[filled] = queries.ids
 
         limits = np.append(corpus.rarity() * (_SATURATION + 1.001), np.float32(0))
-        totals = limits[terms].sum(axis=1)
-        self._scale = min(_LEVELS_PER_QUERY / np.median(totals), (_TOP_LEVEL - 1) / limits.max())
-        by_total, ceilings = np.argsort(totals), self._levels(limits)
-        groups = np.split(by_total, range(_QUERIES_PER_GROUP, len(terms), _QUERIES_PER_GROUP))
-        self._groups = [_QueryGroup(places, terms[places], ceilings) for places in groups]
+        most = max(limits[terms].sum(axis=1).max(), limits.max())
+        self._scale = max(0, _TOP_LEVEL - terms.shape[1]) / most
+        self._terms, self._all_terms = terms, padding + 1
+        self._common = np.argsort(-corpus.documents_with_term)[:_CLUSTER_TERMS]
+        self._groups = [
+            _QueryGroup(first, terms[first : first + _QUERIES_PER_GROUP], self._scale)
+            for first in range(0, len(terms), _QUERIES_PER_GROUP)
+        ]
 
     def add(self, numbers: np.ndarray, terms: Tokens, weights: np.ndarray) -> None:
-        """Match all queries with a few hundred documents."""
-        block = _Block(terms, weights, self._levels(weights), self._padding + 1)
+        """Match all queries with some documents. The more come at once, the fewer are scored."""
+        block = _Block(numbers, terms, weights, self._all_terms)
         self._added += len(numbers)
-        for group in self._groups:
-            least = self._least_levels(group.cutoffs)
-            query, document = block.reaching(group.runs, least)
-            scores = block.scores(group.terms, query, document)
-            group.keep_best(query, _inverted(scores) << 32 | numbers[document], self._share())
+        waiting, count = [], 0
+        for pairs in self._candidates(block):
+            waiting, count = [*waiting, pairs], count + len(pairs)
+            if count >= _WAITING_PAIRS:
+                self._score(block, np.sort(np.concatenate(waiting)))
+                waiting, count = [], 0
+        if count:
+            self._score(block, np.sort(np.concatenate(waiting)))
 
     def found(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """For some queries at a time: their places, cutoffs, numbers of matches, and matches."""
         for group in self._groups:
             within = group.matches <= np.minimum(group.cutoffs, _NO_MATCH - 1)[:, None]
-            yield group.places, group.cutoffs, within.sum(axis=1), group.matches[within]
+            places = group.first + np.arange(len(within))
+            yield places, group.cutoffs, within.sum(axis=1), group.matches[within]
+
+    def _candidates(self, block: "_Block") -> Iterator[np.ndarray]:
+        """The pairs worth scoring. Those of a crowd with equal bounds come before they pile up."""
+        for group in self._groups:
+            group.make_room(self._share())
+        for tile in block.tiles(self._common, self._scale):
+            for group in self._groups:
+                if group.meet(tile) > _CROWD_PAIRS + 2 * group.matches.size:
+                    yield group.release()
+        for group in self._groups:
+            yield group.release()
+
+    def _score(self, block: "_Block", pairs: np.ndarray) -> None:
+        """Score some ascending pairs, and keep each query's share of the best."""
+        query, document = pairs & MAX_DOCUMENTS, pairs >> 32
+        scores = _inverted(block.scores(self._terms, query, document))
+        order = sorting_order(query << 31 | scores)
+        query, matches = query[order], (scores << 32 | block.numbers[document])[order]
+        starts = np.searchsorted(query, np.arange(len(self._terms) + 1))
+        for group in self._groups:
+            own = starts[group.first : group.first + _QUERIES_PER_GROUP + 1]
+            counts = np.minimum(np.diff(own), self._share())
+            queries = np.flatnonzero(counts)
+            best = np.full((len(queries), counts.max()), _NO_MATCH)
+            filled = np.arange(counts.max()) < counts[queries, None]
+            best[filled] = matches[ranges(own[:-1], counts)]
+            group.keep_best(queries, best)
 
     def _share(self) -> int:
         """How many of the best the documents so far may hold: six deviations above the mean."""
@@ -147,98 +199,194 @@ class BestMatches:
         mean = self._depth * self._added / self._documents
         return min(self._depth, math.ceil(mean + 6 * math.sqrt(mean)) + 4)
 
-    def _levels(self, weights: np.ndarray) -> np.ndarray:
-        return np.ceil(weights * self._scale).astype(np.uint8)
 
-    def _least_levels(self, matches: np.ndarray) -> np.ndarray:
-        """The least bounds that matches as good as these can have, allowing for rounding."""
-        scores = (_SCORE_BITS - (matches >> 32)).astype(np.int32).view(np.float32)
-        return np.ceil(scores * (0.999 * self._scale))
+class _Postings(NamedTuple):
+    """For each term of some documents: the place of its document, the term and its weight."""
+
+    owners: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
 
 
 class _Block:
-    """Some documents as dense matrices over the terms that they hold. Place 0 is for all others."""
-
-    def __init__(self, terms: Tokens, weights: np.ndarray, levels: np.ndarray, all_terms: int):
-        held, documents = np.bincount(terms.ids, minlength=all_terms) > 0, len(terms.lengths)
-        self._place_of = np.cumsum(held) * held
-        places, owners = self._place_of.take(terms.ids), np.arange(documents).repeat(terms.lengths)
-        height, width = held.sum() + 1, -(-documents // 8) * 8
-        self._weights = np.zeros((documents, height), np.float32)
-        self._weights.ravel()[owners * height + places] = weights
-        self._levels = np.zeros((height, width), np.uint8)
-        self._levels.ravel()[places * width + owners] = levels
-
-    def reaching(self, runs: list[np.ndarray], least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The queries, ascending, and documents whose levels add up to the query's ``least``."""
-        runs, width = [self._place_of.take(run) for run in runs], self._levels.shape[1]
-        least = least.astype(np.min_scalar_type(_TOP_LEVEL * sum(map(len, runs))))
-        reached = np.empty((len(least), width), bool)
-        for first in range(0, len(least), _QUERIES_AT_ONCE):
-            part = slice(first, first + _QUERIES_AT_ONCE)
-            sums = np.empty((len(runs) + 1, *reached[part].shape), np.uint8)
-            for run, total in zip(runs, sums):
-                _add_rows(self._levels, run[:, part], total, spare=sums[-1])
-            bounds = sums[:-1].sum(axis=0, dtype=least.dtype)
-            np.greater_equal(bounds, least[part, None], out=reached[part])
-        reached[:, len(self._weights) :] = False
-
-        # Few pairs are left, so they are looked for eight at a time.
-        words = reached.ravel().view(np.uint64)
-        some = np.flatnonzero(words != 0)
-        within = np.flatnonzero(words[some].view(bool))
-        return np.divmod(some[within >> 3] << 3 | within & 7, width)
+    """Some documents in the order of their ``numbers``, with their weighted terms."""
+
+    def __init__(self, numbers: np.ndarray, terms: Tokens, weights: np.ndarray, all_terms: int):
+        order = np.argsort(numbers)
+        self.numbers, self._all_terms = numbers[order], all_terms
+        self._starts, self._lengths = terms.starts[order], terms.lengths[order]
+        self._terms, self._weights = terms.ids, weights
+        self._place_of = _places_of(terms.ids, all_terms)
+
+    def tiles(self, common: np.ndarray, scale: float) -> Iterator["_Tile"]:
+        """All documents, by band and cluster."""
+        clusters = self._clusters(common)
+        order = np.lexsort((-self._lengths, clusters))
+        sizes = np.bincount(clusters)
+        bands = np.searchsorted(_BANDS, ranges(0 * sizes, sizes) / sizes.repeat(sizes))
+        order = order[np.argsort(bands, kind="stable")]
+        for documents in _cut(order, _DOCUMENTS_PER_TILE):
+            postings = self._postings(documents)
+            yield _Tile(documents, self.numbers[documents], postings, scale, self._all_terms)
 
     def scores(self, terms: np.ndarray, query: np.ndarray, document: np.ndarray) -> np.ndarray:
-        """The scores of some pairs. Both ways add term by term, so they agree to the last bit."""
-        places, (documents, height) = self._place_of.take(terms), self._weights.shape
-        scores = np.zeros(len(query), np.float32)
-        if len(query) * _LOOKUP_COST < terms.shape[1] * documents:
-            starts = document * height
-            for place in places:
-                scores += self._weights.take(place.take(query) + starts)
-            return scores
-        for first in range(0, terms.shape[1], _QUERIES_AT_ONCE):
-            rows = places[:, first : first + _QUERIES_AT_ONCE]
-            total, spare = np.empty((2, rows.shape[1], documents), np.float32)
-            _add_rows(self._weights_by_term, rows, total, spare)
-            pairs = slice(*np.searchsorted(query, [first, first + _QUERIES_AT_ONCE]))
-            scores[pairs] = total[query[pairs] - first, document[pairs]]
+        """The scores of some pairs, which come by ascending ``document``, added term by term."""
+        height = int(self._place_of.max()) + 1
+        places = self._place_of.astype(np.min_scalar_type(height)).take(terms)
+        firsts = np.flatnonzero(np.diff(document, prepend=-1))
+        documents, step = document[firsts], max(1, _DENSE_WEIGHTS // height)
+        edges = np.append(firsts, len(query))
+        rows = (np.arange(len(documents)) % step * height).repeat(np.diff(edges))
+        dense, scores = np.zeros(step * height, np.float32), np.zeros(len(query), np.float32)
+        for start, stop in pairwise([*range(0, len(documents), step), len(documents)]):
+            owners, held, weights = self._postings(documents[start:stop])
+            cells = owners * height + self._place_of.take(held)
+            dense[cells] = weights
+            for first in range(edges[start], edges[stop], _PAIRS_AT_ONCE):
+                pairs = slice(first, min(first + _PAIRS_AT_ONCE, edges[stop]))
+                wanted = places.take(query[pairs], axis=0).T.astype(np.intp, order="C")
+                wanted += rows[pairs]
+                scores[pairs] = sum(dense.take(wanted, mode="wrap"))
+            dense[cells] = 0
         return scores
 
+    def _postings(self, documents: np.ndarray) -> _Postings:
+        lengths = self._lengths[documents]
+        own = ranges(self._starts[documents], lengths)
+        owners = np.arange(len(lengths)).repeat(lengths)
+        return _Postings(owners, self._terms.take(own), self._weights.take(own))
+
+    def _clusters(self, common: np.ndarray) -> np.ndarray:
+        """Each document's cluster, by which of the ``common`` terms it holds."""
+        place_of, everyone = _places_of(common, self._all_terms), np.arange(len(self.numbers))
+
+        def features(documents: np.ndarray) -> np.ndarray:
+            owners, terms, _ = self._postings(documents)
+            held = np.zeros((len(documents), len(common) + 1), np.float32)
+            held.ravel()[owners * held.shape[1] + place_of.take(terms)] = 1
+            return held[:, 1:]
+
+        centres = _centres(features(np.argsort(scramble(self.numbers))[:_CLUSTER_SAMPLE]))
+        parts = map(features, _cut(everyone, _DOCUMENTS_PER_TILE))
+        return np.concatenate([(held @ centres.T).argmax(axis=1) for held in parts])
+
+
+class _Tile:
+    """Some ``documents`` of a block as dense matrices, with a row for each term that they hold."""
+
+    def __init__(
+        self,
+        documents: np.ndarray,
+        numbers: np.ndarray,
+        postings: _Postings,
+        scale: float,
+        all_terms: int,
+    ):
+        self._documents, self._numbers, self._weights = documents, numbers, postings.weights
+        self._place_of = _places_of(postings.terms, all_terms)
+        self._cells = self._place_of.take(postings.terms) * _DOCUMENTS_PER_TILE + postings.owners
+        self._levels = self._matrix(np.ceil(postings.weights * scale).astype(np.uint16))
+        self._peaks = self._levels.max(axis=1).take(self._place_of)
+
+    def reaching(self, terms: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The candidates whose levels add up to ``least``, for a query in each row of ``terms``.
+
+        Queries with so many that they had better score the whole tile are returned beside them.
+        """
+        queries = np.flatnonzero(np.einsum("qt->q", self._peaks.take(terms, mode="wrap")) >= least)
+        bounds = self._sums(self._levels, terms.take(queries, axis=0))
+        reached = bounds >= least[queries, None].astype(np.uint16)
+        reached[:, len(self._documents) :] = False
+        counts = np.bitwise_count(reached.view(np.uint64)).sum(axis=1, dtype=np.uint16)
+        crowded = counts > _DOCUMENTS_PER_TILE // _LOOKUP_COST
+        reached[crowded] = False
+        cells = _true_places(reached.ravel())
+        row = cells // _DOCUMENTS_PER_TILE
+        document = self._documents[cells - row * _DOCUMENTS_PER_TILE]
+        return (queries[row] << 16 | ~bounds.take(cells)) << 32 | document, queries[crowded]
+
+    def matches(self, terms: np.ndarray) -> np.ndarray:
+        """All matches for each row of ``terms``. They agree with a block's to the last bit."""
+        scores = self._sums(self._weights_by_term, terms)[:, : len(self._numbers)]
+        return _inverted(scores) << 32 | self._numbers
+
     @cached_property
     def _weights_by_term(self) -> np.ndarray:
-        return self._weights.T.copy()
+        return self._matrix(self._weights)
+
+    def _matrix(self, values: np.ndarray) -> np.ndarray:
+        matrix = np.zeros((self._place_of.max() + 1, _DOCUMENTS_PER_TILE), values.dtype)
+        matrix.ravel()[self._cells] = values
+        return matrix
+
+    def _sums(self, matrix: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        places = self._place_of.take(terms.T, mode="wrap")
+        sums = np.empty((len(terms), _DOCUMENTS_PER_TILE), matrix.dtype)
+        spare = np.empty_like(sums[:_QUERIES_AT_ONCE])
+        for first in range(0, len(terms), _QUERIES_AT_ONCE):
+            part = slice(first, first + _QUERIES_AT_ONCE)
+            _add_rows(matrix, places[:, part], sums[part], spare[: len(terms) - first])
+        return sums
 
 
 class _QueryGroup:
-    """Some queries, one to a column of ``terms``, with their best matches so far."""
-
-    def __init__(self, places: np.ndarray, terms: np.ndarray, ceilings: np.ndarray):
-        self.places, self.terms = places, terms.T.copy()
-        self.matches = np.zeros((len(places), 0), np.int64)
-        self.cutoffs = np.full(len(places), _NO_MATCH)
-
-        # The same terms in runs whose levels cannot add up to more than a byte.
-        by_ceiling = np.take_along_axis(terms, np.argsort(ceilings[terms]), axis=1).T.copy()
-        starts, room = [], _TOP_LEVEL
-        for row, ceiling in enumerate(ceilings[by_ceiling].max(axis=1).tolist()):
-            if ceiling > room:
-                starts, room = [*starts, row], _TOP_LEVEL
-            room -= ceiling
-        self.runs = np.split(by_ceiling, starts)
-
-    def keep_best(self, query: np.ndarray, matches: np.ndarray, count: int) -> None:
-        """Merge in ``matches``, which come by ascending ``query``, and keep ``count`` for each."""
-        within = matches < self.cutoffs[query]
-        query, (queries, known) = query[within], self.matches.shape
-        counts = np.bincount(query, minlength=queries)
-        merged = np.full((queries, max(count, known + counts.max())), _NO_MATCH)
-        merged[:, :known] = self.matches
-        merged[query, ranges(np.full(queries, known), counts)] = matches[within]
+    """The queries from the ``first`` on, one to a row of ``terms``, with their best matches."""
+
+    def __init__(self, first: int, terms: np.ndarray, scale: float):
+        self.first, self._terms, self._scale = first, terms.astype(np.intp), scale
+        self.matches = np.zeros((len(terms), 0), np.int64)
+        self.cutoffs = np.full(len(terms), _NO_MATCH)
+        self._least = np.zeros(len(terms), np.int32)
+        self._held, self._fresh = [np.zeros(0, np.int64)], 0
+
+    def make_room(self, count: int) -> None:
+        """Keep ``count`` matches for each query from now on."""
+        more = count - self.matches.shape[1]
+        self.matches = np.pad(self.matches, [(0, 0), (0, more)], constant_values=_NO_MATCH)
+
+    def meet(self, tile: _Tile) -> int:
+        """Hold the tile's pairs that may be among the best. Returns how many are held in all."""
+        candidates, crowded = tile.reaching(self._terms, self._least)
+        if len(crowded):
+            self.keep_best(crowded, tile.matches(self._terms[crowded]))
+        self._held.append(candidates)
+        self._fresh += len(candidates)
+        if self._fresh > self.matches.size / 2:
+            self._thin()
+        return len(self._held[0]) + self._fresh
+
+    def release(self) -> np.ndarray:
+        """Give up the held pairs for scoring, each as its document's place above its query's."""
+        self._thin()
+        (kept,), self._held = self._held, [np.zeros(0, np.int64)]
+        return (kept & MAX_DOCUMENTS) << 32 | self.first + (kept >> 48)
+
+    def keep_best(self, queries: np.ndarray, matches: np.ndarray) -> None:
+        """Merge in a row of ``matches`` for each of some ``queries``."""
+        merged, count = np.hstack([self.matches[queries], matches]), self.matches.shape[1]
         merged.partition(count - 1)
-        self.matches = merged[:, :count].copy()
-        self.cutoffs = np.minimum(self.cutoffs, self.matches[:, -1])
+        cutoffs = np.minimum(self.cutoffs[queries], merged[:, count - 1])
+        self.matches[queries], self.cutoffs[queries] = merged[:, :count], cutoffs
+        self._least[queries] = np.maximum(self._least[queries], self._least_levels(cutoffs))
+
+    def _thin(self) -> None:
+        """Drop the candidates that enough others, held or scored, are sure to beat."""
+        candidates, count = np.concatenate(self._held), self.matches.shape[1]
+        edges = np.arange(len(self._terms) + 1, dtype=np.int32) << 16
+        keys = (candidates >> 32).astype(np.int32)
+        ranked = np.sort(np.append(keys, edges[1:, None] - 1 - self._least_levels(self.matches)))
+        bounds = ~ranked[np.searchsorted(ranked, edges[:-1]) + count - 1] & _TOP_LEVEL
+
+        # Rounding up added less than a level for each term.
+        sure = (0.999 * bounds).astype(np.int32) - self._terms.shape[1]
+        self._least = np.maximum(self._least, sure)
+        reaching = keys < (edges[1:] - self._least).take(candidates >> 48)
+        self._held, self._fresh = [candidates.compress(reaching)], 0
+
+    def _least_levels(self, matches: np.ndarray) -> np.ndarray:
+        """The least bounds that matches as good as these can have, allowing for rounding."""
+        scores = (_SCORE_BITS - (matches >> 32)).astype(np.int32).view(np.float32)
+        return np.ceil(scores * (0.999 * self._scale)).astype(np.int32)
 
 
 def matched_numbers(matches: np.ndarray) -> np.ndarray:
@@ -254,3 +402,40 @@ def _add_rows(matrix: np.ndarray, rows: np.ndarray, total: np.ndarray, spare: np
     matrix.take(rows[0], axis=0, out=total, mode="clip")
     for others in rows[1:]:
         total += matrix.take(others, axis=0, out=spare, mode="clip")
+
+
+def _centres(sample: np.ndarray) -> np.ndarray:
+    """Spherical k-means. Each centre is followed by the nearest of the rest."""
+
+    def directions(rows: np.ndarray) -> np.ndarray:
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True).clip(1)
+
+    centres = directions(sample[np.arange(_CLUSTERS) * len(sample) // _CLUSTERS])
+    for _ in range(_CLUSTER_STEPS):
+        members = np.eye(_CLUSTERS, dtype=np.float32)[(sample @ centres.T).argmax(axis=1)]
+        centres = directions(members.T @ sample)
+    for place in range(1, _CLUSTERS):
+        nearest = place + (centres[place:] @ centres[place - 1]).argmax()
+        centres[[place, nearest]] = centres[[nearest, place]]
+    return centres
+
+
+def _places_of(terms: np.ndarray, all_terms: int) -> np.ndarray:
+    """Numbers the distinct ``terms`` from 1. Place 0 is for all others."""
+    held, places = np.zeros(-(-all_terms // 8) * 8, bool), np.zeros(all_terms, np.intp)
+    held[terms.astype(np.intp)] = True
+    distinct = _true_places(held)
+    places[distinct] = np.arange(len(distinct)) + 1
+    return places
+
+
+def _true_places(flags: np.ndarray) -> np.ndarray:
+    """``flatnonzero`` for flags of which few are set, so they are looked for eight at a time."""
+    words = flags.view(np.uint64)
+    some = np.flatnonzero(words != 0)
+    within = np.flatnonzero(words[some].view(bool))
+    return some[within >> 3] << 3 | within & 7
+
+
+def _cut(items: np.ndarray, size: int) -> list[np.ndarray]:
+    return np.split(items, range(size, len(items), size))

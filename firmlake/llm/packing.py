@@ -7,8 +7,9 @@ padding. Compare Staniszewski et al., "Structured packing in LLM training" (2023
 The index is sharded. In each pass a bounded batch of seeds queries every shard, and the seeds then
 claim their neighbours in turn, so no two get the same. A seed whose ranking was used up by others
 claims nothing and asks again in a later pass. Once all that is left fits one shard, one task
-finishes. Every seed is compared with every unused document, mostly by a cheap bound on the score,
-so the time is quadratic. The driver holds a pass's queries and one bit per document, and never a
+finishes. A seed skips whole groups of documents that cannot match well enough, such as those in
+other languages. It is compared with all other unused ones, mostly by a cheap bound on the score, so
+the time is quadratic. The driver holds a pass's queries and one bit per document, and never a
 ranking.
 """
 
@@ -57,8 +58,8 @@ _MATCHES_PER_PASS = 2**22
 _FIRST_DEPTH = 128
 _CROWD_DEPTH = 4096
 
-_DOCUMENTS_AT_FIRST = 128
-_DOCUMENTS_AT_ONCE = 512
+_DOCUMENTS_AT_ONCE = 2**16
+_WEIGHT_BYTES_AT_ONCE = 2**25
 
 # Weights and matches hardly compress, and trying takes longer than writing them.
 _PLAIN = {"compression": "none", "parquet.enable.dictionary": "false"}
@@ -449,17 +450,14 @@ def _still_unused(batches: Batches, used_up: np.ndarray) -> Batches:
 
 
 def _gathered(batches: Batches) -> Iterator[pa.Table]:
-    """The same rows in tables of ``_DOCUMENTS_AT_ONCE``, and then the rest.
-
-    The first is smaller, because it must be scored in full before there is a cutoff.
-    """
-    held, size = [], _DOCUMENTS_AT_FIRST
-    for batch in batches:
-        rows = pa.Table.from_batches([*held, batch])
-        while len(rows) >= size:
-            yield rows[:size]
-            rows, size = rows[size:], _DOCUMENTS_AT_ONCE
-        held = [part for part in rows.to_batches() if len(part)]
+    """The same rows in tables that end once they have enough documents or enough weights."""
+    held, documents, size = [], 0, 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        documents, size = documents + len(batch), size + batch["weights"].nbytes
+        if documents >= _DOCUMENTS_AT_ONCE or size >= _WEIGHT_BYTES_AT_ONCE:
+            yield pa.Table.from_batches(held)
+            held, documents, size = [], 0, 0
     if held:
         yield pa.Table.from_batches(held)
 

@@ -47,24 +47,25 @@ def neighbour_recall(pieces, tokens):
     return np.mean(hits)
 
 
-def random_index(count, copies=0):
+def random_index(count, copies=0, languages=1):
     """Documents of random terms, from common to very rare. The first ``copies`` are all equal."""
     random = np.random.default_rng(5)
     texts = [random.zipf(1.1, size) % 3000 for size in random.integers(1, 400, count)]
+    texts = [ids + 3000 * (place % languages) for place, ids in enumerate(texts)]
     texts[:copies] = [texts[0]] * copies
     tokens = Tokens(np.concatenate(texts).astype(np.uint16), np.array([*map(len, texts)]))
     corpus = CorpusStatistics(count, len(tokens.ids), np.bincount(term_counts(tokens)[1]))
     return Bm25Index(tokens, corpus), corpus
 
 
-def search_and_compare(index, corpus, query_terms, depth, documents):
+def search_and_compare(index, corpus, query_terms, depth, documents, parts=23):
     """Per query, whether one shard vouches for its ranking, and whether that is brute force's."""
     terms, weights, counts = index.weighted_terms()
     owners = np.arange(len(counts)).repeat(counts)
     queries = [index.query_of(seed, query_terms) for seed in range(0, len(counts), 20)]
     asked = Tokens(np.concatenate(queries), np.array([*map(len, queries)]))
     best = BestMatches(asked, depth, corpus, documents)
-    for numbers in np.array_split(np.arange(len(counts)), 23):
+    for numbers in np.array_split(np.arange(len(counts)), parts):
         own = np.isin(owners, numbers)
         best.add(numbers, Tokens(terms[own], counts[numbers]), weights[own])
 
@@ -113,6 +114,47 @@ def test_the_best_matches_are_found_without_scoring_most_pairs(monkeypatch):
     assert sum(scored) < len(right) * 6000 / 10
 
 
+def test_few_pairs_are_scored_even_counting_whole_tiles(monkeypatch):
+    scored, inverted = [], bm25._inverted
+
+    def counting_inverted(scores):
+        scored.append(scores.size)
+        return inverted(scores)
+
+    monkeypatch.setattr(bm25, "_inverted", counting_inverted)
+    vouched, right = search_and_compare(*random_index(6000), 32, depth=20, documents=6000)
+    assert all(vouched) and all(right)
+    assert sum(scored) < len(right) * 6000 / 10
+
+
+def test_queries_skip_the_documents_of_other_languages(monkeypatch):
+    compared, add_rows = [], bm25._add_rows
+
+    def counting_add_rows(matrix, rows, total, spare):
+        compared.append(len(rows) * total.size)
+        add_rows(matrix, rows, total, spare)
+
+    monkeypatch.setattr(bm25, "_add_rows", counting_add_rows)
+    index, corpus = random_index(6000, languages=3)
+    vouched, right = search_and_compare(index, corpus, 32, depth=20, documents=6000, parts=1)
+    assert all(vouched) and all(right)
+    assert sum(compared) < 0.7 * 32 * len(right) * 6000
+
+
+@pytest.mark.parametrize("query_terms", [1, 32])
+@pytest.mark.parametrize("lookup_cost", [1, 8, 1000])
+@pytest.mark.parametrize("depth", [3, 700])
+def test_ties_are_settled_alike_however_pairs_are_scored(
+    monkeypatch, query_terms, lookup_cost, depth
+):
+    monkeypatch.setattr(bm25, "_LOOKUP_COST", lookup_cost)
+    for limit in ("_QUERIES_PER_GROUP", "_CROWD_PAIRS", "_WAITING_PAIRS", "_PAIRS_AT_ONCE"):
+        monkeypatch.setattr(bm25, limit, 37)
+    index, corpus = random_index(2000, copies=600)
+    vouched, right = search_and_compare(index, corpus, query_terms, depth, None, parts=2)
+    assert all(vouched) and all(right)
+
+
 @pytest.mark.parametrize("query_terms", [1, 32, 300])
 def test_a_shard_owns_up_when_its_share_was_too_small(query_terms):
     index, corpus = random_index(2000, copies=90)
