@@ -68,17 +68,33 @@ def term_counts(documents: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return pairs >> term_bits, pairs.astype(documents.ids.dtype), counts
 
 
+class CountedTerms(NamedTuple):
+    """All that BM25 needs of documents: their distinct terms with counts, and their lengths."""
+
+    terms: Tokens
+    counts: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, documents: Tokens) -> "CountedTerms":
+        owners, terms, counts = term_counts(documents)
+        first_term = np.searchsorted(owners, np.arange(owners[-1] + 2, dtype=owners.dtype))
+        return cls(Tokens(terms, np.diff(first_term)), counts, documents.lengths)
+
+
 class Bm25Index:
     """Postings by term, each with its document and the BM25 weight of the term there."""
 
-    def __init__(self, documents: Tokens, corpus: CorpusStatistics):
-        owners, self._terms, counts = term_counts(documents)
-        self._first_term = np.searchsorted(owners, np.arange(owners[-1] + 2, dtype=owners.dtype))
+    def __init__(self, documents: Tokens | CountedTerms, corpus: CorpusStatistics):
+        counted = CountedTerms.of(documents) if isinstance(documents, Tokens) else documents
+        self._terms, sizes = counted.terms
+        self._first_term = np.append(0, np.cumsum(sizes))
+        owners = np.arange(len(sizes), dtype=np.uint32).repeat(sizes)
 
-        lengths = documents.lengths * (corpus.documents / corpus.tokens)
+        lengths = counted.lengths * (corpus.documents / corpus.tokens)
         damping = _SATURATION * (1 - _LENGTH_NORMALISATION + _LENGTH_NORMALISATION * lengths)
-        damping = damping.astype(np.float32).repeat(np.diff(self._first_term))
-        counts = counts.astype(np.float32)
+        damping = damping.astype(np.float32).repeat(sizes)
+        counts = counted.counts.astype(np.float32)
         saturated = counts * (_SATURATION + 1) / (counts + damping)
         self._owners, self._weights = owners, corpus.rarity()[self._terms] * saturated
 

@@ -30,8 +30,8 @@ from firmlake.llm.bm25 import (
     BestMatches,
     Bm25Index,
     CorpusStatistics,
+    CountedTerms,
     matched_numbers,
-    term_counts,
 )
 from firmlake.llm.corpus import document_texts
 from firmlake.llm.tokenizing import Tokens, Vocabulary
@@ -59,6 +59,7 @@ _FIRST_DEPTH = 128
 _CROWD_DEPTH = 4096
 
 _DOCUMENTS_AT_ONCE = 2**16
+_TERM_BYTES_AT_ONCE = 2**17
 _WEIGHT_BYTES_AT_ONCE = 2**25
 
 # Weights and matches hardly compress, and trying takes longer than writing them.
@@ -66,9 +67,10 @@ _PLAIN = {"compression": "none", "parquet.enable.dictionary": "false"}
 _INDEX_OPTIONS = {**_PLAIN, "parquet.block.size": 2**21}
 
 _BAND_BITS = 12
+_ENCODED = "doc_id long, n_tokens long, ids binary, terms binary, counts array<int>"
 _PLACEMENTS = "document long, start long, length long, sequence long, offset long"
 _CLAIMS = f"{_PLACEMENTS}, number long, is_last boolean, stalled long"
-_POSTINGS = "number long, terms binary, weights binary"
+_POSTINGS = "number long, terms binary, weights binary, query binary"
 _WEIGHT_TYPE = np.dtype("<f4")
 
 # Spark sorts an array much faster if it knows that there are no nulls in it.
@@ -112,7 +114,7 @@ def pack_by_retrieval(
     if min(window, query_terms, shard_windows) < 1:
         raise ValueError("window, query_terms and shard_windows must be positive")
     encoding = partial(_encode_portion, vocabulary=vocabulary, end_id=end_id)
-    rows = map_texts(document_texts(docs), encoding, "doc_id long, n_tokens long, ids binary")
+    rows = map_texts(document_texts(docs), encoding, _ENCODED)
     keyed = rows.withColumn("document", F.monotonically_increasing_id())
     encoded = materialize(keyed, compression="zstd")
     corpus = _corpus_statistics(encoded, vocabulary)
@@ -169,8 +171,8 @@ class _Packer(NamedTuple):
         indexes, states, rankings = (_LatestTable(spark, "packing") for _ in range(3))
         with indexes, states, rankings:
             index, indexed = indexes.replace(self._index(encoded), **_INDEX_OPTIONS), load
-            unused, sequence, depth = index.drop("terms", "weights"), 0, _FIRST_DEPTH
-            index = index.select("number", "terms", "weights")
+            unused, sequence, depth = index.drop("terms", "weights", "query"), 0, _FIRST_DEPTH
+            index = index.select("number", "terms", "weights", "query")
             used_up = np.zeros(documents // 8 + 1, np.uint8)
             while load > shard_tokens:
                 # Only a halved index is written again, so all its copies add up to twice its size.
@@ -179,7 +181,7 @@ class _Packer(NamedTuple):
                     index, indexed = indexes.replace(index, **_INDEX_OPTIONS), load
                 count = max(1, min(_MATCHES_PER_PASS // depth, tokens // self.window + 1))
                 reach = min(documents, max(depth, _MATCHES_PER_PASS // count))
-                in_turn = _seeds(unused, count)
+                in_turn = _seeds(unused, index, count)
                 ranked = self._rank(in_turn, index, used_up, documents, reach, rankings)
                 paths.append(intermediate_path(spark))
                 claims = self._claim(unused, ranked, reach == documents, sequence)
@@ -206,32 +208,33 @@ class _Packer(NamedTuple):
         """Each document's weighted terms, its query, and a ``number`` that every run repeats.
 
         The rows come in random order, so that any stretch of them is a fair sample of the corpus.
+        Terms are weighed after that shuffle, since their counts compress well and weights do not.
         """
         id_type = self.vocabulary.id_type
 
         def weigh(batches: Batches) -> Batches:
-            for portion in in_portions(batches, "ids"):
-                index = Bm25Index(Tokens.from_column(portion["ids"], id_type), self.corpus)
-                terms, weights, counts = index.weighted_terms()
-                yield pa.record_batch(
-                    {
-                        "document": portion["document"],
-                        "query": index.queries(self.query_terms).column(id_type),
-                        "terms": Tokens(terms, counts).column(id_type),
-                        "weights": Tokens(weights, counts).column(_WEIGHT_TYPE),
-                    }
+            for portion in in_portions(batches, "terms", _TERM_BYTES_AT_ONCE):
+                terms = Tokens.from_column(portion["terms"], id_type)
+                counts = portion["counts"].flatten().to_numpy()
+                counted = CountedTerms(terms, counts, portion["n_tokens"].to_numpy())
+                index = Bm25Index(counted, self.corpus)
+                _, weights, sizes = index.weighted_terms()
+                yield (
+                    portion.select(["document", "n_tokens", "number", "terms"])
+                    .append_column("weights", Tokens(weights, sizes).column(_WEIGHT_TYPE))
+                    .append_column("query", index.queries(self.query_terms).column(id_type))
                 )
 
-        schema = "document long, query binary, terms binary, weights binary"
-        weighed = map_batches(encoded.select("document", "ids"), weigh, schema)
         keys = encoded.select("document", "doc_id", "n_tokens", F.xxhash64("ids").alias("digest"))
         band = F.shiftright(F.xxhash64("doc_id"), 64 - _BAND_BITS)
         numbered = with_band_offsets(keys, [], band).select(
             "document", "n_tokens", (running_total(["doc_id", "digest"]) - 1).alias("number")
         )
-        indexed = weighed.join(numbered.hint("shuffle_hash"), "document")
+        unweighed = encoded.select("document", "terms", "counts")
+        indexed = unweighed.join(numbered.hint("shuffle_hash"), "document")
         mixed = indexed.sortWithinPartitions(F.xxhash64("number"))
-        return mixed.withColumn("start", F.lit(0).cast("long"))
+        weighed = map_batches(mixed, weigh, f"document long, n_tokens long, {_POSTINGS}")
+        return weighed.withColumn("start", F.lit(0).cast("long"))
 
     def _rank(
         self,
@@ -279,7 +282,7 @@ class _Packer(NamedTuple):
                 turns, numbers = (seeds[name].take(places) for name in ("turn", "number"))
                 yield pa.record_batch([turns, numbers, cutoffs, lists], _FOUND.names)
 
-        shards = index.coalesce(index.sparkSession.sparkContext.defaultParallelism)
+        shards = index.drop("query").coalesce(index.sparkSession.sparkContext.defaultParallelism)
         found = map_batches(shards, search_shard, _FOUND).repartition("turn")
         best = F.slice(F.sort_array(F.flatten(F.collect_list("matches"))), 1, depth)
         merged = found.groupBy("turn", "number").agg(
@@ -317,10 +320,10 @@ class _Packer(NamedTuple):
 
         matches = ranked.select(F.explode(F.array_append("matches", F.col("number"))).alias("one"))
         wanted = matches.select(F.col("one").bitwiseAND(MAX_DOCUMENTS).alias("number")).distinct()
-        known = unused.select("number", "document", "start", "n_tokens")
-        met = known.join(wanted.hint("shuffle_hash"), "number")
-        seeds, met = (rows.withColumn("all", F.lit("all")).groupBy("all") for rows in (ranked, met))
-        return seeds.cogroup(met).applyInArrow(settle, _CLAIMS)
+        met = unused.join(wanted.hint("shuffle_hash"), "number").repartition(1)
+
+        # The rankings are stored, so the task reads them where they lie.
+        return ranked.coalesce(1).groupBy().cogroup(met.groupBy()).applyInArrow(settle, _CLAIMS)
 
     def _finish(self, rest: DataFrame, first: int) -> DataFrame:
         """Pack all that is left, which fits one task, from the sequence ``first`` on."""
@@ -333,7 +336,7 @@ class _Packer(NamedTuple):
             lengths = documents.lengths - shard["start"].to_numpy()
             return _placements(list(fill_windows(lengths, scores, self.window)), shard, first)
 
-        together = rest.withColumn("shard", F.lit("last")).groupBy("shard")
+        together = rest.drop("terms", "counts").withColumn("shard", F.lit("last")).groupBy("shard")
         return together.applyInArrow(pack_shard, _PLACEMENTS)
 
 
@@ -394,11 +397,15 @@ def _encode_portion(
     doc_ids: np.ndarray, texts: list[bytes], vocabulary: Vocabulary, end_id: int
 ) -> Batches:
     documents = vocabulary.encode(texts, end_id)
+    terms, counts, _ = CountedTerms.of(documents)
+    edges = np.append(terms.starts, len(counts))
     yield pa.record_batch(
         {
             "doc_id": doc_ids,
             "n_tokens": documents.lengths,
             "ids": documents.column(vocabulary.id_type),
+            "terms": terms.column(vocabulary.id_type),
+            "counts": pa.ListArray.from_arrays(edges, counts.astype(np.int32)),
         }
     )
 
@@ -408,13 +415,13 @@ def _corpus_statistics(encoded: DataFrame, vocabulary: Vocabulary) -> CorpusStat
 
     def count_terms(batches: Batches) -> Batches:
         counts = np.zeros(vocabulary.size, np.int64)
-        for portion in in_portions(batches, "ids"):
-            _, terms, _ = term_counts(Tokens.from_column(portion["ids"], vocabulary.id_type))
+        for portion in in_portions(batches, "terms"):
+            terms = Tokens.from_column(portion["terms"], vocabulary.id_type).ids
             counts += np.bincount(terms, minlength=vocabulary.size)
         terms = np.flatnonzero(counts)
         yield pa.record_batch({"term": terms, "documents": counts[terms]})
 
-    counted = map_batches(encoded.select("ids"), count_terms, "term long, documents long")
+    counted = map_batches(encoded.select("terms"), count_terms, "term long, documents long")
     frequencies = np.zeros(vocabulary.size, np.int64)
     for term, documents in counted.groupBy("term").sum("documents").collect():
         frequencies[term] = documents
@@ -428,10 +435,16 @@ def _amounts(unused: DataFrame) -> tuple[int, int, int]:
     return documents, tokens or 0, load or 0
 
 
-def _seeds(unused: DataFrame, count: int) -> pa.Table:
-    """The ``number``, ``query`` and ``turn`` of the next seeds, cut and long ones first."""
-    in_turn = unused.orderBy(F.col("start") == 0, F.col("start") - F.col("n_tokens"), "number")
-    seeds = in_turn.select("number", "query").limit(count).toArrow()
+def _seeds(unused: DataFrame, index: DataFrame, count: int) -> pa.Table:
+    """The ``number``, ``query`` and ``turn`` of the next seeds, cut and long ones first.
+
+    A pass has at most ``_MATCHES_PER_PASS / _FIRST_DEPTH`` of them in a corpus of any size, so they
+    are broadcast to fetch their queries.
+    """
+    keys = unused.selectExpr("start = 0 AS is_uncut", "start - n_tokens AS minus_left", "number")
+    chosen = F.broadcast(keys.orderBy(keys.columns).limit(count))
+    found = index.select("number", "query").join(chosen, "number").toArrow()
+    seeds = found.sort_by([(key, "ascending") for key in keys.columns]).select(["number", "query"])
     return seeds.append_column("turn", pa.array(np.arange(len(seeds))))
 
 

@@ -3,14 +3,14 @@ import math
 import numpy as np
 import pytest
 
-from firmlake.llm import bm25
+from firmlake.llm import bm25, packing
 from firmlake.llm.bm25 import BestMatches, Bm25Index, CorpusStatistics, matched_numbers, term_counts
 from firmlake.llm.packing import claim_neighbours, pack_by_retrieval
 from firmlake.llm.queries import read_corpus_table, training_pieces
 from firmlake.llm.tokenizing import Tokens
 from firmlake.llm.workers import map_batches
 from tests.llm.corpora import SYLLABLES, documents, odd_texts, prose, sample_table, with_clutter
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, shuffled_columns
 
 
 def assert_whole_and_gapless(pieces, texts, plain_ids, window):
@@ -231,6 +231,29 @@ def test_rankings_stay_on_the_executors(spark, vocabulary, monkeypatch):
     assert sum(rows.nbytes for rows in collected) < 100 * 600
 
 
+def test_weights_queries_and_merged_rankings_are_not_shuffled(spark, vocabulary, monkeypatch):
+    shuffles, store = [], packing.materialize_and_release
+
+    def recording_store(rows, *path, **options):
+        shuffles.extend(shuffled_columns(rows))
+        return store(rows, *path, **options)
+
+    monkeypatch.setattr(packing, "materialize_and_release", recording_store)
+    docs = documents(spark, {n: prose(n, 20) for n in range(300)})
+    pack_by_retrieval(docs, vocabulary, 2, window=256, shard_windows=16)
+    assert shuffles and not any({"weights", "query"} & columns for columns in shuffles)
+    assert all("cutoff" in columns for columns in shuffles if "matches" in columns)
+
+
+def test_null_texts_and_repeated_ids_in_many_shards(spark, vocabulary, plain_ids):
+    rows = [(n % 40, prose(n % 80, 20)) for n in range(120)] + [(7, None), (7, None), (8, "")]
+    docs = documents(spark, [*rows, (None, prose(0))])
+    pieces = pack_by_retrieval(docs, vocabulary, 2, window=256, shard_windows=8)
+    sizes = [(doc_id, len(plain_ids(text)) + 1) for doc_id, text in rows]
+    assert_rows(pieces.where("start = 0").select("doc_id", "doc_tokens"), sizes)
+    assert_rows(pieces.groupBy().sum("length"), [(sum(size for _, size in sizes),)])
+
+
 def test_a_seed_whose_ranking_is_used_up_waits_instead_of_taking_less():
     lengths, seeds, rankings = np.array([2, 2, 2]), np.array([0, 1]), np.array([[0, 2], [1, 2]])
     pieces, stalled = claim_neighbours(lengths, seeds, rankings, 4, whole=False)

@@ -98,3 +98,19 @@ def stage_totals(spark, action, *names):
     ids = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
     stages = map(store.lastStageAttempt, ids)
     return sum(getattr(stage, name)() for stage in stages for name in names)
+
+
+def shuffled_columns(rows):
+    """The column names of each shuffle that Spark plans for the rows."""
+
+    def items(sequence):
+        return [sequence.apply(place) for place in range(sequence.size())]
+
+    shuffles, nodes = [], [rows._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.initialPlan())
+        elif node.nodeName() == "Exchange":
+            shuffles.append({column.name() for column in items(node.output())})
+        nodes.extend(items(node.children()))
+    return shuffles
