Language model: leave bigram counts in place between sweeps

Symptom: language_model_scores shuffled 4,734 MB for 0.51 GB of documents.
Evidence: the five Gibbs sweeps made 2,676 MB of it, as each one moved all bigram counts and word hashes again, though they never change, and sent every cell facts that it did not use.
Fix: store the counts and word lists once in bucketed tables, so that a sweep shuffles only table counts, running sums and the facts in use; fitting now needs the right to create and drop an external table.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 845 -> 832 s, shuffle 5.02 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 7.01 -> 5.47 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 7867 -> 7659 s, shuffle 44.71 -> 31.03 GB, spill 0.00 -> 0.00 GB, read 52.39 -> 42.43 GB, longest task 37 -> 35 s, peak JVM execution memory of a task 203 -> 235 MB; with hot keys, at 0.6 GB of input CPU 406 -> 410 s, shuffle 1.71 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 1.87 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 34 -> 67 MB.

@@ -18,8 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from firmlake.llm.workers import Batches, map_batches
-from firmlake.sources.scratch import materialize_and_release
+from firmlake.llm.workers import Batches, map_batches, ship_package
+from firmlake.sources.scratch import materialize_and_release, materialize_in_buckets
 
 Columns = dict[str, np.ndarray]
 Arrivals = Iterator[tuple[str, Columns]]
@@ -30,6 +30,12 @@ FAN_OUT = 2048
 _ARROW_BLOCKS = pa.schema({"shard": pa.int64(), "kind": pa.string(), "block": pa.binary()})
 _CODEC = pa.Codec("zstd", 1)
 _LOAD_BYTES = 2**25
+_STORE_OPTIONS = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": 2**24,
+    "parquet.page.size.row.check.min": 1,
+}
 
 
 def pack(columns: Columns) -> bytes:
@@ -114,13 +120,7 @@ def block_batch(kind: str, contents: Iterable[tuple[int, Columns]]) -> pa.Record
 
 def store_blocks(blocks: DataFrame, path: str | None = None) -> DataFrame:
     """Write blocks as they are, in small row groups, and free the shuffles that made them."""
-    options = {
-        "compression": "none",
-        "parquet.enable.dictionary": "false",
-        "parquet.block.size": 2**24,
-        "parquet.page.size.row.check.min": 1,
-    }
-    return materialize_and_release(blocks, path, **options)
+    return materialize_and_release(blocks, path, **_STORE_OPTIONS)
 
 
 def per_shard(
@@ -141,6 +141,38 @@ def _per_run(
     return map_batches(blocks.sortWithinPartitions("shard", "kind"), each_run, schema)
 
 
+@dataclass(frozen=True)
+class StoredShards:
+    """Blocks that are stored in buckets by shard, so that using them again takes no shuffle."""
+
+    blocks: DataFrame
+    buckets: int
+
+    @classmethod
+    def build(
+        cls, sent: DataFrame, work: Callable[[int, Arrivals], Batches], shards: int, path: str
+    ) -> "StoredShards":
+        """Store the blocks that ``work`` makes for each of ``shards`` shards."""
+        allowed = int(sent.sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        buckets = min(shards, allowed)
+        made = _per_run(sent.repartition(buckets, "shard"), work, BLOCKS)
+        return cls(materialize_in_buckets(made, "shard", buckets, path, **_STORE_OPTIONS), buckets)
+
+    def meet(self, sent: DataFrame, work: Callable[[int, Arrivals], Batches]) -> DataFrame:
+        """:func:`per_shard` over these and the ``sent`` blocks, for shards that fit in memory."""
+
+        def each_shard(key: tuple[pa.Scalar], blocks: pa.Table) -> pa.Table:
+            rows = sorted(zip(blocks["kind"].to_pylist(), blocks["block"]), key=itemgetter(0))
+            arrivals = ((kind, unpack(data.as_py())) for kind, data in rows)
+            return pa.Table.from_batches(work(key[0].as_py(), arrivals), _ARROW_BLOCKS)
+
+        ship_package(sent.sparkSession)
+
+        # A union keeps the partitioning that its sides share.
+        together = self.blocks.union(sent.repartition(self.buckets, "shard"))
+        return together.groupBy("shard").applyInArrow(each_shard, BLOCKS)
+
+
 @dataclass(frozen=True)
 class Route:
     """The way to ``shards`` shards: tasks :meth:`send` records, the plan must :meth:`deliver`."""

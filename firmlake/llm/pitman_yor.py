@@ -11,9 +11,13 @@ word is spread over a whole row and column. Each word also has a *home*. In a sw
 their counts by word. The homes add them up, reseat the parent and draw the auxiliary variables
 that make all dishes independent of each other; with their answers, the cells reseat every dish. No
 word is cut from the vocabulary, and no single process ever holds it.
+
+The dishes of a cell and the words of a home never change, so they are stored once, in buckets. A
+sweep shuffles only table counts, draws and running sums.
 """
 
 import math
+from collections.abc import Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
@@ -29,11 +33,11 @@ from firmlake.llm.blocks import (
     Arrivals,
     Columns,
     Route,
+    StoredShards,
     block_batch,
     by_kind,
     concatenate,
     loads,
-    per_shard,
     store_blocks,
     take,
     unpack,
@@ -46,6 +50,15 @@ from firmlake.sources.scratch import TemporaryFolder
 
 _TEXT_AT_ONCE = 2**23
 
+# What a home can tell a cell about a word.
+_FACT_TYPES = {
+    "customers": np.int64,
+    "tables": np.int64,
+    "mass": np.float32,
+    "drawn_mass": np.float32,
+    "openness": np.float32,
+}
+
 
 @dataclass(frozen=True)
 class PitmanYor:
@@ -92,32 +105,38 @@ def fit_pitman_yor(
     spark, texts = docs.sparkSession, document_texts(docs)
     side = math.isqrt(corpus_bytes(texts) // cell_bytes) + 2
     sampler = _Sampler(prior, side)
-    counted = sampler.to_cells.deliver(map_texts(texts, sampler.count, BLOCKS, _TEXT_AT_ONCE))
-    pending = per_shard(counted, sampler.open_cell, BLOCKS)
+    to_cells, to_homes = sampler.to_cells, sampler.to_homes
+    counted = to_cells.deliver(map_texts(texts, sampler.count, BLOCKS, _TEXT_AT_ONCE))
     parent, unknown = _Parent(), 0.0
 
-    # Each sweep is stored for good before the one before it is removed.
-    with ExitStack() as previous_sweep:
+    with TemporaryFolder(spark, "grid") as grid, ExitStack() as previous_sweep:
+        cells = StoredShards.build(counted, sampler.open_cell, to_cells.shards, f"{grid}/cells")
+        listed = to_homes.deliver(map_batches(cells.blocks, sampler.list_words, BLOCKS))
+        homes = StoredShards.build(listed, sampler.open_home, to_homes.shards, f"{grid}/homes")
+        pending = map_batches(cells.blocks, sampler.seat, BLOCKS)
+
+        # Each sweep is stored for good before the one before it is removed.
         for sweep in range(prior.burn_in + prior.samples):
             with ExitStack() as this_sweep:
                 folder = this_sweep.enter_context(TemporaryFolder(spark, "sweep"))
-                cells = store_blocks(pending, f"{folder}/cells")
+                seated = store_blocks(pending, f"{folder}/seated")
                 previous_sweep.close()
                 previous_sweep.push(this_sweep.pop_all())
 
-            reports = sampler.to_homes.deliver(map_batches(cells, sampler.report, BLOCKS))
+            reports = to_homes.deliver(seated.where("kind = 'reports'"))
             reseating = partial(sampler.reseat_parent, sweep=sweep, before=parent)
-            homes = store_blocks(per_shard(reports, reseating, BLOCKS), f"{folder}/homes")
-            parent = _sum_of_homes(homes)
+            replies = store_blocks(homes.meet(reports, reseating), f"{folder}/replies")
+            parent = _sum_of_homes(replies)
             if sweep >= prior.burn_in:
                 unknown += sampler.parent_probability(0.0, parent) / prior.samples
-            informed = cells.union(sampler.to_cells.deliver(homes.where("kind = 'answers'")))
+            answers = to_cells.deliver(replies.where("kind != 'totals'"))
+            informed = seated.where("kind = 'seating'").union(answers)
             reseating = partial(sampler.reseat, sweep=sweep, parent=parent)
-            pending = per_shard(informed, reseating, BLOCKS)
+            pending = cells.meet(informed, reseating)
 
         layout = WeightLayout.for_corpus(int(parent.tokens), side * side // 2)
         publishing = partial(sampler.publish, parent=parent, unknown=unknown, layout=layout)
-        weights = store_blocks(per_shard(informed, publishing, BLOCKS))
+        weights = store_blocks(cells.meet(informed, publishing))
     return BigramModel(weights, layout, int(parent.tokens), int(parent.words), math.log10(unknown))
 
 
@@ -150,6 +169,16 @@ def _sums(places: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
     return np.bincount(places, counts, size).astype(np.int64)
 
 
+def _each_cell(batches: Batches) -> Iterator[tuple[int, Columns]]:
+    for number, _, block in (row for batch in batches for row in zip(*batch.columns)):
+        yield number.as_py(), unpack(block.as_py())
+
+
+def _by_cell_and_place(records: Columns) -> Columns:
+    """The order in which a home lists its words, so that reports need not name them."""
+    return take(records, sorting_order(records["cell"].astype(np.int64) << 32 | records["place"]))
+
+
 @dataclass(frozen=True)
 class _Sampler:
     """The steps that run in tasks. Every draw is seeded by its place, so a retry repeats it."""
@@ -189,34 +218,56 @@ class _Sampler:
             cell = _counted_dishes(concatenate([so_far, load]))
             so_far = {side: cell["words"][cell[side]] for side in ("context", "word")}
             so_far["customers"] = cell["customers"]
-        cell["tables"] = np.ones_like(cell["customers"])
-        cell["tables_sum"] = np.zeros_like(cell["customers"])
-        cell["context_tables_sum"] = np.zeros(len(cell["words"]), np.int64)
-        cell["probability_sum"] = np.zeros(len(cell["words"]), np.float32)
         yield block_batch("cell", [(number, cell)])
 
-    def report(self, batches: Batches) -> Batches:
-        for number, _, block in (row for batch in batches for row in zip(*batch.columns)):
-            cell = unpack(block.as_py())
-            size = len(cell["words"])
-            counts = {
-                "word": cell["words"],
-                "cell": np.full(size, number.as_py(), np.int32),
-                "place": np.arange(size),
-                "customers": _sums(cell["context"], cell["customers"], size),
-                "tables": _sums(cell["context"], cell["tables"], size),
-                "sent_up": _sums(cell["word"], cell["tables"], size),
+    def list_words(self, batches: Batches) -> Batches:
+        for number, cell in _each_cell(batches):
+            customers = _sums(cell["context"], cell["customers"], len(cell["words"]))
+            yield self._send_home("words", number, cell, word=cell["words"], customers=customers)
+
+    def open_home(self, number: int, arrivals: Arrivals) -> Batches:
+        """The word at each place of each cell. The first cell that has a word speaks for it."""
+        listed = _by_cell_and_place(by_kind(arrivals)["words"])
+        words, word = distinct(listed["word"])
+        first_cell = np.full(len(words), self.side**2, np.int32)
+        np.minimum.at(first_cell, word, listed["cell"])
+        home = {
+            "word": word,
+            "speaks_for": first_cell[word] == listed["cell"],
+            "customers": _sums(word, listed["customers"], len(words)),
+        }
+        yield block_batch("home", [(number, home)])
+
+    def seat(self, batches: Batches) -> Batches:
+        for number, cell in _each_cell(batches):
+            seating = {
+                "tables": np.ones_like(cell["customers"]),
+                "tables_sum": np.zeros_like(cell["customers"]),
+                "context_tables_sum": np.zeros(len(cell["words"]), np.int64),
+                "probability_sum": np.zeros(len(cell["words"]), np.float32),
             }
-            yield self.to_homes.send("reports", cell["words"] % self.to_homes.shards, counts)
+            yield from self.report(number, cell, seating)
 
-    def reseat_parent(self, home: int, arrivals: Arrivals, sweep: int, before: _Parent) -> Batches:
-        prior, reports = self.prior, by_kind(arrivals)["reports"]
-        words, word = distinct(reports["word"])
-        customers, tables, sent_up = (
-            _sums(word, reports[name], len(words)) for name in ("customers", "tables", "sent_up")
+    def report(self, number: int, cell: Columns, seating: Columns) -> Batches:
+        """A cell's seating for its next sweep, and its counts by word for the homes."""
+        yield block_batch("seating", [(number, seating)])
+        tables, sent_up = (
+            _sums(cell[side], seating["tables"], len(cell["words"])) for side in ("context", "word")
         )
-        first_cell = np.full(len(words), self.side**2, np.int32)
-        np.minimum.at(first_cell, word, reports["cell"])
+        yield self._send_home("reports", number, cell, tables=tables, sent_up=sent_up)
+
+    def _send_home(
+        self, kind: str, number: int, cell: Columns, **by_word: np.ndarray
+    ) -> pa.RecordBatch:
+        size = len(cell["words"])
+        origin = {"cell": np.full(size, number, np.int32), "place": np.arange(size)}
+        return self.to_homes.send(kind, cell["words"] % self.to_homes.shards, origin | by_word)
+
+    def reseat_parent(self, home: int, arrivals: Arrivals, sweep: int, before: _Parent) -> Batches:
+        prior, arrived = self.prior, by_kind(arrivals)
+        listed, reports = arrived["home"], _by_cell_and_place(arrived.pop("reports"))
+        word, customers, words = listed["word"], listed["customers"], len(listed["customers"])
+        tables, sent_up = (_sums(word, reports[name], words) for name in ("tables", "sent_up"))
 
         # All homes make the same draw for the parent. At first it has about a table per word.
         pull = prior.parent_discount
@@ -224,63 +275,81 @@ class _Sampler:
             shape = prior.parent_strength / prior.parent_discount + before.tables
             pull *= np.random.default_rng([prior.seed, sweep]).gamma(shape) / (before.words + 1)
         random = np.random.default_rng([prior.seed, sweep, 1, home])
-        seated = sample_tables(sent_up, np.full(len(words), pull), prior.parent_discount, random)
+        seated = sample_tables(sent_up, np.full(words, pull), prior.parent_discount, random)
         mass = sent_up - prior.parent_discount * seated
         drawn_mass = random.gamma(mass)
         openness = prior.discount * random.gamma(prior.strength / prior.discount + tables)
 
-        totals = [len(words), customers.sum(), sent_up.sum(), seated.sum(), drawn_mass.sum()]
+        totals = [words, customers.sum(), sent_up.sum(), seated.sum(), drawn_mass.sum()]
         yield block_batch("totals", [(home, {"totals": np.array(totals)})])
         facts = {
             "customers": customers,
             "tables": tables,
-            "mass": mass.astype(np.float32),
-            "drawn_mass": drawn_mass.astype(np.float32),
-            "openness": openness.astype(np.float32),
+            "mass": mass,
+            "drawn_mass": drawn_mass,
+            "openness": openness,
         }
-        own = {"place": reports["place"], "speaks_for": first_cell[word] == reports["cell"]}
-        yield self.to_cells.send("answers", reports["cell"], take(facts, word) | own)
+        for name, rows in self._needed(sweep, reports, listed["speaks_for"]).items():
+            values = facts[name].astype(_FACT_TYPES[name])[word[rows]]
+            answers = {"place": reports["place"][rows], "value": values}
+            yield self.to_cells.send(name, reports["cell"][rows], answers)
+
+    def _needed(self, sweep: int, reports: Columns, speaks_for: np.ndarray) -> Columns:
+        """The facts that cells use after this sweep, each with the reports that need it."""
+        is_context, is_word = reports["tables"] > 0, reports["sent_up"] > 0
+        if sweep == self.prior.burn_in + self.prior.samples - 1:
+            needed = {"customers": speaks_for}
+        else:
+            needed = {"openness": is_context, "drawn_mass": is_word}
+        if sweep >= self.prior.burn_in:
+            needed |= {"tables": is_context | speaks_for, "mass": is_word | speaks_for}
+        return needed
 
     def reseat(self, number: int, arrivals: Arrivals, sweep: int, parent: _Parent) -> Batches:
-        cell, words = self._informed(arrivals, parent, is_sample=sweep >= self.prior.burn_in)
+        is_sample = sweep >= self.prior.burn_in
+        cell, seating, words = self._informed(arrivals, parent, is_sample)
         new_word = self._new_word_mass(parent)
         total = parent.drawn_mass + new_word * (parent.words + 1)
         drawn = (words["drawn_mass"] + new_word) / total
         pull = words["openness"][cell["context"]] * drawn[cell["word"]]
         random = np.random.default_rng([self.prior.seed, sweep, 2, number])
-        cell["tables"] = sample_tables(cell["customers"], pull, self.prior.discount, random)
-        yield block_batch("cell", [(number, cell)])
+        seating["tables"] = sample_tables(cell["customers"], pull, self.prior.discount, random)
+        yield from self.report(number, cell, seating)
 
     def publish(
         self, _: int, arrivals: Arrivals, parent: _Parent, unknown: float, layout: WeightLayout
     ) -> Batches:
         """The averaged predictive probabilities, as the weights of a :class:`BigramModel`."""
         prior = self.prior
-        cell, words = self._informed(arrivals, parent, is_sample=True)
+        cell, seating, words = self._informed(arrivals, parent, is_sample=True)
         context, word = cell["context"], cell["word"]
-        probability = cell["probability_sum"].astype(np.float64) / prior.samples
-        unseated = prior.strength + prior.discount * cell["context_tables_sum"] / prior.samples
+        probability = seating["probability_sum"].astype(np.float64) / prior.samples
+        unseated = prior.strength + prior.discount * seating["context_tables_sum"] / prior.samples
         back_off = unseated / (prior.strength + words["customers"])
 
-        mine = words["speaks_for"]
+        # Every word has customers, and only the cell that speaks for it is told how many.
+        mine = words["customers"] > 0
         weights = np.log10(probability / unknown * back_off)[mine]
         keys, counts = cell["words"][mine], words["customers"][mine]
         yield from layout.send(keys, weights, counts, are_words=True)
 
-        seated = cell["customers"] - prior.discount * cell["tables_sum"] / prior.samples
+        seated = cell["customers"] - prior.discount * seating["tables_sum"] / prior.samples
         weights = np.log10(1 + seated / (unseated[context] * probability[word]))
         keys = pair_keys(cell["words"][context], cell["words"][word])
         yield from layout.send(keys, weights, cell["customers"], are_words=False)
 
     def _informed(
         self, arrivals: Arrivals, parent: _Parent, is_sample: bool
-    ) -> tuple[Columns, Columns]:
-        """The cell, with its present seating added to the averages, and the answers by word."""
+    ) -> tuple[Columns, Columns, Columns]:
+        """The cell, its seating with the present one added to the averages, and the answers by
+        word, which are 0 where the cell needs none."""
         arrived = by_kind(arrivals)
-        cell, answers = arrived["cell"], arrived["answers"]
-        words = take(answers, sorting_order(answers.pop("place")))
+        cell, seating = arrived.pop("cell"), arrived.pop("seating")
+        words = {name: np.zeros(len(cell["words"]), dtype) for name, dtype in _FACT_TYPES.items()}
+        for name, answers in arrived.items():
+            words[name][answers["place"]] = answers["value"]
         if is_sample:
-            cell["tables_sum"] += cell["tables"]
-            cell["context_tables_sum"] += words["tables"]
-            cell["probability_sum"] += self.parent_probability(words["mass"], parent)
-        return cell, words
+            seating["tables_sum"] += seating["tables"]
+            seating["context_tables_sum"] += words["tables"]
+            seating["probability_sum"] += self.parent_probability(words["mass"], parent)
+        return cell, seating, words

@@ -101,6 +101,25 @@ def materialize_and_release(
     return stored
 
 
+def materialize_in_buckets(
+    rows: DataFrame, column: str, buckets: int, path: str, **options: int | str
+) -> DataFrame:
+    """:func:`materialize_and_release`, so that joins and groups by ``column`` do not shuffle them.
+
+    Spark learns of buckets only from the catalog. The table is external, so its files and the
+    returned rows outlast its entry there, which is dropped at once.
+    """
+    spark, name = rows.sparkSession, f"firmlake_{uuid.uuid4().hex}"
+    lineage = rows._jdf.rdd()
+    pinned = DataFrame(spark._jsparkSession.createDataFrame(lineage, rows._jdf.schema()), spark)
+    pinned.write.bucketBy(buckets, column).saveAsTable(name, "parquet", path=path, **options)
+    try:
+        lineage.cleanShuffleDependencies(True)
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate of the size of the rows. Runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

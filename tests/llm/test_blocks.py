@@ -5,10 +5,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from firmlake.llm.arrays import distinct, portions, sorting_order
-from firmlake.llm.blocks import BLOCKS, Route, by_kind, pack, per_shard, unpack
+from firmlake.llm.blocks import (
+    BLOCKS,
+    Route,
+    StoredShards,
+    block_batch,
+    by_kind,
+    pack,
+    per_shard,
+    unpack,
+)
 from firmlake.llm.links import search_in_tiles
 from firmlake.llm.workers import map_batches
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, metric_total
 
 
 def test_packing_restores_arrays_of_any_type_and_shape():
@@ -63,6 +72,24 @@ def test_records_reach_their_shard_directly_or_through_relays(spark, fan_out):
     assert_rows(per_shard(blocks, add_up, "shard long, a long, b long"), expected)
 
 
+def test_stored_shards_meet_sent_blocks_without_being_shuffled(spark, tmp_path):
+    def blocks(kind, shards):
+        batch = block_batch(kind, [(shard, {"number": np.array([shard])}) for shard in shards])
+        return spark.createDataFrame(pa.table(batch))
+
+    def add_up(shard, arrivals):
+        total = sum(records["number"].sum() for records in by_kind(arrivals).values())
+        yield block_batch("sum", [(shard, {"number": np.array([total])})])
+
+    tables = spark.catalog.listTables()
+    stored = StoredShards.build(blocks("a", [*range(7)] * 2), add_up, 7, str(tmp_path / "shards"))
+    met = stored.meet(blocks("b", [2, 5]), add_up)
+    totals = [(row.shard, *unpack(row.block)["number"].tolist()) for row in met.collect()]
+    assert_rows(totals, enumerate([0, 2, 6, 6, 8, 15, 12]))
+    assert metric_total(met, "shuffleRecordsWritten") == 2
+    assert spark.catalog.listTables() == tables
+
+
 def test_a_crowded_shard_is_searched_in_small_tiles_that_cover_it_once(spark):
     entries = spark.range(2000).selectExpr("0L AS shard", "id % 4 = 0 AS resident", "id AS node")
 

@@ -11,7 +11,7 @@ from firmlake.llm.queries import language_model_scores
 from firmlake.llm.seating import EXACT_CUSTOMERS, log_stirling, sample_tables
 from tests.llm.brute_force import unigram_scores
 from tests.llm.corpora import documents, odd_texts, prose, sample_table, with_clutter
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, stage_totals
 
 ONE_SWEEP = PitmanYor(burn_in=0, samples=1)
 
@@ -88,6 +88,24 @@ def test_odd_and_repeated_rows(spark):
     assert all(-math.inf < score < 0 for score in scored["score"].to_pylist())
 
 
+def test_null_texts_and_repeated_ids_over_many_cells_and_sweeps(spark):
+    rows = [(1, prose(1)), (1, prose(1)), (1, prose(2)), (2, None), (3, ""), (4, "a a a b " * 9)]
+    docs = documents(spark, [*rows, (None, prose(3))])
+    model = fit_pitman_yor(docs, PitmanYor(burn_in=1, samples=2), cell_bytes=150)
+    scores = dict(score_documents(docs, model).select("doc_id", "score").collect())
+    seeded = {1: -297.7772988, 2: -1.4460942, 3: -1.4460942, 4: -26.0860728}
+    assert scores == pytest.approx(seeded, rel=1e-6)
+
+
+def test_a_further_sweep_shuffles_neither_dishes_nor_words(spark):
+    docs = documents(spark, {n: prose(n, 2000) for n in range(100)}).coalesce(1)
+
+    def shuffled(prior):
+        return stage_totals(spark, lambda: fit_pitman_yor(docs, prior), "shuffleWriteBytes")
+
+    assert shuffled(PitmanYor(burn_in=1, samples=1)) < 1.2 * shuffled(ONE_SWEEP)
+
+
 def test_an_empty_corpus(spark):
     model = fit_pitman_yor(documents(spark, {}), ONE_SWEEP)
     assert score_documents(documents(spark, {}), model).isEmpty()
