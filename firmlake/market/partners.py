@@ -13,9 +13,18 @@ from firmlake.sources.register import read_silver
 def portfolios(
     companies: DataFrame, partners: DataFrame, rule: ProfileRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Per partner: distinct companies, how many are known and targets, and their total capital."""
+    """Per partner: distinct companies, how many are known and targets, and their total capital.
+
+    Partner rows are shuffled once, by company, to drop repeats and to meet their company. Only
+    those of giant companies drop their repeats first, and are then spread over several tasks.
+    """
     facts = company_facts(companies, partners, rule)
-    holdings = HotKeys.find(partners, "cnpj").join(memberships(partners), facts, "left")
+    hot = HotKeys.find(partners, "cnpj")
+    ordinary = memberships(partners.where(~hot.is_hot()), by_company=True)
+    giant = memberships(partners.where(hot.is_hot()))
+    holdings = ordinary.join(facts, "cnpj", "left").unionByName(
+        hot.join(giant, facts.where(hot.is_hot()), "left")
+    )
     return holdings.groupBy(PARTNER_IDENTITY).agg(
         F.count("*").alias("companies"),
         F.count("is_target").alias("known_companies"),

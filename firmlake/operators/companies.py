@@ -1,12 +1,12 @@
 """One row per company, from tables in which keys may repeat or be null.
 
-Everything here is an aggregate that combines on the map side, and joins only ever meet one row per
-key on each side, so no key can overload a task.
+By default everything here is an aggregate that combines on the map side, and joins only ever meet
+one row per key on each side, so no key can overload a task.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlake.functions.fields import finite
@@ -65,6 +65,14 @@ def identified(partners: DataFrame) -> DataFrame:
     return keyed(partners).where("documento_socio IS NOT NULL AND nome_socio IS NOT NULL")
 
 
-def memberships(partners: DataFrame) -> DataFrame:
-    """The distinct pairs of a company and a partner, who is a document together with a name."""
-    return identified(partners).select("cnpj", *PARTNER_IDENTITY).distinct()
+def memberships(partners: DataFrame, by_company: bool = False) -> DataFrame:
+    """The distinct pairs of a company and a partner, who is a document together with a name.
+
+    With ``by_company``, repeats are dropped in a shuffle and a sort that a join on ``cnpj`` can
+    reuse. All rows of a company then meet in one task, so that is not for giant companies.
+    """
+    pairs = identified(partners).select("cnpj", *PARTNER_IDENTITY)
+    if not by_company:
+        return pairs.distinct()
+    copy = F.row_number().over(Window.partitionBy(pairs.columns).orderBy("cnpj"))
+    return pairs.repartition("cnpj").withColumn("copy", copy).where("copy = 1").drop("copy")

@@ -53,6 +53,10 @@ class HotKeys:
         }
         return cls(column, spreads)
 
+    def is_hot(self) -> Column:
+        """Whether a row has a hot key; never null."""
+        return self._salts() > 1
+
     def join(
         self, many: DataFrame, few: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
     ) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from firmlake.market.partners import partner_portfolio, portfolios
 from firmlake.market.sketches import (
     approx_capital_quantiles,
     approx_distinct_partners,
@@ -19,8 +20,9 @@ from firmlake.market.targets import (
     top_targets_by_capital,
     whole_leads,
 )
-from tests.support.build import companies, company, partner, partners
-from tests.support.compare import assert_rows, plan_of, rows_of
+from firmlake.operators.skew import ROWS_PER_TASK_SETTING
+from tests.support.build import companies, company, partner, partners, settings
+from tests.support.compare import assert_rows, plan_of, rows_of, shuffled_columns
 from tests.support.registers import read_rows, write_register
 
 
@@ -51,6 +53,30 @@ def test_the_top_ten_are_cut_before_the_shuffle(spark, sample_register):
     assert "10, Partial" in plan_of(top_targets_by_capital(spark, sample_register))
 
 
+def test_partner_rows_are_shuffled_once_on_the_way_to_their_company(spark, sample_register):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffles = shuffled_columns(partner_portfolio(spark, sample_register))
+    assert sum({"cnpj", "nome_socio"} <= columns for columns in shuffles) == 1
+
+
+@pytest.mark.parametrize("rows_per_task", ["5", "1000"])
+def test_portfolios_with_nulls_repeats_and_a_giant_company(spark, rows_per_task):
+    known = [company("1"), company("1", "01", 5000.0), company("2", capital=None), company(None)]
+    # The names and documents are made up for the test.
+    rows = [partner("1")] * 30 + [partner("1", name="")] + [partner(None)] * 9
+    rows += [partner("2"), partner("2", name=None), partner("3"), partner("3", role="22")]
+    rows += [partner("3", document=None), partner("3", document="")]
+    with settings(spark, {ROWS_PER_TASK_SETTING: rows_per_task}):
+        assert_rows(
+            portfolios(companies(spark, known), partners(spark, rows)),
+            [
+                ("***000001**", "ANA", 3, 2, 2, 5000.0),
+                ("***000001**", "", 1, 1, 1, 5000.0),
+                ("", "ANA", 1, 0, 0, None),
+            ],
+        )
+
+
 def test_distinct_partner_estimates(spark, register):
     versions = defaultdict(list)
     for row in read_rows(register, "socio_versions"):
